@@ -24,12 +24,14 @@ def fit_anomaly_model(
     indices, flags = ([f"_{name}_{suffix}" for name in categories] for suffix in ("index", "flags"))
     z_scores = dict(zip(scaled, fit_z_score(rows, scaled).expressions())) if scaled else {}
     values = {f"_{name}_value": z_scores.get(name, quoted(name)) for name in numbers}
+    # The encoder names its entries after the categories, and accepts no empty name.
+    labels = {f"_{name}_label": f"concat('=', {quoted(name)})" for name in categories}
     preparation = Pipeline(
         stages=[
+            _adding(labels | values),
             # Unseen categories get the last index, which is the one that the encoder drops.
-            StringIndexer(inputCols=list(categories), outputCols=indices, handleInvalid="keep"),
+            StringIndexer(inputCols=list(labels), outputCols=indices, handleInvalid="keep"),
             OneHotEncoder(inputCols=indices, outputCols=flags, dropLast=True),
-            _adding(values),
             VectorAssembler(inputCols=[*flags, *values], outputCol="features"),
         ]
     ).fit(rows)

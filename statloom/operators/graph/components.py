@@ -54,15 +54,25 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by = list(by)
     labels = component_labels(edges, by)
-    components = materialize(
-        labels.groupBy(*by, "label").agg(F.min("vertex").alias("component_id"), F.count("*").alias("component_size"))
-    )
+    components = materialize(_components(labels, by))
     best = F.min(F.struct(-F.col("component_size"), "component_id", "label"))
     largest = components.groupBy(by).agg(best["label"].alias("label"), F.lit(True).alias("is_largest"))
     marked = components.join(largest, [*by, "label"], "left").fillna(False, ["is_largest"])
     return labels.join(marked, [*by, "label"]).drop("label")
 
 
+def largest_component(edges: DataFrame) -> DataFrame:
+    """The edges of the component with most vertices; among equals, of the one with the least vertex."""
+    labels = component_labels(edges)
+    largest = _components(labels, []).orderBy(F.desc("component_size"), "component_id").first()
+    members = labels.filter(F.col("label") == (largest and largest["label"])).selectExpr("vertex AS low_id")
+    return edges.join(members, "low_id", "left_semi")
+
+
+def _components(labels: DataFrame, by: list[str]) -> DataFrame:
+    return labels.groupBy(*by, "label").agg(F.min("vertex").alias("component_id"), F.count("*").alias("component_size"))
+
+
 def _contract(edges: DataFrame, by: list[str], level: int, arcs_per_merge: int) -> DataFrame:
     """For each vertex the ``pieces`` it ended up in, and as ``label`` one that holds its own arcs."""
 

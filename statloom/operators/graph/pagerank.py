@@ -1,56 +1,58 @@
 """PageRank of an undirected graph, to a guaranteed precision."""
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.graph.adjacency import Adjacency
-from statloom.scratch import discard, materialize_measured
 
-STEPS_PER_SAVE = 7
+STEPS_PER_SAVE = 8
 
 
-def pagerank(graph: Adjacency, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def pagerank(graph: Adjacency, guess: DataFrame | None = None, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """``vertex, degree, pagerank`` with uniform restart and sum 1, each within ``tolerance`` of its limit.
 
     A random walk on an undirected graph has real eigenvalues, which allows Chebyshev acceleration:
-    about a third of the steps of plain power iteration, at one shuffle each.
+    about a third of the steps of plain power iteration. A ``guess`` (``vertex, pagerank`` for at least
+    all vertices, on any scale) can save more.
 
     Scores divided by degree are averaged by a step, so the largest such change bounds the error of
     all of them; set against the smallest such score, that bounds every relative error.
     """
-    state = stored = graph.degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+    state = graph.degrees.withColumn("score", F.lit(1.0))
     if not graph.n_vertices:
-        return state.selectExpr("vertex", "degree", "score AS pagerank")
-    weights = _chebyshev_weights(damping)
+        return state.withColumnRenamed("score", "pagerank")
+    if guess is not None:
+        state = graph.degrees.join(guess.select("vertex", "pagerank"), "vertex")
+        state = state.withColumn("score", F.col("pagerank") / state.agg(F.avg("pagerank")).first()[0])
+    state = state.selectExpr("vertex", "degree", "score", "score AS previous", "1D AS weight")
+
+    n_steps = STEPS_PER_SAVE if guess is None else 1
+    shrinkage = (1 - math.sqrt(1 - damping**2)) / damping
     while True:
-        for weight in islice(weights, STEPS_PER_SAVE):
-            state = _step(graph, state, damping, weight)
-        state, measured = materialize_measured(
-            state, change=F.expr("max(abs(plain - previous) / degree)"), least=F.expr("min(plain / degree)")
+        state, measured = graph.advance(
+            state,
+            [_step(damping)] * n_steps,
+            change="max(abs(plain - previous) / degree)",
+            least="min(plain / degree)",
         )
-        discard(stored)
-        stored = state
-        if measured["change"] * damping / (1 - damping) <= tolerance * measured["least"]:
+        error, allowed = measured["change"] * damping / (1 - damping), tolerance * measured["least"]
+        if error <= allowed:
             return state.select("vertex", "degree", (F.col("plain") / graph.n_vertices).alias("pagerank"))
+        n_steps = min(math.ceil(math.log(allowed / error, shrinkage)), STEPS_PER_SAVE) if allowed > 0 else STEPS_PER_SAVE
 
 
-def _step(graph: Adjacency, state: DataFrame, damping: float, weight: float) -> DataFrame:
-    """``plain`` is one power step on scores of mean 1; ``score`` extrapolates it from two steps back."""
-    gathered = graph.exchange(state).agg(
-        F.expr("max(degree) FILTER (WHERE own) AS degree"),
-        F.expr("max(score) FILTER (WHERE own) AS previous"),
-        F.expr("max(previous) FILTER (WHERE own) AS earlier"),
-        F.expr(f"{1 - damping}D + {damping}D * sum(score / degree) FILTER (WHERE NOT own) AS plain"),
-    )
-    return gathered.selectExpr("vertex", "degree", "previous", "plain", f"earlier + {weight}D * (plain - earlier) AS score")
+def _step(damping: float) -> list[str]:
+    """``plain`` is one power step on scores of mean 1; ``score`` extrapolates it from two steps back.
 
-
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+    The Chebyshev ``weight`` of that extrapolation travels with the rows, so all steps are the same code.
+    """
+    plain = f"{1 - damping}D + {damping}D * sum(if(own, 0, score / degree))"
+    return [
+        "max(if(own, degree, NULL)) AS degree",
+        f"max(weight) * ({plain}) + (1 - max(weight)) * max(if(own, previous, NULL)) AS score",
+        "max(if(own, score, NULL)) AS previous",
+        f"1 / (1 - {damping**2}D * if(max(weight) = 1, 2, max(weight)) / 4) AS weight",
+        f"{plain} AS plain",
+    ]

@@ -12,6 +12,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.session import in_session, side_session
 from statloom.sources.filesystem import locate
 
 _run_folders: WeakKeyDictionary = WeakKeyDictionary()
@@ -44,19 +45,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of them."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "table")
-    rows.write.parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    _table_folders[stored] = folder
-    return stored
+    return _store(rows, rows.sparkSession)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also evaluating whole-table aggregates during the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    # A session that has observed cannot be serialised in Spark 4.1, which breaks its ML classifiers.
+    watched, observation = observed(in_session(rows, side_session(rows.sparkSession)), measures)
+    return _store(watched, rows.sparkSession), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -65,9 +61,31 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n"]
 
 
+def observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """The rows, and the observation that will hold the named aggregates once they have been computed."""
+    observation = Observation()
+    return rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]), observation
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's state. Unlike a written table, a checkpoint keeps its partitioning."""
+    context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the files of tables that :func:`materialize` returned. Other frames are left alone."""
     for table in tables:
         if folder := _table_folders.pop(table, None):
             filesystem, path = locate(table.sparkSession, folder)
             filesystem.delete(path, True)
+
+
+def _store(rows: DataFrame, reader: SparkSession) -> DataFrame:
+    folder = scratch_path(reader, "table")
+    rows.write.parquet(folder)
+    stored = reader.read.schema(rows.schema).parquet(folder)
+    _table_folders[stored] = folder
+    return stored

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
@@ -26,6 +28,27 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session like ``spark`` whose own ``settings`` touch neither the caller nor concurrent jobs."""
+    side = spark.newSession()
+    inherited = dict(spark.sql("SET").collect()).items() - dict(side.sql("SET").collect()).items()
+    for key, value in (dict(inherited) | (settings or {})).items():
+        if side.conf.isModifiable(key) or not key.startswith("spark."):
+            side.conf.set(key, value)
+    return side
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be computed under the settings of another session of the application."""
+    if rows.sparkSession is spark:
+        return rows
+    name = f"statloom_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    moved = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    spark.catalog.dropGlobalTempView(name)
+    return moved
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost is in computing rather than in bytes."""
     return max(spark.sparkContext.defaultParallelism, 2)
