@@ -1,20 +1,28 @@
 """Tree ensembles: fitted by Spark ML, and laid open as arrays so that they can be explained."""
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+from pyspark.ml import Model, Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numeric import seeded_hash
-from statloom.models.examples import Examples, with_vectors
+from statloom.functions.columns import sql_double
+from statloom.functions.vectors import array_sum
+from statloom.models.examples import Examples, Predictor, predicted, with_vectors
+from statloom.scratch import materialize
 from statloom.session import concurrently
 
+BINS, BINNING_SAMPLE = 32, 10_000
+# Spark seeds each partition with consecutive numbers, so the seeds of forests lie far apart.
+SEED_STRIDE = 1_000_003
 # The lines of Spark ML's description of an ensemble, which lists each tree's nodes in preorder.
 NODE_LINE = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -31,11 +39,11 @@ class Trees:
     depth: int
 
     @classmethod
-    def from_spark(cls, models: Sequence, scale: float) -> "Trees":
-        """The weighted trees of fitted Spark ML ensembles on continuous features, times ``scale``."""
+    def from_spark(cls, model: Model, scale: float) -> "Trees":
+        """The weighted trees of a fitted Spark ML ensemble on continuous features, times ``scale``."""
         roots, nodes, children, waiting = [], [], [], []
         tree_weight = 1.0
-        for weight, feature, threshold, value in NODE_LINE.findall("".join(m.toDebugString for m in models)):
+        for weight, feature, threshold, value in NODE_LINE.findall(model.toDebugString):
             here = len(nodes)
             if weight:
                 roots.append(here)
@@ -50,8 +58,7 @@ class Trees:
                 if waiting:
                     children[waiting.pop()][1] = here + 1
         features, thresholds, values = map(np.array, zip(*nodes))
-        depth = max(model.getMaxDepth() for model in models)
-        return cls(np.array(roots), features, thresholds, np.array(children), values, depth)
+        return cls(np.array(roots), features, thresholds, np.array(children), values, model.getMaxDepth())
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The sum of the trees for each row."""
@@ -85,53 +92,98 @@ class Trees:
 def fit_boosted_classifier(examples: Examples, trees: int, depth: int, step_size: float, seed: int) -> Trees:
     """Gradient-boosted trees whose sum is the log-odds of label 1, which is twice Spark ML's margin."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step_size, seed=seed)
-    return Trees.from_spark([estimator.fit(with_vectors(examples.rows))], scale=2.0)
+    return Trees.from_spark(estimator.fit(with_vectors(examples.rows)), scale=2.0)
+
+
+def fit_boosted_regressor(
+    rows: DataFrame, inputs: Sequence[str], label: str, key: str, **boosting
+) -> list[Transformer]:
+    """The pipeline stages of gradient-boosted trees, fitted with two passes over any number of rows.
+
+    Trees only ever split between quantile bins of their inputs, and under squared loss all rows in the
+    same bins act as one row with their mean label and their count as weight. Boosting therefore runs
+    on those cells, of which a few ``inputs`` (SQL expressions) have a bounded number. The bins come
+    from the rows with the least ``key``, which must be pseudo-random.
+    """
+    sample = rows.orderBy(key).limit(BINNING_SAMPLE).selectExpr(*inputs).toArrow()
+    if not len(sample):
+        raise ValueError("there are no rows to train on")
+    bins = [f"_bin_{at}" for at in range(len(inputs))]
+    numbers = []
+    for name, sql, values in zip(bins, inputs, sample.columns):
+        cuts = np.unique(np.quantile(values, np.arange(1, BINS) / BINS))
+        numbers.append(" + ".join(f"int({sql} > {sql_double(cut)})" for cut in cuts) + f" AS {name}")
+    binning = SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__")
+    assembler = VectorAssembler(inputCols=bins, outputCol="features")
+    # Single precision drops the last bits of a mean, which depend on the order of the rows.
+    mean = F.avg(label).cast("float").alias("label")
+    cells = binning.transform(rows).groupBy(bins).agg(mean, F.count("*").alias("weight"))
+    with Examples(materialize(cells.withColumn("cell", F.xxhash64(*bins))), "cell") as examples:
+        estimator = GBTRegressor(weightCol="weight", maxBins=BINS, **boosting)
+        return [binning, assembler, estimator.fit(assembler.transform(examples.rows))]
 
 
 @dataclass(frozen=True)
-class FoldForest:
-    """A regression forest in parts, each grown without one fold of the rows.
+class FoldForests:
+    """One random forest per fold, each grown without the rows of its fold.
 
-    Spark ML does not tell which rows a tree was given. Withholding a fold from each part provides
-    what out-of-bag predictions would, without growing a single extra tree.
+    Spark ML does not tell which rows a tree was given. Taken together as one forest, these provide
+    what out-of-bag predictions would, without a single extra tree.
     """
 
-    parts: dict[int, RandomForestRegressionModel]
+    forests: dict[int, Trees]
     fold: Column
+    split_gains: dict[int, float]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` of all trees, and the ``heldout_prediction`` of those that lack the row's fold."""
-        scored = with_vectors(rows)
-        names = {fold: f"_part_{fold}" for fold in self.parts}
-        for fold, part in self.parts.items():
-            scored = part.setPredictionCol(names[fold]).transform(scored)
-        nothing = F.lit(None).cast("double")
-        mean = sum(map(F.col, names.values())) / len(names) if names else nothing
-        heldout = F.coalesce(*[F.when(self.fold == fold, F.col(name)) for fold, name in names.items()], nothing)
-        return scored.withColumns({"prediction": mean, "heldout_prediction": heldout}).drop(*names.values())
-
-    def trees(self) -> Trees:
-        """All trees, weighted so that their sum is the prediction."""
-        parts = list(self.parts.values())
-        return Trees.from_spark(parts, 1 / sum(part.getNumTrees for part in parts))
+        forests, nothing = list(self.forests.values()), F.lit(None).cast("double")
+        if not forests:
+            return rows.withColumns({"prediction": nothing, "heldout_prediction": nothing})
+
+        def predict_each(features: np.ndarray) -> np.ndarray:
+            return np.column_stack([forest.predict(features) for forest in forests])
+
+        votes = F.col("_votes")
+        heldout = F.coalesce(*[F.when(self.fold == fold, votes[at]) for at, fold in enumerate(self.forests)])
+        return (
+            rows.withColumn("_votes", predicted(predict_each, result_type="array<double>"))
+            .withColumns({"prediction": array_sum(votes) / len(forests), "heldout_prediction": heldout})
+            .drop("_votes")
+        )
+
+    def predictor(self) -> Predictor:
+        """The prediction of all trees, as a function that can be sent to tasks."""
+        forests = list(self.forests.values())
+        return lambda features: sum(forest.predict(features) for forest in forests) / len(forests)
 
     def split_importances(self) -> np.ndarray:
-        """Each feature's share of the variance reduction in the splits; equal shares if there is none."""
-        gains = sum(part.featureImportances.toArray() for part in self.parts.values())
+        """Each used feature's share of the variance reduction in the splits; equal shares if there is none."""
+        gains = np.array([gain for _, gain in sorted(self.split_gains.items())])
         return gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))
 
 
-def fit_fold_forest(examples: Examples, trees: int, depth: int, seed: int, folds: int = 4) -> FoldForest:
-    """Grow the parts of a :class:`FoldForest` side by side."""
-    fold = F.pmod(seeded_hash(seed, examples.key), F.lit(folds))
-    rows = with_vectors(examples.rows).withColumn("_fold", fold)
-    occupied = {row["_fold"] for row in rows.select("_fold").distinct().collect()}
-    # With all rows in one fold, that fold cannot be withheld.
-    withheld = [number for number in range(folds) if occupied - {number}]
-
-    def grow(number: int) -> RandomForestRegressionModel:
-        estimator = RandomForestRegressor(numTrees=trees // len(withheld), maxDepth=depth, seed=seed + 7919 * number)
-        return estimator.fit(rows.filter(F.col("_fold") != number))
+def fit_fold_forests(
+    examples: Examples, fold: Column, positions: Mapping[int, Sequence[int]], seed: int, **forest
+) -> FoldForests:
+    """Grow, side by side, a forest for each fold on the features at that fold's ``positions``.
 
-    parts = concurrently(rows.sparkSession, [partial(grow, number) for number in withheld])
-    return FoldForest(dict(zip(withheld, parts)), fold)
+    On a 0/1 label the forests give class probabilities, as variance and Gini impurity then agree.
+    A fold that holds all rows leaves nothing to learn from, and gets no forest.
+    """
+    rows = examples.rows.withColumn("_fold", fold)
+    occupied = {row["_fold"] for row in rows.select("_fold").distinct().collect()}
+    folds = [number for number in positions if occupied - {number}]
+
+    def grow(number: int) -> tuple[Trees, np.ndarray]:
+        chosen = F.expr(f"array({', '.join(f'features[{at}]' for at in positions[number])})")
+        training = with_vectors(rows.filter(F.col("_fold") != number).withColumn("features", chosen))
+        model = RandomForestRegressor(seed=seed + SEED_STRIDE * number, **forest).fit(training)
+        trees = Trees.from_spark(model, 1 / model.getNumTrees)
+        return replace(trees, feature=np.array(positions[number])[trees.feature]), model.featureImportances.toArray()
+
+    grown = concurrently(rows.sparkSession, [partial(grow, number) for number in folds])
+    gains: Counter = Counter()
+    for number, (_, importances) in zip(folds, grown):
+        gains.update(dict(zip(positions[number], importances)))
+    return FoldForests({number: trees for number, (trees, _) in zip(folds, grown)}, fold, gains)

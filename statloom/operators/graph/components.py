@@ -54,11 +54,11 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by = list(by)
     labels = component_labels(edges, by)
-    components = materialize(_components(labels, by))
+    components = _components(labels, by)
     best = F.min(F.struct(-F.col("component_size"), "component_id", "label"))
     largest = components.groupBy(by).agg(best["label"].alias("label"), F.lit(True).alias("is_largest"))
     marked = components.join(largest, [*by, "label"], "left").fillna(False, ["is_largest"])
-    return labels.join(marked, [*by, "label"]).drop("label")
+    return labels.join(materialize(marked), [*by, "label"]).drop("label")
 
 
 def largest_component(edges: DataFrame) -> DataFrame:

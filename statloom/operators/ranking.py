@@ -8,7 +8,7 @@ Grouping columns (``by``) must not hold nulls.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import as_column
@@ -69,25 +69,22 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
 def running_totals(rows: DataFrame, by: Sequence[str], order: str, weight: Column | str) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of the whole group."""
     ranged = in_ranges(rows.withColumn("_weight", as_column(weight)), [*by, order])
-    group = Window.partitionBy(*by)
-    earlier_ranges = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*by, RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    group, piece = Window.partitionBy(*by), Window.partitionBy(*by, RANGE)
+
+    def weight_before(window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    counted = ranged.withColumn("before", weight_before(piece.orderBy(order)))
+    if len(ranged.inputFiles()) == 1:
+        # Spark made a single range, so there is nothing to carry over.
+        return counted.withColumn("total", F.sum("_weight").over(piece)).drop(RANGE, "_weight")
     offsets = (
         ranged.groupBy(*by, RANGE)
         .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *by,
-            RANGE,
-            F.zeroifnull(F.sum("_weight").over(earlier_ranges)).alias("_offset"),
-            F.sum("_weight").over(group).alias("total"),
-        )
-    )
-    return (
-        ranged.withColumn("before", F.zeroifnull(F.sum("_weight").over(earlier_rows)))
-        .join(offsets, [*by, RANGE])
-        .withColumn("before", F.col("before") + F.col("_offset"))
-        .drop(RANGE, "_weight", "_offset")
+        .withColumns({"_offset": weight_before(group.orderBy(RANGE)), "total": F.sum("_weight").over(group)})
     )
+    shifted = counted.join(offsets, [*by, RANGE]).withColumn("before", F.col("before") + F.col("_offset"))
+    return shifted.drop(RANGE, "_weight", "_offset")
 
 
 def value_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

@@ -191,8 +191,8 @@ def similarity_join(records: DataFrame, threshold: float, exact: bool = True) ->
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
     groups, found = materialize_measured(token_groups(records), most_copies=F.zeroifnull(F.max("copies")))
-    vocabulary = token_frequencies(groups).filter(F.col("frequency") > 1).withColumn("rank", F.col("frequency"))
-    keys = materialize(join_keys(groups, vocabulary, threshold, exact))
+    vocabulary = materialize(token_frequencies(groups).filter(F.col("frequency") > 1))
+    keys = materialize(join_keys(groups, vocabulary.withColumn("rank", F.col("frequency")), threshold, exact))
     leading = leading_keys(keys, threshold)
     candidates = candidate_links(leading, keys, threshold, hot_keys(leading, "key", ROWS_PER_KEY))
     among_copies = groups.filter((F.col("side") == BOTH) & (F.col("copies") > 1)).selectExpr(
@@ -221,7 +221,7 @@ def estimate_overlapping_pairs(records: DataFrame, sample_size: int = SAMPLED_PA
     postings = postings.withColumn("bucket", F.pmod(seeded_hash(seed, "token", "side", "id"), F.lit(buckets)))
     firsts = postings.filter(F.col("side") != RIGHT).toDF("id1", "side1", "token", "bucket")
     seconds = postings.filter(F.col("side") != LEFT).toDF("id2", "side2", "token", "bucket")
-    meetings = firsts.join(seconds, ["token", "bucket"]).filter(f"side1 = {LEFT} OR id1 < id2")
+    meetings = firsts.join(seconds.hint("merge"), ["token", "bucket"]).filter(f"side1 = {LEFT} OR id1 < id2")
     for end in ("1", "2"):
         own = records.select("id", "side", "tokens").toDF(f"id{end}", f"side{end}", f"tokens{end}")
         meetings = meetings.join(own, [f"id{end}", f"side{end}"])

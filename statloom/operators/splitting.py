@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.numeric import seeded_hash, seeded_uniform
 from statloom.operators.ranking import number_rows
+from statloom.session import task_count
 
 COPIES_PER_RUN = 100_000
 
@@ -32,12 +33,14 @@ def with_content_key(rows: DataFrame, name: str, copies_per_run: int = COPIES_PE
     unfolded in runs, which go to different tasks.
     """
     columns = rows.columns
-    last_copy = F.least(F.col("_run") + copies_per_run, F.col("_copies")) - 1
+    copies = F.col("_copies")
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_run", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_run))))
+    crowds = runs.filter(copies > copies_per_run).repartition(task_count(rows.sparkSession), *columns, "_run")
+    last_copy = F.least(F.col("_run") + copies_per_run, copies) - 1
     return (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_run", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(copies_per_run))))
-        .repartition(*columns, "_run")
+        runs.filter(copies <= copies_per_run)
+        .union(crowds)
         .withColumn("_copy", F.explode(F.sequence("_run", last_copy)))
         .select(*columns, F.xxhash64(*columns, "_copy").alias(name))
     )

@@ -73,17 +73,17 @@ def match_quality(records: DataFrame, labels: DataFrame, threshold: float, outpu
 def pair_features(listings: DataFrame, records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Field similarities of each similar pair of listings, and whether the labels call it a match."""
     pairs = similarity_join(records, threshold).pairs().select(*PAIR, "jaccard")
-    fields = F.struct("title", "manufacturer", "price", "same_as")
+    fields = F.struct("title", "manufacturer", "price")
     for key, name in zip(PAIR, ("first", "second")):
         pairs = pairs.join(listings.select(F.col("listing_id").alias(key), fields.alias(name)), key)
-    named = F.array_contains("first.same_as", F.col("id2")) | F.array_contains("second.same_as", F.col("id1"))
-    return pairs.select(
+    labels = labelled_pairs(listings).filter("id1 < id2").distinct().withColumn("is_match", F.lit(1))
+    return pairs.join(labels, PAIR, "left").select(
         *PAIR,
         "jaccard",
         *[jaccard(tokens(f"first.{name}"), tokens(f"second.{name}")).alias(f"{name}_jaccard") for name in COMPARED_COLUMNS],
         edit_similarity("first.title", "second.title").alias("title_edit"),
         (finite_or_null("first.price") == finite_or_null("second.price")).alias("same_price"),
-        F.when(named, 1).otherwise(0).alias("is_match"),
+        F.zeroifnull("is_match").alias("is_match"),
     )
 
 

@@ -3,14 +3,12 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.numeric import all_finite, band, finite_or_null, is_finite
-from statloom.models.examples import Examples
+from statloom.models.trees import fit_boosted_regressor
 from statloom.operators.metrics import mean_squared_error, r_squared
 from statloom.operators.splitting import random_split, with_content_key
 from statloom.reporting import report
@@ -43,7 +41,8 @@ LOWEST_BAND = "<= -9°"
 
 SEED = 70
 VALIDATION_SHARE = 0.25
-# Every level of every tree is a pass over the data, so few trees take long steps.
+INPUTS = ["latitude", "longitude", "elevation", "dayofyear(obs_date)"]
+# Every level of every tree is a Spark job, so few trees take long steps.
 BOOSTING = {"maxIter": 10, "maxDepth": 5, "stepSize": 0.3}
 
 
@@ -86,30 +85,25 @@ def complete_readings(readings: DataFrame) -> DataFrame:
     return readings.filter(complete).select(READING_COLUMNS)
 
 
-def train_model(readings: DataFrame, model_path: str) -> DataFrame:
-    """Fit and save boosted trees on position, elevation and day of year; report their validation scores.
-
-    Returns the complete readings with ``is_validation`` and the reloaded model's ``prediction``.
-    """
-    spark = readings.sparkSession
+def split_readings(readings: DataFrame) -> DataFrame:
+    """The complete readings, with a ``key`` and a random quarter of them marked ``is_validation``."""
     keyed = with_content_key(complete_readings(readings), "key")
-    split = materialize(random_split(keyed, "key", VALIDATION_SHARE, SEED, "is_validation"))
-    pipeline = Pipeline(
-        stages=[
-            SQLTransformer(statement="SELECT *, dayofyear(obs_date) AS day_of_year FROM __THIS__"),
-            VectorAssembler(inputCols=["latitude", "longitude", "elevation", "day_of_year"], outputCol="features"),
-            GBTRegressor(labelCol="tmax", seed=SEED, **BOOSTING),
-        ]
-    )
-    with Examples(split.filter(~F.col("is_validation")), "key") as training:
-        if not training.n:
-            raise ValueError("there are no complete readings to train on")
-        publish_pipeline(spark, pipeline.fit(training.rows), model_path)
-    scored = load_pipeline(spark, model_path).transform(split).select(*READING_COLUMNS, "is_validation", "prediction")
-    validation = scored.filter("is_validation")
-    rmse, r2 = validation.agg(F.sqrt(mean_squared_error("tmax", "prediction")), r_squared("tmax", "prediction")).first()
+    return materialize(random_split(keyed, "key", VALIDATION_SHARE, SEED, "is_validation"))
+
+
+def train_model(split: DataFrame, model_path: str) -> PipelineModel:
+    """Fit boosted trees to the training rows, save them with their feature preparation, and load them back."""
+    spark = split.sparkSession
+    stages = fit_boosted_regressor(split.filter("NOT is_validation"), INPUTS, "tmax", "key", seed=SEED, **BOOSTING)
+    publish_pipeline(spark, PipelineModel(stages), model_path)
+    return load_pipeline(spark, model_path)
+
+
+def report_validation(model: PipelineModel, split: DataFrame) -> None:
+    """Report the model's RMSE and R2 on the validation rows."""
+    scored = model.transform(split.filter("is_validation"))
+    rmse, r2 = scored.agg(F.sqrt(mean_squared_error("tmax", "prediction")), r_squared("tmax", "prediction")).first()
     report("temperature model on validation rows", rmse=rmse, r2=r2)
-    return scored
 
 
 def predict_globe(model: PipelineModel, elevation_grid: DataFrame, day: date = MAP_DAY, per_degree: int = 2) -> DataFrame:
@@ -168,10 +162,13 @@ def run_report(spark: SparkSession, readings_path: str, elevation_path: str, mod
             F.lit(name).alias("output_name"), F.count("*").alias("row_count"), F.avg(value).alias("mean_value")
         )
 
-    change, _ = concurrently(
-        spark, [lambda: write("stat", period_change(readings), "tdiff"), lambda: train_model(readings, model_path)]
-    )
-    model = load_pipeline(spark, model_path)
+    def validated_model() -> PipelineModel:
+        split = split_readings(readings)
+        model = train_model(split, model_path)
+        report_validation(model, split)
+        return model
+
+    change, model = concurrently(spark, [lambda: write("stat", period_change(readings), "tdiff"), validated_model])
     globe, errors = predict_globe(model, spark.read.parquet(elevation_path)), error_map(model, readings)
     maps = concurrently(
         spark, [lambda: write("global_pred", globe, "prediction"), lambda: write("test_pred", errors, "r_error")]
@@ -186,7 +183,10 @@ def weather_period_change(spark: SparkSession, data_dir: str, output: str | None
 
 def weather_model_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train, validate and save the temperature model, and score every complete reading with it."""
-    return train_model(read_table(spark, data_dir, "tmax_readings"), model_path or scratch_path(spark, "model"))
+    split = split_readings(read_table(spark, data_dir, "tmax_readings"))
+    model = train_model(split, model_path or scratch_path(spark, "model"))
+    report_validation(model, split)
+    return model.transform(split).select(*READING_COLUMNS, "is_validation", "prediction")
 
 
 def weather_grid_predict(
@@ -217,7 +217,6 @@ def station_elevation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> PipelineModel:
-    if model_path is None:
-        model_path = scratch_path(spark, "model")
-        weather_model_train(spark, data_dir, model_path)
-    return load_pipeline(spark, model_path)
+    if model_path:
+        return load_pipeline(spark, model_path)
+    return train_model(split_readings(read_table(spark, data_dir, "tmax_readings")), scratch_path(spark, "model"))

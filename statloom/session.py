@@ -29,12 +29,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def side_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session like ``spark`` whose own ``settings`` touch neither the caller nor concurrent jobs."""
-    side = spark.newSession()
-    inherited = dict(spark.sql("SET").collect()).items() - dict(side.sql("SET").collect()).items()
-    for key, value in (dict(inherited) | (settings or {})).items():
-        if side.conf.isModifiable(key) or not key.startswith("spark."):
-            side.conf.set(key, value)
+    """A copy of the session whose own ``settings`` touch neither the caller nor concurrent jobs."""
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in (settings or {}).items():
+        side.conf.set(key, value)
     return side
 
 

@@ -6,6 +6,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from statloom.models import explain
 from statloom.models.examples import Examples, with_vectors
@@ -13,7 +14,7 @@ from statloom.models.images import CHANNEL_DEVIATIONS, CHANNEL_MEANS, prepare_im
 from statloom.models.linear import fit_logistic
 from statloom.models.network import Network, Schedule, train_network
 from statloom.models.shapley import fit_explainer
-from statloom.models.trees import Trees, fit_fold_forest
+from statloom.models.trees import Trees, fit_fold_forests
 from tests import brute_force
 
 SCHEMA = "id long, features array<double>, label double"
@@ -54,12 +55,12 @@ def test_logistic_fit_needs_both_classes(examples):
 
 def test_opened_trees_predict_as_spark_does(examples, boosted):
     scored = boosted.transform(with_vectors(examples.rows)).collect()
-    found = Trees.from_spark([boosted], 2.0).probability(np.array([row["features"] for row in scored]))
+    found = Trees.from_spark(boosted, 2.0).probability(np.array([row["features"] for row in scored]))
     assert found == pytest.approx([row["probability"][1] for row in scored])
 
 
 def test_shapley_values_equal_the_mean_over_all_orders(examples, boosted):
-    trees = Trees.from_spark([boosted], 2.0)
+    trees = Trees.from_spark(boosted, 2.0)
     explainer = fit_explainer(trees, examples)
     assert explainer.base_value == pytest.approx(trees.predict(FEATURES).mean())
     for row, found in zip(FEATURES[:5], explainer.attributions(FEATURES[:5])):
@@ -76,11 +77,11 @@ def test_shapley_values_equal_the_mean_over_all_orders(examples, boosted):
 def test_heldout_predictions_cannot_recall_noise(frame):
     noise = np.random.default_rng(1).normal(size=600)
     with Examples(frame(zip(range(600), FEATURES, noise), SCHEMA), "id") as held:
-        forest = fit_fold_forest(held, trees=20, depth=8, seed=1)
+        forest = fit_fold_forests(held, F.col("id") % 4, dict.fromkeys(range(4), [2, 0, 1]), 1, numTrees=5, maxDepth=8)
         scored = forest.transform(held.rows).toPandas()
     assert brute_force.r_squared(scored["label"], scored["prediction"]) > 0.15
     assert brute_force.r_squared(scored["label"], scored["heldout_prediction"]) < 0.02
-    assert forest.trees().predict(FEATURES[scored["id"]]) == pytest.approx(scored["prediction"])
+    assert forest.predictor()(FEATURES[scored["id"]]) == pytest.approx(scored["prediction"])
 
 
 def test_network_gradient_matches_finite_differences():
