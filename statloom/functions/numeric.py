@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from statloom.functions.columns import as_column, quoted
 
 INFINITY = float("inf")
-DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A cast alone would also accept white space, hexadecimal numbers and type suffixes.
+NOT_DECIMAL = r"[^0-9.eE+-]"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -28,9 +29,10 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def parse_decimal(text: Column) -> Column:
-    """The finite double that ``text`` spells in decimal or exponent notation, else null."""
-    return F.when(text.rlike(DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
+def parse_decimals(texts: Column) -> Column:
+    """An array of texts as doubles; null unless each spells a finite number in decimal or exponent notation."""
+    numbers = texts.try_cast("array<double>")
+    return F.when(~F.array_join(texts, "").rlike(NOT_DECIMAL) & F.forall(numbers, is_finite), numbers)
 
 
 def binarize(value: Column | str, cut: Column | float) -> Column:

@@ -1,6 +1,7 @@
 """Tree ensembles: fitted by Spark ML, and laid open as arrays so that they can be explained."""
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -9,12 +10,12 @@ from functools import partial
 import numpy as np
 from pyspark.ml import Model, Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import sql_double
+from statloom.functions.columns import quoted, sql_double
 from statloom.functions.vectors import array_sum
 from statloom.models.examples import Examples, Predictor, predicted, with_vectors
 from statloom.scratch import materialize
@@ -96,31 +97,48 @@ def fit_boosted_classifier(examples: Examples, trees: int, depth: int, step_size
 
 
 def fit_boosted_regressor(
-    rows: DataFrame, inputs: Sequence[str], label: str, key: str, **boosting
+    rows: DataFrame, columns: Sequence[str], label: str, key: str, **boosting
 ) -> list[Transformer]:
     """The pipeline stages of gradient-boosted trees, fitted with two passes over any number of rows.
 
     Trees only ever split between quantile bins of their inputs, and under squared loss all rows in the
     same bins act as one row with their mean label and their count as weight. Boosting therefore runs
-    on those cells, of which a few ``inputs`` (SQL expressions) have a bounded number. The bins come
-    from the rows with the least ``key``, which must be pseudo-random.
+    on those cells, of which a few columns have a bounded number. The quantiles come from the rows with
+    the least ``key``, which must be pseudo-random.
     """
-    sample = rows.orderBy(key).limit(BINNING_SAMPLE).selectExpr(*inputs).toArrow()
+    columns, bins = list(columns), [f"_bin_{at}" for at in range(len(columns))]
+    sample = rows.orderBy(key).limit(BINNING_SAMPLE).select(columns).toArrow()
     if not len(sample):
         raise ValueError("there are no rows to train on")
-    bins = [f"_bin_{at}" for at in range(len(inputs))]
-    numbers = []
-    for name, sql, values in zip(bins, inputs, sample.columns):
-        cuts = np.unique(np.quantile(values, np.arange(1, BINS) / BINS))
-        numbers.append(" + ".join(f"int({sql} > {sql_double(cut)})" for cut in cuts) + f" AS {name}")
-    binning = SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=bins, outputCol="features")
-    # Single precision drops the last bits of a mean, which depend on the order of the rows.
-    mean = F.avg(label).cast("float").alias("label")
-    cells = binning.transform(rows).groupBy(bins).agg(mean, F.count("*").alias("weight"))
-    with Examples(materialize(cells.withColumn("cell", F.xxhash64(*bins))), "cell") as examples:
+    # A bin holds the values nearest to one quantile, so its ends are where the trees will split.
+    levels = [np.unique(np.quantile(values, (np.arange(BINS) + 0.5) / BINS)) for values in sample.columns]
+    ends = [[-np.inf, *((own[1:] + own[:-1]) / 2).tolist(), sys.float_info.max, np.inf] for own in levels]
+    centres = [
+        f"array({', '.join(map(sql_double, [*own, own[-1]]))})[int({number})] AS {quoted(name)}"
+        for own, number, name in zip(levels, bins, columns)
+    ]
+    cells = (
+        Bucketizer(inputCols=columns, outputCols=bins, splitsArray=ends)
+        .transform(rows)
+        .groupBy(bins)
+        # Single precision drops the last bits of a mean, which depend on the order of the rows.
+        .agg(F.avg(label).cast("float").alias("label"), F.count("*").alias("weight"))
+        .selectExpr(*centres, "label", "weight", f"xxhash64({', '.join(bins)}) AS cell")
+    )
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    with Examples(materialize(cells), "cell") as examples:
         estimator = GBTRegressor(weightCol="weight", maxBins=BINS, **boosting)
-        return [binning, assembler, estimator.fit(assembler.transform(examples.rows))]
+        return [assembler, estimator.fit(assembler.transform(examples.rows))]
+
+
+class _ForestRegressor(RandomForestRegressor):
+    """Skips the Python wrapper that PySpark builds for every single tree, which takes longer than growing it."""
+
+    class Fitted(RandomForestRegressionModel):
+        trees = None
+
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return self.Fitted(java_model)
 
 
 @dataclass(frozen=True)
@@ -178,7 +196,7 @@ def fit_fold_forests(
     def grow(number: int) -> tuple[Trees, np.ndarray]:
         chosen = F.expr(f"array({', '.join(f'features[{at}]' for at in positions[number])})")
         training = with_vectors(rows.filter(F.col("_fold") != number).withColumn("features", chosen))
-        model = RandomForestRegressor(seed=seed + SEED_STRIDE * number, **forest).fit(training)
+        model = _ForestRegressor(seed=seed + SEED_STRIDE * number, **forest).fit(training)
         trees = Trees.from_spark(model, 1 / model.getNumTrees)
         return replace(trees, feature=np.array(positions[number])[trees.feature]), model.featureImportances.toArray()
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,39 +76,49 @@ def _components(labels: DataFrame, by: list[str]) -> DataFrame:
 def _contract(edges: DataFrame, by: list[str], level: int, arcs_per_merge: int) -> DataFrame:
     """For each vertex the ``pieces`` it ended up in, and as ``label`` one that holds its own arcs."""
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             for start in range(0, len(batch), arcs_per_merge):
-                held.append(batch.iloc[start : start + arcs_per_merge])
+                held.append(batch.slice(start, arcs_per_merge))
                 if sum(map(len, held)) >= arcs_per_merge:
-                    yield _pieces(pd.concat(held), by)
+                    yield from _pieces(pa.Table.from_batches(held), by).to_batches()
                     held = []
         if held:
-            yield _pieces(pd.concat(held), by)
+            yield from _pieces(pa.Table.from_batches(held), by).to_batches()
 
     # Rebalancing brings the arcs of a vertex together, but splits those of a hub over several tasks.
     placed = arcs(edges, by).hint("rebalance", *by, "vertex").sortWithinPartitions(*by, "vertex")
     schema = placed.selectExpr(*by, "vertex", "vertex AS piece", "true AS is_home").schema
     return (
         placed.withColumns({f"{end}_priority": seeded_hash(level, end) for end in ("vertex", "neighbour")})
-        .mapInPandas(merge, schema)
+        .mapInArrow(merge, schema)
         .groupBy(*by, "vertex")
         .agg(F.collect_set("piece").alias("pieces"), F.expr("min(piece) FILTER (WHERE is_home) AS label"))
     )
 
 
-def _pieces(local_arcs: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+def _pieces(local_arcs: pa.Table, by: list[str]) -> pa.Table:
     """Each vertex that the arcs touch, with the vertex of least priority that they connect it to."""
-    columns = ["priority", *by, "vertex"]
-    ends = pd.concat(
-        local_arcs[[f"{end}_priority", *by, end]].set_axis(columns, axis=1) for end in ("vertex", "neighbour")
+    ends = pa.concat_tables(
+        local_arcs.select([*by, end, f"{end}_priority"]).rename_columns([*by, "vertex", "priority"])
+        for end in ("vertex", "neighbour")
     )
-    numbers = ends.groupby(columns).ngroup().to_numpy()
-    tails, heads = np.split(numbers, 2)
-    vertices = ends.iloc[np.unique(numbers, return_index=True)[1], 1:]
-    piece = vertices["vertex"].to_numpy()[_least_connected(len(vertices), tails, heads)]
-    return vertices.assign(piece=piece, is_home=np.bincount(tails, minlength=len(vertices)) > 0)
+    codes = _codes(ends["vertex"].combine_chunks())
+    for name in by:
+        codes = _codes(pa.array(codes + len(ends) * _codes(ends[name].combine_chunks())))
+    example = np.zeros(codes.max() + 1, dtype=np.int64)
+    example[codes] = np.arange(len(ends))
+    by_priority = np.argsort(ends["priority"].to_numpy()[example])
+    vertices = ends.select([*by, "vertex"]).take(example[by_priority])
+    tails, heads = np.split(np.argsort(by_priority)[codes], 2)
+    piece = vertices["vertex"].take(_least_connected(len(vertices), tails, heads))
+    is_home = pa.array(np.bincount(tails, minlength=len(vertices)) > 0)
+    return vertices.append_column("piece", piece).append_column("is_home", is_home)
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _least_connected(n: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:

@@ -1,28 +1,29 @@
 """Exact nearest-neighbour joins, on equal keys, along a line and in Euclidean space.
 
 Each operator adds to every query row the ``match`` of its nearest target: a struct that the caller
-puts on the targets, whose own order breaks ties. Equal points are folded before the search, so a
-crowd of identical rows costs as much as one.
+puts on the targets. Its first field is a unique id, and ties go to the least. Equal points are folded
+before the search, so a crowd of identical rows costs as much as one.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from statloom.functions.arrow import to_matrix
 from statloom.functions.numeric import INFINITY, seeded_uniform
 from statloom.operators.cells import Cells, nearest_points
-from statloom.operators.ranking import RANGE, in_ranges
+from statloom.operators.ranking import RANGE, first_per_group, in_ranges
+from statloom.operators.scaling import as_array
 from statloom.operators.skew import SALT, hot_keys, replicate, scatter
 from statloom.scratch import materialize, materialize_measured
 from statloom.session import task_count
 
-TARGETS_PER_CELL = 20_000
+TARGETS_PER_CELL = 5_000
 QUERIES_PER_TASK = 200_000
+CELLS_PER_CORE = 2
 SAMPLE_PER_CELL = 16
 MAX_CELLS = 65_536
 
@@ -30,8 +31,8 @@ MAX_CELLS = 65_536
 def match_equal(queries: DataFrame, targets: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Match on equality in all ``columns``, null being equal to null."""
     key = F.struct(*columns).alias("_key")
-    firsts = materialize(targets.groupBy(key).agg(F.min("match").alias("match")))
-    return queries.select("*", key).join(firsts, "_key", "left").drop("_key")
+    firsts = materialize(targets.groupBy(*columns).agg(_first_match(targets)))
+    return queries.select("*", key).join(firsts.select(key, "match"), "_key", "left").drop("_key")
 
 
 def match_on_line(
@@ -48,7 +49,8 @@ def match_on_line(
         .unionByName(queries.select(by, position), allowMissingColumns=True)
         .dropna(subset=[position])
         .groupBy(by, position)
-        .agg(F.min(target).alias("target")),
+        .agg(_first_match(targets))
+        .select(by, position, target.alias("target")),
         [by, position],
     )
 
@@ -82,17 +84,18 @@ def match_on_line(
     return queries.join(nearest, [by, position], "left")
 
 
-def match_in_space(queries: DataFrame, targets: DataFrame, radius: float = INFINITY) -> DataFrame:
-    """Match on the Euclidean ``distance`` between arrays of finite doubles named ``point``, up to ``radius``.
+def match_in_space(queries: DataFrame, targets: DataFrame, columns: Sequence[str], radius: float = INFINITY) -> DataFrame:
+    """Match on the Euclidean ``distance`` over ``columns``, whose values must be finite, up to ``radius``.
 
     Space is cut into cells that hold about equally many targets, so dense regions get small cells. A
     query first searches its own cell, and then only those cells that lie closer than what it found.
     """
     points, counts = materialize_measured(
-        targets.select("point", "match")
-        .unionByName(queries.select("point", F.lit(True).alias("is_query")), allowMissingColumns=True)
-        .groupBy("point")
-        .agg(F.min("match").alias("match"), F.max("is_query").alias("is_query")),
+        targets.select(*columns, "match")
+        .unionByName(queries.select(*columns, F.lit(True).alias("is_query")), allowMissingColumns=True)
+        .groupBy(*columns)
+        .agg(_first_match(targets), F.max("is_query").alias("is_query"))
+        .select(as_array(columns).alias("point"), "match", "is_query"),
         targets=F.count("match"),
         queries=F.count("is_query"),
     )
@@ -115,19 +118,21 @@ def match_in_space(queries: DataFrame, targets: DataFrame, radius: float = INFIN
     at_home = materialize(_search_cells(asked, known, may_be_hot))
     others = F.explode(F.array_remove(cells_in_reach("point", "distance"), F.col("cell")))
     abroad = _search_cells(at_home.select(others.alias("cell"), "point", "distance"), known, may_be_hot)
-    nearest = (
-        at_home.unionByName(abroad)
-        .filter(F.col("match").isNotNull())
-        .groupBy("point")
-        .agg(F.min(F.struct("distance", "match")).alias("best"))
-        .select("point", "best.*")
-    )
-    return queries.join(materialize(nearest), "point", "left")
+    coordinates = [F.col("point")[at].alias(name) for at, name in enumerate(columns)]
+    found = at_home.unionByName(abroad).filter(F.col("match").isNotNull()).select(*coordinates, "distance", "match")
+    return queries.join(materialize(first_per_group(found, columns, ["distance", "match"])), list(columns), "left")
+
+
+def _first_match(targets: DataFrame) -> Column:
+    """Aggregate: the ``match`` with the least id. Taken field by field, it needs no sort."""
+    names = targets.schema["match"].dataType.names
+    first = F.struct(*[F.min_by(F.col("match")[name], F.col("match")[names[0]]).alias(name) for name in names])
+    return F.when(F.count("match") > 0, first).alias("match")
 
 
 def _cut_space(targets: DataFrame, n_targets: int) -> Cells:
     """Cells fitted to a sample of about ``SAMPLE_PER_CELL`` targets for each of at most ``MAX_CELLS``."""
-    n_cells = min(max(n_targets // TARGETS_PER_CELL, task_count(targets.sparkSession)), MAX_CELLS)
+    n_cells = min(max(n_targets // TARGETS_PER_CELL, CELLS_PER_CORE * task_count(targets.sparkSession)), MAX_CELLS)
     share = n_cells * SAMPLE_PER_CELL / max(n_targets, 1)
     sample = targets.filter(seeded_uniform(0, "point") < share).select("point").toArrow()["point"]
     return Cells.fit(to_matrix(sample) if len(sample) else np.zeros((0, 1)), SAMPLE_PER_CELL)
@@ -148,6 +153,6 @@ def _search_cells(queries: DataFrame, targets: DataFrame, may_be_hot: bool) -> D
     def grouped(rows: DataFrame):
         return rows.repartition(task_count(rows.sparkSession), "cell", SALT).groupBy("cell", SALT)
 
-    schema = targets.select("cell", "point", "match", F.lit(None).cast(DoubleType()).alias("distance")).schema
+    schema = targets.select("cell", "point", "match", F.lit(None).cast("double").alias("distance")).schema
     asked, known = scatter(queries, "cell", hot, "point"), replicate(targets, "cell", hot)
     return grouped(asked).cogroup(grouped(known.toDF(*known.columns))).applyInArrow(search, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import evaluated_once
-from statloom.functions.numeric import parse_decimal
+from statloom.functions.numeric import parse_decimals
 from statloom.functions.text import list_literal
 from statloom.models.anomaly import fit_anomaly_model
 from statloom.models.examples import Examples
@@ -38,17 +38,17 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     A valid log has two categories and eight finite numbers. Any other keeps only its text.
     """
     pieces, valid = F.col("pieces"), F.col("is_valid")
-    numbers = F.transform(F.slice(pieces, len(CATEGORIES) + 1, len(NUMBERS)), parse_decimal)
-    complete = (F.size(pieces) == len(CATEGORIES) + len(NUMBERS)) & F.forall("numbers", F.isnotnull)
+    complete = F.size(pieces) == len(CATEGORIES) + len(NUMBERS)
+    numbers = F.when(complete, parse_decimals(F.slice(pieces, len(CATEGORIES) + 1, len(NUMBERS))))
     return (
         logs.withColumn("pieces", evaluated_once(list_literal("features")))
         .withColumn("numbers", evaluated_once(numbers))
-        .withColumn("is_valid", F.coalesce(complete, F.lit(False)))
+        .withColumn("is_valid", F.col("numbers").isNotNull())
         .select(
             "log_id",
             "is_valid",
             *[F.when(valid, F.get(pieces, at)).alias(name) for at, name in enumerate(CATEGORIES)],
-            F.when(valid, F.col("numbers")).alias("numbers"),
+            "numbers",
             F.when(~valid, F.col("features")).alias("raw_features"),
         )
     )

@@ -12,7 +12,7 @@ WITH records AS (
     FROM listings
 ),
 postings AS (SELECT listing_id, len(tokens) AS size, unnest(tokens) AS token FROM records),
-similar_pairs AS (
+similar_pairs AS MATERIALIZED (
     SELECT a.listing_id AS id1, b.listing_id AS id2, count(*) / (a.size + b.size - count(*)) AS jaccard
     FROM postings a JOIN postings b USING (token)
     WHERE a.listing_id != b.listing_id GROUP BY id1, id2, a.size, b.size HAVING jaccard >= 0.5

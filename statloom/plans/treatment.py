@@ -56,8 +56,8 @@ def exact_matches(study: DataFrame) -> DataFrame:
 
 def nearest_matches(study: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Each control with the treated unit nearest in the unscaled covariates, up to a distance."""
-    units = complete_units(study).withColumn("point", as_array(COVARIATES))
-    matched = match_in_space(units.filter("treat = 0"), _as_partners(units.filter("treat = 1")), max_distance)
+    units = complete_units(study)
+    matched = match_in_space(units.filter("treat = 0"), _as_partners(units.filter("treat = 1")), COVARIATES, max_distance)
     return matched.select(
         F.col("unit_id").alias("control_id"), F.col("match.unit_id").alias("treated_id"), "distance", _effect()
     )

@@ -4,6 +4,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ LOWEST_BAND = "<= -9°"
 
 SEED = 70
 VALIDATION_SHARE = 0.25
-INPUTS = ["latitude", "longitude", "elevation", "dayofyear(obs_date)"]
+INPUTS = ["latitude", "longitude", "elevation", "day_of_year"]
 # Every level of every tree is a Spark job, so few trees take long steps.
 BOOSTING = {"maxIter": 10, "maxDepth": 5, "stepSize": 0.3}
 
@@ -94,8 +95,10 @@ def split_readings(readings: DataFrame) -> DataFrame:
 def train_model(split: DataFrame, model_path: str) -> PipelineModel:
     """Fit boosted trees to the training rows, save them with their feature preparation, and load them back."""
     spark = split.sparkSession
-    stages = fit_boosted_regressor(split.filter("NOT is_validation"), INPUTS, "tmax", "key", seed=SEED, **BOOSTING)
-    publish_pipeline(spark, PipelineModel(stages), model_path)
+    calendar = SQLTransformer(statement="SELECT *, dayofyear(obs_date) AS day_of_year FROM __THIS__")
+    training = calendar.transform(split.filter("NOT is_validation"))
+    stages = fit_boosted_regressor(training, INPUTS, "tmax", "key", seed=SEED, **BOOSTING)
+    publish_pipeline(spark, PipelineModel([calendar, *stages]), model_path)
     return load_pipeline(spark, model_path)
 
 

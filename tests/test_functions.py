@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.functions import distributions, numeric, text, vectors
-from statloom.functions.json import is_json_object
+from statloom.functions.json import json_fields
 from statloom.plans.weather import BANDS, LOWEST_BAND
 
 
@@ -72,10 +72,11 @@ def test_json_objects_are_recognised_as_by_a_strict_parser(apply):
             return False
 
     # Made-up log lines, corrupted on purpose.
-    rng, line = random.Random(1), '{"a": [1, {"b": null}], "c": "x\\ty", "a": -2.5e3}'
+    rng, line = random.Random(1), '{"a": [1, {"b": null}], "c": "x\\ty", "d": {"e": [true]}, "a": -2.5e3}'
     lines = [line, f"{line}]", f"{line},{{}}", '{"a": NaN}', "{'a': 1}", '{"_seal": "text"}', '{"_seal": [{}]}']
     for _ in range(3000):
         at = rng.randrange(len(line) + 1)
         lines.append(line[:at] + rng.choice([*'{}[],:"\\0 \t', ""]) + line[at + rng.randrange(3) :])
-    wrong = [line for line, found in zip(lines, apply(is_json_object, lines)) if found != is_object(line)]
+    recognised = apply(lambda x: json_fields(x, ["a", "c"]).isNotNull(), lines)
+    wrong = [line for line, found in zip(lines, recognised) if found != is_object(line)]
     assert not wrong

@@ -39,8 +39,11 @@ def test_match_in_space(frame, monkeypatch, n_targets, radius):
     monkeypatch.setattr(nearest, "QUERIES_PER_TASK", 50)
     rng = np.random.default_rng(1)
     queries, targets = clustered_points(rng, 600, 3), clustered_points(rng, n_targets, 3)
-    asked, known = (frame(enumerate(points.tolist()), "id int, point array<double>") for points in (queries, targets))
-    matched = nearest.match_in_space(asked, known.withColumn("match", F.struct("id")), radius)
+    asked, known = (
+        frame([(at, *point) for at, point in enumerate(points)], "id int, x double, y double, z double")
+        for points in (queries, targets)
+    )
+    matched = nearest.match_in_space(asked, known.withColumn("match", F.struct("id")), ["x", "y", "z"], radius)
     assert_same_rows(matched.select("id", "match.id"), enumerate(nearest_ids(queries, targets, radius)))
 
 
