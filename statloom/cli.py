@@ -27,6 +27,7 @@ from statloom.plans import (
 )
 from statloom.session import build_session
 from statloom.sources.outputs import publish_table
+from statloom.sources.tables import query_tables
 from statloom.streaming.aggregates import DailySearchMeans, PeriodChanges
 from statloom.streaming.anomalies import AnomalyScores
 from statloom.streaming.latest import CurrentProfiles, DailyMaxima
@@ -97,6 +98,7 @@ def stream(
 
 COMMANDS = {
     "query": query,
+    "sql": query_tables,
     "stream": stream,
     "load-readings": weather.load_readings,
     "weather-report": weather.run_report,

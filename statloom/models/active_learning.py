@@ -38,7 +38,9 @@ def learn_actively(
     for pair in most_similar.collect() + least_similar.collect():
         put_question(pair, 0)
     for number in range(1, questions + 1):
-        asked = F.struct(*PAIR).isin([F.struct(F.lit(one).alias("id1"), F.lit(two).alias("id2")) for one, two in answers])
+        asked = F.struct(*PAIR).isin(
+            [F.struct(F.lit(one).alias("id1"), F.lit(two).alias("id2")) for one, two in answers]
+        )
         doubt = F.abs(probability() - 0.5)
         for pair in pool.filter(~asked).orderBy(doubt, seeded_hash(seed, *PAIR)).take(1):
             put_question(pair, number)

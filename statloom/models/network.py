@@ -42,7 +42,10 @@ class Network:
     @classmethod
     def untrained(cls, inputs: int, hidden: int, outputs: int, is_classifier: bool, seed: int) -> "Network":
         rng = np.random.default_rng(seed)
-        layers = [rng.uniform(-1, 1, (fan_in + 1) * size) / np.sqrt(fan_in) for fan_in, size in ((inputs, hidden), (hidden, outputs))]
+        layers = [
+            rng.uniform(-1, 1, (fan_in + 1) * size) / np.sqrt(fan_in)
+            for fan_in, size in ((inputs, hidden), (hidden, outputs))
+        ]
         return cls(inputs, hidden, outputs, is_classifier, np.concatenate(layers))
 
     def predict(self, features: np.ndarray) -> np.ndarray:

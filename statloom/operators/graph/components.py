@@ -88,7 +88,8 @@ def _contract(edges: DataFrame, by: list[str], level: int, arcs_per_merge: int)
             yield from _pieces(pa.Table.from_batches(held), by).to_batches()
 
     # Rebalancing brings the arcs of a vertex together, but splits those of a hub over several tasks.
-    placed = arcs(edges, by).hint("rebalance", *by, "vertex").sortWithinPartitions(*by, "vertex")
+    # The full sort makes a task that is run again merge the same arcs, and name the same pieces.
+    placed = arcs(edges, by).hint("rebalance", *by, "vertex").sortWithinPartitions(*by, "vertex", "neighbour")
     schema = placed.selectExpr(*by, "vertex", "vertex AS piece", "true AS is_home").schema
     return (
         placed.withColumns({f"{end}_priority": seeded_hash(level, end) for end in ("vertex", "neighbour")})

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from statloom.operators.graph.adjacency import Adjacency
 
+DAMPING = 0.85
 STEPS_PER_SAVE = 8
 
 
-def pagerank(graph: Adjacency, guess: DataFrame | None = None, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+def pagerank(
+    graph: Adjacency, guess: DataFrame | None = None, damping: float = DAMPING, tolerance: float = 9e-4
+) -> DataFrame:
     """``vertex, degree, pagerank`` with uniform restart and sum 1, each within ``tolerance`` of its limit.
 
     A random walk on an undirected graph has real eigenvalues, which allows Chebyshev acceleration:
@@ -40,7 +43,8 @@ def pagerank(graph: Adjacency, guess: DataFrame | None = None, damping: float =
         error, allowed = measured["change"] * damping / (1 - damping), tolerance * measured["least"]
         if error <= allowed:
             return state.select("vertex", "degree", (F.col("plain") / graph.n_vertices).alias("pagerank"))
-        n_steps = min(math.ceil(math.log(allowed / error, shrinkage)), STEPS_PER_SAVE) if allowed > 0 else STEPS_PER_SAVE
+        steps_left = math.ceil(math.log(allowed / error, shrinkage)) if allowed > 0 else STEPS_PER_SAVE
+        n_steps = min(steps_left, STEPS_PER_SAVE)
 
 
 def _step(damping: float) -> list[str]:

@@ -84,7 +84,9 @@ def match_on_line(
     return queries.join(nearest, [by, position], "left")
 
 
-def match_in_space(queries: DataFrame, targets: DataFrame, columns: Sequence[str], radius: float = INFINITY) -> DataFrame:
+def match_in_space(
+    queries: DataFrame, targets: DataFrame, columns: Sequence[str], radius: float = INFINITY
+) -> DataFrame:
     """Match on the Euclidean ``distance`` over ``columns``, whose values must be finite, up to ``radius``.
 
     Space is cut into cells that hold about equally many targets, so dense regions get small cells. A

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from statloom.functions.columns import quoted
+from statloom.functions.distributions import chi_square_tail
 from statloom.operators.quantiles import QUARTILES, quantiles
 from statloom.sources.tables import small_table
 
@@ -103,6 +104,24 @@ def approximate_profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
+def normality(counts: DataFrame, value: str, weight: str) -> DataFrame:
+    """The Jarque-Bera test on counted values: whether their skewness and kurtosis fit a normal distribution.
+
+    One row: ``n, mean, skewness, excess_kurtosis, jarque_bera, p_value``.
+    """
+    n = F.sum(weight)
+    mean = F.lit(counts.agg(F.sum(F.col(value).cast("double") * F.col(weight)) / n).first()[0]).cast("double")
+    second, third, fourth = (F.sum(F.pow(F.col(value) - mean, power) * F.col(weight)) / n for power in (2, 3, 4))
+    shape = counts.agg(
+        F.zeroifnull(n).alias("n"),
+        mean.alias("mean"),
+        F.try_divide(third, F.pow(second, 1.5)).alias("skewness"),
+        (F.try_divide(fourth, second * second) - 3).alias("excess_kurtosis"),
+    )
+    tested = shape.selectExpr("*", "n * (pow(skewness, 2) / 6 + pow(excess_kurtosis, 2) / 24) AS jarque_bera")
+    return tested.withColumn("p_value", chi_square_tail(F.col("jarque_bera"), 2))
+
+
 def _per_column(rows: DataFrame, columns: Sequence[str], statistics: Callable[[str], dict]) -> DataFrame:
     """One row per column from a single aggregate; ``{0}`` in a statistic stands for the column."""
     summaries = [

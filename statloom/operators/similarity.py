@@ -25,14 +25,37 @@ LEFT, BOTH, RIGHT = -1, 0, 1
 
 CROWDED_TOKEN = 64
 ROWS_PER_KEY = 1000
-# Token pairs grow with the square of a set's size, so longer sets keep single tokens as keys.
-LONGEST_PAIRED_SET = 32
+# Token pairs grow with the square of a set's size. Longer sets keep crowded tokens as single keys,
+# or in the approximate join replace them by MinHash bands.
+LONGEST_PAIRED_SET, LONGEST_UNHASHED_SET = 32, 8
 # Sets with a similarity of 0.5 agree in at least one of 32 bands of three MinHashes 98.6% of the time.
 BANDS, HASHES_PER_BAND = 32, 3
 SAMPLED_PAIRS = 200_000
 # Bounds are loosened by this much so that floating-point error never costs a pair.
 SLACK = 1e-9
 
+# The kinds of join keys, as SQL over a set's ``ordered`` tokens, their ``length`` and their ``prefix``.
+TOKEN_KEY = "struct(xxhash64(first.token) AS key, length - at AS reach)"
+RARE_KEYS = f"transform(prefix, (first, at) -> if(first.crowded, NULL, {TOKEN_KEY}))"
+CROWDED_KEYS = f"transform(prefix, (first, at) -> if(first.crowded, {TOKEN_KEY}, NULL))"
+PAIR_KEYS = """
+    flatten(transform(prefix, (first, at) -> transform(
+        slice(ordered, at + 2, if(first.crowded, size(prefix) - at, 0)),
+        (second, gap) -> struct(xxhash64(first.token, second.token) AS key, length - at - gap AS reach)
+    )))
+"""
+# For sets so short that one common token is enough, and no pair need exist.
+ONLY_TOKEN_KEYS = """
+    transform(prefix, first -> if(first.crowded, struct(xxhash64(first.token, 0) AS key, 1 AS reach), NULL))
+"""
+MIN_HASH = "array_min(transform(ordered, entry -> xxhash64(band, {}, entry.token)))"
+BAND_KEYS = f"""
+    transform(sequence(1, {BANDS}), band -> struct(
+        xxhash64({", ".join(map(MIN_HASH.format, range(HASHES_PER_BAND)))}) AS key,
+        length + 1 - int(array_position(prefix.crowded, true)) AS reach
+    ))
+"""
+
 
 def group_id() -> Column:
     """A 128-bit digest of a row's ``side`` and sorted ``tokens``."""
@@ -55,7 +78,7 @@ def join_keys(groups: DataFrame, vocabulary: DataFrame, threshold: float, exact:
 
     ``vocabulary`` gives each ``token`` a ``rank`` (rare ones first) and a ``frequency``; it may omit
     tokens that only one group has. ``reach`` is the largest overlap two sets can have if the key
-    stands for their first common tokens. Unless ``exact``, MinHash bands replace crowded tokens.
+    stands for their first common tokens.
     """
     ordered = (
         groups.select("group", "side", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
@@ -64,41 +87,23 @@ def join_keys(groups: DataFrame, vocabulary: DataFrame, threshold: float, exact:
         .groupBy("group", "side", "size")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "token", "crowded"))).alias("ordered"))
     )
-    words, size = F.col("ordered.token"), F.col("size")
-    length = F.size("ordered")
-    prefix_length = F.greatest(length - F.ceil(size * threshold - SLACK).cast("int") + 1, F.lit(0))
-
-    def key(reach: Column, *parts: Column) -> Column:
-        return F.struct(F.xxhash64(*parts).alias("key"), reach.alias("reach"))
-
-    def only_if(condition: Column, keys: Column) -> Column:
-        return F.when(condition, keys).otherwise(F.array())
-
-    def keys_of_token(entry: Column, at: Column) -> Column:
-        single = F.array(key(length - at, entry["token"]))
-        if not exact:
-            return only_if(~entry["crowded"], single)
-        later = F.slice(words, at + 2, prefix_length - at)
-        paired = F.transform(later, lambda second, gap: key(length - at - gap, entry["token"], second))
-        narrowed = F.concat(
-            only_if(size * threshold <= LONGEST_PAIRED_SET + SLACK, paired),
-            only_if(size * threshold <= 1 + SLACK, F.array(key(F.lit(1), entry["token"], entry["token"]))),
-            only_if(size > LONGEST_PAIRED_SET, single),
-        )
-        return F.when(entry["crowded"], narrowed).otherwise(single)
-
-    def band_key(band: Column) -> Column:
-        def min_hash(number: int) -> Column:
-            return F.array_min(F.transform(words, lambda word: seeded_hash(number, band, word)))
-
-        return key(size, band, *map(min_hash, range(HASHES_PER_BAND)))
-
-    prefix = F.slice("ordered", 1, prefix_length)
-    keys = F.flatten(F.transform(prefix, keys_of_token))
-    if not exact:
-        bands = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), band_key)
-        keys = F.concat(keys, only_if(F.array_contains(prefix["crowded"], True), bands))
-    return ordered.select(F.inline(keys), "group", "side", "size")
+    needed = f"int(ceil(size * {threshold}D - {SLACK}D))"
+    prefixed = ordered.selectExpr(
+        "*",
+        "size(ordered) AS length",
+        f"{needed} AS needed",
+        "slice(ordered, 1, greatest(length - needed + 1, 0)) AS prefix",
+    )
+    # The smaller set of a pair decides which kind of key is used, so a set of middling size has both.
+    longest = LONGEST_PAIRED_SET if exact else LONGEST_UNHASHED_SET
+    kinds = [
+        (RARE_KEYS, "true"),
+        (PAIR_KEYS, f"needed <= {longest}"),
+        (ONLY_TOKEN_KEYS, "needed = 1"),
+        (CROWDED_KEYS if exact else BAND_KEYS, f"size > {longest} AND array_contains(prefix.crowded, true)"),
+    ]
+    keys = " || ".join(f"if({condition}, {sql}, array())" for sql, condition in kinds)
+    return prefixed.selectExpr(f"inline({keys})", "group", "side", "size").filter("key IS NOT NULL")
 
 
 def leading_keys(keys: DataFrame, threshold: float) -> DataFrame:
@@ -146,7 +151,9 @@ def record_pairs(links: DataFrame, members: DataFrame, hot: DataFrame | None) ->
     record = F.struct(*[name for name in members.columns if name != "group"])
     pairs = links
     for key, name in (("group1", "first"), ("group2", "second")):
-        pairs = salted_join(members.select(F.col("group").alias(key), record.alias(name)), pairs, key, hot, f"{name}.id")
+        pairs = salted_join(
+            members.select(F.col("group").alias(key), record.alias(name)), pairs, key, hot, f"{name}.id"
+        )
     first, second = F.col("first"), F.col("second")
     in_order = (first["side"] == LEFT) | (first["id"] < second["id"])
     return pairs.filter(in_order | (F.col("group1") != F.col("group2"))).select(
@@ -185,8 +192,8 @@ def similarity_join(records: DataFrame, threshold: float, exact: bool = True) ->
     """Find the pairs of records whose Jaccard similarity is at least ``threshold``.
 
     ``records`` has an ``id``, a ``side`` and sorted distinct ``tokens``, and is read twice. Unless
-    ``exact``, a pair whose common tokens are all crowded is missed with a small probability, in return
-    for a fixed number of keys per record; pairs with equal tokens are always found.
+    ``exact``, longer records that share only crowded tokens, the costly case, meet through MinHash and
+    are missed with a small probability. Pairs with equal tokens are always found.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
@@ -200,7 +207,9 @@ def similarity_join(records: DataFrame, threshold: float, exact: bool = True) ->
     )
     members = records.filter(F.size("tokens") > 0).withColumn("group", group_id())
     large_groups = hot_keys(members, "group", ROWS_PER_KEY) if found["most_copies"] > ROWS_PER_KEY else None
-    return SimilarityJoin(members, verified_links(candidates, groups, threshold).unionByName(among_copies), large_groups)
+    return SimilarityJoin(
+        members, verified_links(candidates, groups, threshold).unionByName(among_copies), large_groups
+    )
 
 
 def count_all_pairs(records: DataFrame) -> int:

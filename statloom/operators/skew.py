@@ -36,9 +36,8 @@ def salted_join(
     """An inner join on ``key`` in which the hot keys of the first table are spread over many tasks."""
     if hot is None:
         return scattered.join(replicated, key)
-    spark = scattered.sparkSession
     # A stated number of partitions is not coalesced, however small the input of the join looks.
-    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(scattered.sparkSession)
     left = scatter(scattered, key, hot, identity).repartition(tasks, key, SALT)
     right = replicate(replicated, key, hot).repartition(tasks, key, SALT)
     return left.join(right.hint("merge"), [key, SALT]).drop(SALT)

@@ -16,17 +16,19 @@ from statloom.operators.encoding import one_hot_first_seen
 from statloom.operators.rarity import rare_rows
 from statloom.operators.scaling import as_array, fit_z_score
 from statloom.reporting import report
-from statloom.scratch import materialize
+from statloom.scratch import materialize, materialize_counted
 from statloom.session import spread
 from statloom.sources.delimited import read_delimited
 from statloom.sources.outputs import publish_pipeline, publish_screened, publish_table
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_table, small_table
 
 LOG_SCHEMA = "log_id bigint, features string"
 CATEGORIES = ["service", "protocol"]
 NUMBERS = ["seconds", "bytes_out", "bytes_in", "connections", "hosts", "failed_logins", "error_rate", "repeat_rate"]
 ALL_POSITIONS = tuple(range(len(NUMBERS)))
 SCORE_COLUMNS = ["log_id", "cluster_no", "cluster_size", "score", "is_anomaly"]
+SCORE_SCHEMA = "log_id bigint, cluster_no int, cluster_size bigint, score double, is_anomaly boolean"
+ANOMALY_SCHEMA = "log_id bigint, service string, protocol string, vector array<double>, score double"
 CLUSTERS = 8
 THRESHOLD = 0.97
 SEED = 0
@@ -94,7 +96,10 @@ def detect_anomalies(
     The anomalies are written to ``output`` with their vectors and scores. A model saved at
     ``model_path`` can go on to score a stream.
     """
-    logs = materialize(valid_logs(read_delimited(spark, logs_path, LOG_SCHEMA)))
+    logs, n_logs = materialize_counted(valid_logs(read_delimited(spark, logs_path, LOG_SCHEMA)))
+    if not n_logs:
+        publish_table(small_table(spark, [], ANOMALY_SCHEMA), output)
+        return small_table(spark, [], SCORE_SCHEMA)
     model = fit_model(logs, scaled_positions, k)
     if model_path:
         publish_pipeline(spark, model, model_path)

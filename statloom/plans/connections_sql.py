@@ -13,8 +13,12 @@ VALID_LOGS = f"SELECT * FROM ({PARSED_LOGS}) WHERE is_valid"
 
 LOG_ONE_HOT = f"""
 WITH logs AS ({VALID_LOGS}),
-services AS (SELECT list(service ORDER BY seen) AS names FROM (SELECT service, min(log_id) AS seen FROM logs GROUP BY 1)),
-protocols AS (SELECT list(protocol ORDER BY seen) AS names FROM (SELECT protocol, min(log_id) AS seen FROM logs GROUP BY 1))
+services AS (
+    SELECT list(service ORDER BY seen) AS names FROM (SELECT service, min(log_id) AS seen FROM logs GROUP BY 1)
+),
+protocols AS (
+    SELECT list(protocol ORDER BY seen) AS names FROM (SELECT protocol, min(log_id) AS seen FROM logs GROUP BY 1)
+)
 SELECT log_id,
        list_transform(services.names, lambda name: (name = service)::DOUBLE)
        || list_transform(protocols.names, lambda name: (name = protocol)::DOUBLE) || numbers AS encoded
@@ -33,6 +37,8 @@ GROUP BY log_id
 
 LOG_RARITY_SCORE = f"""
 SELECT *, (max(group_size) OVER () - group_size) / nullif(max(group_size) OVER () - min(group_size) OVER (), 0) AS score
-FROM (SELECT log_id, service, protocol, count(*) OVER (PARTITION BY service, protocol) AS group_size FROM ({VALID_LOGS}))
+FROM (
+    SELECT log_id, service, protocol, count(*) OVER (PARTITION BY service, protocol) AS group_size FROM ({VALID_LOGS})
+)
 QUALIFY score >= 0.97
 """

@@ -14,7 +14,7 @@ from statloom.models.examples import Predictor, predicted
 from statloom.models.linear import fit_logistic
 from statloom.models.shapley import fit_explainer
 from statloom.models.store import load_model
-from statloom.operators.quantiles import QUARTILES, quantiles
+from statloom.operators.quantiles import quantiles
 from statloom.plans.cover import (
     FEATURES,
     NUMERIC_FEATURES,
@@ -45,7 +45,9 @@ def coefficients(models: CoverModels, cells: DataFrame) -> DataFrame:
 def linear_effects(models: CoverModels, cells: DataFrame) -> DataFrame:
     """Each test prediction of the logistic model as coefficient times feature value."""
     if not (model := models.logistic):
-        return small_table(cells.sparkSession, [], "cell_id long, effects array<double>, intercept double, probability double")
+        return small_table(
+            cells.sparkSession, [], "cell_id long, effects array<double>, intercept double, probability double"
+        )
     return models.scaled(heldout_cells(cells)).select(
         "cell_id",
         model.effects().alias("effects"),
@@ -70,8 +72,9 @@ def permutation_importance(models: CoverModels, cells: DataFrame) -> DataFrame:
 
 def partial_dependence(models: CoverModels, cells: DataFrame) -> DataFrame:
     """Each black box's mean test probability as a numeric feature runs from its 5th to its 95th percentile."""
-    ranges = _feature_quantiles(heldout_cells(cells), NUMERIC_FEATURES, GRID_RANGE)
-    grids = {feature: np.linspace(low, high, GRID_POINTS) for feature, (low, high) in ranges.items()}
+    values = heldout_cells(cells).unpivot([], NUMERIC_FEATURES, "feature", "value")
+    ranges = sorted(quantiles(values, ["feature"], "value", GRID_RANGE).drop("n").collect())
+    grids = {feature: np.linspace(low, high, GRID_POINTS) for feature, low, high in ranges}
     scaled = {FEATURES.index(feature): models.scaler.scale(feature, grid) for feature, grid in grids.items()}
     rows = []
     with models.examples(heldout_cells(cells)) as test:
@@ -118,8 +121,8 @@ def shapley_values(models: CoverModels, cells: DataFrame) -> DataFrame:
 def local_surrogate(models: CoverModels, cells: DataFrame, cell_id: int | None = None) -> DataFrame:
     """Explain the network's prediction for one test cell, by default the first, with one weight per feature.
 
-    A weight is what it adds to the probability that the feature lies in the cell's own quartile of the
-    training values. ``surrogate_probability`` and ``fit_r2`` tell how closely the weights follow the network.
+    A weight is how far the probability moves when the feature rises by one standard deviation.
+    ``surrogate_probability`` and ``fit_r2`` tell how closely the linear fit follows the network.
     """
     schema = (
         "cell_id long, feature string, value double, weight double, place int, "
@@ -129,12 +132,10 @@ def local_surrogate(models: CoverModels, cells: DataFrame, cell_id: int | None =
     cell = candidates.orderBy("cell_id").limit(1).withColumn("features", models.scaler.array()).first()
     if cell is None or not (network := models.neural):
         return small_table(cells.sparkSession, [], schema)
-    quartiles = _feature_quantiles(training_cells(cells), FEATURES, QUARTILES)
-    cuts = np.array([models.scaler.scale(feature, np.array(quartiles[feature])) for feature in FEATURES])
     features = np.array(cell["features"])
     with models.examples(training_cells(cells)) as training:
-        fit = explain.local_surrogate(training, network.predict, features, cuts, SEED)
-    summary = network.predict(features[None])[0], fit.intercept + fit.weights.sum(), fit.r_squared
+        fit = explain.local_surrogate(training, network.predict, features, SEED)
+    summary = network.predict(features[None])[0], fit.intercept, fit.r_squared
     rows = [
         (cell["cell_id"], feature, float(cell[feature]), weight, place, *summary)
         for feature, weight, place in zip(FEATURES, fit.weights, explain.places(FEATURES, abs(fit.weights)))
@@ -199,10 +200,3 @@ def cover_local_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fitted(spark: SparkSession, data_dir: str, *names: str) -> tuple[CoverModels, DataFrame]:
     cells = read_table(spark, data_dir, "forest_cover")
     return fit_models(cells, *names), cells
-
-
-def _feature_quantiles(cells: DataFrame, features: list[str], shares: dict[str, float]) -> dict[str, tuple]:
-    """The exact quantiles of each feature, in the order of ``features``."""
-    found = quantiles(cells.unpivot([], features, "feature", "value"), ["feature"], "value", shares)
-    rows = sorted(found.select("feature", *shares).collect(), key=lambda row: features.index(row["feature"]))
-    return {row[0]: row[1:] for row in rows}

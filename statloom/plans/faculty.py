@@ -13,6 +13,7 @@ from statloom.functions.text import (
     title_case,
 )
 from statloom.operators.markup import Element, pick
+from statloom.operators.profile import normality
 from statloom.operators.ranking import first_per_group, number_rows
 from statloom.scratch import materialize, materialize_measured, scratch_path
 from statloom.session import concurrently, spread
@@ -105,6 +106,11 @@ def faculty_age_distribution(spark: SparkSession, data_dir: str, output: str | N
     return age_distribution(_pages(spark, data_dir), output or scratch_path(spark, "faculty"))
 
 
+def faculty_age_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ages of the staff follow a normal distribution."""
+    return normality(faculty_age_distribution(spark, data_dir), "age", "n_people")
+
+
 def faculty_rank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff of the latest directory pages by rank, and how often the homepage is missing."""
     ranks = (

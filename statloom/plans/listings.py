@@ -27,6 +27,7 @@ from statloom.sources.outputs import publish_csv
 from statloom.sources.tables import read_table, small_table
 
 THRESHOLD = 0.5
+SWEPT_THRESHOLDS = [0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
 COMPARED_COLUMNS = ("title", "manufacturer")
 SIMILARITIES = ["jaccard", "title_jaccard", "manufacturer_jaccard", "title_edit", "same_price"]
 # What the classifier is given for a similarity that cannot be computed.
@@ -64,7 +65,9 @@ def match_quality(records: DataFrame, labels: DataFrame, threshold: float, outpu
         return publish_csv(join.pairs().select(*PAIR, "jaccard"), output).count() if output else join.count()
 
     truth = true_pairs(labels, records).agg(F.count("*"), F.count_if(F.col("jaccard") >= threshold))
-    possible, similar, (true, correct) = concurrently(spark, [lambda: count_all_pairs(records), similar_pairs, truth.first])
+    possible, similar, (true, correct) = concurrently(
+        spark, [lambda: count_all_pairs(records), similar_pairs, truth.first]
+    )
     schema = "all_pairs long, similar_pairs long, true_pairs long, correct_pairs long"
     counts = small_table(spark, [(possible, similar, true, correct)], schema)
     return counts.select("*", *precision_recall("similar_pairs", "true_pairs", "correct_pairs"))
@@ -80,7 +83,10 @@ def pair_features(listings: DataFrame, records: DataFrame, threshold: float = TH
     return pairs.join(labels, PAIR, "left").select(
         *PAIR,
         "jaccard",
-        *[jaccard(tokens(f"first.{name}"), tokens(f"second.{name}")).alias(f"{name}_jaccard") for name in COMPARED_COLUMNS],
+        *[
+            jaccard(tokens(f"first.{name}"), tokens(f"second.{name}")).alias(f"{name}_jaccard")
+            for name in COMPARED_COLUMNS
+        ],
         edit_similarity("first.title", "second.title").alias("title_edit"),
         (finite_or_null("first.price") == finite_or_null("second.price")).alias("same_price"),
         F.zeroifnull("is_match").alias("is_match"),
@@ -96,7 +102,9 @@ def entity_clusters(records: DataFrame, threshold: float = THRESHOLD) -> DataFra
     edges = join.links.filter("group1 != group2").selectExpr("group1 AS low_id", "group2 AS high_id")
     labels = component_labels(edges).withColumnRenamed("vertex", "group")
     members = join.members.join(labels, "group", "left").selectExpr("id", "coalesce(label, group) AS label")
-    entities = materialize(members.groupBy("label").agg(F.min("id").alias("entity_id"), F.count("*").alias("entity_size")))
+    entities = materialize(
+        members.groupBy("label").agg(F.min("id").alias("entity_id"), F.count("*").alias("entity_size"))
+    )
     without_tokens = records.filter(F.size("tokens") == 0).selectExpr("id", "id AS entity_id", "1L AS entity_size")
     return members.join(entities, "label").drop("label").unionByName(without_tokens)
 
@@ -130,7 +138,7 @@ def listing_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_similarity_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every such pair: MinHash stands in for common tokens, which bounds the keys per listing."""
+    """Nearly every such pair: MinHash stands in for the common words of longer listings, the costly case."""
     return similarity_join(_across_shops(spark, data_dir), THRESHOLD, exact=False).pairs().select(*PAIR, "jaccard")
 
 
@@ -157,11 +165,36 @@ def listing_pair_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
         return kind, possible, min(max(overlapping, similar), possible), similar
 
     rows = concurrently(
-        spark, [lambda: funnel("cross", _across_shops(spark, data_dir)), lambda: funnel("self", _pooled(spark, data_dir))]
+        spark, [
+            lambda: funnel("cross", _across_shops(spark, data_dir)), lambda: funnel("self", _pooled(spark, data_dir))
+        ]
     )
     return small_table(spark, rows, "join_kind string, all_pairs long, candidate_pairs long, similar_pairs long")
 
 
+def listing_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the join across the shops at thresholds from 0.4 to 1, to choose one.
+
+    One join at the lowest threshold serves them all, and no pair of listings is formed.
+    """
+    records = _across_shops(spark, data_dir)
+    true = true_pairs(labelled_pairs(read_table(spark, data_dir, "listings")), records)
+    tallies = (
+        similarity_join(records, min(SWEPT_THRESHOLDS))
+        .links.selectExpr("jaccard", "n_pairs AS n_similar", "0 AS n_true")
+        .union(true.selectExpr("jaccard", "0", "1"))
+        .union(small_table(spark, [(None, 0, 0)], "jaccard double, n_similar long, n_true int"))
+        .withColumn("threshold", F.explode(F.lit(SWEPT_THRESHOLDS)))
+        .groupBy("threshold")
+        .agg(
+            F.expr("sum(if(jaccard >= threshold, n_similar, 0)) AS similar_pairs"),
+            F.expr("sum(n_true) AS true_pairs"),
+            F.expr("sum(if(jaccard >= threshold, n_true, 0)) AS correct_pairs"),
+        )
+    )
+    return tallies.select("*", *precision_recall("similar_pairs", "true_pairs", "correct_pairs"))
+
+
 def listing_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely duplicates among all listings, numbered from most to least similar."""
     pairs = materialize(similarity_join(_pooled(spark, data_dir), THRESHOLD).pairs().select(*PAIR, "jaccard"))
@@ -209,4 +242,6 @@ def _across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pooled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(as_records(spread(read_table(spark, data_dir, "listings")), "listing_id", COMPARED_COLUMNS, BOTH))
+    return materialize(
+        as_records(spread(read_table(spark, data_dir, "listings")), "listing_id", COMPARED_COLUMNS, BOTH)
+    )

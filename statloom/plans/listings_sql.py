@@ -1,6 +1,8 @@
 """The results of the listing queries, stated in DuckDB SQL by comparing all pairs that share a token."""
 
-TOKENS = r"list_sort(list_filter(list_distinct(regexp_extract_all(lower({}), '[\p{{L}}\p{{N}}_]+')), lambda w: w != 'nan'))"
+TOKENS = r"""
+list_sort(list_filter(list_distinct(regexp_extract_all(lower({}), '[\p{{L}}\p{{N}}_]+')), lambda w: w != 'nan'))
+"""
 JACCARD = "len(list_intersect(a.{0}, b.{0})) / nullif(len(list_distinct(a.{0} || b.{0})), 0)"
 
 # The tables records, and in both orders similar_pairs and named_pairs.
@@ -31,10 +33,23 @@ FROM similar_pairs {BOTH_RECORDS} WHERE a.shop = 'a' AND b.shop = 'b'
 
 LISTING_MATCH_ERRORS = f"""{PAIRS}
 SELECT id1, id2, {JACCARD.format("tokens")} AS jaccard,
-       CASE WHEN named IS NULL THEN 'wrong' WHEN similar_pairs.jaccard IS NULL THEN 'missed' ELSE 'correct' END AS outcome
+       CASE WHEN named IS NULL THEN 'wrong'
+            WHEN similar_pairs.jaccard IS NULL THEN 'missed'
+            ELSE 'correct' END AS outcome
 FROM similar_pairs FULL JOIN named_pairs USING (id1, id2) {BOTH_RECORDS} WHERE a.shop = 'a' AND b.shop = 'b'
 """
 
+LISTING_THRESHOLD_SWEEP = f"""
+SELECT tenths / 10 AS threshold, count(*) FILTER (jaccard >= tenths / 10) AS similar_pairs,
+       count(*) FILTER (outcome != 'wrong') AS true_pairs,
+       count(*) FILTER (outcome != 'wrong' AND jaccard >= tenths / 10) AS correct_pairs,
+       correct_pairs / nullif(similar_pairs, 0) AS match_precision,
+       correct_pairs / nullif(true_pairs, 0) AS match_recall,
+       2 * match_precision * match_recall / nullif(match_precision + match_recall, 0) AS f_measure
+FROM range(4, 11) thresholds(tenths) LEFT JOIN ({LISTING_MATCH_ERRORS.replace(">= 0.5", ">= 0.4")}) ON true
+GROUP BY tenths
+"""
+
 LISTING_SELF_JOIN = f"""{PAIRS}
 SELECT *, row_number() OVER (ORDER BY jaccard DESC, id1, id2) AS place FROM similar_pairs WHERE id1 < id2
 """

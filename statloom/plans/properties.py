@@ -39,7 +39,10 @@ BINS = 20
 def with_prices(properties: DataFrame) -> DataFrame:
     """Add this year's and last year's price in dollars: land plus improvements."""
     return properties.withColumns(
-        {f"{year}_price": F.col(f"{year}_land_value") + F.col(f"{year}_improvement_value") for year in ("current", "previous")}
+        {
+            f"{year}_price": F.col(f"{year}_land_value") + F.col(f"{year}_improvement_value")
+            for year in ("current", "previous")
+        }
     )
 
 
@@ -134,6 +137,12 @@ def property_row_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(_priced(spark, data_dir), pairs)
 
 
+def strata_price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the prices of strata properties, in millions, are distributed this year and last."""
+    in_millions = {edge: F.col(edge) / MILLION for edge in ("bin_low", "bin_high")}
+    return histograms(_strata(spark, data_dir), PRICES, BINS).withColumns(in_millions)
+
+
 def strata_median_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median strata prices of both years in millions, each with a 95% pivotal bootstrap interval."""
     median, low, high = (F.col(name) / MILLION for name in ("median", "boot_low", "boot_high"))

@@ -108,3 +108,17 @@ PROPERTY_ROW_CORRELATIONS = " UNION ALL ".join(
         ("current_land_value", "current_improvement_value"),
     ]
 )
+
+STRATA_PRICE_HISTOGRAMS = f"""
+WITH prices AS (
+    UNPIVOT (FROM ({PRICED}) WHERE legal_type = 'STRATA') ON {", ".join(PRICES)} INTO NAME column_name VALUE x
+),
+frames AS (
+    SELECT column_name, min(x) - if(min(x) = max(x), 0.5, 0) AS low, greatest(max(x) - min(x), 1) AS width
+    FROM prices GROUP BY column_name
+)
+SELECT column_name, bin_no::INT AS bin_no, (low + bin_no * width / 20) / 1e6 AS bin_low,
+       (low + (bin_no + 1) * width / 20) / 1e6 AS bin_high,
+       count(*) FILTER (least((20 * (x - low))::HUGEINT // width, 19) = bin_no) AS n_values
+FROM prices JOIN frames USING (column_name), range(20) bins(bin_no) GROUP BY ALL
+"""

@@ -57,7 +57,9 @@ def exact_matches(study: DataFrame) -> DataFrame:
 def nearest_matches(study: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Each control with the treated unit nearest in the unscaled covariates, up to a distance."""
     units = complete_units(study)
-    matched = match_in_space(units.filter("treat = 0"), _as_partners(units.filter("treat = 1")), COVARIATES, max_distance)
+    matched = match_in_space(
+        units.filter("treat = 0"), _as_partners(units.filter("treat = 1")), COVARIATES, max_distance
+    )
     return matched.select(
         F.col("unit_id").alias("control_id"), F.col("match.unit_id").alias("treated_id"), "distance", _effect()
     )
@@ -97,8 +99,30 @@ def adjusted_regression(study: DataFrame) -> DataFrame:
     """The regression of the outcome on treatment and the common causes; the 'treat' term is the effect."""
     units, inputs = complete_units(study), ["treat", *COMMON_CAUSES]
     n = units.count()
-    terms = fit_least_squares(units, inputs, "re78").terms(inputs) if n else dict.fromkeys(["intercept", *inputs]).items()
-    return small_table(study.sparkSession, [(*term, n) for term in terms], "term string, coefficient double, n_units long")
+    terms = fit_least_squares(units, inputs, "re78").terms(inputs) if n else dict.fromkeys(
+        ["intercept", *inputs]
+    ).items()
+    return small_table(
+        study.sparkSession, [(*term, n) for term in terms], "term string, coefficient double, n_units long"
+    )
+
+
+def covariate_balance(units: DataFrame, matches: DataFrame) -> DataFrame:
+    """How far the groups' covariate means lie apart, in pooled deviations, before and after matching.
+
+    ``matches`` pairs a ``control_id`` with a ``treated_id``; a unit counts as often as it is used.
+    """
+    used = matches.dropna(subset=["treated_id"]).select(F.explode(F.array("control_id", "treated_id")).alias("unit_id"))
+    cells = units.join(used.groupBy("unit_id").count(), "unit_id", "left").unpivot(
+        ["treat", "count"], COVARIATES, "covariate", "x"
+    )
+    treated, control = (F.when(F.col("treat") == group, F.col("x")) for group in (1, 0))
+    deviation = F.sqrt((F.var_samp(treated) + F.var_samp(control)) / 2)
+    matched_gap = (F.sum(treated * F.col("count")) - F.sum(control * F.col("count"))) / (F.sum("count") / 2)
+    return cells.groupBy("covariate").agg(
+        F.try_divide(F.avg(treated) - F.avg(control), deviation).alias("gap_before"),
+        F.try_divide(matched_gap, deviation).alias("gap_after"),
+    )
 
 
 def compare_methods(study: DataFrame) -> DataFrame:
@@ -150,6 +174,12 @@ def match_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_report(nearest_matches(_study(spark, data_dir)), "nearest-neighbour matching", F.count("*"))
 
 
+def match_nearest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether nearest-neighbour matching made the groups comparable in each covariate."""
+    study = _study(spark, data_dir)
+    return covariate_balance(complete_units(study), nearest_matches(study))
+
+
 def match_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match controls by propensity score within 0.01, and report the mean effect."""
     controls = F.count_if(F.col("treat") == 0)
@@ -193,4 +223,6 @@ def _match_propensities(units: DataFrame, partners: DataFrame, max_gap: float) -
 
 def _with_report(matches: DataFrame, title: str, seekers: Column) -> DataFrame:
     matched = F.count("effect")
-    return reported(matches, title, matched=matched, percent=F.try_divide(100 * matched, seekers), effect=F.avg("effect"))
+    return reported(
+        matches, title, matched=matched, percent=F.try_divide(100 * matched, seekers), effect=F.avg("effect")
+    )

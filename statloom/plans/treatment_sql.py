@@ -32,3 +32,24 @@ nearest AS (
 SELECT unit_id AS control_id, treated_id, distance, effect
 FROM units LEFT JOIN nearest USING (unit_id) WHERE treat = 0
 """
+
+MATCH_NEAREST_BALANCE = f"""
+WITH cells AS (
+    UNPIVOT (FROM job_training WHERE isfinite(COLUMNS(*)::DOUBLE) AND treat IN (0, 1))
+    ON {", ".join(COVARIATES)} INTO NAME covariate VALUE x
+),
+overall AS (
+    SELECT covariate, avg(x) FILTER (treat = 1) - avg(x) FILTER (treat = 0) AS gap,
+           nullif(sqrt((var_samp(x) FILTER (treat = 1) + var_samp(x) FILTER (treat = 0)) / 2), 0) AS deviation
+    FROM cells GROUP BY covariate
+),
+matched AS (
+    SELECT c.covariate, avg(t.x - c.x) AS gap
+    FROM ({MATCH_NEAREST})
+    JOIN cells c ON c.unit_id = control_id
+    JOIN cells t ON t.unit_id = treated_id AND t.covariate = c.covariate
+    GROUP BY c.covariate
+)
+SELECT covariate, overall.gap / deviation AS gap_before, matched.gap / deviation AS gap_after
+FROM overall LEFT JOIN matched USING (covariate)
+"""

@@ -55,7 +55,9 @@ def in_years(first: int, last: int) -> Column:
 def period_means(readings: DataFrame) -> DataFrame:
     """Count and mean ``tmax`` of each site in both periods, from one pass over a table or a stream."""
     usable = readings.filter(
-        F.col("station").isNotNull() & in_years(EARLY_YEARS[0], LATE_YEARS[1]) & all_finite("latitude", "longitude", "tmax")
+        F.col("station").isNotNull() & in_years(EARLY_YEARS[0], LATE_YEARS[1]) & all_finite(
+            "latitude", "longitude", "tmax"
+        )
     )
     early, late = (F.when(in_years(*years), F.col("tmax")) for years in (EARLY_YEARS, LATE_YEARS))
     return usable.groupBy(SITE).agg(
@@ -109,7 +111,9 @@ def report_validation(model: PipelineModel, split: DataFrame) -> None:
     report("temperature model on validation rows", rmse=rmse, r2=r2)
 
 
-def predict_globe(model: PipelineModel, elevation_grid: DataFrame, day: date = MAP_DAY, per_degree: int = 2) -> DataFrame:
+def predict_globe(
+    model: PipelineModel, elevation_grid: DataFrame, day: date = MAP_DAY, per_degree: int = 2
+) -> DataFrame:
     """The predicted ``tmax`` of one day on a regular grid over the globe."""
     width = 360 * per_degree
     points = elevation_grid.sparkSession.range(180 * per_degree * width).selectExpr(

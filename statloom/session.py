@@ -49,7 +49,11 @@ def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost is in computing rather than in bytes."""
-    return max(spark.sparkContext.defaultParallelism, 2)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return max(context.defaultParallelism, 2)
+    # A cluster that grows on demand may have few cores just now.
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame) -> DataFrame:

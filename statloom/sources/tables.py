@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def query_tables(spark: SparkSession, data_dir: str, statement: str, tables: Sequence[str]) -> DataFrame:
+    """Run a Spark SQL statement in which ``{name}`` stands for each of the named tables."""
+    return spark.sql(statement, **{name: read_table(spark, data_dir, name) for name in tables})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Literal rows, such as a model's coefficients, as a table that costs no job to read."""
     struct = StructType.fromDDL(schema)

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from statloom.plans.connections import LOG_SCHEMA, SCORE_COLUMNS, THRESHOLD, score_logs, valid_logs
+from statloom.plans.connections import LOG_SCHEMA, SCORE_COLUMNS, SCORE_SCHEMA, THRESHOLD, score_logs, valid_logs
 from statloom.sources.outputs import load_pipeline
 from statloom.streaming.job import StreamJob
 
-SCORE_SCHEMA = "log_id bigint, cluster_no int, cluster_size bigint, score double, is_anomaly boolean"
-
 
 class AnomalyScores(StreamJob):
     """Appends each valid log's cluster and score to a table. Spark's file sink stores each exactly once."""

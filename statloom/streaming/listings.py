@@ -73,6 +73,8 @@ class ListingMatches(StreamJob):
             for smaller, larger in ((keys, stored("keys")), (stored("keys"), keys))
         )
         links = verified_links(new_and_smaller.union(new_and_larger), stored("groups"), self.threshold)
-        large = stored("groups").filter(F.col("copies") > ROWS_PER_KEY).select("group", F.ceil(F.col("copies") / ROWS_PER_KEY))
+        large = stored("groups").filter(F.col("copies") > ROWS_PER_KEY).select(
+            "group", F.ceil(F.col("copies") / ROWS_PER_KEY)
+        )
         pairs = record_pairs(links, stored("members").drop("tokens"), None if large.isEmpty() else large)
         add("matches", pairs.selectExpr("first.id AS id1", "second.id AS id2", "jaccard"))

@@ -37,7 +37,12 @@ class ShopperFeatures(StreamJob):
         # The time is that of the batch, also when it is replayed. A counter is new if it knows only one.
         counters = (
             arrivals.withColumn("batch_time", F.current_timestamp())
-            .groupingSets([["user_id"], ["user_id", "order_id"], ["user_id", "product_name"]], "user_id", "order_id", "product_name")
+            .groupingSets(
+                [["user_id"], ["user_id", "order_id"], ["user_id", "product_name"]],
+                "user_id",
+                "order_id",
+                "product_name",
+            )
             .agg(
                 F.expr("grouping(order_id) = 1 AND grouping(product_name) = 1 AS is_total"),
                 F.expr("min(batch_time) = max(batch_time) AS is_new"),

@@ -67,7 +67,9 @@ def logistic_optimum(features, labels) -> np.ndarray:
     weights = np.zeros(design.shape[1])
     for _ in range(60):
         p = sigmoid(design @ weights)
-        weights += np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, design.T @ (labels - p) - penalty @ weights) / 2
+        weights += np.linalg.solve(
+            design.T * (p * (1 - p)) @ design + penalty, design.T @ (labels - p) - penalty @ weights
+        ) / 2
     return weights
 
 

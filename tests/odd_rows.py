@@ -52,7 +52,10 @@ CHANGES = {
     ],
     "job_training": [
         *[UNIT | {"treat": treat, "re74": re74} for treat in (0, 1, 1, 2) for re74 in (nan, None, inf, -0.0)],
-        *[UNIT | {"treat": treat, "re74": 900_000.0 + gap} for treat, gap in ((0, 0), (1, 1000), (1, -1000), (0, 2001))],
+        *[
+            UNIT | {"treat": treat, "re74": 900_000.0 + gap}
+            for treat, gap in ((0, 0), (1, 1000), (1, -1000), (0, 2001))
+        ],
         UNIT | {"treat": 0, "re74": 0.0},
         UNIT | {"treat": 0, "re78": nan},
     ],
@@ -62,18 +65,27 @@ CHANGES = {
             None,
             "",
             "[]",
-            *[f"['HTTP', '', {NUMBERS}, {last}]" for last in ("'+1e-3'", ".5", "5.", "1e999", "1d", "0x10", "inf", "1, 2", "1\n")],
+            *[
+                f"['HTTP', '', {NUMBERS}, {last}]"
+                for last in ("'+1e-3'", ".5", "5.", "1e999", "1d", "0x10", "inf", "1, 2", "1\n")
+            ],
             f"['we\"ird,', ' tcp', {NUMBERS}, -0]",
         ]
     ],
     "graph_edges": [
         *[{"network": name, "src": -1, "dst": 2**62 + 1} for name in ("", "01", "a/b=c", "Power", "power", "friends")],
-        *[{"network": "power", "src": src, "dst": dst} for src, dst in ((None, 1), (None, None), (7, 7), (2**62 + 1, -1))],
+        *[
+            {"network": "power", "src": src, "dst": dst}
+            for src, dst in ((None, 1), (None, None), (7, 7), (2**62 + 1, -1))
+        ],
     ],
     "forest_cover": [{"cover_type": 2}, {"cover_type": None}, {"slope": None}, {"soil_type_40": None}, {"slope": -400}],
     "order_products": [
         {"user_id": -1, "order_id": 1, "product_name": None, "aisle_id": None, "department": None, "reordered": None},
-        *[{"user_id": -2, "order_id": 1, "product_name": name, "aisle_id": aisle} for name, aisle in (("😀", 10), ("～", 9))],
+        *[
+            {"user_id": -2, "order_id": 1, "product_name": name, "aisle_id": aisle}
+            for name, aisle in (("😀", 10), ("～", 9))
+        ],
         *[{"user_id": -3, "order_id": order, "product_name": ""} for order in (1, 2, 3)],
         {"user_id": -3, "order_id": 4, "product_name": "Banana", "order_time": datetime(2019, 12, 29)},
         {"user_id": -2, "order_id": 5, "product_name": "Banana", "order_time": datetime(2019, 12, 1)},
@@ -82,11 +94,15 @@ CHANGES = {
         *[{"birth_place_count": value, "population": value} for value in (nan, inf, None)],
         {"city_name": "tab\tand\nbreak", "elevation": -inf},
     ],
-    "embeddings": [{"embedding": cells} for cells in (None, [], [nan, None], [inf, 0.25, -1.0, 0.25], [0.0] * 30 + [1.0])],
+    "embeddings": [
+        {"embedding": cells} for cells in (None, [], [nan, None], [inf, 0.25, -1.0, 0.25], [0.0] * 30 + [1.0])
+    ],
     "faculty_pages": [{"html": html} for html in (None, "", "<![broken <h1", "</div></p><div class=faculty-list")],
     "customer": [{}],
     "orders": [{"o_custkey": None}, {"o_totalprice": nan, "o_orderdate": None}, {"o_custkey": -9}],
-    "lineitem": [{}, {"l_orderkey": -99}, {"l_quantity": inf, "l_partkey": None}, {"l_partkey": -3, "l_linenumber": -1}],
+    "lineitem": [
+        {}, {"l_orderkey": -99}, {"l_quantity": inf, "l_partkey": None}, {"l_partkey": -3, "l_linenumber": -1}
+    ],
     "part": [],
     "nation": [],
     "elevation_grid": [],

@@ -95,4 +95,5 @@ def test_local_surrogate_explains_the_first_test_cell(output):
     found = output("local_surrogate")
     first = output("scores").query("model_name == 'neural'").sort_values("cell_id").iloc[0]
     assert sorted(found["place"]) == list(range(1, 55)) and set(found["cell_id"]) == {first["cell_id"]}
-    assert np.allclose(found["model_probability"], first["probability"]) and found["fit_r2"].between(0, 1).all()
+    assert np.allclose(found["model_probability"], first["probability"]) and found["fit_r2"].between(0.7, 1).all()
+    assert found.set_index("feature").loc[STRONGEST, "place"] == 1

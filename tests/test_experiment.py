@@ -42,4 +42,6 @@ def test_permutation_test_agrees_with_shuffling_the_records(run):
         shuffles = (rng.permutation(counts) if number else counts for number in range(10_001))
         observed, *shuffled = [abs(values[in_a].mean() - values[~in_a].mean()) for values in shuffles]
         assert found.loc[segment, "difference"] == pytest.approx(observed)
-        assert found.loc[segment, "p_value"] == pytest.approx(np.mean(np.array(shuffled) >= observed - 1e-12), abs=0.025)
+        assert found.loc[segment, "p_value"] == pytest.approx(
+            np.mean(np.array(shuffled) >= observed - 1e-12), abs=0.025
+        )

@@ -1,5 +1,6 @@
 """Extraction from pages. The pages and the people on them are made up, and badly formed on purpose."""
 
+import math
 from datetime import datetime
 
 import pytest
@@ -25,16 +26,29 @@ DIRECTORY = """
 
 
 def profile(name, education):
-    title = f'<div class="title section"><h1>Old</h1></div><div class="section x title"><h1> {name} </h1><h1>2</h1></div>'
-    return f'{title}<div class="title section"></div><div><h2> Education</h2><p>1900</p></div><div>{education}</div><p>1901</p>'
+    return (
+        '<div class="title section"><h1>Old</h1></div>'
+        f'<div class="section x title"><h1> {name} </h1><h1>2</h1></div><div class="title section"></div>'
+        f"<div><h2> Education</h2><p>1900</p></div><div>{education}</div><p>1901</p>"
+    )
 
 
 PAGES = [
     (1, f"{SITE}/staff?page=1", 1, DIRECTORY),
     (2, f"{SITE}/computing/bo", 1, profile("Bo", "<h2>Education</h2><p>1970</p>")),
-    (3, f"{SITE}/computing/bo", 2, profile("Bo", "<h2>Education</h2><p>PhD 2001.</p><p>BSc&nbsp;1995</p><ul>1980</ul>")),
+    (
+        3,
+        f"{SITE}/computing/bo",
+        2,
+        profile("Bo", "<h2>Education</h2><p>PhD 2001.</p><p>BSc&nbsp;1995</p><ul>1980</ul>"),
+    ),
     (4, f"{SITE}/computing/bo", 3, None),
-    (5, f"{SITE}/computing/ann?a=1&b=2", 1, profile("Ann", "<p>(1960) 1961,</p><H2>Education</H2><ul><li>MA 1990</li></ul>")),
+    (
+        5,
+        f"{SITE}/computing/ann?a=1&b=2",
+        1,
+        profile("Ann", "<p>(1960) 1961,</p><H2>Education</H2><ul><li>MA 1990</li></ul>"),
+    ),
     (6, f"{SITE}/unlinked", 1, profile("D&eacute;e", "<h2>Research</h2><p>1999</p>")),
     (7, f"{SITE}/error", 1, "<h1>Not found</h1><![broken"),
     (8, f"{SITE}/deep", 1, "<div>" * 5000 + profile("Eve", "<h2>Education</h2>")),
@@ -51,7 +65,15 @@ def test_staff_entries(pages):
     assert_same_rows(
         faculty.staff_entries(pages),
         [
-            (1, 1, "Ann O'Neil-Ray", "Senior Lecturer & Dean", "naïve physics", f"{SITE}/computing/ann?a=1&b=2", "/~ann"),
+            (
+                1,
+                1,
+                "Ann O'Neil-Ray",
+                "Senior Lecturer & Dean",
+                "naïve physics",
+                f"{SITE}/computing/ann?a=1&b=2",
+                "/~ann",
+            ),
             (1, 2, "Bo", None, "logic", f"{SITE}/computing/bo", None),
             (1, 3, None, None, None, None, None),
             (1, 4, "Cy", "Professor", None, f"{SITE}/computing/cy", None),
@@ -62,7 +84,13 @@ def test_staff_entries(pages):
 def test_profiles(pages):
     assert_same_rows(
         faculty.profiles(pages).select("page_id", "full_name", "grad_year", "age"),
-        [(2, "Bo", 1970, 73), (3, "Bo", 1995, 48), (5, "Ann", 1990, 53), (6, "Dée", None, None), (8, "Eve", None, None)],
+        [
+            (2, "Bo", 1970, 73),
+            (3, "Bo", 1995, 48),
+            (5, "Ann", 1990, 53),
+            (6, "Dée", None, None),
+            (8, "Eve", None, None),
+        ],
     )
 
 
@@ -70,9 +98,12 @@ def test_ages_come_from_the_latest_linked_profiles(pages, tmp_path):
     assert_same_rows(faculty.age_distribution(pages, str(tmp_path)), [(48, 1, 0.5, 1), (53, 1, 0.5, 1)])
 
 
-def test_rank_profile(spark, pages, tmp_path):
+def test_rank_profile_and_shape_of_the_ages(spark, pages, tmp_path):
     pages.write.parquet(str(tmp_path / "faculty_pages.parquet"))
     assert_same_rows(
         faculty.faculty_rank_profile(spark, str(tmp_path)),
         [("unknown", 2, 2, 100.0, 1), ("Professor", 1, 1, 100.0, 2), ("Senior Lecturer & Dean", 1, 0, 0.0, 3)],
     )
+    assert_same_rows(
+        faculty.faculty_age_normality(spark, str(tmp_path)), [(2, 50.5, 0.0, -2.0, 1 / 3, math.exp(-1 / 6))]
+    )

@@ -51,7 +51,9 @@ def test_bands_label_the_highest_bound_reached(apply):
 
 def test_box_overlap_and_distance(frame):
     box = "struct<x: int, y: int, width: int, height: int>"
-    boxes = frame([((0, 0, 2, 2), other) for other in [(1, 1, 2, 2), (2, 0, 1, 1), (5, 5, 1, 1), None]], f"a {box}, b {box}")
+    boxes = frame(
+        [((0, 0, 2, 2), other) for other in [(1, 1, 2, 2), (2, 0, 1, 1), (5, 5, 1, 1), None]], f"a {box}, b {box}"
+    )
     assert [row[0] for row in boxes.select(vectors.box_iou("a", "b")).collect()] == [1 / 7, 0, 0, None]
     assert boxes.select(vectors.euclidean(F.lit([0.0, 3.0]), F.lit([4.0, 0.0]))).first()[0] == 5
 

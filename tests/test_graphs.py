@@ -24,7 +24,11 @@ def mixed_graph():
     rng = random.Random(0)
     edges = [(0, spoke) for spoke in range(1, 30)] + [tuple(rng.sample(range(1, 70), 2)) for _ in range(90)]
     edges += [(100 + at, 100 + (at + 1) % 13) for at in range(13)]
-    edges += [(200 + at, 200 + at + step) for at in range(12) for step in (1, 4) if at + step < 12 and (at % 4, step) != (3, 1)]
+    edges += [
+        (200 + at, 200 + at + step)
+        for at in range(12)
+        for step in (1, 4) if at + step < 12 and (at % 4, step) != (3, 1)
+    ]
     return sorted({tuple(sorted(edge)) for edge in [*edges, (-5, 2**60)]})
 
 
@@ -34,7 +38,10 @@ def lengths_of(edges):
 
 
 def test_adjacency_lists_become_distinct_edges(frame):
-    lists = frame([("ann", ["bo", "bo", "ann", None]), ("bo", ["ann", "cy"]), ("cy", None)], "vertex string, neighbours array<string>")
+    lists = frame(
+        [("ann", ["bo", "bo", "ann", None]), ("bo", ["ann", "cy"]), ("cy", None)],
+        "vertex string, neighbours array<string>",
+    )
     assert_same_rows(undirected_edges(links_from_adjacency(lists)), [("ann", "bo", 3), ("bo", "cy", 1)])
 
 
@@ -89,13 +96,28 @@ def test_betweenness_equals_its_definition(frame, max_broadcast_edges):
     found = betweenness(frame(edges, EDGES), max_broadcast_edges=max_broadcast_edges)
     assert_same_rows(
         found.vertices,
-        [(v, sum(share(s, v, v, t) for s, t in pairs if v not in (s, t)) / ((n - 1) * (n - 2) / 2)) for v in neighbours],
+        [
+            (v, sum(share(s, v, v, t) for s, t in pairs if v not in (s, t)) / ((n - 1) * (n - 2) / 2))
+            for v in neighbours
+        ],
     )
     assert_same_rows(
-        found.edges, [(u, v, sum(share(s, u, v, t) + share(s, v, u, t) for s, t in pairs) / len(pairs)) for u, v in edges]
+        found.edges, [
+            (u, v, sum(share(s, u, v, t) + share(s, v, u, t) for s, t in pairs) / len(pairs)) for u, v in edges
+        ]
     )
 
 
+def test_ranks_without_egos_solve_the_equation_with_friendless_vertices(frame):
+    edges = [(0, friend) for friend in range(1, 7)] + [(1, 2), (2, 3), (4, 5)]
+    found = networks.ranks_without_egos(frame(edges, EDGES), ego_rank=0.25).toPandas().set_index("vertex")
+    scores, friends = found["pagerank"], brute_force.neighbours_of(edges[6:])
+    assert sorted(found.index) == [1, 2, 3, 4, 5, 6] and scores.sum() == pytest.approx(1)
+    for vertex, score in scores.items():
+        inflow = sum(scores[friend] / len(friends[friend]) for friend in friends.get(vertex, ()))
+        assert score == pytest.approx(0.15 / 6 + 0.85 * (inflow + scores[6] / 6), rel=2e-3)
+
+
 def network(table, name):
     links = table("graph_edges").query("network == @name").dropna()
     return brute_force.neighbours_of(zip(links["src"].astype("int64").tolist(), links["dst"].astype("int64").tolist()))

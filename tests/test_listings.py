@@ -17,7 +17,9 @@ def test_catalogues_with_their_own_columns_and_clashing_ids(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     paths = [str(tmp_path / name) for name in files]
-    quality = listings.match_catalogues(spark, *paths, ["title", "maker"], ["name", "maker"], 0.5, "id", str(tmp_path / "out"))
+    quality = listings.match_catalogues(
+        spark, *paths, ["title", "maker"], ["name", "maker"], 0.5, "id", str(tmp_path / "out")
+    )
     assert quality.first() == (9, 2, 2, 1, 0.5, 0.5, 0.5)
 
 

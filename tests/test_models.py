@@ -40,12 +40,16 @@ def test_sums_are_the_same_through_a_tree(examples):
         assert total == pytest.approx(FEATURES.sum(axis=0))
 
 
-@pytest.mark.parametrize("labels", [LABELS, 1.0 * (FEATURES[:, 0] > 0.5), 1.0 * (np.arange(600) == 7)], ids=["noisy", "separable", "rare"])
+@pytest.mark.parametrize(
+    "labels", [LABELS, 1.0 * (FEATURES[:, 0] > 0.5), 1.0 * (np.arange(600) == 7)], ids=["noisy", "separable", "rare"]
+)
 def test_logistic_fit_reaches_the_optimum_on_unscaled_features(frame, labels):
     features = FEATURES * [1e3, 1, 1e5, 1]
     with Examples(frame(zip(range(600), features, labels), SCHEMA), "id") as held:
         model = fit_logistic(held)
-    assert [model.intercept, *model.coefficients] == pytest.approx(brute_force.logistic_optimum(features, labels), rel=1e-4)
+    assert [model.intercept, *model.coefficients] == pytest.approx(
+        brute_force.logistic_optimum(features, labels), rel=1e-4
+    )
     assert model.coefficients[-1] == 0
 
 
@@ -117,9 +121,9 @@ def test_explanations_of_a_known_function(examples):
     assert base == 0 and shuffled[2:].tolist() == [0, 0]
     assert shuffled[:2] == pytest.approx([2 * 0.4 * 0.6, 2 * 0.7 * 0.3], abs=0.07)
 
-    cuts = np.tile([0.25, 0.5, 0.75], (4, 1))
-    local = explain.local_surrogate(examples, predict, np.array([0.9, 0.1, 0.6, 0.0]), cuts, seed=1)
-    assert local.weights == pytest.approx([1.5, -0.5, 0, 0], abs=0.15)
+    local = explain.local_surrogate(examples, predict, np.array([0.9, 0.1, 0.6, 0.0]), seed=1)
+    assert local.weights == pytest.approx(FEATURES.std(axis=0) * [3, 1, 0, 0], abs=0.03)
+    assert (local.intercept, local.r_squared) == pytest.approx((2.8, 1), abs=0.01)
 
 
 def test_images_are_cropped_reordered_and_normalised():

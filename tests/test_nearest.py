@@ -52,8 +52,11 @@ def test_match_on_line(frame, n_targets, radius):
     rng = np.random.default_rng(2)
     queries, targets = rng.integers(-500, 500, (900, 1)).astype(float), 2 * clustered_points(rng, n_targets, 1)
     asked, known = (
-        frame([(at, x, 0) for at, (x,) in enumerate(points)], "id int, x double, line int") for points in (queries, targets)
+        frame([(at, x, 0) for at, (x,) in enumerate(points)], "id int, x double, line int")
+        for points in (queries, targets)
     )
     elsewhere = asked.withColumn("line", F.lit(1))
-    matched = nearest.match_on_line(asked, known.union(elsewhere).withColumn("match", F.struct("id")), "x", "line", radius)
+    matched = nearest.match_on_line(
+        asked, known.union(elsewhere).withColumn("match", F.struct("id")), "x", "line", radius
+    )
     assert_same_rows(matched.select("id", "match.id"), enumerate(nearest_ids(queries, targets, radius)))

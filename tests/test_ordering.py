@@ -45,7 +45,9 @@ def test_head_counts_from_either_end(rows):
 
 def test_quantiles_and_ranks_match_pandas(rows, sample):
     groups = sample.groupby("g")["x"]
-    assert_same_rows(quantiles(rows, ["g"], "x", QUARTILES), [(g, len(x), *x.quantile([0.25, 0.5, 0.75])) for g, x in groups])
+    assert_same_rows(
+        quantiles(rows, ["g"], "x", QUARTILES), [(g, len(x), *x.quantile([0.25, 0.5, 0.75])) for g, x in groups]
+    )
     assert_same_rows(average_ranks(rows, ["g"], "x"), set(zip(sample["g"], sample["x"], groups.rank())))
 
 
@@ -60,7 +62,9 @@ def test_auc_equals_the_share_of_all_pairs(rows, sample):
 
 
 def test_correlations_with_ties_constants_and_no_rows(frame):
-    points = frame([(10, 1, 7, None), (20, 2, 7, None), (20, 3, 7, None), (30, 4, 7, None)], "a int, b int, c int, d int")
+    points = frame(
+        [(10, 1, 7, None), (20, 2, 7, None), (20, 3, 7, None), (30, 4, 7, None)], "a int, b int, c int, d int"
+    )
     assert_same_rows(
         correlations(points, [("a", "b"), ("b", "c"), ("a", "d")]),
         [("a", "b", 4, 0.948683, 0.95), ("b", "c", 4, None, 0.5), ("a", "d", 0, None, None)],

@@ -66,13 +66,17 @@ def test_content_keys_keep_and_separate_all_copies(frame):
 
 def test_features_stack_through_separate_tables(frame):
     day = datetime(2019, 8, 23, 10, 30)
-    orders = frame([(10, 1, day), (11, 1, day), (12, 1, day), (13, 99, day)], "order_id int, buyer int, time timestamp_ntz")
+    orders = frame(
+        [(10, 1, day), (11, 1, day), (12, 1, day), (13, 99, day)], "order_id int, buyer int, time timestamp_ntz"
+    )
     lines = [(1, 10, 2.0, "tea"), (2, 10, 4.0, "tea"), (3, 10, 9.0, "tea"), (4, 11, 1.0, "jam"), (5, 77, 5.0, "egg")]
     shop = EntitySet(
         {
             "users": Entity(frame(zip([1, 2]), "user_id int"), ("user_id",)),
             "orders": Entity(orders, ("order_id",), time="time"),
-            "lines": Entity(frame(lines, "id int, basket int, price double, item string"), ("id",), ("price",), ("item",)),
+            "lines": Entity(
+                frame(lines, "id int, basket int, price double, item string"), ("id",), ("price",), ("item",)
+            ),
         },
         [Link("users", "orders", ("buyer",)), Link("orders", "lines", ("basket",))],
     )

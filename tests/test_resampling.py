@@ -52,7 +52,9 @@ def test_bootstrap_matches_resampling_whole_rows(frame, many_tasks):
     values = rng.integers(0, 10**6, 3000).astype(float)
     values[:400] = np.nan
     rows = [(None, None, None) if np.isnan(x) else (x, 2 * x, None) for x in values]
-    result = resampling.bootstrap_medians(frame(rows, "x double, twice double, nothing double"), ["x", "twice", "nothing"])
+    result = resampling.bootstrap_medians(
+        frame(rows, "x double, twice double, nothing double"), ["x", "twice", "nothing"]
+    )
     found = {row["measure"]: row[1:] for row in result.collect()}
 
     ideal = np.quantile(np.nanmedian(rng.choice(values, (4000, len(values))), axis=1), [0.01, 0.045, 0.955, 0.99])

@@ -42,7 +42,9 @@ def test_join_finds_exactly_the_similar_pairs(frame, monkeypatch, sides, thresho
 
 def test_approximate_join_misses_few_pairs_and_no_copies(frame):
     records = token_sets([LEFT, RIGHT])
-    found = set(similarity_join(frame(records, SCHEMA), 0.5, exact=False).pairs().select("id1", "id2", "jaccard").collect())
+    found = set(
+        similarity_join(frame(records, SCHEMA), 0.5, exact=False).pairs().select("id1", "id2", "jaccard").collect()
+    )
     expected = {pair for pair in all_pairs(records) if pair[2] >= 0.5}
     assert found <= expected and len(found) >= 0.95 * len(expected)
     assert all(pair[2] < 1 for pair in expected - found)

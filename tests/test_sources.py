@@ -50,12 +50,16 @@ def test_only_own_scratch_tables_are_discarded(spark, tmp_path):
 
 
 def test_measuring_leaves_the_session_fit_for_spark_ml(spark):
-    rows, count = scratch.materialize_counted(spark.range(10).selectExpr("array(double(id)) AS features", "id % 2 AS label"))
+    rows, count = scratch.materialize_counted(
+        spark.range(10).selectExpr("array(double(id)) AS features", "id % 2 AS label")
+    )
     assert len(LogisticRegression(maxIter=1).fit(with_vectors(rows)).transform(with_vectors(rows)).collect()) == count
 
 
 def test_readings_are_loaded_or_quarantined(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("S,2015-01-02,1,2,-999.9,4.5\n,2015-01-02,1,2,3,4\nS,2015-01-02,NaN,2,3,4\nS,2015-01-02,1,2,3,warm\n")
+    (tmp_path / "in.csv").write_text(
+        "S,2015-01-02,1,2,-999.9,4.5\n,2015-01-02,1,2,3,4\nS,2015-01-02,NaN,2,3,4\nS,2015-01-02,1,2,3,warm\n"
+    )
     for _ in range(2):
         loaded = weather.load_readings(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
     assert_same_rows(loaded.select("status"), zip(["ok", "no_key", "no_position", "no_tmax"]))
@@ -69,10 +73,13 @@ def test_broken_lines_and_logs_keep_their_text(spark, tmp_path):
     (tmp_path / "log.json").write_text('{"search_ui": "A", "search_count": 2}\n{"search_ui": "A", "sea\n')
     (tmp_path / "logs.csv").write_text("log_id,features\n1,\"['a', 'b', 1, 2, 3, 4, 5, 6, 7, '8']\"\n2,\"['a', 'b\"\n")
     experiment.load_search_log(spark, str(tmp_path / "log.json"), str(tmp_path / "searches"))
-    stored = spark.read.parquet(current(spark, str(tmp_path / "searches"))).select("status", "search_count", "json_line")
+    folder = current(spark, str(tmp_path / "searches"))
+    stored = spark.read.parquet(folder).select("status", "search_count", "json_line")
     assert_same_rows(stored, [("ok", 2, None), ("malformed", None, '{"search_ui": "A", "sea')])
     logs = connections.load_logs(spark, str(tmp_path / "logs.csv"), str(tmp_path / "logs"))
-    assert_same_rows(logs, [(1, True, "a", "b", [1, 2, 3, 4, 5, 6, 7, 8], None), (2, False, None, None, None, "['a', 'b")])
+    assert_same_rows(
+        logs, [(1, True, "a", "b", [1, 2, 3, 4, 5, 6, 7, 8], None), (2, False, None, None, None, "['a', 'b")]
+    )
 
 
 def test_edge_lists_and_adjacency_lists_load_alike(spark, tmp_path):
@@ -97,5 +104,7 @@ def test_command_line_runs_a_query_and_types_its_options(spark, odd_dir, tmp_pat
     cli.main(["query", "property_top_build_years", odd_dir, "--output", str(tmp_path)])
     assert "n_properties" in capsys.readouterr().out
     assert spark.read.parquet(current(spark, str(tmp_path))).count() == 20
+    cli.main(["sql", odd_dir, "SELECT count(*) * 1000 FROM {nation}", "nation"])
+    assert "25000" in capsys.readouterr().out
     options = cli.build_parser().parse_args("detect-anomalies in out --scaled-positions 1 2 --threshold 0.9".split())
     assert (options.scaled_positions, options.k, options.threshold) == ([1, 2], 8, 0.9)

@@ -60,7 +60,9 @@ def test_a_saved_model_scores_a_stream_that_has_unseen_categories(spark, odd_dir
     logs = connections.valid_logs(read_table(spark, odd_dir, "connection_logs"))
     model, model_path = connections.fit_model(logs.filter("service != 'dns'")), str(tmp_path / "model")
     publish_pipeline(spark, model, model_path)
-    result = deliver_with_a_crash(lambda at: AnomalyScores(spark, at, model_path), f"{odd_dir}/connection_logs.parquet", tmp_path)
+    result = deliver_with_a_crash(
+        lambda at: AnomalyScores(spark, at, model_path), f"{odd_dir}/connection_logs.parquet", tmp_path
+    )
     assert_same_rows(result, connections.score_logs(model, logs).select(result.columns).collect())
 
 

@@ -43,14 +43,18 @@ def test_two_regressions(run, table):
     controls, treated = (group for _, group in units(table).groupby("treat"))
     on_treated = treated["re78"] - with_intercept(treated[COVARIATES]) @ least_squares(controls, COVARIATES)
     on_controls = with_intercept(controls[COVARIATES]) @ least_squares(treated, COVARIATES) - controls["re78"]
-    expected = [len(treated), len(controls), on_treated.mean(), on_controls.mean(), np.r_[on_treated, on_controls].mean()]
+    expected = [
+        len(treated), len(controls), on_treated.mean(), on_controls.mean(), np.r_[on_treated, on_controls].mean()
+    ]
     assert run(treatment.effect_two_regressions).iloc[0].tolist() == pytest.approx(expected, rel=1e-8)
 
 
 def test_adjusted_regression(run, table):
     found = run(treatment.effect_adjusted_regression)
     assert found["term"].tolist() == ["intercept", "treat", *COMMON_CAUSES]
-    assert found["coefficient"].tolist() == pytest.approx(least_squares(units(table), ["treat", *COMMON_CAUSES]), rel=1e-8)
+    assert found["coefficient"].tolist() == pytest.approx(
+        least_squares(units(table), ["treat", *COMMON_CAUSES]), rel=1e-8
+    )
 
 
 def test_all_six_methods_recover_the_effect_in_a_study_of_twins(spark, tmp_path):

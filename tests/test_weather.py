@@ -48,7 +48,8 @@ def test_report_runs_from_files_with_odd_rows(spark, odd_dir, tmp_path):
     delimited_writer(readings, header=False).save(files)
     summary = weather.run_report(spark, files, f"{odd_dir}/elevation_grid.parquet", model, output)
     change = weather.period_change(readings.filter("station != ''"))
-    positions = weather.complete_readings(readings).filter("year(obs_date) = 2015").select("latitude", "longitude").distinct()
+    scored = weather.complete_readings(readings).filter("year(obs_date) = 2015")
+    positions = scored.select("latitude", "longitude").distinct()
     expected = [("stat", change.count()), ("global_pred", 259_200), ("test_pred", positions.count())]
     assert_same_rows(summary.select("output_name", "row_count"), expected)
     assert_same_rows(read_delimited(spark, current(spark, f"{output}/stat"), change.schema), change.collect())
