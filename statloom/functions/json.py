@@ -8,21 +8,24 @@ from statloom.functions.columns import as_column, quoted
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_fields(text: Column | str, names: list[str]) -> Column:
-    """The named top-level fields as a struct of variants; null unless the text is exactly one JSON object.
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is exactly one well-formed JSON object.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed inside an array, ahead of a seal that is only found in second place if nothing did follow.
+    No real field is read here, as Spark would pass over a syntax error inside one.
     """
     text = as_column(text)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"{quoted(name)}: variant" for name in [*names, "_seal"])
+    values = F.from_json(sealed, "array<struct<_seal: bigint>>", STANDARD_JSON)
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(values, 1)["_seal"] == seal), F.lit(False))
 
-    def first_if_sealed(values: Column) -> Column:
-        return F.when(F.get(values, 1)["_seal"].try_cast("bigint") == seal, values[0])
 
-    return F.transform(F.array(F.from_json(sealed, f"array<struct<{fields}>>", STANDARD_JSON)), first_if_sealed)[0]
+def json_fields(text: Column | str, names: list[str]) -> Column:
+    """The named top-level fields as a struct of variants; null unless the text is one JSON object."""
+    schema = ", ".join(f"{quoted(name)} variant" for name in names)
+    return F.when(is_json_object(text), F.from_json(text, schema, STANDARD_JSON))
 
 
 def exactly_typed(variant: Column, sql_type: str) -> Column:
