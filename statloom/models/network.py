@@ -18,14 +18,15 @@ MOMENTUM, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 class Schedule:
     """How to train. A pass is one epoch per block, but at least ``min_steps`` batches.
 
-    The learning rate falls linearly over the passes.
+    The learning rate falls linearly over the passes. Half the squared parameters, times ``penalty``, are
+    added to the loss summed over all rows, so they hold back a network with few rows most.
     """
 
     passes: int = 4
     min_steps: int = 150
     batch_size: int = 128
     learning_rate: float = 0.01
-    weight_decay: float = 1e-4
+    penalty: float = 1.0
     dropout: float = 0.0
 
 
@@ -77,13 +78,14 @@ class Network:
 
 def train_network(network: Network, examples: Examples, schedule: Schedule, seed: int) -> Network:
     """Train ``network`` further on the examples."""
-    for number in range(schedule.passes if examples.n else 0):
+    n = examples.n
+    for number in range(schedule.passes if n else 0):
 
         def weighted_copy(features: np.ndarray, targets: np.ndarray, block: int) -> np.ndarray:
             rng = np.random.default_rng([seed, number, block])
-            return _train_copy(network, features, targets, schedule, number, rng) * len(features)
+            return _train_copy(network, features, targets, schedule, number, n, rng) * len(features)
 
-        network = replace(network, parameters=examples.total(weighted_copy) / examples.n)
+        network = replace(network, parameters=examples.total(weighted_copy) / n)
     return network
 
 
@@ -93,6 +95,7 @@ def _train_copy(
     targets: np.ndarray,
     schedule: Schedule,
     passes_done: int,
+    n_examples: int,
     rng: np.random.Generator,
 ) -> np.ndarray:
     parameters = network.parameters.copy()
@@ -104,7 +107,7 @@ def _train_copy(
         kept = 1.0
         if schedule.dropout:
             kept = (rng.random((len(batch), network.hidden)) >= schedule.dropout) / (1 - schedule.dropout)
-        gradient = network.gradient(features[batch], targets[batch], kept) + schedule.weight_decay * parameters
+        gradient = network.gradient(features[batch], targets[batch], kept) + schedule.penalty / n_examples * parameters
         mean += (1 - MOMENTUM) * (gradient - mean)
         variance += (1 - VARIANCE_DECAY) * (gradient**2 - variance)
         rate = schedule.learning_rate * (1 - (passes_done + (step - 1) / steps) / schedule.passes)

@@ -4,6 +4,7 @@ Nesting cannot be followed with regular expressions, so this one step runs in Py
 pages at a time. It only selects elements; their text is cleaned and interpreted by Spark expressions.
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -18,6 +19,8 @@ from pyspark.sql.types import DataType
 # The HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CODE_TAGS = ("script", "style")
+# Python refuses to convert numbers with thousands of digits; no character has such a number.
+ENDLESS_ENTITY = re.compile(r"&#[0-9]{1000,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -80,7 +83,7 @@ class _PageReader(HTMLParser):
 def parse_page(html: str) -> Element:
     """The root element of a page, however broken the page is."""
     reader = _PageReader()
-    reader.feed(html)
+    reader.feed(ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.root
 
@@ -95,4 +98,4 @@ def pick(html: Column | str, selector: Callable[[Element], object], result_type:
         return pa.array(picked, arrow_type)
 
     # Marked non-deterministic only so that the optimiser does not copy the parsing into filters.
-    return F.arrow_udf(pick_from_pages, spark_type).asNondeterministic()(html)
+    return F.arrow_udf(pick_from_pages, spark_type).asNondeterministic()(F.make_valid_utf8(html))

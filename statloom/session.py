@@ -20,6 +20,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Stages with the same generated code then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,7 +48,8 @@ def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     if rows.sparkSession is spark:
         return rows
     name = f"statloom_{uuid4().hex}"
-    rows.createGlobalTempView(name)
+    # Dropping a view of the very same plan would also drop any cache that the caller has of it.
+    rows.filter("true").createGlobalTempView(name)
     moved = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     spark.catalog.dropGlobalTempView(name)
     return moved

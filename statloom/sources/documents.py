@@ -16,7 +16,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         F.xxhash64("_metadata.file_path").alias("page_id"),
         F.coalesce(F.try_url_decode(name), name).alias("url"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.make_valid_utf8("value").alias("html"),
+        F.col("value").alias("html"),
     )
 
 

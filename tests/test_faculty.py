@@ -50,7 +50,7 @@ PAGES = [
         profile("Ann", "<p>(1960) 1961,</p><H2>Education</H2><ul><li>MA 1990</li></ul>"),
     ),
     (6, f"{SITE}/unlinked", 1, profile("D&eacute;e", "<h2>Research</h2><p>1999</p>")),
-    (7, f"{SITE}/error", 1, "<h1>Not found</h1><![broken"),
+    (7, f"{SITE}/error", 1, "<h1>Not found</h1>&#" + "9" * 5000 + ";<![broken"),
     (8, f"{SITE}/deep", 1, "<div>" * 5000 + profile("Eve", "<h2>Education</h2>")),
 ]
 
