@@ -25,9 +25,9 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
 
 
 def edit_similarity(left: Column | str, right: Column | str) -> Column:
-    """One minus the case-blind Levenshtein distance over the longer length; null if both are empty."""
-    left, right = F.lower(left), F.lower(right)
-    return 1 - F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))
+    """One minus the Levenshtein distance over the longer length; null if both are empty."""
+    distance = F.when(as_column(left) == as_column(right), 0).otherwise(F.levenshtein(left, right))
+    return 1 - F.try_divide(distance, F.greatest(F.length(left), F.length(right)))
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -68,7 +68,7 @@ def chi_square_test(rows: DataFrame, down: Factor, across: Factor, by: Sequence[
 
 
 def correct_for_multiple_tests(tests: DataFrame, alpha: float) -> DataFrame:
-    """Judge a family of tests with a ``p_value`` together; rows without one are left out.
+    """Decide a family of tests with a ``p_value`` together; rows without one are left out.
 
     ``bonferroni`` bounds the chance of any false finding by ``alpha``, and ``discovery`` bounds the
     expected share of false findings by the Benjamini-Hochberg step-up rule.

@@ -24,8 +24,7 @@ from statloom.sources.tables import read_table, small_table
 
 LOG_SCHEMA = "log_id bigint, features string"
 CATEGORIES = ["service", "protocol"]
-NUMBERS = ["seconds", "bytes_out", "bytes_in", "connections", "hosts", "failed_logins", "error_rate", "repeat_rate"]
-ALL_POSITIONS = tuple(range(len(NUMBERS)))
+NUMBERS = ("seconds", "bytes_out", "bytes_in", "connections", "hosts", "failed_logins", "error_rate", "repeat_rate")
 SCORE_COLUMNS = ["log_id", "cluster_no", "cluster_size", "score", "is_anomaly"]
 SCORE_SCHEMA = "log_id bigint, cluster_no int, cluster_size bigint, score double, is_anomaly boolean"
 ANOMALY_SCHEMA = "log_id bigint, service string, protocol string, vector array<double>, score double"
@@ -34,14 +33,14 @@ THRESHOLD = 0.97
 SEED = 0
 
 
-def parse_logs(logs: DataFrame) -> DataFrame:
+def parse_logs(logs: DataFrame, n_numbers: int = len(NUMBERS)) -> DataFrame:
     """Type the list literal in ``features``: ``log_id, is_valid, service, protocol, numbers, raw_features``.
 
-    A valid log has two categories and eight finite numbers. Any other keeps only its text.
+    A valid log has two categories and ``n_numbers`` finite numbers. Any other keeps only its text.
     """
     pieces, valid = F.col("pieces"), F.col("is_valid")
-    complete = F.size(pieces) == len(CATEGORIES) + len(NUMBERS)
-    numbers = F.when(complete, parse_decimals(F.slice(pieces, len(CATEGORIES) + 1, len(NUMBERS))))
+    complete = F.size(pieces) == len(CATEGORIES) + n_numbers
+    numbers = F.when(complete, parse_decimals(F.slice(pieces, len(CATEGORIES) + 1, n_numbers)))
     return (
         logs.withColumn("pieces", evaluated_once(list_literal("features")))
         .withColumn("numbers", evaluated_once(numbers))
@@ -56,18 +55,20 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     )
 
 
-def valid_logs(logs: DataFrame) -> DataFrame:
-    """The valid logs of a table or stream, with a column for each category and number."""
-    numbers = [f"numbers[{at}] AS {name}" for at, name in enumerate(NUMBERS)]
-    return parse_logs(logs).filter("is_valid").selectExpr("log_id", *CATEGORIES, *numbers)
+def valid_logs(logs: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame:
+    """The valid logs of a table or stream, with a column for each category and each of the named numbers."""
+    cells = [F.col("numbers")[at].alias(name) for at, name in enumerate(numbers)]
+    return parse_logs(logs, len(numbers)).filter("is_valid").select("log_id", *CATEGORIES, *cells)
 
 
-def fit_model(logs: DataFrame, scaled_positions: Sequence[int] = ALL_POSITIONS, k: int = CLUSTERS) -> PipelineModel:
-    """Learn the encoding, the scaling of the numbers at the given positions, and ``k`` clusters of valid logs."""
+def fit_model(logs: DataFrame, scaled_positions: Sequence[int] | None = None, k: int = CLUSTERS) -> PipelineModel:
+    """Learn the encoding, the scaling and ``k`` clusters of valid logs. By default all numbers are scaled."""
+    numbers = logs.drop("log_id", *CATEGORIES).columns
+    scaled = numbers if scaled_positions is None else [numbers[at] for at in scaled_positions]
     with Examples(logs, "log_id") as examples:
         if not examples.n:
             raise ValueError("there are no valid logs to cluster")
-        return fit_anomaly_model(examples, CATEGORIES, NUMBERS, [NUMBERS[at] for at in scaled_positions], k, SEED)
+        return fit_anomaly_model(examples, CATEGORIES, numbers, scaled, k, SEED)
 
 
 def score_logs(model: PipelineModel, logs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -86,9 +87,10 @@ def detect_anomalies(
     spark: SparkSession,
     logs_path: str,
     output: str,
-    scaled_positions: Sequence[int] = ALL_POSITIONS,
+    scaled_positions: Sequence[int] | None = None,
     k: int = CLUSTERS,
     threshold: float = THRESHOLD,
+    numbers: Sequence[str] = NUMBERS,
     model_path: str | None = None,
 ) -> DataFrame:
     """Cluster the logs in CSV files and score each by how small its cluster is.
@@ -96,7 +98,7 @@ def detect_anomalies(
     The anomalies are written to ``output`` with their vectors and scores. A model saved at
     ``model_path`` can go on to score a stream.
     """
-    logs, n_logs = materialize_counted(valid_logs(read_delimited(spark, logs_path, LOG_SCHEMA)))
+    logs, n_logs = materialize_counted(valid_logs(read_delimited(spark, logs_path, LOG_SCHEMA), numbers))
     if not n_logs:
         publish_table(small_table(spark, [], ANOMALY_SCHEMA), output)
         return small_table(spark, [], SCORE_SCHEMA)

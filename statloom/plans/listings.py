@@ -76,19 +76,18 @@ def match_quality(records: DataFrame, labels: DataFrame, threshold: float, outpu
 def pair_features(listings: DataFrame, records: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Field similarities of each similar pair of listings, and whether the labels call it a match."""
     pairs = similarity_join(records, threshold).pairs().select(*PAIR, "jaccard")
-    fields = F.struct("title", "manufacturer", "price")
+    words = [tokens(name).alias(f"{name}_tokens") for name in COMPARED_COLUMNS]
+    fields = F.struct(F.lower("title").alias("title"), finite_or_null("price").alias("price"), *words)
     for key, name in zip(PAIR, ("first", "second")):
         pairs = pairs.join(listings.select(F.col("listing_id").alias(key), fields.alias(name)), key)
     labels = labelled_pairs(listings).filter("id1 < id2").distinct().withColumn("is_match", F.lit(1))
+    overlaps = [jaccard(f"first.{of}_tokens", f"second.{of}_tokens").alias(f"{of}_jaccard") for of in COMPARED_COLUMNS]
     return pairs.join(labels, PAIR, "left").select(
         *PAIR,
         "jaccard",
-        *[
-            jaccard(tokens(f"first.{name}"), tokens(f"second.{name}")).alias(f"{name}_jaccard")
-            for name in COMPARED_COLUMNS
-        ],
+        *overlaps,
         edit_similarity("first.title", "second.title").alias("title_edit"),
-        (finite_or_null("first.price") == finite_or_null("second.price")).alias("same_price"),
+        (F.col("first.price") == F.col("second.price")).alias("same_price"),
         F.zeroifnull("is_match").alias("is_match"),
     )
 

@@ -5,24 +5,23 @@ import pytest
 from statloom.plans import connections
 from statloom.sources.outputs import current
 
+LOGS = """log_id,features
+0,"['web', 'tcp', 4, 2]"
+1,"['web', 'tcp', 5, 2]"
+2,"['web', 'tcp', 5, 2]"
+3,"['mail', 'udp', 1, 2]"
+4,"['web', 'tcp', 4, 2]"
+5,"['web', 'tcp', '?', 2]"
+"""
+
 
 def test_the_one_different_connection_is_reported_with_its_vector(spark, tmp_path):
-    kinds = [
-        ("web", "tcp", 4),
-        ("web", "tcp", 5),
-        ("web", "tcp", 5),
-        ("mail", "udp", 1),
-        ("web", "tcp", 4),
-        ("web", "tcp", "?"),
-    ]
-    lines = [f'{number},"{[*kind, *[2] * 7]}"' for number, kind in enumerate(kinds)]
-    (tmp_path / "logs.csv").write_text("\n".join(["log_id,features", *lines]))
-    output = str(tmp_path / "anomalies")
+    logs, output = tmp_path / "logs.csv", str(tmp_path / "anomalies")
+    logs.write_text(LOGS)
     scored = connections.detect_anomalies(
-        spark, str(tmp_path / "logs.csv"), output, scaled_positions=[0], k=2, threshold=0.9
+        spark, str(logs), output, scaled_positions=[0], k=2, threshold=0.9, numbers=["seconds", "hosts"]
     )
-    assert sorted(scored.drop("cluster_no").collect()) == [
-        (n, 1, 1, True) if n == 3 else (n, 4, 0, False) for n in range(5)
-    ]
+    expected = [(log_id, 1, 1, True) if log_id == 3 else (log_id, 4, 0, False) for log_id in range(5)]
+    assert sorted(scored.drop("cluster_no").collect()) == expected
     (anomaly,) = spark.read.parquet(current(spark, output)).collect()
-    assert anomaly["vector"] == pytest.approx([0, 1, 0, 1, -1.7040, *[2] * 7], abs=1e-4)
+    assert anomaly["vector"] == pytest.approx([0, 1, 0, 1, -1.7040, 2], abs=1e-4)
