@@ -112,6 +112,7 @@ def fit_boosted_regressor(
         raise ValueError("there are no rows to train on")
     # A bin holds the values nearest to one quantile, so its ends are where the trees will split.
     levels = [np.unique(np.quantile(values, (np.arange(BINS) + 0.5) / BINS)) for values in sample.columns]
+    # An extra bin at the very top gives a constant column the two bins that Bucketizer insists on.
     ends = [[-np.inf, *((own[1:] + own[:-1]) / 2).tolist(), sys.float_info.max, np.inf] for own in levels]
     centres = [
         f"array({', '.join(map(sql_double, [*own, own[-1]]))})[int({number})] AS {quoted(name)}"

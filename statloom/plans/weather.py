@@ -191,6 +191,8 @@ def weather_period_change(spark: SparkSession, data_dir: str, output: str | None
 def weather_model_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train, validate and save the temperature model, and score every complete reading with it."""
     split = split_readings(read_table(spark, data_dir, "tmax_readings"))
+    if split.isEmpty():
+        return split.selectExpr(*READING_COLUMNS, "is_validation", "double(NULL) AS prediction")
     model = train_model(split, model_path or scratch_path(spark, "model"))
     report_validation(model, split)
     return model.transform(split).select(*READING_COLUMNS, "is_validation", "prediction")

@@ -6,6 +6,8 @@ partitions adaptive execution can split.
 """
 
 import tempfile
+from collections.abc import Callable
+from threading import Thread
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from statloom.session import in_session, side_session
 from statloom.sources.filesystem import locate
 
+OBSERVATION_SECONDS = 30
+
 _run_folders: WeakKeyDictionary = WeakKeyDictionary()
 _table_folders: WeakKeyDictionary = WeakKeyDictionary()
 
@@ -51,20 +55,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also evaluating whole-table aggregates during the same pass."""
     # A session that has observed cannot be serialised in Spark 4.1, which breaks its ML classifiers.
-    watched, observation = observed(in_session(rows, side_session(rows.sparkSession)), measures)
-    return _store(watched, rows.sparkSession), observation.get
+    spark = rows.sparkSession
+    return measured(in_session(rows, side_session(spark)), measures, lambda watched: _store(watched, spark))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
-    stored, measured = materialize_measured(rows, n=F.count("*"))
-    return stored, measured["n"]
-
-
-def observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    """The rows, and the observation that will hold the named aggregates once they have been computed."""
-    observation = Observation()
-    return rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]), observation
+    stored, figures = materialize_measured(rows, n=F.count("*"))
+    return stored, figures["n"]
+
+
+def measured(
+    rows: DataFrame, measures: dict[str, Column], store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict]:
+    """What ``store`` makes of the rows, and the named aggregates of them as seen along the way."""
+    observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
+    stored = store(rows.observe(observation, *named))
+    # The figures come over Spark's listener bus, which drops events under load, so the wait has an end.
+    figures: dict = {}
+    waiter = Thread(target=lambda: figures.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_SECONDS)
+    return stored, figures or stored.agg(*named).first().asDict()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

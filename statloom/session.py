@@ -70,7 +70,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A scan that has enough splits of its own, as any large table does, is returned unshuffled.
     """
     cores = task_count(scan.sparkSession)
-    if scan.isStreaming or len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores)
 

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, marked complete once they are fully written."""
 
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -28,9 +29,9 @@ def write_folder(spark: SparkSession, parent: str, name: str, write: Callable[[s
 
 def complete_folders(spark: SparkSession, parent: str) -> dict[str, str]:
     """The folders that :func:`write_folder` finished under ``parent``, by name."""
-    filesystem, path = locate(spark, parent)
-    if not filesystem.exists(path):
-        return {}
-    children = [status.getPath() for status in filesystem.listStatus(path) if status.isDirectory()]
-    names = [child.getName() for child in children if filesystem.exists(child.suffix(f"/{COMPLETE_MARKER}"))]
-    return {name.rpartition(".")[0]: f"{parent}/{name}" for name in sorted(names)}
+    filesystem, pattern = locate(spark, f"{parent}/*/{COMPLETE_MARKER}")
+    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(pattern))
+    # The listing crosses from the JVM as one text, not path by path.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
+    found = re.findall(rf"/(([\w-]+)\.\w+)/{COMPLETE_MARKER}", listing)
+    return {name: f"{parent}/{folder}" for folder, name in sorted(found)}

@@ -1,16 +1,19 @@
 """Results survive the loss of all that executors hold, and do not depend on how the input is laid out."""
 
+from threading import Event
+
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from statloom import scratch
 from statloom.models.examples import Examples
 from statloom.models.trees import fit_boosted_classifier
 from statloom.operators.graph.adjacency import Adjacency
 from statloom.operators.graph.pagerank import pagerank
 from statloom.operators.ranking import number_rows
 from statloom.operators.skew import hot_keys, salted_join
-from statloom.scratch import materialize_counted
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -61,8 +64,14 @@ def test_salting_spreads_the_output_of_a_hot_key(spark):
     assert sum(sizes) == 300 * 300 + 600 and max(sizes) < 0.7 * sum(sizes)
 
 
+def test_figures_are_computed_again_if_their_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "OBSERVATION_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    assert scratch.materialize_counted(spark.range(7))[1] == 7
+
+
 def test_the_callers_cache_is_left_alone(spark):
     cached = spark.range(7).cache()
-    materialize_counted(cached)
+    scratch.materialize_counted(cached)
     assert cached.storageLevel.useMemory
     cached.unpersist()
