@@ -4,7 +4,7 @@ An effect is always ``re78`` with training minus ``re78`` without. Matching is w
 ties go to the smallest ``unit_id``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,12 +99,10 @@ def adjusted_regression(study: DataFrame) -> DataFrame:
     """The regression of the outcome on treatment and the common causes; the 'treat' term is the effect."""
     units, inputs = complete_units(study), ["treat", *COMMON_CAUSES]
     n = units.count()
-    terms = fit_least_squares(units, inputs, "re78").terms(inputs) if n else dict.fromkeys(
-        ["intercept", *inputs]
-    ).items()
-    return small_table(
-        study.sparkSession, [(*term, n) for term in terms], "term string, coefficient double, n_units long"
-    )
+    undefined = [(name, None) for name in ("intercept", *inputs)]
+    terms = fit_least_squares(units, inputs, "re78").terms(inputs) if n else undefined
+    schema = "term string, coefficient double, n_units long"
+    return small_table(study.sparkSession, [(*term, n) for term in terms], schema)
 
 
 def covariate_balance(units: DataFrame, matches: DataFrame) -> DataFrame:
@@ -127,24 +125,24 @@ def covariate_balance(units: DataFrame, matches: DataFrame) -> DataFrame:
 
 def compare_methods(study: DataFrame) -> DataFrame:
     """The six estimates side by side, each with how many of its units it could use."""
-    matched = ["count(*)", "count(effect)", "avg(effect)"]
-    estimates: dict[str, Callable[[], DataFrame]] = {
-        "match_exact": lambda: exact_matches(study).selectExpr(*matched),
-        "match_nearest": lambda: nearest_matches(study).selectExpr(*matched),
-        "match_propensity": lambda: propensity_matches(study).filter("treat = 0").selectExpr(*matched),
-        "match_propensity_two_way": lambda: two_way_matches(study).selectExpr(*matched),
-        "effect_two_regressions": lambda: two_regressions(study).selectExpr(
-            "n_treated + n_control AS n", "if(ate IS NULL, 0, n)", "ate"
-        ),
-        "effect_adjusted_regression": lambda: adjusted_regression(study)
-        .filter("term = 'treat'")
-        .select("n_units", "n_units", "coefficient"),
+    # For each method: its estimator, which of its rows count, and n_base, n_used and ate from those.
+    of_matches = ["count(*)", "count(effect)", "avg(effect)"]
+    of_groups = ["n_treated + n_control", "if(ate IS NULL, 0, n_treated + n_control)", "ate"]
+    methods = {
+        "match_exact": (exact_matches, "true", of_matches),
+        "match_nearest": (nearest_matches, "true", of_matches),
+        "match_propensity": (propensity_matches, "treat = 0", of_matches),
+        "match_propensity_two_way": (two_way_matches, "true", of_matches),
+        "effect_two_regressions": (two_regressions, "true", of_groups),
+        "effect_adjusted_regression": (adjusted_regression, "term = 'treat'", ["n_units", "n_units", "coefficient"]),
     }
-    found = concurrently(study.sparkSession, [partial(lambda run: run().first(), run) for run in estimates.values()])
-    rows = [
-        (method, n_base, n_used, 100 * n_used / n_base if n_base else None, ate)
-        for method, (n_base, n_used, ate) in zip(estimates, found)
-    ]
+
+    def summarize(method: str) -> tuple:
+        estimate, counted, figures = methods[method]
+        n_base, n_used, ate = estimate(study).filter(counted).selectExpr(*figures).first()
+        return method, n_base, n_used, 100 * n_used / n_base if n_base else None, ate
+
+    rows = concurrently(study.sparkSession, [partial(summarize, method) for method in methods])
     return small_table(study.sparkSession, rows, "method string, n_base long, n_used long, used_pct double, ate double")
 
 

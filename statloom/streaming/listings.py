@@ -2,7 +2,7 @@
 
 This is the batch similarity join with its intermediate tables kept, so a batch derives keys for its
 own listings only and no old pair is looked at twice. That needs one token order for all time: a token
-is ranked for good when it first appears, and latecomers are taken to be the rarer ones.
+is ranked for good when it first appears, and latecomers count as rarer unless they come in a crowd.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from statloom.operators.similarity import (
+    CROWDED_TOKEN,
     ROWS_PER_KEY,
     candidate_links,
     group_id,
@@ -28,7 +29,7 @@ from statloom.streaming.upsert import UpsertTable
 TABLES = {
     "members": "id string, side int, tokens array<string>, group binary",
     "groups": "group binary, side int, tokens array<string>, copies bigint",
-    "vocabulary": "token string, frequency bigint, rank struct<minus_batch: bigint, frequency: bigint>",
+    "vocabulary": "token string, frequency bigint, rank struct<seniority: bigint, frequency: bigint>",
     "keys": "key bigint, reach int, group binary, side int, size int",
     "matches": "id1 string, id2 string, jaccard double",
 }
@@ -64,7 +65,8 @@ class ListingMatches(StreamJob):
         members = add("members", records.withColumn("group", group))
         groups = add("groups", token_groups(members).withColumn("group", group))
         unseen = token_frequencies(groups).join(stored("vocabulary"), "token", "left_anti")
-        add("vocabulary", unseen.withColumn("rank", F.expr(f"struct({-batch_id}L AS minus_batch, frequency)")))
+        rank = F.expr(f"struct(if(frequency > {CROWDED_TOKEN}, 0L, {-batch_id}L) AS seniority, frequency)")
+        add("vocabulary", unseen.withColumn("rank", rank))
         keys = add("keys", join_keys(groups, stored("vocabulary"), self.threshold))
 
         hot = hot_keys(leading_keys(keys, self.threshold), "key", ROWS_PER_KEY)
