@@ -113,7 +113,7 @@ def _pieces(local_arcs: pa.Table, by: list[str]) -> pa.Table:
     by_priority = np.argsort(ends["priority"].to_numpy()[example])
     vertices = ends.select([*by, "vertex"]).take(example[by_priority])
     tails, heads = np.split(np.argsort(by_priority)[codes], 2)
-    piece = vertices["vertex"].take(_least_connected(len(vertices), tails, heads))
+    piece = vertices["vertex"].take(least_connected(len(vertices), tails, heads))
     is_home = pa.array(np.bincount(tails, minlength=len(vertices)) > 0)
     return vertices.append_column("piece", piece).append_column("is_home", is_home)
 
@@ -122,7 +122,7 @@ def _codes(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _least_connected(n: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+def least_connected(n: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """For vertices 0 to ``n - 1``, the least one that each is connected to."""
     parent = np.arange(n)
     while (apart := tails != heads).any():

@@ -4,13 +4,38 @@ Adaptive execution splits a join partition by its input size. It sees neither a
 rows multiply into many output rows, nor the groups of a cogroup. Such keys are split here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.scratch import materialize_counted
+from statloom.scratch import materialize, materialize_counted
 from statloom.session import task_count
 
 SALT = "_salt"
+BROADCAST_ROWS = 500_000
+MOST_USED_KEYS = 100_000
+FEW_USES = 1_000
+
+
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """The rows as a stored table, marked for broadcast only if they were counted and found few."""
+    stored, count = materialize_counted(narrow_rows)
+    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
+    """An inner join with a table that has one narrow row per key, saying in ``uses`` how many rows carry it.
+
+    A small table is broadcast. Of a large one only the most used keys are, and their rows stay where
+    they are. No key that is shuffled can then hold more than a hundred-thousandth of many rows.
+    """
+    keys = list(keys)
+    stored, count = materialize_counted(table)
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), keys)
+    hot = F.broadcast(materialize(stored.filter(F.col(uses) > FEW_USES).orderBy(F.desc(uses)).limit(MOST_USED_KEYS)))
+    return rows.join(hot, keys).unionByName(rows.join(hot.select(keys), keys, "left_anti").join(stored, keys))
 
 
 def hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:

@@ -6,8 +6,10 @@ partitions adaptive execution can split.
 """
 
 import tempfile
-from collections.abc import Callable
-from threading import Thread
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 from statloom.session import in_session, side_session
 from statloom.sources.filesystem import locate
 
-OBSERVATION_SECONDS = 30
+OBSERVATION_SECONDS = 1.0
 
 _run_folders: WeakKeyDictionary = WeakKeyDictionary()
 _table_folders: WeakKeyDictionary = WeakKeyDictionary()
+_scoped_tables: ContextVar[list[DataFrame]] = ContextVar("scoped_tables")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,9 +50,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[context]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return a scan of them."""
-    return _store(rows, rows.sparkSession)
+def materialize(rows: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, under any extra ``settings``, and return a scan of them."""
+    spark = rows.sparkSession
+    return _store(in_session(rows, side_session(spark, settings)) if settings else rows, spark)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -72,10 +76,10 @@ def measured(
     observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
     stored = store(rows.observe(observation, *named))
     # The figures come over Spark's listener bus, which drops events under load, so the wait has an end.
-    figures: dict = {}
-    waiter = Thread(target=lambda: figures.update(observation.get), daemon=True)
-    waiter.start()
-    waiter.join(OBSERVATION_SECONDS)
+    arrival, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
+    while not arrival.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.005)
+    figures = observation.get if arrival.isCompleted() else {}
     return stored, figures or stored.agg(*named).first().asDict()
 
 
@@ -95,9 +99,22 @@ def discard(*tables: DataFrame) -> None:
             filesystem.delete(path, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, every table that this thread materialises inside it."""
+    tables: list[DataFrame] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        discard(*tables)
+
+
 def _store(rows: DataFrame, reader: SparkSession) -> DataFrame:
     folder = scratch_path(reader, "table")
     rows.write.parquet(folder)
     stored = reader.read.schema(rows.schema).parquet(folder)
     _table_folders[stored] = folder
+    _scoped_tables.get([]).append(stored)
     return stored
