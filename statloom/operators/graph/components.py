@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.numeric import seeded_hash
 from statloom.operators.graph.edges import arcs, undirected_edges
+from statloom.operators.skew import lookup_join
 from statloom.scratch import discard, materialize, materialize_measured
 
 ARCS_PER_MERGE = 2_000_000
@@ -58,7 +59,7 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     best = F.min(F.struct(-F.col("component_size"), "component_id", "label"))
     largest = components.groupBy(by).agg(best["label"].alias("label"), F.lit(True).alias("is_largest"))
     marked = components.join(largest, [*by, "label"], "left").fillna(False, ["is_largest"])
-    return labels.join(materialize(marked), [*by, "label"]).drop("label")
+    return lookup_join(labels, marked, [*by, "label"], "component_size").drop("label")
 
 
 def largest_component(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.graph.adjacency import Adjacency
+from statloom.scratch import discard
 
 DAMPING = 0.85
 STEPS_PER_SAVE = 8
@@ -34,12 +35,14 @@ def pagerank(
     n_steps = STEPS_PER_SAVE if guess is None else 1
     shrinkage = (1 - math.sqrt(1 - damping**2)) / damping
     while True:
+        before = state
         state, measured = graph.advance(
-            state,
+            before,
             [_step(damping)] * n_steps,
             change="max(abs(plain - previous) / degree)",
             least="min(plain / degree)",
         )
+        discard(before)
         error, allowed = measured["change"] * damping / (1 - damping), tolerance * measured["least"]
         if error <= allowed:
             return state.select("vertex", "degree", (F.col("plain") / graph.n_vertices).alias("pagerank"))

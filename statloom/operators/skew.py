@@ -24,18 +24,29 @@ def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
-    """An inner join with a table that has one narrow row per key, saying in ``uses`` how many rows carry it.
+class Lookup:
+    """A stored table with one narrow row per key, which says in ``uses`` how many other rows carry that key.
 
     A small table is broadcast. Of a large one only the most used keys are, and their rows stay where
     they are. No key that is shuffled can then hold more than a hundred-thousandth of many rows.
     """
-    keys = list(keys)
-    stored, count = materialize_counted(table)
-    if count <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), keys)
-    hot = F.broadcast(materialize(stored.filter(F.col(uses) > FEW_USES).orderBy(F.desc(uses)).limit(MOST_USED_KEYS)))
-    return rows.join(hot, keys).unionByName(rows.join(hot.select(keys), keys, "left_anti").join(stored, keys))
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], uses: str) -> None:
+        self.keys, (self.table, count) = list(keys), materialize_counted(table)
+        most_used = self.table.filter(F.col(uses) > FEW_USES).orderBy(F.desc(uses)).limit(MOST_USED_KEYS)
+        self.hot = F.broadcast(materialize(most_used)) if count > BROADCAST_ROWS else None
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The inner join of the rows with the table."""
+        if self.hot is None:
+            return rows.join(F.broadcast(self.table), self.keys)
+        others = rows.join(self.hot.select(self.keys), self.keys, "left_anti")
+        return rows.join(self.hot, self.keys).unionByName(others.join(self.table, self.keys))
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
+    """Join the rows with a :class:`Lookup` that is needed only once."""
+    return Lookup(table, keys, uses).join(rows)
 
 
 def hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:

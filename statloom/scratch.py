@@ -83,16 +83,19 @@ def measured(
     return stored, figures or stored.agg(*named).first().asDict()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Cut the lineage of a loop's state. Unlike a written table, a checkpoint keeps its partitioning."""
     context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    readable = in_session(saved, reader or rows.sparkSession)
+    _table_folders[readable] = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return readable
 
 
 def discard(*tables: DataFrame) -> None:
-    """Free the files of tables that :func:`materialize` returned. Other frames are left alone."""
+    """Free the files of what :func:`materialize` or :func:`checkpoint` returned. Other frames are left alone."""
     for table in tables:
         if folder := _table_folders.pop(table, None):
             filesystem, path = locate(table.sparkSession, folder)

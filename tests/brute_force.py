@@ -37,6 +37,21 @@ def shortest_paths(neighbours: dict, source) -> tuple[dict, dict]:
     return length, number
 
 
+def betweenness(neighbours: dict) -> tuple[pd.Series, pd.Series]:
+    """The betweenness of every vertex and of every edge, from a search out of each vertex."""
+    through, along, n = dict.fromkeys(neighbours, 0.0), defaultdict(float), len(neighbours)
+    for source in neighbours:
+        (length, number), beyond = shortest_paths(neighbours, source), defaultdict(float)
+        for far in reversed(length):
+            through[far] += beyond[far] * (far != source)
+            for near in neighbours[far]:
+                if length[near] == length[far] - 1:
+                    share = number[near] / number[far] * (1 + beyond[far])
+                    beyond[near] += share
+                    along[min(near, far), max(near, far)] += share
+    return pd.Series(through) / (n - 1) / (n - 2), pd.Series(along) / n / (n - 1)
+
+
 def components(neighbours: dict) -> list[set]:
     """The components, largest first and then by their least vertex."""
     found, seen = [], set()

@@ -4,12 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pandas as pd
 import pytest
 
 from statloom.operators.graph.adjacency import Adjacency
 from statloom.operators.graph.betweenness import betweenness
 from statloom.operators.graph.components import component_labels, connected_components
-from statloom.operators.graph.distances import diameter, distance_histogram
+from statloom.operators.graph.distances import LANES, diameter, distance_histogram
 from statloom.operators.graph.edges import links_from_adjacency, undirected_edges
 from statloom.operators.graph.pagerank import pagerank
 from statloom.plans import networks
@@ -80,8 +81,8 @@ def test_diameter_is_exact_when_the_first_search_misses_it(frame):
         assert diameter(graph, component_labels(table), lanes=1).first() == (17, 17, max(lengths_of(edges)))
 
 
-@pytest.mark.parametrize("max_broadcast_edges", [0, 10**6])
-def test_betweenness_equals_its_definition(frame, max_broadcast_edges):
+@pytest.mark.parametrize("neighbours_per_list", [6, 10**6])
+def test_betweenness_equals_its_definition(frame, neighbours_per_list):
     edges = [edge for edge in mixed_graph() if not 30 <= edge[1] < 200]
     neighbours = brute_force.neighbours_of(edges)
     paths = {source: brute_force.shortest_paths(neighbours, source) for source in neighbours}
@@ -93,7 +94,7 @@ def test_betweenness_equals_its_definition(frame, max_broadcast_edges):
         return ways_in[near] * ways_out[far] / ways_in[end] if on_path else 0.0
 
     n, pairs = len(neighbours), list(combinations(neighbours, 2))
-    found = betweenness(frame(edges, EDGES), max_broadcast_edges=max_broadcast_edges)
+    found = betweenness(frame(edges, EDGES), neighbours_per_list=neighbours_per_list)
     assert_same_rows(
         found.vertices,
         [
@@ -153,3 +154,26 @@ def test_sampled_betweenness_adds_up_to_the_path_lengths(run, table):
     found = run(networks.power_node_betweenness).sort_values("betweenness")
     assert found["betweenness"].sum() == pytest.approx(inner_vertices / (len(grid) - 1) / (len(grid) - 2), rel=0.02)
     assert found["draw_size"].is_monotonic_increasing and found["draw_size"].iloc[[0, -1]].tolist() == [0, 15]
+
+
+def test_sampled_betweenness_is_close_for_every_node_and_line(run, table):
+    grid = network(table, "power")
+    assert len(brute_force.components(grid)[0]) > LANES
+    nodes = run(networks.power_node_betweenness).set_index("vertex")["betweenness"]
+    lines = run(networks.power_line_betweenness).set_index(["low_id", "high_id"])["betweenness"]
+    through, along = brute_force.betweenness(grid)
+    assert nodes.to_dict() == pytest.approx(through.to_dict(), abs=0.01) and not nodes[through == 0].any()
+    assert lines.to_dict() == pytest.approx(along.to_dict(), abs=0.01)
+
+
+def test_distances_and_ranks_of_the_stored_friendships(spark, odd_dir):
+    friends = network(lambda name: pd.read_parquet(f"{odd_dir}/{name}.parquet", dtype_backend="numpy_nullable"), "friends")
+    lengths = lengths_of((one, other) for one in friends for other in friends[one])
+    assert_same_rows(networks.friend_distance_histogram(spark, odd_dir), [(d, n // 2) for d, n in lengths.items()])
+    assert networks.friend_diameter(spark, odd_dir).first() == (len(friends), lengths[1] // 2, max(lengths))
+    ranks = brute_force.pagerank(friends)
+    found = networks.friend_pagerank(spark, odd_dir).select("vertex", "pagerank")
+    assert dict(found.collect()) == pytest.approx(ranks.to_dict(), rel=1e-3)
+    others = dict(networks.friend_ego_free_rank(spark, odd_dir).select("vertex", "pagerank").collect())
+    assert set(ranks.index[ranks < 0.999 * networks.EGO_RANK]) <= others.keys()
+    assert ranks[list(others)].max() < 1.001 * networks.EGO_RANK and sum(others.values()) == pytest.approx(1)

@@ -1,19 +1,17 @@
 """Results survive the loss of all that executors hold, and do not depend on how the input is laid out."""
 
-from threading import Event
-
 import numpy as np
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from statloom import scratch
 from statloom.models.examples import Examples
 from statloom.models.trees import fit_boosted_classifier
+from statloom.operators import skew
 from statloom.operators.graph.adjacency import Adjacency
 from statloom.operators.graph.pagerank import pagerank
 from statloom.operators.ranking import number_rows
-from statloom.operators.skew import hot_keys, salted_join
+from statloom.operators.skew import hot_keys, lookup_join, salted_join
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -64,9 +62,18 @@ def test_salting_spreads_the_output_of_a_hot_key(spark):
     assert sum(sizes) == 300 * 300 + 600 and max(sizes) < 0.7 * sum(sizes)
 
 
+def test_rows_of_a_hot_key_are_looked_up_without_a_shuffle(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    rows = spark.range(0, 9000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "count")
+    assert_same_rows(joined, [(key, 1) if key % 3 else (0, 3000) for key in range(9000)])
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
 def test_figures_are_computed_again_if_their_observation_is_lost(spark, monkeypatch):
     monkeypatch.setattr(scratch, "OBSERVATION_SECONDS", 0.1)
-    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    observe = type(spark.range(0)).observe
+    monkeypatch.setattr(type(spark.range(0)), "observe", lambda rows, *watched: observe(rows, *watched) and rows)
     assert scratch.materialize_counted(spark.range(7))[1] == 7
 
 
