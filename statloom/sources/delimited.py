@@ -1,7 +1,9 @@
 """Comma-, tab- and space-separated files."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from statloom.functions.columns import quoted
 
 # RFC 4180 quoting, with white space taken as part of a value.
 DIALECT = {
@@ -20,19 +22,36 @@ def read_delimited(
     *,
     header: bool = True,
     separator: str = ",",
-    line_breaks: bool = True,
+    line_breaks: bool = False,
+    by_name: bool = True,
     unparsed_column: str | None = None,
 ) -> DataFrame:
     """Read delimited files with a declared schema; without one, every header field is read as text.
 
-    Empty cells and cells of the wrong type become null. Pass ``line_breaks=False`` when no value
-    spans lines: Spark can then split large files instead of giving each file to one task.
-    ``unparsed_column`` names a text column of the schema that keeps the lines that did not fit it.
+    Empty cells and cells of the wrong type become null. Each line is one row, so large files are split
+    over tasks and a stray quote spoils only its own line. With ``line_breaks`` quoted values may span
+    lines, which gives each file to one task. ``unparsed_column`` names a text column of the schema
+    that keeps the lines that did not fit it.
+
+    Declared columns are found in the header by name, in any order and among others; an unnamed first
+    field stands for the first of them. A missing column, or files with different headers, are an
+    error. Unless ``by_name``, columns are taken by position whatever the header calls them.
     """
     reader = spark.read.options(**DIALECT, header=header, sep=separator, multiLine=line_breaks)
-    return reader.csv(path, schema=schema, columnNameOfCorruptRecord=unparsed_column)
+    if schema is None or not (header and by_name) or not (names := reader.csv(path).columns):
+        return reader.csv(path, schema=schema, columnNameOfCorruptRecord=unparsed_column)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = ["" if name == f"_c{at}" else name.lower() for at, name in enumerate(names)]
+    names += [unparsed_column.lower()] if unparsed_column else []
+    sources = [name.lower() if at or name.lower() in names else "" for at, name in enumerate(schema.names)]
+    if missing := [name for name, source in zip(schema.names, sources) if source not in names]:
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    types = {source: field.dataType for source, field in zip(sources, schema)}
+    layout = StructType([StructField(name, types.get(name, StringType())) for name in names])
+    rows = reader.csv(path, schema=layout, enforceSchema=False, columnNameOfCorruptRecord=unparsed_column)
+    return rows.select(*map(quoted, sources)).toDF(*schema.names)
 
 
 def delimited_writer(rows: DataFrame, *, header: bool = True, separator: str = ",") -> DataFrameWriter:
-    """A writer of files that :func:`read_delimited` reads back unchanged."""
+    """A writer of files that :func:`read_delimited` reads back unchanged, given ``line_breaks``."""
     return rows.write.format("csv").options(**DIALECT, header=header, sep=separator)

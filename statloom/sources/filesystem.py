@@ -1,13 +1,15 @@
 """Folders on any file system that Spark can reach, marked complete once they are fully written."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_written_here: set[str] = set()
+
 
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of ``location``."""
@@ -18,15 +20,29 @@ def locate(spark: SparkSession, location: str):
 def write_folder(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a new folder under ``parent``, then mark it complete and return it.
 
-    Every attempt gets its own suffix, so what a stopped attempt left behind is never in the way.
+    Every attempt gets its own suffix, so what a stopped attempt left behind is never in the way. An
+    attempt that fails while this process lives removes its own folder.
     """
     folder = f"{parent}/{name}.{uuid4().hex[:8]}"
-    write(folder)
+    _written_here.add(folder)
+    try:
+        write(folder)
+    except BaseException:
+        remove_own_folders(spark, [folder])
+        raise
     filesystem, marker = locate(spark, f"{folder}/{COMPLETE_MARKER}")
     filesystem.create(marker).close()
     return folder
 
 
+def remove_own_folders(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Remove those of the folders that :func:`write_folder` made in this process, and leave all others."""
+    for folder in _written_here.intersection(folders):
+        filesystem, path = locate(spark, folder)
+        filesystem.delete(path, True)
+        _written_here.discard(folder)
+
+
 def complete_folders(spark: SparkSession, parent: str) -> dict[str, str]:
     """The folders that :func:`write_folder` finished under ``parent``, by name."""
     filesystem, pattern = locate(spark, f"{parent}/*/{COMPLETE_MARKER}")

@@ -2,7 +2,8 @@
 
 An output location holds numbered versions, and its content is the newest complete one. Readers thus
 see the old result until the new one is whole, a stopped run leaves nothing partial or doubled, and
-a mistyped location destroys nothing. Superseded versions are left to the storage's retention rules.
+a mistyped location destroys nothing. A process removes the versions that it wrote and then replaced;
+those of earlier processes are left to the storage's retention rules.
 """
 
 import re
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statloom.scratch import materialize, scratch_path
 from statloom.sources.delimited import delimited_writer, read_delimited
-from statloom.sources.filesystem import complete_folders, write_folder
+from statloom.sources.filesystem import complete_folders, remove_own_folders, write_folder
 
 
 def publish(spark: SparkSession, location: str, write: Callable[[str], None]) -> str:
     """Replace the content of ``location`` with what ``write`` puts in the folder it is given."""
-    number = max(_versions(spark, location), default=0) + 1
-    return write_folder(spark, location, f"v{number:06d}", write)
+    older = _versions(spark, location)
+    folder = write_folder(spark, location, f"v{max(older, default=0) + 1:06d}", write)
+    remove_own_folders(spark, older.values())
+    return folder
 
 
 def current(spark: SparkSession, location: str) -> str:
@@ -39,7 +42,8 @@ def publish_table(rows: DataFrame, location: str) -> DataFrame:
 def publish_csv(rows: DataFrame, location: str) -> DataFrame:
     """Publish ``rows`` as CSV with a header and return them as read back (empty text as null)."""
     spark = rows.sparkSession
-    return read_delimited(spark, publish(spark, location, delimited_writer(rows).save), rows.schema)
+    folder = publish(spark, location, delimited_writer(rows).save)
+    return read_delimited(spark, folder, rows.schema, line_breaks=True, by_name=False)
 
 
 def exported(rows: DataFrame, location: str | None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.ranking import first_per_group
-from statloom.sources.filesystem import complete_folders, locate, write_folder
+from statloom.sources.filesystem import complete_folders, remove_own_folders, write_folder
 from statloom.sources.tables import small_table
 
 FOLDERS_PER_MERGE = 8
@@ -28,7 +28,8 @@ class UpsertTable:
     """A stored table that takes each batch exactly once.
 
     ``merge`` combines rows with equal keys, and must give the same result however the rows are
-    grouped beforehand. Without it the table only grows.
+    grouped beforehand. Without it the table only grows. ``prune`` drops rows that are obsolete
+    but harmless, and is applied only when folders are merged.
     """
 
     def __init__(
@@ -38,10 +39,10 @@ class UpsertTable:
         schema: str,
         merge: Merge = lambda rows: rows,
         folders_per_merge: int = FOLDERS_PER_MERGE,
+        prune: Merge = lambda rows: rows,
     ) -> None:
         self.spark, self.location, self.schema, self.merge = spark, location, schema, merge
-        self._folders_per_merge = folders_per_merge
-        self._written_here: set[str] = set()
+        self._folders_per_merge, self._prune = folders_per_merge, prune
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, unless that was done before a restart, and return them as stored."""
@@ -52,31 +53,26 @@ class UpsertTable:
             return self._scan([folders[batch_id, batch_id]])
         if any(last >= batch_id for _, last in folders):
             raise RuntimeError(f"{self.location} is ahead of batch {batch_id}: it belongs to another checkpoint")
-        self._compact_before(batch_id, _current(folders))
+        self._compact_before(batch_id, folders)
         return self._scan([self._write(rows, batch_id, batch_id)])
 
     def read(self) -> DataFrame:
         """The content of the table."""
         return self.merge(self._scan(list(_current(self._folders()).values())))
 
-    def _compact_before(self, batch_id: int, current: dict[tuple[int, int], str]) -> None:
-        span = 1
+    def _compact_before(self, batch_id: int, folders: dict[tuple[int, int], str]) -> None:
+        current, span = _current(folders), 1
         while batch_id and batch_id % (span * self._folders_per_merge) == 0:
             span *= self._folders_per_merge
         parts = [folder for (first, _), folder in current.items() if first >= batch_id - span]
         if span == 1 or len(parts) < 2:
             return
         # What the previous merge superseded is removed only now, which gave readers time to finish.
-        for folder in self._written_here - set(current.values()):
-            filesystem, path = locate(self.spark, folder)
-            filesystem.delete(path, True)
-            self._written_here.remove(folder)
-        self._write(self.merge(self._scan(parts)), batch_id - span, batch_id - 1)
+        remove_own_folders(self.spark, set(folders.values()) - set(current.values()))
+        self._write(self._prune(self.merge(self._scan(parts))), batch_id - span, batch_id - 1)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> str:
-        folder = write_folder(self.spark, self.location, f"{first:010d}-{last:010d}", rows.write.parquet)
-        self._written_here.add(folder)
-        return folder
+        return write_folder(self.spark, self.location, f"{first:010d}-{last:010d}", rows.write.parquet)
 
     def _folders(self) -> dict[tuple[int, int], str]:
         """The complete folders, by the first and last batch that they hold."""
