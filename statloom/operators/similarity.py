@@ -3,9 +3,10 @@
 1. Records with equal token sets are folded into one *group*, so copies are compared once.
 2. Each group emits join keys for its rarest tokens only. Two similar sets must share one of these
    (prefix and position filters: Bayardo et al. 2007, Xiao et al. 2008).
-3. A token that is crowded even so is combined with each later one into narrower keys, which is still
-   exact, and any key that remains hot is salted.
-4. Groups that share a key are verified on their whole token sets.
+3. A token that is crowded even so is combined with each later one of its class into narrower keys.
+   Long sets have more classes, so keys grow only linearly with a set. Any key that remains hot is salted.
+4. Groups that share a key, and whose bitmaps differ little enough (Sandes et al. 2020), are verified
+   on their whole token sets. None of these steps loses a pair.
 
 Record pairs are only spelled out for callers that want them; counts and clusters stay with groups.
 """
@@ -25,36 +26,37 @@ LEFT, BOTH, RIGHT = -1, 0, 1
 
 CROWDED_TOKEN = 64
 ROWS_PER_KEY = 1000
-# Token pairs grow with the square of a set's size. Longer sets keep crowded tokens as single keys,
-# or in the approximate join replace them by MinHash bands.
-LONGEST_PAIRED_SET, LONGEST_UNHASHED_SET = 32, 8
-# Sets with a similarity of 0.5 agree in at least one of 32 bands of three MinHashes 98.6% of the time.
-BANDS, HASHES_PER_BAND = 32, 3
+TOKENS_PER_CLASS = 8
+BITMAP_WORDS = 2
+# Of the tokens that could start an overlap, the approximate join may keep only this share, but so many.
+APPROXIMATE_SHARE, APPROXIMATE_TOKENS = 0.5, 2
 SAMPLED_PAIRS = 200_000
 # Bounds are loosened by this much so that floating-point error never costs a pair.
 SLACK = 1e-9
 
 # The kinds of join keys, as SQL over a set's ``ordered`` tokens, their ``length`` and their ``prefix``.
-TOKEN_KEY = "struct(xxhash64(first.token) AS key, length - at AS reach)"
-RARE_KEYS = f"transform(prefix, (first, at) -> if(first.crowded, NULL, {TOKEN_KEY}))"
-CROWDED_KEYS = f"transform(prefix, (first, at) -> if(first.crowded, {TOKEN_KEY}, NULL))"
+RARE_KEYS = """
+    transform(prefix, (first, at) -> if(first.crowded, NULL, struct(first.hash AS key, length - at AS reach)))
+"""
+# Of two sets' first common tokens, one more than there are classes, two are of one class. A larger
+# partner may have up to ``most_classes``, and its classes are parts of the smaller set's.
 PAIR_KEYS = """
     flatten(transform(prefix, (first, at) -> transform(
-        slice(ordered, at + 2, if(first.crowded, size(prefix) - at, 0)),
-        (second, gap) -> struct(xxhash64(first.token, second.token) AS key, length - at - gap AS reach)
+        slice(ordered, at + 2, if(first.crowded, size(prefix) - at + most_classes - 1, 0)),
+        (second, gap) -> if(
+            pmod(first.hash ^ second.hash, classes) = 0,
+            struct(xxhash64(first.hash, second.hash) AS key, length - at - gap + most_classes - 1 AS reach),
+            NULL
+        )
     )))
 """
 # For sets so short that one common token is enough, and no pair need exist.
 ONLY_TOKEN_KEYS = """
-    transform(prefix, first -> if(first.crowded, struct(xxhash64(first.token, 0) AS key, 1 AS reach), NULL))
-"""
-MIN_HASH = "array_min(transform(ordered, entry -> xxhash64(band, {}, entry.token)))"
-BAND_KEYS = f"""
-    transform(sequence(1, {BANDS}), band -> struct(
-        xxhash64({", ".join(map(MIN_HASH.format, range(HASHES_PER_BAND)))}) AS key,
-        length + 1 - int(array_position(prefix.crowded, true)) AS reach
-    ))
+    transform(prefix, first -> if(first.crowded, struct(xxhash64(first.hash) AS key, 1 AS reach), NULL))
 """
+# Each token flips one bit, so two sets differ in at least as many tokens as their bitmaps do in bits.
+BITMAP_WORD = f"bit_xor(if(pmod(hash >> 32, {BITMAP_WORDS}) = {{0}}, shiftleft(1L, int(hash >>> 58)), 0L)) AS bits_{{0}}"
+BITMAP = [f"bits_{word}" for word in range(BITMAP_WORDS)]
 
 
 def group_id() -> Column:
@@ -74,36 +76,36 @@ def token_frequencies(groups: DataFrame) -> DataFrame:
 
 
 def join_keys(groups: DataFrame, vocabulary: DataFrame, threshold: float, exact: bool = True) -> DataFrame:
-    """The keys under which groups look for partners: ``key, group, side, size, reach``.
+    """The keys under which groups look for partners: ``key, reach, group, side, size, length`` and a bitmap.
 
     ``vocabulary`` gives each ``token`` a ``rank`` (rare ones first) and a ``frequency``; it may omit
-    tokens that only one group has. ``reach`` is the largest overlap two sets can have if the key
-    stands for their first common tokens.
+    tokens that only one group has, and ``length`` counts the others. ``reach`` is the largest overlap two
+    sets can have if the key stands for their first common tokens.
     """
     ordered = (
         groups.select("group", "side", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
         .join(vocabulary, "token")
-        .withColumn("crowded", F.col("frequency") > CROWDED_TOKEN)
+        .withColumns({"crowded": F.col("frequency") > CROWDED_TOKEN, "hash": F.xxhash64("token")})
         .groupBy("group", "side", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "token", "crowded"))).alias("ordered"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("crowded", "rank", "hash"))).alias("ordered"),
+            *[F.expr(BITMAP_WORD.format(word)) for word in range(BITMAP_WORDS)],
+        )
     )
     needed = f"int(ceil(size * {threshold}D - {SLACK}D))"
     prefixed = ordered.selectExpr(
         "*",
         "size(ordered) AS length",
         f"{needed} AS needed",
+        f"{_classes('needed')} AS classes",
+        f"{_classes('size')} AS most_classes",
         "slice(ordered, 1, greatest(length - needed + 1, 0)) AS prefix",
     )
-    # The smaller set of a pair decides which kind of key is used, so a set of middling size has both.
-    longest = LONGEST_PAIRED_SET if exact else LONGEST_UNHASHED_SET
-    kinds = [
-        (RARE_KEYS, "true"),
-        (PAIR_KEYS, f"needed <= {longest}"),
-        (ONLY_TOKEN_KEYS, "needed = 1"),
-        (CROWDED_KEYS if exact else BAND_KEYS, f"size > {longest} AND array_contains(prefix.crowded, true)"),
-    ]
-    keys = " || ".join(f"if({condition}, {sql}, array())" for sql, condition in kinds)
-    return prefixed.selectExpr(f"inline({keys})", "group", "side", "size").filter("key IS NOT NULL")
+    if not exact:
+        rarest = f"slice(prefix, 1, int(greatest(ceil(size(prefix) * {APPROXIMATE_SHARE}), {APPROXIMATE_TOKENS})))"
+        prefixed = prefixed.withColumn("prefix", F.expr(f"if(array_contains({rarest}.crowded, true), prefix, {rarest})"))
+    keys = f"{RARE_KEYS} || {PAIR_KEYS} || if(needed = 1, {ONLY_TOKEN_KEYS}, array())"
+    return prefixed.selectExpr(f"inline({keys})", "group", "side", "size", "length", *BITMAP).filter("key IS NOT NULL")
 
 
 def leading_keys(keys: DataFrame, threshold: float) -> DataFrame:
@@ -116,7 +118,7 @@ def candidate_links(leading: DataFrame, keys: DataFrame, threshold: float, hot:
 
     The smaller set of a pair comes from ``leading``; ``hot`` names its keys that need salting.
     """
-    fields = F.struct("size", "group", "side", "reach")
+    fields = F.struct("size", "group", "side", "reach", "length", *BITMAP)
     small, large = F.col("small"), F.col("large")
     joined = salted_join(
         leading.select("key", fields.alias("small")),
@@ -126,10 +128,11 @@ def candidate_links(leading: DataFrame, keys: DataFrame, threshold: float, hot:
         small["group"],
     )
     needed = (small["size"] + large["size"]) * (threshold / (1 + threshold)) - SLACK
+    differing = sum(F.bit_count(small[word].bitwiseXOR(large[word])) for word in BITMAP)
+    overlap = F.least(small["reach"], large["reach"], (small["length"] + large["length"] - differing) / 2)
+    is_smaller = F.struct(small["size"], small["group"]) < F.struct(large["size"], large["group"])
     swapped = small["side"] == RIGHT
-    return joined.filter(
-        (small["side"] == -large["side"]) & (F.least(small["reach"], large["reach"]) >= needed) & (small < large)
-    ).select(
+    return joined.filter((small["side"] == -large["side"]) & (overlap >= needed) & is_smaller).select(
         F.when(swapped, large["group"]).otherwise(small["group"]).alias("group1"),
         F.when(swapped, small["group"]).otherwise(large["group"]).alias("group2"),
     )
@@ -192,8 +195,9 @@ def similarity_join(records: DataFrame, threshold: float, exact: bool = True) ->
     """Find the pairs of records whose Jaccard similarity is at least ``threshold``.
 
     ``records`` has an ``id``, a ``side`` and sorted distinct ``tokens``, and is read twice. Unless
-    ``exact``, longer records that share only crowded tokens, the costly case, meet through MinHash and
-    are missed with a small probability. Pairs with equal tokens are always found.
+    ``exact``, a record with several rare tokens looks for partners under the rarer half of its keys only.
+    It then misses those that lack all these tokens; how many depends on the data. Pairs with equal tokens
+    are always found.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
@@ -238,6 +242,11 @@ def estimate_overlapping_pairs(records: DataFrame, sample_size: int = SAMPLED_PA
     return round((weight or 0) * buckets)
 
 
+def _classes(overlap: str) -> str:
+    """SQL for the number of classes that suits an overlap: a power of two."""
+    return f"shiftleft(1, length(bin({overlap} div {TOKENS_PER_CLASS})) - 1)"
+
+
 def _pairs_among_rows() -> Column:
     left, both, right = (F.count_if(F.col("side") == side).cast("decimal(15, 0)") for side in (LEFT, BOTH, RIGHT))
     return left * right + both * (both - 1) / 2

@@ -1,6 +1,7 @@
 """Entity resolution: which listings of two shops, or of one table, describe the same product."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from statloom.operators.similarity import (
     estimate_overlapping_pairs,
     similarity_join,
 )
+from statloom.operators.skew import lookup_join
 from statloom.reporting import report
 from statloom.scratch import materialize, materialize_measured
 from statloom.session import concurrently, spread
@@ -101,11 +103,9 @@ def entity_clusters(records: DataFrame, threshold: float = THRESHOLD) -> DataFra
     edges = join.links.filter("group1 != group2").selectExpr("group1 AS low_id", "group2 AS high_id")
     labels = component_labels(edges).withColumnRenamed("vertex", "group")
     members = join.members.join(labels, "group", "left").selectExpr("id", "coalesce(label, group) AS label")
-    entities = materialize(
-        members.groupBy("label").agg(F.min("id").alias("entity_id"), F.count("*").alias("entity_size"))
-    )
+    entities = members.groupBy("label").agg(F.min("id").alias("entity_id"), F.count("*").alias("entity_size"))
     without_tokens = records.filter(F.size("tokens") == 0).selectExpr("id", "id AS entity_id", "1L AS entity_size")
-    return members.join(entities, "label").drop("label").unionByName(without_tokens)
+    return lookup_join(members, entities, ["label"], "entity_size").drop("label").unionByName(without_tokens)
 
 
 def match_catalogues(
@@ -118,15 +118,17 @@ def match_catalogues(
     threshold: float = THRESHOLD,
     id_column: str = "listing_id",
     output: str | None = None,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Match two CSV catalogues on the given columns, and score the matches against the true pairs.
 
     All files have a header. The true pairs have two columns: an id of the left catalogue and one of
     the right.
     """
-    left = as_records(read_delimited(spark, left_path, None), id_column, left_columns, LEFT)
-    right = as_records(read_delimited(spark, right_path, None), id_column, right_columns, RIGHT)
-    labels = read_delimited(spark, truth_path, "id1 string, id2 string")
+    read = partial(read_delimited, spark, line_breaks=line_breaks)
+    left = as_records(read(left_path, None), id_column, left_columns, LEFT)
+    right = as_records(read(right_path, None), id_column, right_columns, RIGHT)
+    labels = read(truth_path, "id1 string, id2 string", by_name=False)
     return match_quality(left.unionByName(right), labels, threshold, output)
 
 
@@ -137,7 +139,7 @@ def listing_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_similarity_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every such pair: MinHash stands in for the common words of longer listings, the costly case."""
+    """Nearly every such pair: listings with rare words meet only on those, which spares the costly keys."""
     return similarity_join(_across_shops(spark, data_dir), THRESHOLD, exact=False).pairs().select(*PAIR, "jaccard")
 
 

@@ -1,15 +1,17 @@
 """Matching each arriving listing against all that the other shop has listed so far.
 
 This is the batch similarity join with its intermediate tables kept, so a batch derives keys for its
-own listings only and no old pair is looked at twice. That needs one token order for all time: a token
-is ranked for good when it first appears, and latecomers count as rarer unless they come in a crowd.
+own listings only and no old pair is looked at twice. All keys must follow one order of the tokens.
+Tokens are therefore ranked by the magnitude of their running count, and when a count grows eightfold
+the stored listings with that token get new keys. Their old keys can only add a few candidates.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from statloom.operators.similarity import (
+    BITMAP,
     CROWDED_TOKEN,
     ROWS_PER_KEY,
     candidate_links,
@@ -23,14 +25,17 @@ from statloom.operators.similarity import (
 )
 from statloom.operators.skew import hot_keys
 from statloom.plans.listings import THRESHOLD, shop_records
+from statloom.scratch import materialize, scratch_scope
 from statloom.streaming.job import StreamJob
 from statloom.streaming.upsert import UpsertTable
 
 TABLES = {
     "members": "id string, side int, tokens array<string>, group binary",
     "groups": "group binary, side int, tokens array<string>, copies bigint",
-    "vocabulary": "token string, frequency bigint, rank struct<seniority: bigint, frequency: bigint>",
-    "keys": "key bigint, reach int, group binary, side int, size int",
+    "vocabulary": "token string, frequency bigint",
+    "keys": "key bigint, reach int, group binary, side int, size int, length int, "
+    + "".join(f"{word} bigint, " for word in BITMAP)
+    + "batch_id bigint",
     "matches": "id1 string, id2 string, jaccard double",
 }
 
@@ -43,7 +48,11 @@ class ListingMatches(StreamJob):
     def __init__(self, spark: SparkSession, location: str, threshold: float = THRESHOLD) -> None:
         super().__init__(spark, location)
         self.threshold = threshold
-        self.tables = {name: UpsertTable(spark, f"{location}/{name}", schema) for name, schema in TABLES.items()}
+        upkeep = {"vocabulary": {"merge": _add_up}, "keys": {"prune": _newest_keys}}
+        self.tables = {
+            name: UpsertTable(spark, f"{location}/{name}", schema, **upkeep.get(name, {}))
+            for name, schema in TABLES.items()
+        }
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return shop_records(arrivals).writeStream.foreachBatch(self.absorb)
@@ -53,30 +62,56 @@ class ListingMatches(StreamJob):
 
     def absorb(self, records: DataFrame, batch_id: int) -> None:
         """Index one batch of records and store their matches. Each step is skipped if it was done before."""
-
-        def add(name: str, rows: DataFrame) -> DataFrame:
-            return self.tables[name].upsert(rows, batch_id)
-
-        def stored(name: str) -> DataFrame:
-            return self.tables[name].read()
-
         # Copies are folded within a batch. Those from different batches meet like any similar groups.
-        group = F.concat(F.lit(batch_id.to_bytes(6, "big")), group_id())
-        members = add("members", records.withColumn("group", group))
-        groups = add("groups", token_groups(members).withColumn("group", group))
-        unseen = token_frequencies(groups).join(stored("vocabulary"), "token", "left_anti")
-        rank = F.expr(f"struct(if(frequency > {CROWDED_TOKEN}, 0L, {-batch_id}L) AS seniority, frequency)")
-        add("vocabulary", unseen.withColumn("rank", rank))
-        keys = add("keys", join_keys(groups, stored("vocabulary"), self.threshold))
-
-        hot = hot_keys(leading_keys(keys, self.threshold), "key", ROWS_PER_KEY)
+        group = F.concat(_group_prefix(batch_id), group_id())
+        members = self.tables["members"].upsert(records.withColumn("group", group), batch_id)
+        groups = self.tables["groups"].upsert(token_groups(members).withColumn("group", group), batch_id)
+        with scratch_scope():
+            self._index(groups, batch_id)
+            stored = self.tables["groups"].read()
+            links = verified_links(self.candidates(batch_id), stored, self.threshold)
+            large = stored.filter(F.col("copies") > ROWS_PER_KEY).select("group", F.ceil(F.col("copies") / ROWS_PER_KEY))
+            pairs = record_pairs(links, self.tables["members"].read().drop("tokens"), None if large.isEmpty() else large)
+            self.tables["matches"].upsert(pairs.selectExpr("first.id AS id1", "second.id AS id2", "jaccard"), batch_id)
+
+    def candidates(self, batch_id: int) -> DataFrame:
+        """The pairs of groups that could be similar and of which one came with the latest batch."""
+        stored = self.tables["keys"].read()
+        new = stored.filter((F.col("batch_id") == batch_id) & F.startswith("group", _group_prefix(batch_id)))
+        met = materialize(stored.join(new.select("key").distinct(), "key", "left_semi"))
+        hot = hot_keys(leading_keys(met, self.threshold), "key", ROWS_PER_KEY)
         new_and_smaller, new_and_larger = (
             candidate_links(leading_keys(smaller, self.threshold), larger, self.threshold, hot)
-            for smaller, larger in ((keys, stored("keys")), (stored("keys"), keys))
+            for smaller, larger in ((new, met), (met, new))
         )
-        links = verified_links(new_and_smaller.union(new_and_larger), stored("groups"), self.threshold)
-        large = stored("groups").filter(F.col("copies") > ROWS_PER_KEY).select(
-            "group", F.ceil(F.col("copies") / ROWS_PER_KEY)
-        )
-        pairs = record_pairs(links, stored("members").drop("tokens"), None if large.isEmpty() else large)
-        add("matches", pairs.selectExpr("first.id AS id1", "second.id AS id2", "jaccard"))
+        return new_and_smaller.union(new_and_larger)
+
+    def _index(self, groups: DataFrame, batch_id: int) -> None:
+        """Count the batch's tokens, and store keys for its groups and for those with a token that changed rank."""
+        arrived = self.tables["vocabulary"].upsert(token_frequencies(groups), batch_id).toDF("token", "arrived")
+        vocabulary = self.tables["vocabulary"].read().withColumn("rank", _rank(F.col("frequency")))
+        before = F.col("frequency") - F.col("arrived")
+        risen = vocabulary.join(arrived, "token").filter((before > 0) & (_rank(before) != F.col("rank")))
+        stored = self.tables["groups"].read()
+        holders = stored.select("group", F.explode("tokens").alias("token")).join(materialize(risen), "token", "left_semi")
+        due = stored.join(holders.select("group").union(groups.select("group")), "group", "left_semi")
+        keys = join_keys(due, vocabulary, self.threshold).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.tables["keys"].upsert(keys, batch_id)
+
+
+def _group_prefix(batch_id: int) -> Column:
+    return F.lit(batch_id.to_bytes(6, "big"))
+
+
+def _rank(frequency: Column) -> Column:
+    """0 for a token that is not crowded, and one more for each eightfold from there."""
+    return F.when(frequency > CROWDED_TOKEN, F.ceil(F.log(8.0, frequency / CROWDED_TOKEN))).otherwise(0)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("token").agg(F.sum("frequency").alias("frequency"))
+
+
+def _newest_keys(keys: DataFrame) -> DataFrame:
+    newest = F.max("batch_id").over(Window.partitionBy("group"))
+    return keys.withColumn("newest", newest).filter("batch_id = newest").drop("newest")

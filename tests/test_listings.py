@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from statloom.plans import listings
-from tests.brute_force import words
+from tests.brute_force import jaccard, words
 
 
 def test_catalogues_with_their_own_columns_and_clashing_ids(spark, tmp_path):
@@ -31,12 +31,15 @@ def test_pair_reduction(run, table):
             holders[token].add(number)
     shop_a, shop_b = (set(rows.index[rows["shop"] == shop]) for shop in "ab")
     across = overall = 0
+    similar = []
     for number, own in enumerate(tokens):
         partners = set().union(*map(holders.get, own)) - {number}
         across, overall = across + (number in shop_a) * len(partners & shop_b), overall + len(partners) / 2
+        similar += [{number, other} for other in partners if other > number and jaccard(own, tokens[other]) >= 0.5]
     found = run(listings.listing_pair_reduction)
     assert found["all_pairs"].tolist() == [len(shop_a) * len(shop_b), len(rows) * (len(rows) - 1) // 2]
     assert found["candidate_pairs"].tolist() == pytest.approx([across, overall], rel=0.02)
+    assert found["similar_pairs"].tolist() == [sum(len(pair & shop_a) == 1 for pair in similar), len(similar)]
 
 
 def test_active_learning_asks_fifteen_questions_and_learns(run, table):

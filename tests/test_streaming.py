@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result across deliveries, restarts and replayed batches."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.plans import connections, faculty
+from statloom.scratch import shared_root
 from statloom.sources.outputs import publish_pipeline
 from statloom.sources.tables import read_table
 from statloom.streaming import results_sql
@@ -78,3 +80,31 @@ def test_upserts_stay_exact_and_few_through_merges_and_replays(spark, frame, tmp
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
     with pytest.raises(RuntimeError):
         table.upsert(frame([], table.schema), 0)
+
+
+def test_a_brand_that_floods_in_later_adds_no_candidates_and_loses_no_pair(spark, frame, tmp_path):
+    def listing(name, side, *tokens):
+        return name, side, sorted(["brand", *tokens])
+
+    batches = [
+        [listing("early", -1, "lamp", "red"), listing("bare", -1)],
+        [listing(f"a{at}", -1, f"item{at}", f"code{at}") for at in range(1000)],
+        [listing(f"b{at}", 1, f"ware{at}", f"mark{at}") for at in range(1000)],
+        [listing("late", 1, "lamp")],
+    ]
+    job, scratch = ListingMatches(spark, str(tmp_path)), Path(urlparse(shared_root(spark)).path)
+    for batch_id, rows in enumerate(batches):
+        tables = set(scratch.glob("statloom-*/*"))
+        job.absorb(frame(rows, "id string, side int, tokens array<string>"), batch_id)
+        assert set(scratch.glob("statloom-*/*")) == tables
+        assert job.candidates(batch_id).distinct().count() <= 2
+    assert_same_rows(job.result(), [("early", "late", 2 / 3), ("bare", "late", 0.5)])
+
+
+def test_twenty_batches_with_a_restart_leave_few_folders(spark, frame, tmp_path):
+    for batches in (range(9), range(9, 20)):
+        table = UpsertTable(spark, str(tmp_path), "n int", folders_per_merge=2)
+        for batch_id in batches:
+            table.upsert(frame([(batch_id,)], "n int"), batch_id)
+    assert_same_rows(table.read(), zip(range(20)))
+    assert len(list(tmp_path.iterdir())) <= 6
