@@ -1,6 +1,7 @@
 """The command line: ``python -m statloom <command>``. A command's options are its function's parameters."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -113,6 +114,7 @@ COMMANDS = {
     "train-cover-models": cover.train_models,
     "explain-cover-models": explanations.explain_models,
     "predict-purchases": shoppers.predict_purchases,
+    "predict-labels": shoppers.predict_labels,
     "label-images": vision.label_images,
     "extract-staff": faculty.extract_staff,
 }
@@ -127,12 +129,16 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            options = _value_options(parameter.annotation) | {"choices": choices.get(parameter.name)}
+            options = _value_options(parameter.annotation)
+            if parameter.name in choices:
+                options["choices"] = choices[parameter.name]
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, **options)
+            elif dataclasses.is_dataclass(parameter.default):
+                for field in dataclasses.fields(parameter.default):
+                    _add_option(command, field.name, getattr(parameter.default, field.name), _value_options(field.type))
             else:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+                _add_option(command, parameter.name, parameter.default, options)
     return parser
 
 
@@ -142,7 +148,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("statloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    COMMANDS[options.pop("command")](spark, **options).show(truncate=40)
+    function = COMMANDS[options.pop("command")]
+    for name, parameter in inspect.signature(function).parameters.items():
+        if dataclasses.is_dataclass(parameter.default):
+            fields = dataclasses.fields(parameter.default)
+            options[name] = type(parameter.default)(**{field.name: options.pop(field.name) for field in fields})
+    function(spark, **options).show(truncate=40)
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object, options: dict) -> None:
+    command.add_argument("--" + name.replace("_", "-"), default=default, help="default: %(default)s", **options)
 
 
 def _value_options(annotation: object) -> dict:
@@ -150,4 +165,6 @@ def _value_options(annotation: object) -> dict:
         return _value_options(get_args(annotation)[0])
     if get_origin(annotation) is Sequence:
         return _value_options(get_args(annotation)[0]) | {"nargs": "+"}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     return {"type": date.fromisoformat if annotation is date else annotation}

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import functions as F
 
 from statloom.functions.columns import quoted
 from statloom.models.examples import Examples
 from statloom.operators.rarity import rarity_sql
 from statloom.operators.scaling import fit_z_score
 
+# Every category is an entry of each centre, and the model is sent to every task.
+MAX_CATEGORIES = 100_000
+
 
 def fit_anomaly_model(
     examples: Examples, categories: Sequence[str], numbers: Sequence[str], scaled: Sequence[str], k: int, seed: int
@@ -18,7 +22,8 @@ def fit_anomaly_model(
     """A pipeline that adds ``features``, ``cluster_no``, ``cluster_size`` and ``score`` to batch or streaming rows.
 
     A row's vector is its one-hot ``categories`` followed by its ``numbers``, the ``scaled`` ones as
-    z-scores. A category that the examples lack encodes as all zeros.
+    z-scores. Categories come in the order of their least key, and one that the examples lack encodes
+    as all zeros.
     """
     rows = examples.rows
     indices, flags = ([f"_{name}_{suffix}" for name in categories] for suffix in ("index", "flags"))
@@ -26,11 +31,15 @@ def fit_anomaly_model(
     values = {f"_{name}_value": z_scores.get(name, quoted(name)) for name in numbers}
     # The encoder names its entries after the categories, and accepts no empty name.
     labels = {f"_{name}_label": f"concat('=', {quoted(name)})" for name in categories}
+    indexers = [
+        StringIndexerModel.from_labels(_first_seen(examples, sql), label, index, handleInvalid="keep")
+        for (label, sql), index in zip(labels.items(), indices)
+    ]
     preparation = Pipeline(
         stages=[
             _adding(labels | values),
             # Unseen categories get the last index, which is the one that the encoder drops.
-            StringIndexer(inputCols=list(labels), outputCols=indices, handleInvalid="keep"),
+            *indexers,
             OneHotEncoder(inputCols=indices, outputCols=flags, dropLast=True),
             VectorAssembler(inputCols=[*flags, *values], outputCol="features"),
         ]
@@ -42,6 +51,20 @@ def fit_anomaly_model(
     return PipelineModel([*preparation.stages, clusters, scores])
 
 
+def number_names(model: PipelineModel) -> list[str]:
+    """The ``numbers`` that a model was fitted with, in their order."""
+    (assembler,) = (stage for stage in model.stages if isinstance(stage, VectorAssembler))
+    return [name[1:].removesuffix("_value") for name in assembler.getInputCols() if name.endswith("_value")]
+
+
+def _first_seen(examples: Examples, label: str) -> list[str]:
+    firsts = examples.rows.groupBy(F.expr(label)).agg(F.min(examples.key).alias("first"))
+    found = firsts.orderBy("first").take(MAX_CATEGORIES + 1)
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"a column with more than {MAX_CATEGORIES} values cannot be one-hot encoded")
+    return [value for value, _ in found]
+
+
 def _adding(columns: dict[str, str]) -> SQLTransformer:
     added = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in columns.items())
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

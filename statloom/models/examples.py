@@ -26,7 +26,7 @@ class Examples:
 
     The rows are dealt into blocks of bounded size, in an order that is random but depends on their keys
     alone. Every block is thus a fair sample, a lost block is rebuilt as it was, and the same rows give
-    the same model on any cluster.
+    the same model on any cluster. Sums that need no fair samples can be taken from a scan with :func:`scan_total`.
     """
 
     def __init__(self, rows: DataFrame, key: str, blocks: int | None = None) -> None:
@@ -51,8 +51,7 @@ class Examples:
         def measure_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held := [batch for batch in batches if len(batch)]:
                 block, number = pa.Table.from_batches(held), TaskContext.get().partitionId()
-                label = block["label"]
-                labels = to_matrix(label) if pa.types.is_list(label.type) else label.to_numpy().astype(float)
+                labels = block["label"].to_numpy().astype(float)
                 yield _partial_sum(number, measure(to_matrix(block["features"]), labels, number))
 
         def merge(key: tuple, partials: pa.Table) -> pa.Table:
@@ -66,6 +65,17 @@ class Examples:
         return _add_up(partials.toArrow())
 
 
+def scan_total(rows: DataFrame, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of the flat array of integers ``count(features)``. No row is shuffled or cached."""
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.ravel(sum(count(to_matrix(batch["features"])) for batch in batches))
+        yield pa.record_batch({"place": np.arange(len(counts)), "n": counts})
+
+    partials = rows.select("features").mapInArrow(count_partition, "place long, n long")
+    return partials.groupBy("place").agg(F.sum("n").alias("n")).toArrow().sort_by("place")["n"].to_numpy()
+
+
 def predicted(predict: Predictor, features: Column | str = "features", result_type: str = "double") -> Column:
     """A column of what ``predict`` gives for each row's features, computed a batch at a time."""
 

@@ -1,116 +1,46 @@
-"""A neural network with one hidden ReLU layer, trained by local Adam steps and model averaging.
+"""A classifier with one hidden layer: fitted by Spark ML, and laid open as arrays so that it can be explained."""
 
-In each pass every task trains a copy on its own block, and the copies are averaged (McMahan et al.
-2017). A few passes suffice, since a block is a fair sample. Spark ML's perceptron has neither
-regression outputs nor dropout, and takes one pass per step.
-"""
-
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 
-from statloom.models.examples import Examples
-
-MOMENTUM, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """How to train. A pass is one epoch per block, but at least ``min_steps`` batches.
-
-    The learning rate falls linearly over the passes. Half the squared parameters, times ``penalty``, are
-    added to the loss summed over all rows, so they hold back a network with few rows most.
-    """
+from statloom.models.examples import Examples, with_vectors
+from statloom.reporting import report
 
-    passes: int = 4
-    min_steps: int = 150
-    batch_size: int = 128
-    learning_rate: float = 0.01
-    penalty: float = 1.0
-    dropout: float = 0.0
+# Spark's optimiser compares the loss with that of so many iterations before.
+LOSS_HISTORY = 20
 
 
 @dataclass(frozen=True)
 class Network:
-    """A classifier gives the probability of class 1; any other network gives its linear outputs."""
+    """The weights of the hidden layer and of the log-odds of class 1, each with its biases as last row."""
 
-    inputs: int
-    hidden: int
-    outputs: int
-    is_classifier: bool
-    parameters: np.ndarray
+    hidden: np.ndarray
+    output: np.ndarray
 
     @classmethod
-    def untrained(cls, inputs: int, hidden: int, outputs: int, is_classifier: bool, seed: int) -> "Network":
-        rng = np.random.default_rng(seed)
-        layers = [
-            rng.uniform(-1, 1, (fan_in + 1) * size) / np.sqrt(fan_in)
-            for fan_in, size in ((inputs, hidden), (hidden, outputs))
-        ]
-        return cls(inputs, hidden, outputs, is_classifier, np.concatenate(layers))
+    def from_spark(cls, model: MultilayerPerceptronClassificationModel) -> "Network":
+        inputs, units, classes = model.getLayers()
+        hidden, output = np.split(model.weights.toArray(), [(inputs + 1) * units])
+        return cls(hidden.reshape(-1, units), np.diff(output.reshape(-1, classes)).ravel())
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        result = self._forward(features, 1.0)[1]
-        return result[:, 0] if self.is_classifier else result
-
-    def gradient(self, features: np.ndarray, targets: np.ndarray, kept: np.ndarray | float) -> np.ndarray:
-        """The gradient of the mean log loss or half squared error, with hidden units scaled by ``kept``."""
-        active, result = self._forward(features, kept)
-        error = (result - targets.reshape(result.shape)) / len(features)
-        hidden_error = (error @ self._layers()[1][1:].T) * (active > 0) * kept
-        parts = hidden_error.sum(axis=0), features.T @ hidden_error, error.sum(axis=0), active.T @ error
-        return np.concatenate(parts, axis=None)
-
-    def _layers(self) -> tuple[np.ndarray, np.ndarray]:
-        """The two weight matrices, each with its biases as first row."""
-        first, second = np.split(self.parameters, [(self.inputs + 1) * self.hidden])
-        return first.reshape(-1, self.hidden), second.reshape(-1, self.outputs)
-
-    def _forward(self, features: np.ndarray, kept: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        first, second = self._layers()
-        active = features @ first[1:]
-        active += first[0]
-        np.maximum(active, 0, out=active)
-        active *= kept
-        result = active @ second[1:] + second[0]
-        return active, np.exp(-np.logaddexp(0, -result)) if self.is_classifier else result
-
-
-def train_network(network: Network, examples: Examples, schedule: Schedule, seed: int) -> Network:
-    """Train ``network`` further on the examples."""
-    n = examples.n
-    for number in range(schedule.passes if n else 0):
+        """The probability of class 1."""
+        return _sigmoid(_sigmoid(features @ self.hidden[:-1] + self.hidden[-1]) @ self.output[:-1] + self.output[-1])
 
-        def weighted_copy(features: np.ndarray, targets: np.ndarray, block: int) -> np.ndarray:
-            rng = np.random.default_rng([seed, number, block])
-            return _train_copy(network, features, targets, schedule, number, n, rng) * len(features)
 
-        network = replace(network, parameters=examples.total(weighted_copy) / n)
-    return network
+def fit_network(examples: Examples, units: int, max_iterations: int, tolerance: float, seed: int) -> Network:
+    """Train on 0/1 labels until an iteration gains less than ``tolerance`` on average, and report whether it did."""
+    layers = [len(examples.rows.first()["features"]), units, 2]
+    estimator = MultilayerPerceptronClassifier(
+        layers=layers, maxIter=max_iterations, tol=tolerance * LOSS_HISTORY, seed=seed
+    )
+    model = estimator.fit(with_vectors(examples.rows))
+    iterations = model.summary().totalIterations
+    report("network", iterations=iterations, converged=iterations < max_iterations)
+    return Network.from_spark(model)
 
 
-def _train_copy(
-    network: Network,
-    features: np.ndarray,
-    targets: np.ndarray,
-    schedule: Schedule,
-    passes_done: int,
-    n_examples: int,
-    rng: np.random.Generator,
-) -> np.ndarray:
-    parameters = network.parameters.copy()
-    network = replace(network, parameters=parameters)
-    mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
-    steps = max(schedule.min_steps, -(-len(features) // schedule.batch_size))
-    batches = np.resize(rng.permutation(len(features)), (steps, schedule.batch_size))
-    for step, batch in enumerate(batches, start=1):
-        kept = 1.0
-        if schedule.dropout:
-            kept = (rng.random((len(batch), network.hidden)) >= schedule.dropout) / (1 - schedule.dropout)
-        gradient = network.gradient(features[batch], targets[batch], kept) + schedule.penalty / n_examples * parameters
-        mean += (1 - MOMENTUM) * (gradient - mean)
-        variance += (1 - VARIANCE_DECAY) * (gradient**2 - variance)
-        rate = schedule.learning_rate * (1 - (passes_done + (step - 1) / steps) / schedule.passes)
-        rate *= np.sqrt(1 - VARIANCE_DECAY**step) / (1 - MOMENTUM**step)
-        parameters -= rate * mean / (np.sqrt(variance) + EPSILON)
-    return parameters
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.minimum(-values, 700)))

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from math import comb
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from statloom.models.examples import Examples
+from statloom.models.examples import scan_total
 from statloom.models.trees import Trees
 
 # The table of pattern pairs has 4^depth entries.
@@ -35,7 +36,7 @@ class ShapleyExplainer:
         return result.T
 
 
-def fit_explainer(trees: Trees, background: Examples) -> ShapleyExplainer:
+def fit_explainer(trees: Trees, background: DataFrame) -> ShapleyExplainer:
     """An explainer in which a feature that is left out takes its values from all background rows."""
     if trees.depth > MAX_DEPTH:
         raise ValueError(f"trees may be at most {MAX_DEPTH} deep")
@@ -45,11 +46,12 @@ def fit_explainer(trees: Trees, background: Examples) -> ShapleyExplainer:
         conditions.append([(feature, low, high) for feature, (low, high) in box.items()])
     n_patterns = 2**trees.depth
 
-    def count_patterns(features: np.ndarray, *_) -> np.ndarray:
+    def count_patterns(features: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(features.T)
         return np.array([np.bincount(_patterns(columns, own), minlength=n_patterns) for own in conditions])
 
-    shares = background.total(count_patterns).reshape(-1, n_patterns) / background.n
+    counts = scan_total(background, count_patterns).reshape(-1, n_patterns)
+    shares = counts / counts[0].sum()
     payoffs = {size: _payoffs(size) for size in set(map(len, conditions))}
     leaves = [(value, len(own), share[: 2 ** len(own)]) for value, own, share in zip(values, conditions, shares)]
     return ShapleyExplainer(

@@ -1,31 +1,25 @@
-"""Tree ensembles: fitted by Spark ML, and laid open as arrays so that they can be explained."""
+"""Boosted trees: fitted by Spark ML, and laid open as arrays so that they can be explained."""
 
-import re
 import sys
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Model, Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import quoted, sql_double
-from statloom.functions.vectors import array_sum
-from statloom.models.examples import Examples, Predictor, predicted, with_vectors
-from statloom.scratch import materialize
-from statloom.session import concurrently
+from statloom.models.examples import Examples, with_vectors
+from statloom.operators.quantiles import evenly_spaced_values
+from statloom.operators.ranking import value_positions
+from statloom.operators.scaling import as_array
+from statloom.scratch import materialize, scratch_path
 
-BINS, BINNING_SAMPLE = 32, 10_000
-# Spark seeds each partition with consecutive numbers, so the seeds of forests lie far apart.
-SEED_STRIDE = 1_000_003
-# The lines of Spark ML's description of an ensemble, which lists each tree's nodes in preorder.
-NODE_LINE = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+BINS = 32
 
 
 @dataclass(frozen=True)
@@ -40,26 +34,20 @@ class Trees:
     depth: int
 
     @classmethod
-    def from_spark(cls, model: Model, scale: float) -> "Trees":
-        """The weighted trees of a fitted Spark ML ensemble on continuous features, times ``scale``."""
-        roots, nodes, children, waiting = [], [], [], []
-        tree_weight = 1.0
-        for weight, feature, threshold, value in NODE_LINE.findall(model.toDebugString):
-            here = len(nodes)
-            if weight:
-                roots.append(here)
-                tree_weight = float(weight) * scale
-            elif feature:
-                nodes.append((int(feature), float(threshold), 0.0))
-                children.append([here + 1, here + 1])
-                waiting.append(here)
-            else:
-                nodes.append((0, 0.0, float(value) * tree_weight))
-                children.append([here, here])
-                if waiting:
-                    children[waiting.pop()][1] = here + 1
-        features, thresholds, values = map(np.array, zip(*nodes))
-        return cls(np.array(roots), features, thresholds, np.array(children), values, model.getMaxDepth())
+    def from_spark(cls, spark: SparkSession, model: Model, scale: float) -> "Trees":
+        """The weighted trees of a Spark ML ensemble on continuous features, from its saved nodes, times ``scale``."""
+        folder = scratch_path(spark, "trees")
+        model.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr(
+            "treeID", "id", "prediction", "leftChild", "rightChild",
+            "greatest(split.featureIndex, 0)", "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+        ).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        tree, number, prediction, left, right, feature, threshold = (column.to_numpy() for column in nodes.columns)
+        roots, is_leaf = np.flatnonzero(number == 0), left < 0
+        children = np.column_stack([roots[tree] + np.where(is_leaf, number, child) for child in (left, right)])
+        value = prediction * is_leaf * np.array(model.treeWeights)[tree] * scale
+        return cls(roots, feature, threshold, children, value, model.getMaxDepth())
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The sum of the trees for each row."""
@@ -93,25 +81,24 @@ class Trees:
 def fit_boosted_classifier(examples: Examples, trees: int, depth: int, step_size: float, seed: int) -> Trees:
     """Gradient-boosted trees whose sum is the log-odds of label 1, which is twice Spark ML's margin."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step_size, seed=seed)
-    return Trees.from_spark(estimator.fit(with_vectors(examples.rows)), scale=2.0)
+    return Trees.from_spark(examples.rows.sparkSession, estimator.fit(with_vectors(examples.rows)), scale=2.0)
 
 
-def fit_boosted_regressor(
-    rows: DataFrame, columns: Sequence[str], label: str, key: str, **boosting
-) -> list[Transformer]:
+def fit_boosted_regressor(rows: DataFrame, columns: Sequence[str], label: str, **boosting) -> list[Transformer]:
     """The pipeline stages of gradient-boosted trees, fitted with two passes over any number of rows.
 
     Trees only ever split between quantile bins of their inputs, and under squared loss all rows in the
     same bins act as one row with their mean label and their count as weight. Boosting therefore runs
-    on those cells, of which a few columns have a bounded number. The quantiles come from the rows with
-    the least ``key``, which must be pseudo-random.
+    on those cells, of which a few columns have a bounded number. The quantiles are those of all rows.
+    Without rows the stages predict null.
     """
     columns, bins = list(columns), [f"_bin_{at}" for at in range(len(columns))]
-    sample = rows.orderBy(key).limit(BINNING_SAMPLE).select(columns).toArrow()
-    if not len(sample):
-        raise ValueError("there are no rows to train on")
+    values = rows.select(F.posexplode(as_array(columns)).alias("position", "value"))
+    quantiles = evenly_spaced_values(value_positions(values, ["position"], "value"), "position", BINS)
+    if not quantiles:
+        return [SQLTransformer(statement="SELECT *, double(NULL) AS prediction FROM __THIS__")]
     # A bin holds the values nearest to one quantile, so its ends are where the trees will split.
-    levels = [np.unique(np.quantile(values, (np.arange(BINS) + 0.5) / BINS)) for values in sample.columns]
+    levels = [np.unique(quantiles[position]) for position in range(len(columns))]
     # An extra bin at the very top gives a constant column the two bins that Bucketizer insists on.
     ends = [[-np.inf, *((own[1:] + own[:-1]) / 2).tolist(), sys.float_info.max, np.inf] for own in levels]
     centres = [
@@ -130,79 +117,3 @@ def fit_boosted_regressor(
     with Examples(materialize(cells), "cell") as examples:
         estimator = GBTRegressor(weightCol="weight", maxBins=BINS, **boosting)
         return [assembler, estimator.fit(assembler.transform(examples.rows))]
-
-
-class _ForestRegressor(RandomForestRegressor):
-    """Skips the Python wrapper that PySpark builds for every single tree, which takes longer than growing it."""
-
-    class Fitted(RandomForestRegressionModel):
-        trees = None
-
-    def _create_model(self, java_model) -> RandomForestRegressionModel:
-        return self.Fitted(java_model)
-
-
-@dataclass(frozen=True)
-class FoldForests:
-    """One random forest per fold, each grown without the rows of its fold.
-
-    Spark ML does not tell which rows a tree was given. Taken together as one forest, these provide
-    what out-of-bag predictions would, without a single extra tree.
-    """
-
-    forests: dict[int, Trees]
-    fold: Column
-    split_gains: dict[int, float]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` of all trees, and the ``heldout_prediction`` of those that lack the row's fold."""
-        forests, nothing = list(self.forests.values()), F.lit(None).cast("double")
-        if not forests:
-            return rows.withColumns({"prediction": nothing, "heldout_prediction": nothing})
-
-        def predict_each(features: np.ndarray) -> np.ndarray:
-            return np.column_stack([forest.predict(features) for forest in forests])
-
-        votes = F.col("_votes")
-        heldout = F.coalesce(*[F.when(self.fold == fold, votes[at]) for at, fold in enumerate(self.forests)])
-        return (
-            rows.withColumn("_votes", predicted(predict_each, result_type="array<double>"))
-            .withColumns({"prediction": array_sum(votes) / len(forests), "heldout_prediction": heldout})
-            .drop("_votes")
-        )
-
-    def predictor(self) -> Predictor:
-        """The prediction of all trees, as a function that can be sent to tasks."""
-        forests = list(self.forests.values())
-        return lambda features: sum(forest.predict(features) for forest in forests) / len(forests)
-
-    def split_importances(self) -> np.ndarray:
-        """Each used feature's share of the variance reduction in the splits; equal shares if there is none."""
-        gains = np.array([gain for _, gain in sorted(self.split_gains.items())])
-        return gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))
-
-
-def fit_fold_forests(
-    examples: Examples, fold: Column, positions: Mapping[int, Sequence[int]], seed: int, **forest
-) -> FoldForests:
-    """Grow, side by side, a forest for each fold on the features at that fold's ``positions``.
-
-    On a 0/1 label the forests give class probabilities, as variance and Gini impurity then agree.
-    A fold that holds all rows leaves nothing to learn from, and gets no forest.
-    """
-    rows = examples.rows.withColumn("_fold", fold)
-    occupied = {row["_fold"] for row in rows.select("_fold").distinct().collect()}
-    folds = [number for number in positions if occupied - {number}]
-
-    def grow(number: int) -> tuple[Trees, np.ndarray]:
-        chosen = F.expr(f"array({', '.join(f'features[{at}]' for at in positions[number])})")
-        training = with_vectors(rows.filter(F.col("_fold") != number).withColumn("features", chosen))
-        model = _ForestRegressor(seed=seed + SEED_STRIDE * number, **forest).fit(training)
-        trees = Trees.from_spark(model, 1 / model.getNumTrees)
-        return replace(trees, feature=np.array(positions[number])[trees.feature]), model.featureImportances.toArray()
-
-    grown = concurrently(rows.sparkSession, [partial(grow, number) for number in folds])
-    gains: Counter = Counter()
-    for number, (_, importances) in zip(folds, grown):
-        gains.update(dict(zip(positions[number], importances)))
-    return FoldForests({number: trees for number, (trees, _) in zip(folds, grown)}, fold, gains)

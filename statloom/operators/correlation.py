@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.ranking import average_ranks
+from statloom.operators.skew import Lookup
 from statloom.scratch import materialize
 from statloom.sources.tables import small_table
 
@@ -17,25 +18,34 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
 
     Spearman's is ``1 - 6 * sum(d^2) / (n * (n^2 - 1))`` on average ranks, also when there are ties.
     Returns ``x_name, y_name, n, pearson, spearman``. Both are null below two rows, and Pearson's is
-    null if a side is constant.
+    null if a side is constant. The table is read once, and equal points are folded before any join.
     """
     candidates = [
         F.struct(F.lit(number).alias("pair"), F.col(x).alias("x"), F.col(y).alias("y"))
         for number, (x, y) in enumerate(pairs)
     ]
-    points = rows.select(F.inline(F.array(*candidates))).dropna()
-    values = points.unpivot("pair", ["x", "y"], "axis", "value")
-    ranks = materialize(average_ranks(values, ["pair", "axis"], "value"))
+    points = materialize(rows.select(F.inline(F.array(*candidates))).dropna().groupBy("pair", "x", "y").count())
+    values = points.unpivot(["pair", "count"], ["x", "y"], "axis", "value")
+    positions = average_ranks(values, ["pair", "axis"], "value", F.col("count"))
+    # Measured from the least value, sums of squares lose no digits to a large common offset.
+    rise = (F.col("value").cast("double") - F.col("least")).alias("rise")
+    ranks = Lookup(positions.select("pair", "axis", "value", "n", "rank", rise), ["pair", "axis", "value"], "n")
     for axis in ("x", "y"):
-        own = ranks.filter(F.col("axis") == axis).selectExpr("pair", f"value AS {axis}", f"rank AS {axis}_rank")
-        points = points.join(own, ["pair", axis])
+        ranked = ranks.join(points.withColumnRenamed(axis, "value").withColumn("axis", F.lit(axis)))
+        points = ranked.drop("axis", "value", "n").withColumnsRenamed({"rank": f"{axis}_rank", "rise": axis})
 
-    n = F.count("*").cast("double")
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.when(both_vary, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
-    spearman = 1 - F.try_divide(6 * F.sum(F.pow(F.col("x_rank") - F.col("y_rank"), 2)), n * (n * n - 1))
+    x, y, n = F.col("x"), F.col("y"), F.sum("count").cast("double")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("count")) / n
+
+    def covariance(left: Column, right: Column) -> Column:
+        return mean(left * right) - mean(left) * mean(right)
+
+    pearson = F.try_divide(covariance(x, y), F.sqrt(covariance(x, x) * covariance(y, y)))
+    spearman = 1 - F.try_divide(6 * mean(F.pow(F.col("x_rank") - F.col("y_rank"), 2)), n * n - 1)
     coefficients = points.groupBy("pair").agg(
-        F.count("*").alias("n"),
+        F.sum("count").alias("n"),
         F.round(pearson, DECIMALS).alias("pearson"),
         F.round(spearman, DECIMALS).alias("spearman"),
     )

@@ -22,7 +22,7 @@ from statloom.scratch import materialize, materialize_measured
 from statloom.session import task_count
 
 TARGETS_PER_CELL = 5_000
-QUERIES_PER_TASK = 200_000
+QUERIES_PER_TASK = TARGETS_PER_TASK = 200_000
 CELLS_PER_CORE = 2
 SAMPLE_PER_CELL = 16
 MAX_CELLS = 65_536
@@ -91,6 +91,7 @@ def match_in_space(
 
     Space is cut into cells that hold about equally many targets, so dense regions get small cells. A
     query first searches its own cell, and then only those cells that lie closer than what it found.
+    The tree of cells is bounded, so the targets of an oversized cell are searched in several parts.
     """
     points, counts = materialize_measured(
         targets.select(*columns, "match")
@@ -116,10 +117,14 @@ def match_in_space(
     placed = materialize(points.withColumn("cell", own_cell("point")))
     known = placed.filter(F.col("match").isNotNull()).select("cell", "point", "match")
     may_be_hot = counts["queries"] > QUERIES_PER_TASK
+    oversized = hot_keys(known, "cell", TARGETS_PER_TASK) if counts["targets"] > TARGETS_PER_TASK else None
     asked = placed.filter("is_query").select("cell", "point", F.lit(float(radius)).alias("distance"))
-    at_home = materialize(_search_cells(asked, known, may_be_hot))
+    at_home = _search_cells(asked, known, may_be_hot, oversized)
+    if oversized is not None:
+        at_home = first_per_group(at_home, ["point"], ["distance", F.asc_nulls_last("match")])
+    at_home = materialize(at_home)
     others = F.explode(F.array_remove(cells_in_reach("point", "distance"), F.col("cell")))
-    abroad = _search_cells(at_home.select(others.alias("cell"), "point", "distance"), known, may_be_hot)
+    abroad = _search_cells(at_home.select(others.alias("cell"), "point", "distance"), known, may_be_hot, oversized)
     coordinates = [F.col("point")[at].alias(name) for at, name in enumerate(columns)]
     found = at_home.unionByName(abroad).filter(F.col("match").isNotNull()).select(*coordinates, "distance", "match")
     return queries.join(materialize(first_per_group(found, columns, ["distance", "match"])), list(columns), "left")
@@ -140,9 +145,14 @@ def _cut_space(targets: DataFrame, n_targets: int) -> Cells:
     return Cells.fit(to_matrix(sample) if len(sample) else np.zeros((0, 1)), SAMPLE_PER_CELL)
 
 
-def _search_cells(queries: DataFrame, targets: DataFrame, may_be_hot: bool) -> DataFrame:
-    """Give each query the nearest target of its ``cell`` within its ``distance``, which shrinks accordingly."""
+def _search_cells(queries: DataFrame, targets: DataFrame, may_be_hot: bool, oversized: DataFrame | None) -> DataFrame:
+    """Give each query the nearest target of its ``cell`` within its ``distance``, which shrinks accordingly.
+
+    A query of an ``oversized`` cell gets one such row for each part of the cell.
+    """
     hot = hot_keys(queries, "cell", QUERIES_PER_TASK) if may_be_hot else None
+    queries = replicate(queries, "cell", oversized).withColumnRenamed(SALT, "part")
+    targets = scatter(targets, "cell", oversized, "point").withColumnRenamed(SALT, "part")
 
     def search(asked: pa.Table, known: pa.Table) -> pa.Table:
         distance, index = asked["distance"].to_numpy(), np.full(len(asked), -1)
@@ -153,7 +163,7 @@ def _search_cells(queries: DataFrame, targets: DataFrame, may_be_hot: bool) -> D
         return pa.table({"cell": asked["cell"], "point": asked["point"], "match": match, "distance": distance})
 
     def grouped(rows: DataFrame):
-        return rows.repartition(task_count(rows.sparkSession), "cell", SALT).groupBy("cell", SALT)
+        return rows.repartition(task_count(rows.sparkSession), "cell", "part", SALT).groupBy("cell", "part", SALT)
 
     schema = targets.select("cell", "point", "match", F.lit(None).cast("double").alias("distance")).schema
     asked, known = scatter(queries, "cell", hot, "point"), replicate(targets, "cell", hot)

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from statloom.functions.columns import quoted
 from statloom.functions.distributions import chi_square_tail
 from statloom.operators.quantiles import QUARTILES, quantiles
+from statloom.operators.ranking import top_k_per_group
 from statloom.sources.tables import small_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -50,9 +51,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, exact distinct count and most frequent value (ties to the smallest) of every column."""
-    cells = rows.selectExpr(f"inline(array({', '.join(map(_typed_cell, enumerate(rows.schema)))}))")
-    counts = cells.groupBy("position", "whole", "real", "text").agg(F.count("*").alias("n"))
-    shown = F.coalesce("text", F.col("whole").cast("string"), F.col("real").cast("string"))
+    counts, shown = _cell_counts(rows)
     contender = F.struct(-F.col("n"), "whole", "real", shown.alias("shown"), "n")
     summaries = counts.groupBy("position").agg(
         F.sum("n").alias("n_rows"),
@@ -77,6 +76,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def top_values(rows: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most frequent non-null values of every column, ties to the smallest, and their share of all rows."""
+    counts, shown = _cell_counts(rows)
+    leaders = top_k_per_group(counts.filter(shown.isNotNull()), ["position"], [F.desc("n"), "whole", "real", "text"], k)
+    return leaders.select(
+        F.lit(rows.columns)[F.col("position")].alias("column_name"),
+        "place",
+        shown.alias("top_value"),
+        F.col("n").alias("top_count"),
+        (100 * F.col("n") / max(rows.count(), 1)).alias("share_pct"),
+    )
+
+
 def approximate_profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sketched distinct counts of all columns and quartiles of ``measures``, in one pass with no shuffle of rows."""
 
@@ -145,3 +157,11 @@ def _typed_cell(numbered_field) -> str:
     else:
         slots["text"] = f"string({quoted(field.name)})"
     return f"struct({position} AS position, {', '.join(f'{sql} AS {slot}' for slot, sql in slots.items())})"
+
+
+def _cell_counts(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The count ``n`` of each value at each column ``position``, and an expression for the value as text."""
+    cells = rows.selectExpr(f"inline(array({', '.join(map(_typed_cell, enumerate(rows.schema)))}))")
+    counts = cells.groupBy("position", "whole", "real", "text").agg(F.count("*").alias("n"))
+    shown = F.coalesce("text", F.col("whole").cast("string"), F.col("real").cast("string"))
+    return counts, shown

@@ -6,6 +6,7 @@ read the same numbers off distributed value positions, so a group may be of any
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,17 @@ def quantiles(rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[st
     return value_positions(rows, by, value).groupBy(*by).agg(F.max("total").alias("n"), *wanted)
 
 
+def evenly_spaced_values(positions: DataFrame, by: str, count: int) -> dict[object, np.ndarray]:
+    """From the value positions of a few groups, the middle value of each of ``count`` equal parts of a group."""
+
+    def parts_before(position: str) -> Column:
+        return F.expr(f"({2 * count} * ({position}) + total - 1) div (2 * total)")
+
+    picked = positions.select(by, "value", (parts_before("before + n") - parts_before("before")).alias("times"))
+    groups = picked.filter("times > 0").toArrow().to_pandas().sort_values("value").groupby(by)
+    return {name: np.repeat(own["value"].to_numpy(), own["times"]) for name, own in groups}
+
+
 def column_quantile(rows: DataFrame, column: str, share: float) -> float | None:
     """One exact quantile of a column's finite values."""
     return _column_statistic(rows, column, quantile(share))

@@ -67,37 +67,40 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: str, weight: Column | str) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of the whole group."""
+    """Add ``before``, the weight of the group's earlier rows, ``total``, that of all, and ``least``, their first."""
     ranged = in_ranges(rows.withColumn("_weight", as_column(weight)), [*by, order])
     group, piece = Window.partitionBy(*by), Window.partitionBy(*by, RANGE)
 
     def weight_before(window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
+    def of_group(window: WindowSpec) -> dict[str, Column]:
+        return {"total": F.sum("_weight").over(window), "least": F.min(order).over(window)}
+
     counted = ranged.withColumn("before", weight_before(piece.orderBy(order)))
     if len(ranged.inputFiles()) == 1:
         # Spark made a single range, so there is nothing to carry over.
-        return counted.withColumn("total", F.sum("_weight").over(piece)).drop(RANGE, "_weight")
+        return counted.withColumns(of_group(piece)).drop(RANGE, "_weight")
     offsets = (
         ranged.groupBy(*by, RANGE)
-        .agg(F.sum("_weight").alias("_weight"))
-        .withColumns({"_offset": weight_before(group.orderBy(RANGE)), "total": F.sum("_weight").over(group)})
+        .agg(F.sum("_weight").alias("_weight"), F.min(order).alias(order))
+        .withColumns({"_offset": weight_before(group.orderBy(RANGE))} | of_group(group))
+        .drop(order)
     )
     shifted = counted.join(offsets, [*by, RANGE]).withColumn("before", F.col("before") + F.col("_offset"))
     return shifted.drop(RANGE, "_weight", "_offset")
 
 
-def value_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def value_positions(rows: DataFrame, by: Sequence[str], value: str, copies: Column | int = 1) -> DataFrame:
     """Each group's distinct non-null values with their count ``n``, ``before`` and ``total``.
 
     A value occupies positions ``before`` to ``before + n - 1`` of the sorted group. Counting first
-    folds any number of ties into one row.
+    folds any number of ties into one row. A row may stand for several ``copies``.
     """
-    counts = rows.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
+    counts = rows.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(F.lit(copies)).alias("n"))
     return running_totals(counts, by, value, "n")
 
 
-def average_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The ``rank`` of each distinct value, ties sharing their mean: 10, 20, 20, 30 rank 1, 2.5, 4."""
-    rank = F.col("before") + (F.col("n") + 1) / 2
-    return value_positions(rows, by, value).select(*by, value, rank.alias("rank"))
+def average_ranks(rows: DataFrame, by: Sequence[str], value: str, copies: Column | int = 1) -> DataFrame:
+    """Value positions with each one's ``rank``, ties sharing their mean: 10, 20, 20, 30 rank 1, 2.5, 4."""
+    return value_positions(rows, by, value, copies).withColumn("rank", F.col("before") + (F.col("n") + 1) / 2)

@@ -16,7 +16,7 @@ from statloom.operators.encoding import one_hot_first_seen
 from statloom.operators.rarity import rare_rows
 from statloom.operators.scaling import as_array, fit_z_score
 from statloom.reporting import report
-from statloom.scratch import materialize, materialize_counted
+from statloom.scratch import materialize, scratch_path
 from statloom.session import spread
 from statloom.sources.delimited import read_delimited
 from statloom.sources.outputs import publish_pipeline, publish_screened, publish_table
@@ -57,8 +57,7 @@ def parse_logs(logs: DataFrame, n_numbers: int = len(NUMBERS)) -> DataFrame:
 
 def valid_logs(logs: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame:
     """The valid logs of a table or stream, with a column for each category and each of the named numbers."""
-    cells = [F.col("numbers")[at].alias(name) for at, name in enumerate(numbers)]
-    return parse_logs(logs, len(numbers)).filter("is_valid").select("log_id", *CATEGORIES, *cells)
+    return _with_named_numbers(parse_logs(logs, len(numbers)), numbers)
 
 
 def fit_model(logs: DataFrame, scaled_positions: Sequence[int] | None = None, k: int = CLUSTERS) -> PipelineModel:
@@ -76,9 +75,11 @@ def score_logs(model: PipelineModel, logs: DataFrame, threshold: float = THRESHO
     return model.transform(logs).withColumn("is_anomaly", F.coalesce(F.col("score") >= threshold, F.lit(False)))
 
 
-def load_logs(spark: SparkSession, logs_path: str, output: str) -> DataFrame:
+def load_logs(
+    spark: SparkSession, logs_path: str, output: str, n_numbers: int = len(NUMBERS), line_breaks: bool = False
+) -> DataFrame:
     """Load CSV files of list literals into a typed table, quarantining invalid logs with their text."""
-    parsed = parse_logs(read_delimited(spark, logs_path, LOG_SCHEMA))
+    parsed = parse_logs(read_delimited(spark, logs_path, LOG_SCHEMA, line_breaks=line_breaks), n_numbers)
     status = F.when(F.col("is_valid"), "ok").otherwise("invalid")
     return publish_screened(parsed.withColumn("status", status), output).drop("status")
 
@@ -92,14 +93,18 @@ def detect_anomalies(
     threshold: float = THRESHOLD,
     numbers: Sequence[str] = NUMBERS,
     model_path: str | None = None,
+    table_path: str | None = None,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Cluster the logs in CSV files and score each by how small its cluster is.
 
-    The anomalies are written to ``output`` with their vectors and scores. A model saved at
-    ``model_path`` can go on to score a stream.
+    ``numbers`` names the features after the two categories, of which there may be any number. The
+    anomalies are written to ``output`` with their vectors and scores, and the typed logs with their
+    quarantine to ``table_path``. A model saved at ``model_path`` can go on to score a stream.
     """
-    logs, n_logs = materialize_counted(valid_logs(read_delimited(spark, logs_path, LOG_SCHEMA), numbers))
-    if not n_logs:
+    loaded = load_logs(spark, logs_path, table_path or scratch_path(spark, "logs"), len(numbers), line_breaks)
+    logs = _with_named_numbers(loaded, numbers)
+    if logs.isEmpty():
         publish_table(small_table(spark, [], ANOMALY_SCHEMA), output)
         return small_table(spark, [], SCORE_SCHEMA)
     model = fit_model(logs, scaled_positions, k)
@@ -130,6 +135,11 @@ def log_rarity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return rare.select("log_id", *CATEGORIES, "group_size", "score")
 
 
+def _with_named_numbers(parsed: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    cells = [F.col("numbers")[at].alias(name) for at, name in enumerate(numbers)]
+    return parsed.filter("is_valid").select("log_id", *CATEGORIES, *cells)
+
+
 def _stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid logs, parsed once for jobs that learn from them first and transform them after."""
     return materialize(valid_logs(spread(read_table(spark, data_dir, "connection_logs"))))

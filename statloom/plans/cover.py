@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statloom.functions.numeric import binarize
 from statloom.models.examples import Examples, Predictor, predicted
 from statloom.models.linear import LinearModel, fit_logistic
-from statloom.models.network import Network, Schedule, train_network
+from statloom.models.network import Network, fit_network
 from statloom.models.store import load_model, save_model
 from statloom.models.trees import Trees, fit_boosted_classifier
 from statloom.operators.metrics import log_loss, roc_auc
@@ -41,12 +41,22 @@ CELL_SCHEMA = "cell_id bigint, " + ", ".join(f"{name} int" for name in [*FEATURE
 
 SEED = 733
 TEST_SHARE = 0.2
-BOOSTING = {"trees": 20, "depth": 3, "step_size": 0.3}
-HIDDEN_UNITS = 32
 SELECTED_FEATURES = 10
 FOLDS = 3
 
 
+@dataclass(frozen=True)
+class ModelSizes:
+    """The boosted ``trees`` with their ``depth`` and ``step_size``, and the network with its stopping rule."""
+
+    trees: int = 100
+    depth: int = 3
+    step_size: float = 0.1
+    hidden_units: int = 100
+    max_iterations: int = 200
+    tolerance: float = 1e-4
+
+
 @dataclass(frozen=True)
 class CoverModels:
     """The scaling learned from the training cells, and those of the three models that were fitted."""
@@ -84,15 +94,14 @@ def heldout_cells(cells: DataFrame) -> DataFrame:
     return complete_cells(cells).filter(every_fifth("cell_id"))
 
 
-def fit_models(cells: DataFrame, *names: str) -> CoverModels:
+def fit_models(cells: DataFrame, *names: str, sizes: ModelSizes = ModelSizes()) -> CoverModels:
     """Fit the scaling and, side by side, the named models ('logistic', 'boosted', 'neural')."""
     scaler = fit_min_max(training_cells(cells), FEATURES)
-    untrained = Network.untrained(len(FEATURES), HIDDEN_UNITS, 1, is_classifier=True, seed=SEED)
     with CoverModels(scaler).examples(training_cells(cells)) as training:
         trainers = {
             "logistic": lambda: fit_logistic(training),
-            "boosted": lambda: fit_boosted_classifier(training, seed=SEED, **BOOSTING),
-            "neural": lambda: train_network(untrained, training, Schedule(), SEED),
+            "boosted": lambda: fit_boosted_classifier(training, sizes.trees, sizes.depth, sizes.step_size, SEED),
+            "neural": lambda: fit_network(training, sizes.hidden_units, sizes.max_iterations, sizes.tolerance, SEED),
         }
         fitted = concurrently(cells.sparkSession, [trainers[name] for name in names if training.n])
     return CoverModels(scaler, **dict(zip(names, fitted)))
@@ -122,13 +131,13 @@ def score_models(models: CoverModels, cells: DataFrame) -> DataFrame:
 
 def read_cells(spark: SparkSession, cells_path: str) -> DataFrame:
     """The cells in CSV files with a header, parsed once."""
-    return materialize(read_delimited(spark, cells_path, CELL_SCHEMA, line_breaks=False))
+    return materialize(read_delimited(spark, cells_path, CELL_SCHEMA))
 
 
-def train_models(spark: SparkSession, cells_path: str, model_path: str) -> DataFrame:
+def train_models(spark: SparkSession, cells_path: str, model_path: str, sizes: ModelSizes = ModelSizes()) -> DataFrame:
     """Fit all three models to CSV files, keep them with their scaling, and score the test cells."""
     cells = read_cells(spark, cells_path)
-    save_model(spark, fit_models(cells, "logistic", "boosted", "neural"), model_path)
+    save_model(spark, fit_models(cells, "logistic", "boosted", "neural", sizes=sizes), model_path)
     return score_models(load_model(spark, CoverModels, model_path), cells)
 
 

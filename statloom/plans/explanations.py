@@ -14,19 +14,23 @@ from statloom.models.examples import Predictor, predicted
 from statloom.models.linear import fit_logistic
 from statloom.models.shapley import fit_explainer
 from statloom.models.store import load_model
-from statloom.operators.quantiles import quantiles
+from statloom.operators.quantiles import QUARTILES, evenly_spaced_values, quantile, quantiles
+from statloom.operators.ranking import value_positions
+from statloom.operators.scaling import as_array
 from statloom.plans.cover import (
     FEATURES,
     NUMERIC_FEATURES,
     SEED,
     CoverModels,
+    ModelSizes,
     fit_models,
     heldout_cells,
     read_cells,
     training_cells,
 )
 from statloom.reporting import report
-from statloom.session import concurrently
+from statloom.scratch import materialize
+from statloom.session import concurrently, spread
 from statloom.sources.outputs import publish_table
 from statloom.sources.tables import read_table, small_table
 
@@ -34,6 +38,7 @@ TERMS = ["intercept", *FEATURES]
 GRID_POINTS = 20
 GRID_RANGE = {"p05": 0.05, "p95": 0.95}
 REPORTED_FEATURES = 5
+SURROGATE_SAMPLES = 4999
 
 
 def coefficients(models: CoverModels, cells: DataFrame) -> DataFrame:
@@ -108,8 +113,7 @@ def shapley_values(models: CoverModels, cells: DataFrame) -> DataFrame:
     if not (trees := models.boosted):
         schema = "cell_id long, log_odds double, base_value double, attributions array<double>"
         return small_table(cells.sparkSession, [], schema)
-    with models.examples(training_cells(cells)) as background:
-        explainer = fit_explainer(trees, background)
+    explainer = fit_explainer(trees, models.scaled(training_cells(cells)))
     return models.scaled(heldout_cells(cells)).select(
         "cell_id",
         predicted(trees.predict).alias("log_odds"),
@@ -143,8 +147,47 @@ def local_surrogate(models: CoverModels, cells: DataFrame, cell_id: int | None =
     return small_table(cells.sparkSession, rows, schema)
 
 
+def discretised_surrogate(models: CoverModels, cells: DataFrame) -> DataFrame:
+    """Explain the network's prediction for every test cell by which quartile or flag value each feature has.
+
+    A weight is how much the probability gains from the feature lying in the cell's own bin. All cells
+    are compared with the same samples, whose features are drawn independently from the training values.
+    """
+    if not (network := models.neural):
+        schema = "cell_id long, probability double, bins array<int>, weights array<double>, intercept double"
+        return small_table(cells.sparkSession, [], schema)
+    values = training_cells(cells).unpivot([], FEATURES, "feature", "value")
+    positions = materialize(value_positions(values, ["feature"], "value"))
+    quartiles = positions.groupBy("feature").agg(F.array(*map(quantile, QUARTILES.values()))).collect()
+    cuts = {FEATURES.index(name): np.unique(own) for name, own in quartiles if name in NUMERIC_FEATURES}
+    drawn = evenly_spaced_values(positions, "feature", SURROGATE_SAMPLES)
+    samples = np.random.default_rng(SEED).permuted(np.array([drawn[name] for name in FEATURES], float).T, axis=0)
+
+    def binned(unscaled: np.ndarray) -> np.ndarray:
+        columns = enumerate(unscaled.T)
+        return np.column_stack([np.searchsorted(cuts[at], column) if at in cuts else column for at, column in columns])
+
+    scaled = np.column_stack([models.scaler.scale(name, column) for name, column in zip(FEATURES, samples.T)])
+    surrogate = explain.BinnedSurrogate(binned(samples), network.predict(scaled))
+
+    def explain_cells(rows: np.ndarray) -> np.ndarray:
+        bins = binned(rows[:, :-1])
+        return np.c_[bins, list(map(surrogate.explain, bins, rows[:, -1]))]
+
+    width = len(FEATURES)
+    scored = spread(heldout_cells(cells)).withColumn("probability", predicted(network.predict, models.scaler.array()))
+    fit = predicted(explain_cells, as_array([*FEATURES, "probability"]), "array<double>")
+    return scored.withColumn("fit", fit).select(
+        "cell_id",
+        "probability",
+        F.slice("fit", 1, width).cast("array<int>").alias("bins"),
+        F.slice("fit", width + 1, width).alias("weights"),
+        F.element_at("fit", -1).alias("intercept"),
+    )
+
+
 def explain_models(spark: SparkSession, cells_path: str, model_path: str, output: str) -> DataFrame:
-    """Write all seven explanations of the saved models under ``output``, and return their row counts."""
+    """Write all eight explanations of the saved models under ``output``, and return their row counts."""
     cells, models = read_cells(spark, cells_path), load_model(spark, CoverModels, model_path)
     explanations = (
         coefficients,
@@ -154,6 +197,7 @@ def explain_models(spark: SparkSession, cells_path: str, model_path: str, output
         global_surrogate,
         shapley_values,
         local_surrogate,
+        discretised_surrogate,
     )
     written = [
         (method.__name__, publish_table(method(models, cells), f"{output}/{method.__name__}").count())
@@ -172,31 +216,38 @@ def cover_linear_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_effects(*_fitted(spark, data_dir, "logistic"))
 
 
-def cover_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_permutation_importance(spark: SparkSession, data_dir: str, sizes: ModelSizes = ModelSizes()) -> DataFrame:
     """Fit both black boxes and rank their features by permutation importance."""
-    return permutation_importance(*_fitted(spark, data_dir, "boosted", "neural"))
+    return permutation_importance(*_fitted(spark, data_dir, "boosted", "neural", sizes=sizes))
 
 
-def cover_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_partial_dependence(spark: SparkSession, data_dir: str, sizes: ModelSizes = ModelSizes()) -> DataFrame:
     """Fit both black boxes and trace their mean prediction along each numeric feature."""
-    return partial_dependence(*_fitted(spark, data_dir, "boosted", "neural"))
+    return partial_dependence(*_fitted(spark, data_dir, "boosted", "neural", sizes=sizes))
 
 
-def cover_global_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_global_surrogate(spark: SparkSession, data_dir: str, sizes: ModelSizes = ModelSizes()) -> DataFrame:
     """Fit both black boxes and imitate each with a logistic regression."""
-    return global_surrogate(*_fitted(spark, data_dir, "boosted", "neural"))
+    return global_surrogate(*_fitted(spark, data_dir, "boosted", "neural", sizes=sizes))
 
 
-def cover_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_shapley_values(spark: SparkSession, data_dir: str, sizes: ModelSizes = ModelSizes()) -> DataFrame:
     """Fit the boosted trees and attribute each test prediction to the features."""
-    return shapley_values(*_fitted(spark, data_dir, "boosted"))
+    return shapley_values(*_fitted(spark, data_dir, "boosted", sizes=sizes))
 
 
-def cover_local_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_local_surrogate(spark: SparkSession, data_dir: str, sizes: ModelSizes = ModelSizes()) -> DataFrame:
     """Fit the network and explain its prediction for the first test cell."""
-    return local_surrogate(*_fitted(spark, data_dir, "neural"))
+    return local_surrogate(*_fitted(spark, data_dir, "neural", sizes=sizes))
+
+
+def cover_discretised_surrogate(spark: SparkSession, data_dir: str, sizes: ModelSizes = ModelSizes()) -> DataFrame:
+    """Fit the network and explain each test prediction by a local linear fit over quartile bins."""
+    return discretised_surrogate(*_fitted(spark, data_dir, "neural", sizes=sizes))
 
 
-def _fitted(spark: SparkSession, data_dir: str, *names: str) -> tuple[CoverModels, DataFrame]:
+def _fitted(
+    spark: SparkSession, data_dir: str, *names: str, sizes: ModelSizes = ModelSizes()
+) -> tuple[CoverModels, DataFrame]:
     cells = read_table(spark, data_dir, "forest_cover")
-    return fit_models(cells, *names), cells
+    return fit_models(cells, *names, sizes=sizes), cells

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.binning import hexbin, histograms
 from statloom.operators.correlation import correlations
-from statloom.operators.profile import approximate_profile, column_profile, describe, value_counts
+from statloom.operators.profile import approximate_profile, column_profile, describe, top_values, value_counts
 from statloom.operators.quantiles import QUARTILES, quantiles
 from statloom.operators.ranking import top_k
 from statloom.operators.resampling import bootstrap_medians
@@ -34,6 +34,7 @@ FIRST_YEAR = 1900
 CHARTED_YEARS = (1990, 2018)
 BUSY_YEAR = 2000
 BINS = 20
+TOP_VALUES = 10
 
 
 def with_prices(properties: DataFrame) -> DataFrame:
@@ -61,9 +62,12 @@ def yearly_quartiles(houses: DataFrame) -> DataFrame:
     return quantiles(houses, ["year_built"], "current_price", QUARTILES)
 
 
-def load_report(spark: SparkSession, report_path: str, output: str) -> DataFrame:
-    """Load the report from CSV files with a header, add the prices and store it as a table."""
-    priced = with_prices(read_delimited(spark, report_path, REPORT_SCHEMA))
+def load_report(spark: SparkSession, report_path: str, output: str, line_breaks: bool = True) -> DataFrame:
+    """Load the report from CSV files with a header, add the prices and store it as a table.
+
+    Legal descriptions span lines. Files in which none does are split over tasks without ``line_breaks``.
+    """
+    priced = with_prices(read_delimited(spark, report_path, REPORT_SCHEMA, line_breaks=line_breaks))
     return publish_table(priced.withColumn("house_price", F.col("current_price") / MILLION), output)
 
 
@@ -77,6 +81,11 @@ def property_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(read_table(spark, data_dir, "property_tax"))
 
 
+def property_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent values of every column, with their counts and shares."""
+    return top_values(read_table(spark, data_dir, "property_tax"), TOP_VALUES)
+
+
 def property_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass first look: approximate distinct counts and quartiles of every column."""
     return approximate_profile(read_table(spark, data_dir, "property_tax"), MEASURES)

@@ -59,6 +59,16 @@ PROPERTY_COLUMN_PROFILE = " UNION ALL ".join(
     for name, _ in map(str.split, REPORT_SCHEMA.split(","))
 )
 
+PROPERTY_TOP_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, row_number() OVER (ORDER BY count(*) DESC, {name}) AS place,
+           {name}::VARCHAR AS top_value, count(*) AS top_count,
+           100 * count(*) / (SELECT count(*) FROM property_tax) AS share_pct
+    FROM property_tax WHERE {name} IS NOT NULL GROUP BY {name} QUALIFY place <= 10
+    """
+    for name, _ in map(str.split, REPORT_SCHEMA.split(","))
+)
+
 PROPERTY_BUILT_PER_YEAR = """
 SELECT year_built, count(*) AS n_properties, year_built BETWEEN 1990 AND 2018 AS in_chart,
        count(*) > 2000 AS is_busy

@@ -148,7 +148,7 @@ def compare_methods(study: DataFrame) -> DataFrame:
 
 def run_study(spark: SparkSession, study_path: str) -> DataFrame:
     """Estimate the effect by all six methods from CSV files with a header and an id column."""
-    return compare_methods(materialize(read_delimited(spark, study_path, STUDY_SCHEMA, line_breaks=False)))
+    return compare_methods(materialize(read_delimited(spark, study_path, STUDY_SCHEMA)))
 
 
 def trainee_preview(spark: SparkSession, data_dir: str) -> DataFrame:

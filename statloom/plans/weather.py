@@ -1,5 +1,6 @@
 """Daily maximum temperatures: how they changed, and a model that predicts them anywhere on the globe."""
 
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -43,8 +44,15 @@ LOWEST_BAND = "<= -9°"
 SEED = 70
 VALIDATION_SHARE = 0.25
 INPUTS = ["latitude", "longitude", "elevation", "day_of_year"]
-# Every level of every tree is a Spark job, so few trees take long steps.
-BOOSTING = {"maxIter": 10, "maxDepth": 5, "stepSize": 0.3}
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The size of the temperature model."""
+
+    trees: int = 20
+    depth: int = 5
+    step_size: float = 0.1
 
 
 def in_years(first: int, last: int) -> Column:
@@ -94,12 +102,14 @@ def split_readings(readings: DataFrame) -> DataFrame:
     return materialize(random_split(keyed, "key", VALIDATION_SHARE, SEED, "is_validation"))
 
 
-def train_model(split: DataFrame, model_path: str) -> PipelineModel:
+def train_model(split: DataFrame, model_path: str, boosting: Boosting = Boosting()) -> PipelineModel:
     """Fit boosted trees to the training rows, save them with their feature preparation, and load them back."""
     spark = split.sparkSession
     calendar = SQLTransformer(statement="SELECT *, dayofyear(obs_date) AS day_of_year FROM __THIS__")
     training = calendar.transform(split.filter("NOT is_validation"))
-    stages = fit_boosted_regressor(training, INPUTS, "tmax", "key", seed=SEED, **BOOSTING)
+    stages = fit_boosted_regressor(
+        training, INPUTS, "tmax", maxIter=boosting.trees, maxDepth=boosting.depth, stepSize=boosting.step_size, seed=SEED
+    )
     publish_pipeline(spark, PipelineModel([calendar, *stages]), model_path)
     return load_pipeline(spark, model_path)
 
@@ -140,10 +150,11 @@ def error_map(model: PipelineModel, readings: DataFrame, year: int = ERROR_YEAR)
     )
 
 
-def load_readings(spark: SparkSession, readings_path: str, output: str) -> DataFrame:
+def load_readings(spark: SparkSession, readings_path: str, output: str, line_breaks: bool = False) -> DataFrame:
     """Load headerless CSV readings into a table, quarantining those that the weather jobs cannot use.
 
-    The stored rows also keep the text of any line that did not fit the schema.
+    The stored rows also keep the text of any line that did not fit the schema. Only with
+    ``line_breaks`` may a quoted value span lines.
     """
     status = (
         F.when(~is_finite("tmax"), "no_tmax")
@@ -152,17 +163,25 @@ def load_readings(spark: SparkSession, readings_path: str, output: str) -> DataF
         .otherwise("ok")
     )
     schema = f"{READING_SCHEMA}, unparsed string"
-    rows = read_delimited(spark, readings_path, schema, header=False, unparsed_column="unparsed")
+    rows = read_delimited(spark, readings_path, schema, header=False, line_breaks=line_breaks, unparsed_column="unparsed")
     return publish_screened(rows.withColumn("status", status), output).drop("unparsed")
 
 
-def run_report(spark: SparkSession, readings_path: str, elevation_path: str, model_path: str, output: str) -> DataFrame:
+def run_report(
+    spark: SparkSession,
+    readings_path: str,
+    elevation_path: str,
+    model_path: str,
+    output: str,
+    boosting: Boosting = Boosting(),
+    line_breaks: bool = False,
+) -> DataFrame:
     """Turn headerless CSV readings into a saved model and the CSV tables behind three maps.
 
     Writes ``stat`` (period change), ``global_pred`` (world prediction) and ``test_pred`` (model error)
     under ``output``, and returns the row count and mean value of each as read back.
     """
-    readings = materialize(read_delimited(spark, readings_path, READING_SCHEMA, header=False))
+    readings = materialize(read_delimited(spark, readings_path, READING_SCHEMA, header=False, line_breaks=line_breaks))
 
     def write(name: str, rows: DataFrame, value: str) -> DataFrame:
         return publish_csv(rows, f"{output}/{name}").agg(
@@ -171,7 +190,7 @@ def run_report(spark: SparkSession, readings_path: str, elevation_path: str, mod
 
     def validated_model() -> PipelineModel:
         split = split_readings(readings)
-        model = train_model(split, model_path)
+        model = train_model(split, model_path, boosting)
         report_validation(model, split)
         return model
 
@@ -188,12 +207,12 @@ def weather_period_change(spark: SparkSession, data_dir: str, output: str | None
     return exported(period_change(read_table(spark, data_dir, "tmax_readings")), output)
 
 
-def weather_model_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def weather_model_train(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Train, validate and save the temperature model, and score every complete reading with it."""
     split = split_readings(read_table(spark, data_dir, "tmax_readings"))
-    if split.isEmpty():
-        return split.selectExpr(*READING_COLUMNS, "is_validation", "double(NULL) AS prediction")
-    model = train_model(split, model_path or scratch_path(spark, "model"))
+    model = train_model(split, model_path or scratch_path(spark, "model"), boosting)
     report_validation(model, split)
     return model.transform(split).select(*READING_COLUMNS, "is_validation", "prediction")
 

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from statloom.models.anomaly import number_names
 from statloom.plans.connections import LOG_SCHEMA, SCORE_COLUMNS, SCORE_SCHEMA, THRESHOLD, score_logs, valid_logs
 from statloom.sources.outputs import load_pipeline
 from statloom.streaming.job import StreamJob
 
 
 class AnomalyScores(StreamJob):
-    """Appends each valid log's cluster and score to a table. Spark's file sink stores each exactly once."""
+    """Appends each valid log's cluster and score to a table. Spark's file sink stores each exactly once.
+
+    How many numbers make a log valid is read from the model.
+    """
 
     input_schema = LOG_SCHEMA
 
@@ -18,7 +22,8 @@ class AnomalyScores(StreamJob):
         self.model, self.threshold = load_pipeline(spark, model_path), threshold
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        scores = score_logs(self.model, valid_logs(arrivals), self.threshold).select(SCORE_COLUMNS)
+        logs = valid_logs(arrivals, number_names(self.model))
+        scores = score_logs(self.model, logs, self.threshold).select(SCORE_COLUMNS)
         return scores.writeStream.format("parquet").option("path", f"{self.location}/table")
 
     def result(self) -> DataFrame:

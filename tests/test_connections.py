@@ -2,8 +2,10 @@
 
 import pytest
 
+from statloom.models import anomaly
 from statloom.plans import connections
 from statloom.sources.outputs import current
+from statloom.streaming.anomalies import AnomalyScores
 
 LOGS = """log_id,features
 0,"['web', 'tcp', 4, 2]"
@@ -25,3 +27,26 @@ def test_the_one_different_connection_is_reported_with_its_vector(spark, tmp_pat
     assert sorted(scored.drop("cluster_no").collect()) == expected
     (anomaly,) = spark.read.parquet(current(spark, output)).collect()
     assert anomaly["vector"] == pytest.approx([0, 1, 0, 1, -1.7040, 2], abs=1e-4)
+
+
+def test_logs_with_fourteen_numbers_load_train_and_score_as_a_stream(spark, frame, tmp_path):
+    def literal(level, count=14):
+        return str(["web", "tcp", *[level] * count])
+
+    texts = [literal(1), literal(2), literal(1), literal(90), literal(1, count=8)]
+    (tmp_path / "logs.csv").write_text("log_id,features\n" + "".join(f'{at},"{text}"\n' for at, text in enumerate(texts)))
+    logs, output, model, stored, inbox = (str(tmp_path / name) for name in ("logs.csv", "out", "model", "table", "inbox"))
+    names = [f"measure_{at}" for at in range(14)]
+    connections.detect_anomalies(spark, logs, output, [11, 12, 13], k=2, numbers=names, model_path=model, table_path=stored)
+    assert spark.read.parquet(f"{current(spark, stored)}/status=invalid").first()["raw_features"] == texts[-1]
+
+    frame([(10, literal(2)), (11, literal(80)), (12, texts[-1])], connections.LOG_SCHEMA).write.parquet(inbox)
+    scored = AnomalyScores(spark, str(tmp_path / "stream"), model).catch_up(inbox)
+    assert sorted(scored.drop("cluster_no").collect()) == [(10, 3, 0, False), (11, 1, 1, True)]
+
+
+def test_too_many_categories_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(anomaly, "MAX_CATEGORIES", 3)
+    logs = spark.range(4).selectExpr("id AS log_id", "string(id) AS service", "'tcp' AS protocol", "1D AS seconds")
+    with pytest.raises(ValueError, match="more than 3 values"):
+        connections.fit_model(logs)

@@ -97,3 +97,18 @@ def test_local_surrogate_explains_the_first_test_cell(output):
     assert sorted(found["place"]) == list(range(1, 55)) and set(found["cell_id"]) == {first["cell_id"]}
     assert np.allclose(found["model_probability"], first["probability"]) and found["fit_r2"].between(0.7, 1).all()
     assert found.set_index("feature").loc[STRONGEST, "place"] == 1
+
+
+def test_discretised_surrogates_follow_the_network_over_quartile_bins(output, table):
+    found = output("discretised_surrogate").sort_values("cell_id")
+    cells = table("forest_cover").dropna().set_index("cell_id").sort_index()[FEATURES]
+    training, bins = cells[cells.index % 5 != 0], cells[cells.index % 5 == 0].copy()
+    for name in cover.NUMERIC_FEATURES:
+        bins[name] = sum(bins[name] > cut for cut in set(training[name].quantile([0.25, 0.5, 0.75])))
+    assert np.array_equal(np.stack(found["bins"]), bins)
+    neural = output("scores").query("model_name == 'neural'").sort_values("cell_id")
+    assert np.allclose(found["probability"], neural["probability"])
+    weights = np.stack(found["weights"])
+    assert np.corrcoef(found["intercept"] + weights.sum(axis=1), found["probability"])[0, 1] > 0.5
+    assert FEATURES[np.abs(weights[:, :10]).mean(axis=0).argmax()] == STRONGEST
+    assert not weights[:, cells.nunique() == 1].any()

@@ -107,3 +107,11 @@ def test_rank_profile_and_shape_of_the_ages(spark, pages, tmp_path):
     assert_same_rows(
         faculty.faculty_age_normality(spark, str(tmp_path)), [(2, 50.5, 0.0, -2.0, 1 / 3, math.exp(-1 / 6))]
     )
+
+
+def test_the_stored_pages_give_their_staff_and_their_years(spark, pages, tmp_path):
+    pages.write.parquet(f"{tmp_path}/faculty_pages.parquet")
+    for query, operator in (faculty.faculty_table_extract, faculty.staff_entries), (faculty.faculty_grad_years, faculty.profiles):
+        found = query(spark, str(tmp_path))
+        assert found.count() > 0
+        assert_same_rows(found, operator(pages).select(found.columns).collect())

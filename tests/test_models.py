@@ -1,20 +1,20 @@
 """Fitting and explaining, on made-up rows where the truth is known."""
 
-from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
 from statloom.models import explain
 from statloom.models.examples import Examples, with_vectors
+from statloom.models.forests import ForestShape, fit_fold_forests, score_by_fold
 from statloom.models.images import CHANNEL_DEVIATIONS, CHANNEL_MEANS, prepare_image
 from statloom.models.linear import fit_logistic
-from statloom.models.network import Network, Schedule, train_network
+from statloom.models.network import Network, fit_network
 from statloom.models.shapley import fit_explainer
-from statloom.models.trees import Trees, fit_fold_forests
+from statloom.models.trees import Trees
 from tests import brute_force
 
 SCHEMA = "id long, features array<double>, label double"
@@ -57,15 +57,15 @@ def test_logistic_fit_needs_both_classes(examples):
     assert fit_logistic(examples, teacher=lambda features: np.ones(len(features))) is None
 
 
-def test_opened_trees_predict_as_spark_does(examples, boosted):
+def test_opened_trees_predict_as_spark_does(spark, examples, boosted):
     scored = boosted.transform(with_vectors(examples.rows)).collect()
-    found = Trees.from_spark(boosted, 2.0).probability(np.array([row["features"] for row in scored]))
+    found = Trees.from_spark(spark, boosted, 2.0).probability(np.array([row["features"] for row in scored]))
     assert found == pytest.approx([row["probability"][1] for row in scored])
 
 
-def test_shapley_values_equal_the_mean_over_all_orders(examples, boosted):
-    trees = Trees.from_spark(boosted, 2.0)
-    explainer = fit_explainer(trees, examples)
+def test_shapley_values_equal_the_mean_over_all_orders(spark, examples, boosted):
+    trees = Trees.from_spark(spark, boosted, 2.0)
+    explainer = fit_explainer(trees, examples.rows)
     assert explainer.base_value == pytest.approx(trees.predict(FEATURES).mean())
     for row, found in zip(FEATURES[:5], explainer.attributions(FEATURES[:5])):
         expected = np.zeros(4)
@@ -81,29 +81,37 @@ def test_shapley_values_equal_the_mean_over_all_orders(examples, boosted):
 def test_heldout_predictions_cannot_recall_noise(frame):
     noise = np.random.default_rng(1).normal(size=600)
     with Examples(frame(zip(range(600), FEATURES, noise), SCHEMA), "id") as held:
-        forest = fit_fold_forests(held, F.col("id") % 4, dict.fromkeys(range(4), [2, 0, 1]), 1, numTrees=5, maxDepth=8)
-        scored = forest.transform(held.rows).toPandas()
+        fold, positions = F.col("id") % 4, dict.fromkeys([None, *range(4)], [2, 0, 1])
+        forests = fit_fold_forests(held.rows, fold, positions, ForestShape(trees=5, depth=8), seed=1)
+        whole = forests.pop(None)
+        scored = whole.score(score_by_fold(forests, held.rows, fold, "heldout_prediction"), "prediction").toPandas()
+    assert sorted(scored["id"]) == list(range(600))
     assert brute_force.r_squared(scored["label"], scored["prediction"]) > 0.15
     assert brute_force.r_squared(scored["label"], scored["heldout_prediction"]) < 0.02
-    assert forest.predictor()(FEATURES[scored["id"]]) == pytest.approx(scored["prediction"])
 
 
-def test_network_gradient_matches_finite_differences():
-    network, targets = Network.untrained(4, 5, 2, is_classifier=False, seed=1), FEATURES[:9, :2]
-
-    def loss(parameters):
-        return ((replace(network, parameters=parameters).predict(FEATURES[:9]) - targets) ** 2).sum() / 18
-
-    nudges = 1e-6 * np.eye(len(network.parameters))
-    slopes = [(loss(network.parameters + nudge) - loss(network.parameters - nudge)) / 2e-6 for nudge in nudges]
-    assert network.gradient(FEATURES[:9], targets, 1.0) == pytest.approx(slopes, abs=1e-7)
+def test_opened_network_predicts_as_spark_does(examples):
+    model = MultilayerPerceptronClassifier(layers=[4, 5, 2], maxIter=3, seed=1).fit(with_vectors(examples.rows))
+    scored = model.transform(with_vectors(examples.rows)).collect()
+    found = Network.from_spark(model).predict(np.array([row["features"] for row in scored]))
+    assert found == pytest.approx([row["probability"][1] for row in scored])
 
 
 def test_network_learns_what_no_line_separates_and_repeats_itself(examples):
-    untrained, schedule = Network.untrained(4, 32, 1, is_classifier=True, seed=1), Schedule(passes=3, min_steps=500)
-    first, second = (train_network(untrained, examples, schedule, seed=1) for _ in range(2))
+    first, second = (fit_network(examples, units=32, max_iterations=80, tolerance=1e-6, seed=1) for _ in range(2))
     assert np.mean((first.predict(FEATURES) > 0.5) == LABELS) > 0.93
-    assert np.array_equal(first.parameters, second.parameters)
+    assert np.array_equal(first.hidden, second.hidden) and np.array_equal(first.output, second.output)
+
+
+def test_binned_surrogate_is_the_weighted_ridge_fit():
+    bins = np.c_[RNG.integers(0, 4, (300, 3)), np.zeros(300)]
+    predictions = np.sin(bins @ [1, 2, 3, 4])
+    same = bins == bins[0]
+    root_closeness = np.exp(-(~same).sum(axis=1) / (2 * 0.75**2 * 4))[:, None] ** 0.5
+    design = np.r_[np.c_[same, np.ones(300)] * root_closeness, np.eye(4, 5)]
+    expected = np.linalg.lstsq(design, np.r_[predictions * root_closeness[:, 0], np.zeros(4)])[0]
+    found = explain.BinnedSurrogate(bins[1:], predictions[1:]).explain(bins[0], predictions[0])
+    assert found == pytest.approx(expected, abs=1e-9) and found[3] == 0
 
 
 def test_explanations_of_a_known_function(examples):

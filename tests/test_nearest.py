@@ -34,8 +34,11 @@ def test_search_within_a_task(seed):
     assert [at if at >= 0 else None for at in index] == nearest_ids(queries, targets, radius)
 
 
-@pytest.mark.parametrize("n_targets, radius", [(700, 4.0), (700, math.inf), (0, 4.0)])
-def test_match_in_space(frame, monkeypatch, n_targets, radius):
+@pytest.mark.parametrize(
+    "n_targets, radius, targets_per_task", [(700, 4.0, 1000), (700, math.inf, 1000), (700, 4.0, 10), (0, 4.0, 1000)]
+)
+def test_match_in_space(frame, monkeypatch, n_targets, radius, targets_per_task):
+    monkeypatch.setattr(nearest, "TARGETS_PER_TASK", targets_per_task)
     monkeypatch.setattr(nearest, "QUERIES_PER_TASK", 50)
     rng = np.random.default_rng(1)
     queries, targets = clustered_points(rng, 600, 3), clustered_points(rng, n_targets, 3)

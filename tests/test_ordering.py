@@ -48,7 +48,8 @@ def test_quantiles_and_ranks_match_pandas(rows, sample):
     assert_same_rows(
         quantiles(rows, ["g"], "x", QUARTILES), [(g, len(x), *x.quantile([0.25, 0.5, 0.75])) for g, x in groups]
     )
-    assert_same_rows(average_ranks(rows, ["g"], "x"), set(zip(sample["g"], sample["x"], groups.rank())))
+    ranks = average_ranks(rows, ["g"], "x").select("g", "x", "rank")
+    assert_same_rows(ranks, set(zip(sample["g"], sample["x"], groups.rank())))
 
 
 def test_winsor_cut_is_a_value_of_the_column(rows, sample):

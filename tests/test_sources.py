@@ -9,7 +9,9 @@ from pyspark.ml.classification import LogisticRegression
 
 from statloom import cli, scratch
 from statloom.models.examples import with_vectors
-from statloom.plans import connections, experiment, networks, weather
+from statloom.plans import connections, experiment, networks, properties, weather
+from statloom.session import side_session
+from statloom.sources.delimited import read_delimited
 from statloom.sources.documents import read_pages
 from statloom.sources.outputs import current, publish, publish_csv, publish_table
 from tests.comparing import assert_same_rows
@@ -38,7 +40,47 @@ def test_a_rerun_replaces_an_output_and_a_stopped_run_does_not(spark, tmp_path):
         publish(spark, location, stop_halfway)
     assert spark.read.parquet(current(spark, location)).count() == 5
     assert publish_table(spark.range(7), location).count() == spark.read.parquet(current(spark, location)).count() == 7
-    assert (tmp_path / "unrelated.txt").exists()
+    assert set(tmp_path.iterdir()) == {tmp_path / "unrelated.txt", Path(current(spark, location))}
+
+
+def test_a_version_that_another_process_wrote_is_superseded_but_not_removed(spark, tmp_path):
+    (tmp_path / "v000001.earlier").mkdir()
+    (tmp_path / "v000001.earlier" / "_COMPLETE").touch()
+    publish_table(spark.range(3), str(tmp_path))
+    assert spark.read.parquet(current(spark, str(tmp_path))).count() == 3 and (tmp_path / "v000001.earlier").exists()
+
+
+def test_a_large_file_is_split_and_a_stray_quote_costs_one_line(spark, tmp_path):
+    lines = [f"S{number},2015-01-02,1,2,3,4.5\n" for number in range(1000)]
+    # A made-up slip: the quote is never closed.
+    (tmp_path / "in.csv").write_text("".join([lines[0], '"', *lines[1:]]))
+    small_splits = side_session(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
+    assert read_delimited(small_splits, str(tmp_path / "in.csv"), None).rdd.getNumPartitions() > 5
+    loaded = weather.load_readings(small_splits, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    assert_same_rows(loaded.groupBy("status").count(), [("ok", 999), ("no_tmax", 1)])
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_columns_are_found_by_name_or_refused(spark, tmp_path, line_breaks):
+    def read(name):
+        return read_delimited(spark, str(tmp_path / name), "id int, early int, late int", line_breaks=line_breaks).collect()
+
+    files = {"a1": "LATE,note,id,early\n3,x,1,2\n", "a2": "early,note,id,late\n2,x,1,3\n", "b": ",late,early\n1,3,2\n"}
+    for name, content in (files | {"c": "id,early\n1,2\n"}).items():
+        (tmp_path / name).write_text(content)
+    assert [read(name) for name in files] == [[(1, 2, 3)]] * 3
+    with pytest.raises(ValueError, match="lacks late"):
+        read("c")
+    with pytest.raises(Exception, match="header does not conform"):
+        read("a*")
+
+
+def test_the_property_report_is_loaded_with_its_prices(spark, tmp_path):
+    header = ",".join(field.split()[0] for field in properties.REPORT_SCHEMA.split(","))
+    (tmp_path / "in.csv").write_text(f'{header}\n7,LAND,,Elm ,V6A,"lot 1,\n""east""",1500000,500000,3,,1999\n')
+    assert properties.load_report(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")).collect() == [
+        (7, "LAND", None, "Elm ", "V6A", 'lot 1,\n"east"', 1_500_000, 500_000, 3, None, 1999, 2_000_000, None, 2.0)
+    ]
 
 
 def test_only_own_scratch_tables_are_discarded(spark, tmp_path):
@@ -108,3 +150,5 @@ def test_command_line_runs_a_query_and_types_its_options(spark, odd_dir, tmp_pat
     assert "25000" in capsys.readouterr().out
     options = cli.build_parser().parse_args("detect-anomalies in out --scaled-positions 1 2 --threshold 0.9".split())
     assert (options.scaled_positions, options.k, options.threshold) == ([1, 2], 8, 0.9)
+    options = cli.build_parser().parse_args("predict-populations in --trees 7 --line-breaks".split())
+    assert (options.trees, options.depth, options.line_breaks) == (7, 30, True)

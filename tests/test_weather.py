@@ -46,13 +46,20 @@ def test_report_runs_from_files_with_odd_rows(spark, odd_dir, tmp_path):
     readings = read_table(spark, odd_dir, "tmax_readings").select(weather.READING_COLUMNS)
     files, model, output = (str(tmp_path / name) for name in ("in", "model", "out"))
     delimited_writer(readings, header=False).save(files)
-    summary = weather.run_report(spark, files, f"{odd_dir}/elevation_grid.parquet", model, output)
+    summary = weather.run_report(spark, files, f"{odd_dir}/elevation_grid.parquet", model, output, line_breaks=True)
     change = weather.period_change(readings.filter("station != ''"))
     scored = weather.complete_readings(readings).filter("year(obs_date) = 2015")
     positions = scored.select("latitude", "longitude").distinct()
     expected = [("stat", change.count()), ("global_pred", 259_200), ("test_pred", positions.count())]
     assert_same_rows(summary.select("output_name", "row_count"), expected)
-    assert_same_rows(read_delimited(spark, current(spark, f"{output}/stat"), change.schema), change.collect())
+    stored = read_delimited(spark, current(spark, f"{output}/stat"), change.schema, line_breaks=True)
+    assert_same_rows(stored, change.collect())
+
+
+def test_without_readings_the_model_predicts_null(spark, frame, data_dir, tmp_path):
+    model = weather.train_model(weather.split_readings(frame([], weather.READING_SCHEMA)), str(tmp_path))
+    globe = weather.predict_globe(model, read_table(spark, data_dir, "elevation_grid"), per_degree=1)
+    assert globe.selectExpr("count(*)", "count(prediction)").first() == (180 * 360, 0)
 
 
 def test_period_change_is_one_pruned_scan_and_one_shuffle(spark, data_dir, capsys):
