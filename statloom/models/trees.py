@@ -33,22 +33,6 @@ class Trees:
     value: np.ndarray
     depth: int
 
-    @classmethod
-    def from_spark(cls, spark: SparkSession, model: Model, scale: float) -> "Trees":
-        """The weighted trees of a Spark ML ensemble on continuous features, from its saved nodes, times ``scale``."""
-        folder = scratch_path(spark, "trees")
-        model.save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        nodes = saved.selectExpr(
-            "treeID", "id", "prediction", "leftChild", "rightChild",
-            "greatest(split.featureIndex, 0)", "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
-        ).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-        tree, number, prediction, left, right, feature, threshold = (column.to_numpy() for column in nodes.columns)
-        roots, is_leaf = np.flatnonzero(number == 0), left < 0
-        children = np.column_stack([roots[tree] + np.where(is_leaf, number, child) for child in (left, right)])
-        value = prediction * is_leaf * np.array(model.treeWeights)[tree] * scale
-        return cls(roots, feature, threshold, children, value, model.getMaxDepth())
-
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The sum of the trees for each row."""
         cells, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
@@ -78,10 +62,25 @@ class Trees:
             pending.append((right, box | {feature: (max(low, threshold), high)}))
 
 
+def open_trees(spark: SparkSession, model: Model, scale: float) -> Trees:
+    """The weighted trees of a Spark ML ensemble on continuous features, from its saved nodes, times ``scale``."""
+    folder = scratch_path(spark, "trees")
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    split = ["greatest(split.featureIndex, 0)", "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)"]
+    nodes = saved.selectExpr("treeID", "id", "prediction", "leftChild", "rightChild", *split).toArrow()
+    nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    tree, number, prediction, left, right, feature, threshold = (column.to_numpy() for column in nodes.columns)
+    roots, is_leaf = np.flatnonzero(number == 0), left < 0
+    children = np.column_stack([roots[tree] + np.where(is_leaf, number, child) for child in (left, right)])
+    value = prediction * is_leaf * np.array(model.treeWeights)[tree] * scale
+    return Trees(roots, feature, threshold, children, value, model.getMaxDepth())
+
+
 def fit_boosted_classifier(examples: Examples, trees: int, depth: int, step_size: float, seed: int) -> Trees:
     """Gradient-boosted trees whose sum is the log-odds of label 1, which is twice Spark ML's margin."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step_size, seed=seed)
-    return Trees.from_spark(examples.rows.sparkSession, estimator.fit(with_vectors(examples.rows)), scale=2.0)
+    return open_trees(examples.rows.sparkSession, estimator.fit(with_vectors(examples.rows)), scale=2.0)
 
 
 def fit_boosted_regressor(rows: DataFrame, columns: Sequence[str], label: str, **boosting) -> list[Transformer]:

@@ -103,12 +103,12 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free, at the end of the block, every table that this thread materialises inside it."""
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Free, at the end of the block, the tables that this thread materialises inside it and leaves in the list."""
     tables: list[DataFrame] = []
     token = _scoped_tables.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scoped_tables.reset(token)
         discard(*tables)

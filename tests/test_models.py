@@ -14,7 +14,7 @@ from statloom.models.images import CHANNEL_DEVIATIONS, CHANNEL_MEANS, prepare_im
 from statloom.models.linear import fit_logistic
 from statloom.models.network import Network, fit_network
 from statloom.models.shapley import fit_explainer
-from statloom.models.trees import Trees
+from statloom.models.trees import open_trees
 from tests import brute_force
 
 SCHEMA = "id long, features array<double>, label double"
@@ -59,12 +59,12 @@ def test_logistic_fit_needs_both_classes(examples):
 
 def test_opened_trees_predict_as_spark_does(spark, examples, boosted):
     scored = boosted.transform(with_vectors(examples.rows)).collect()
-    found = Trees.from_spark(spark, boosted, 2.0).probability(np.array([row["features"] for row in scored]))
+    found = open_trees(spark, boosted, 2.0).probability(np.array([row["features"] for row in scored]))
     assert found == pytest.approx([row["probability"][1] for row in scored])
 
 
 def test_shapley_values_equal_the_mean_over_all_orders(spark, examples, boosted):
-    trees = Trees.from_spark(spark, boosted, 2.0)
+    trees = open_trees(spark, boosted, 2.0)
     explainer = fit_explainer(trees, examples.rows)
     assert explainer.base_value == pytest.approx(trees.predict(FEATURES).mean())
     for row, found in zip(FEATURES[:5], explainer.attributions(FEATURES[:5])):
