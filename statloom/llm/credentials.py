@@ -98,7 +98,9 @@ def _matches(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
         & ((F.col("kind") != "opaque") | value.rlike(RANDOM_LOOK))
         & (F.size(F.array_distinct(F.split(value, ""))) >= LEAST_LIVE_SYMBOLS)
     )
-    hashed = found.withColumns({"size": F.length(value), "digest": F.unhex(F.sha2(value, 256)), "looks_live": looks_live})
+    hashed = found.withColumns(
+        {"size": F.length(value), "digest": F.unhex(F.sha2(value, 256)), "looks_live": looks_live}
+    )
     in_text_order = Window.partitionBy("key", "repository", "owner", "kind").orderBy("number")
     placed = hashed.drop("value").distinct().withColumn("end", F.sum("advance").over(in_text_order))
     wanted = (F.col("size") >= F.col("least_length")) & (F.col("kind").isin(BASE_KINDS) | F.col("looks_live"))
@@ -125,4 +127,5 @@ def _rule_matches(rule: Rule) -> Column:
             part["value"].alias("value"),
         )
 
-    return F.when(text.rlike(rule.pattern), F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), describe))
+    matches = F.filter(parts, lambda part: part["whole"].isNotNull())
+    return F.when(text.rlike(rule.pattern), F.transform(matches, describe))

@@ -58,7 +58,8 @@ def plan_mix(
     ).withColumn("lot", F.pmod("draw", F.lit(LOTS)))
     lots = store(rows.groupBy("origin", "size", "lot").agg(F.count("*").alias("members")))
     lengths = store(lots.groupBy("origin", "size").agg(F.sum("members").alias("count")))
-    weights = weights.filter("weight > 0").groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
+    positive = weights.filter("weight > 0").select(F.struct("source").alias("origin"), "weight")
+    weights = positive.groupBy("origin").agg(F.sum("weight").alias("weight"))
     totals = lengths.groupBy("origin").agg(F.expr("sum(size * count) AS source_size"))
     sources = store(totals.join(weights, "origin", "left").fillna(0, ["weight"]))
     quotas = _quotas(lengths, _with_targets(sources, share, max_epochs), seed)
@@ -146,11 +147,11 @@ def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
     # A source of n words has fewer than sqrt(2n) + 1 different lengths.
     histograms = lengths.groupBy("origin").agg(F.sort_array(F.collect_list(F.struct("size", "count"))).alias("bins"))
-    sources = histograms.join(targets, "origin").withColumn("epochs", F.expr("floor(target / greatest(source_size, 1))"))
-    rest = F.expr("bigint(round(target)) - epochs * source_size")
-    fitted = sources.withColumns(
-        {"size": F.col("bins.size"), "extra": extra_copies("bins.size", "bins.count", rest, seeded_hash(seed, "origin"))}
-    )
+    epochs = F.expr("floor(target / greatest(source_size, 1))")
+    rest = F.round("target").cast("long") - epochs * F.col("source_size")
+    extra = extra_copies("bins.size", "bins.count", rest, seeded_hash(seed, "origin"))
+    sources = histograms.join(targets, "origin")
+    fitted = sources.withColumns({"epochs": epochs, "size": F.col("bins.size"), "extra": extra})
     return store(fitted.select("origin", "source_size", "target", "epochs", F.inline(F.arrays_zip("size", "extra"))))
 
 

@@ -54,6 +54,7 @@ def fit_quality_model(
     sample = known.filter(draw * known.count() < 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     described = labelled.select("doc_id", "label", statistics("text").alias("statistics"))
-    examples = described.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics")).toArrow().sort_by("doc_id")
+    once_each = described.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics"))
+    examples = once_each.toArrow().sort_by("doc_id")
     rows = to_matrix(examples["statistics"]) if len(examples) else np.empty((0, 0))
     return QualityModel(booster.fit(rows, examples["label"].to_numpy()))

@@ -7,7 +7,8 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded)
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place = 0 OR place + 4 <= n
@@ -33,7 +34,8 @@ WITH worded AS (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark)
 ), shingles AS (
     SELECT DISTINCT is_item, id, version,
-        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w) AS shingle
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+        AS shingle
     FROM (SELECT is_item, id, version, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded)
     WINDOW w AS (PARTITION BY is_item, id, version ORDER BY place)
     QUALIFY lead(word, 4) OVER w IS NOT NULL

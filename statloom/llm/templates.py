@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     of a page are no evidence of a template.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
-    rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).cast("binary").alias("html"))
+    rows = pages.select("page_id", "url", host.alias("host"), F.expr("binary(coalesce(html, '')) AS html"))
     counted = lookup_join(rows, rows.groupBy("host").count(), ["host"], "count")
     cohort = F.pmod(F.xxhash64("page_id", "url"), F.ceil(F.col("count") / cohort_pages))
     schema = rows.select("page_id", "url", F.col("host").alias("text")).schema.toNullable()
@@ -105,7 +105,9 @@ def valid_classes(sequences: list[tuple[Hashable, ...]]) -> Iterator[tuple[set,
     for vector, tokens in sorted(classes.items(), key=lambda item: (-len(item[0]), sum(map(itemgetter(1), item[0])))):
         if len(tokens) < 2:
             continue
-        woven = {page: [at for run in zip(*(places[token][page] for token in tokens)) for at in run] for page, _ in vector}
+        woven = {
+            page: [at for run in zip(*(places[token][page] for token in tokens)) for at in run] for page, _ in vector
+        }
         occurrences = [(page, run) for page, found in woven.items() for run in batched(found, len(tokens))]
         is_ordered = all(found == sorted(found) for found in woven.values())
         if is_ordered and all(_nests(run, extents[page]) for page, run in occurrences):

@@ -15,7 +15,9 @@ PLAIN_RULES = [
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
-FRAGMENTS = ["Token", "api_key", "paſſword", "'", " ", ":", "=", "AKIA", "Q7W8E9R0", "0a1b2c3d4e5f", "🙂", "\n", "token: "]
+FRAGMENTS = [
+    "Token", "api_key", "paſſword", "'", " ", ":", "=", "AKIA", "Q7W8E9R0", "0a1b2c3d4e5f", "🙂", "\n", "token: "
+]
 
 
 def plain_scan(doc_id, text):

@@ -21,7 +21,9 @@ def test_every_contained_item_is_found_and_only_its_documents_go(frame, monkeypa
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 15_000)
     items = [(length, prose(f"item {length}", length)) for length in (5, 6, 9, 14, 19, 20, 36, 68, 300)]
     texts = [f"{prose(at, 30)} {edited(item, at, 0.012 * at)}\n{prose(-at, 9)}" for _, item in items for at in range(8)]
-    texts += [*ODD_TEXTS, items[0][1], items[3][1].upper().replace(" ", ", "), f"{prose('long', 100_000)} {items[2][1]}"]
+    texts += [
+        *ODD_TEXTS, items[0][1], items[3][1].upper().replace(" ", ", "), f"{prose('long', 100_000)} {items[2][1]}"
+    ]
     texts.append(" ".join(items[3][1].split()[:12]))
     rows = [*enumerate(texts), (None, items[1][1]), (0, "a clean text under the same id")]
     items += [(1, None), (2, "two words"), (None, items[0][1])]

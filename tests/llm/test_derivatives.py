@@ -53,12 +53,18 @@ def test_codings_are_undone(block, text):
 
 def test_derivatives_link_to_their_response_and_keep_its_headers(spark, frame, tmp_path):
     def response(number, block, **more):
-        named = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Target-URI": f"http://é/{number}"}
+        named = {
+            "WARC-Type": "response", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Target-URI": f"http://é/{number}"
+        }
         return list((named | more).items()), block
 
     long = prose(0, 400_000)
-    rows = [response(1, http(PAGE.encode(), "Set-Cookie: a", "Set-Cookie: b"), **{"WARC-Payload-Digest": "sha1:KEPT"})] * 2
-    rows += [response(2, http(b"\x89PNG", "Content-Type: image/png")), response(3, None), response(4, http(long.encode()))]
+    rows = [
+        response(1, http(PAGE.encode(), "Set-Cookie: a", "Set-Cookie: b"), **{"WARC-Payload-Digest": "sha1:KEPT"})
+    ] * 2
+    rows += [
+        response(2, http(b"\x89PNG", "Content-Type: image/png")), response(3, None), response(4, http(long.encode()))
+    ]
     rows += [response(5, b"GET /", **{"WARC-Type": "request"}), ([("WARC-Type", "response")], b"bare"), (None, None)]
     write_archives(with_clashing_columns(frame(rows, RECORDS)).coalesce(2), f"{tmp_path}/the crawl")
     index = build_derivatives(spark, f"{tmp_path}/the crawl", str(folder := tmp_path / "out")).collect()
@@ -73,7 +79,8 @@ def test_derivatives_link_to_their_response_and_keep_its_headers(spark, frame, t
             envelope = json.loads(block)
             assert list(map(tuple, envelope["warc_headers"][:4])) == rows[0][0]
             assert envelope["http_headers"] == [["Set-Cookie", "a"], ["Set-Cookie", "b"]]
-            assert (envelope["title"], envelope["links"], envelope["payload_digest"]) == ("Café", ["/x?a&b"], "sha1:KEPT")
+            assert envelope["title"] == "Café" and envelope["links"] == ["/x?a&b"]
+            assert envelope["payload_digest"] == "sha1:KEPT"
 
 
 def test_damage_costs_only_the_damaged_record():
@@ -82,7 +89,8 @@ def test_damage_costs_only_the_damaged_record():
 
     packed = serialize([("WARC-Target-URI", "a\r\nb")], prose(0, 100).encode())
     plain = gzip.decompress(packed)
-    assert defects(plain + b"noise\nWARC/1.0\nContent-Length: x\n\n" + plain + plain[:-20]) == [None, "malformed", None, "truncated"]
+    damaged = plain + b"noise\nWARC/1.0\nContent-Length: x\n\n" + plain + plain[:-20]
+    assert defects(damaged) == [None, "malformed", None, "truncated"]
     assert defects(packed + packed[:-40]) == [None, "truncated"]
     assert defects(b"") == []
 

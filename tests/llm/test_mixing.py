@@ -40,7 +40,9 @@ def test_words_are_counted_between_ascii_white_space(frame):
 
 def test_sources_reach_their_targets_and_the_excess_is_shared(frame, many_tasks):
     rows = [(at, "B" if at % 2 else "a", "w " * (1 + at // 2 % 4)) for at in range(400)]
-    rows += [(400, "é", "w " * 10), (401, None, "w " * 10), (401, None, "w " * 10), (None, None, "w " * 20), (9, "z", None)]
+    rows += [
+        (400, "é", "w " * 10), (401, None, "w " * 10), (401, None, "w " * 10), (None, None, "w " * 20), (9, "z", None)
+    ]
     docs = with_clashing_columns(frame(rows, SCHEMA))
     weights = cycling_weights(docs)
     assert dict(weights.collect()) == {"B": 1, "a": 2, "z": 3, "é": 1, None: 2}

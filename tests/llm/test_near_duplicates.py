@@ -50,7 +50,9 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_family(frame, monkeypatch
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 600), st.floats(0, 1), st.sampled_from(["1/2", "4/5", "17/20", "99/100", "1"]), st.integers(0, 99))
+@given(
+    st.integers(1, 600), st.floats(0, 1), st.sampled_from(["1/2", "4/5", "17/20", "99/100", "1"]), st.integers(0, 99)
+)
 def test_sets_at_the_threshold_share_more_signatures_than_they_give_up(shared, split, ratio, seed):
     ratio = Fraction(ratio)
     union = int(shared / ratio)
@@ -75,7 +77,9 @@ def test_likeness_estimates_the_similarity_of_whole_texts(frame):
     pairs = [(base, edited(base, 1, share)) for share in (0, 0.01, 0.05, 0.2, 1)]
     pairs.append((base, base[: len(base) // 2] + prose("other", 20_000)))
     likeness = minhash.likeness(minhash.fingerprint("a"), minhash.fingerprint("b"))
-    found = [row[0] for row in frame([*pairs, (None, ""), (None, "x")], "a string, b string").select(likeness).collect()]
+    found = [
+        row[0] for row in frame([*pairs, (None, ""), (None, "x")], "a string, b string").select(likeness).collect()
+    ]
     sets = [(shingle_set(a, 5), shingle_set(b, 5)) for a, b in pairs]
     assert found == pytest.approx([*(len(a & b) / len(a | b) for a, b in sets), 1, 0], abs=0.11)
     assert found[0] == 1 and found[4] == 0

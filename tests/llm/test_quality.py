@@ -43,7 +43,8 @@ def test_junk_goes_and_odd_rows_get_a_score(frame):
     model = fit_quality_model(docs, with_clashing_columns(frame(labels, LABELS)), max_examples=120)
     kept = model.keep_good(docs, 0.3)
     assert kept.columns == docs.columns
-    assert {row.doc_id for row in kept.collect() if row.text not in ODD_TEXTS} == {None, *(at for at in range(300) if at % 4)}
+    ordinary = {row.doc_id for row in kept.collect() if row.text not in ODD_TEXTS}
+    assert ordinary == {None, *(at for at in range(300) if at % 4)}
     scores = dict(docs.select("text", model.score("text")).collect())
     assert scores[None] == scores[""] and all(0 <= score <= 1 for score in scores.values())
 

@@ -18,7 +18,8 @@ LAYOUTS = {
         <div class=post><div class=post-header><h1>{title}</h1></div><div class=text>{body}<div class="ad">{noise}</div>
         </div></div><div class="commentList"><p>{reply}</p></div><div class=sidebar><p>{reply}</p></div></DIV>""",
     "wrapped": """<form id=page><div class=menu>{links}</div><div><h1>{title}</h1>{body}</div></form>""",
-    "nameless": """<div><div>Welcome to a site that says the same long thing on each of its pages.</div><ul>{links}</ul></div>
+    "nameless": """<div><div>Welcome to a site that says the same long thing on each of its pages.</div>
+        <ul>{links}</ul></div>
         <div><h1>{title}</h1>{body}<p>Tell your friends about us.</p></div>
         <div><h3>What readers say</h3><div><p>{reply}</p><p>Answer</p></div></div><div>All rights reserved.</div>""",
     "table": """<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<tr><td>Printed with pride</table>""",
@@ -72,7 +73,9 @@ def test_classes_must_be_ordered_and_nested():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.from_regex(r"</?(p|div|article|main|h1|li|td|a|b|nav|script)( id=ad)?>|[a <&#\"=]", fullmatch=True))))
+@given(st.lists(
+    st.lists(st.from_regex(r"</?(p|div|article|main|h1|li|td|a|b|nav|script)( id=ad)?>|[a <&#\"=]", fullmatch=True))
+))
 def test_any_markup_has_a_text(sites):
     assert len(site_texts(["".join(parts) for parts in sites])) == len(sites)
 

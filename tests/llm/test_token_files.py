@@ -22,7 +22,7 @@ from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,'!1éß漢🙂", "  ", "the", "'s", "...", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,'!#-1éß漢🙂", "  ", "the", "'s", "...", "<|endoftext|>"]
 
 
 @cache
@@ -39,7 +39,8 @@ def plain_ids(path, text):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
 def test_encoder_gives_the_ids_of_whole_texts(path, texts):
     ids = encoder(path).encode(from_binary(pa.array(texts)))
-    assert [row.tolist() for row in np.split(ids.values, ids.offsets[1:-1])] == [plain_ids(path, text) for text in texts]
+    found = [row.tolist() for row in np.split(ids.values, ids.offsets[1:-1])]
+    assert found == [plain_ids(path, text) for text in texts]
 
 
 @pytest.mark.parametrize("layout", [Layout(100, 3, 8), Layout(77, 17, 1)])
@@ -57,7 +58,9 @@ def test_any_range_of_ids_is_read_back(layout):
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_corpus_is_read_back_in_the_order_of_its_ids(spark, frame, tmp_path, plane_bits):
-    rows = [(3 * at - 20, text) for at, text in enumerate([*ODD_TEXTS, prose(0, 30_000), *map(prose, range(40), range(40))])]
+    rows = [
+        (3 * at - 20, text) for at, text in enumerate([*ODD_TEXTS, prose(0, 30_000), *map(prose, range(40), range(40))])
+    ]
     rows += [(500, "b"), (500, "b"), (500, "c"), (None, "no id")]
     folder = f"{tmp_path}/token files"
     docs = with_clashing_columns(frame(rows[::-1], DOCUMENTS))
