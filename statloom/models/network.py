@@ -4,12 +4,16 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from statloom.functions.numeric import seeded_uniform
 from statloom.models.examples import Examples, with_vectors
+from statloom.operators.metrics import log_loss
 from statloom.reporting import report
 
-# Spark's optimiser compares the loss with that of so many iterations before.
-LOSS_HISTORY = 20
+ITERATIONS_PER_CHECK = 25
+VALIDATION_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -31,15 +35,26 @@ class Network:
 
 
 def fit_network(examples: Examples, units: int, max_iterations: int, tolerance: float, seed: int) -> Network:
-    """Train on 0/1 labels until an iteration gains less than ``tolerance`` on average, and report whether it did."""
-    layers = [len(examples.rows.first()["features"]), units, 2]
-    estimator = MultilayerPerceptronClassifier(
-        layers=layers, maxIter=max_iterations, tol=tolerance * LOSS_HISTORY, seed=seed
-    )
-    model = estimator.fit(with_vectors(examples.rows))
-    iterations = model.summary().totalIterations
-    report("network", iterations=iterations, converged=iterations < max_iterations)
-    return Network.from_spark(model)
+    """Train on 0/1 labels until the log loss of a tenth of the rows, set aside, gains less than ``tolerance``.
+
+    Spark ML does not penalise the weights, so the training loss alone would go on falling as the network overfits.
+    """
+    rows, is_aside = with_vectors(examples.rows), seeded_uniform(seed, examples.key) < VALIDATION_SHARE
+    training, validation = rows.filter(~is_aside), rows.filter(is_aside)
+    if training.isEmpty() or validation.isEmpty():
+        training = validation = rows
+    layers = [len(rows.first()["features"]), units, 2]
+    estimator = MultilayerPerceptronClassifier(layers=layers, seed=seed)
+    best, least_loss, gain, iterations = None, np.inf, np.inf, 0
+    while gain >= tolerance and iterations < max_iterations:
+        model = estimator.setMaxIter(min(ITERATIONS_PER_CHECK, max_iterations - iterations)).fit(training)
+        loss = model.transform(validation).agg(log_loss("label", vector_to_array(F.col("probability"))[1])).first()[0]
+        gain, iterations = least_loss - loss, iterations + estimator.getMaxIter()
+        if gain > 0:
+            best, least_loss = model, loss
+            estimator.setInitialWeights(model.weights)
+    report("network", iterations=iterations, converged=gain < tolerance, validation_loss=least_loss)
+    return Network.from_spark(best)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

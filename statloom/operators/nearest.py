@@ -17,7 +17,7 @@ from statloom.functions.numeric import INFINITY, seeded_uniform
 from statloom.operators.cells import Cells, nearest_points
 from statloom.operators.ranking import RANGE, first_per_group, in_ranges
 from statloom.operators.scaling import as_array
-from statloom.operators.skew import SALT, hot_keys, replicate, scatter
+from statloom.operators.skew import SALT, Lookup, hot_keys, replicate, scatter
 from statloom.scratch import materialize, materialize_measured
 from statloom.session import task_count
 
@@ -31,8 +31,9 @@ MAX_CELLS = 65_536
 def match_equal(queries: DataFrame, targets: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Match on equality in all ``columns``, null being equal to null."""
     key = F.struct(*columns).alias("_key")
-    firsts = materialize(targets.groupBy(*columns).agg(_first_match(targets)))
-    return queries.select("*", key).join(firsts.select(key, "match"), "_key", "left").drop("_key")
+    firsts = _fold(queries, targets, columns).filter("match IS NOT NULL AND _queries > 0")
+    lookup = Lookup(firsts.select(key, "match", "_queries"), ["_key"], "_queries")
+    return lookup.join(queries.select("*", key), "left").drop("_key", "_queries")
 
 
 def match_on_line(
@@ -44,15 +45,8 @@ def match_on_line(
     range learns the closest target beyond either of its ends from a table with one row per range.
     """
     target = F.when(F.col("match").isNotNull(), F.struct(F.col(position).alias("at"), "match"))
-    points = in_ranges(
-        targets.select(by, position, "match")
-        .unionByName(queries.select(by, position), allowMissingColumns=True)
-        .dropna(subset=[position])
-        .groupBy(by, position)
-        .agg(_first_match(targets))
-        .select(by, position, target.alias("target")),
-        [by, position],
-    )
+    folded = _fold(queries, targets, [by, position]).dropna(subset=[position])
+    points = in_ranges(folded.select(by, position, target.alias("target"), "_queries"), [by, position])
 
     def latest(column: str, group: list[str], order, up_to: int):
         window = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, up_to)
@@ -80,8 +74,9 @@ def match_on_line(
         gap = F.abs(neighbour["at"] - F.col(position))
         return F.when(gap <= radius, F.struct(gap.alias("gap"), neighbour["match"].alias("match")))
 
-    nearest = neighbours.select(by, position, F.least(option("below"), option("above"))["match"].alias("match"))
-    return queries.join(nearest, [by, position], "left")
+    match = F.least(option("below"), option("above"))["match"].alias("match")
+    lookup = Lookup(neighbours.select(by, position, match, "_queries"), [by, position], "_queries")
+    return lookup.join(queries, "left").drop("_queries")
 
 
 def match_in_space(
@@ -94,13 +89,9 @@ def match_in_space(
     The tree of cells is bounded, so the targets of an oversized cell are searched in several parts.
     """
     points, counts = materialize_measured(
-        targets.select(*columns, "match")
-        .unionByName(queries.select(*columns, F.lit(True).alias("is_query")), allowMissingColumns=True)
-        .groupBy(*columns)
-        .agg(_first_match(targets), F.max("is_query").alias("is_query"))
-        .select(as_array(columns).alias("point"), "match", "is_query"),
+        _fold(queries, targets, columns).select(as_array(columns).alias("point"), "match", "_queries"),
         targets=F.count("match"),
-        queries=F.count("is_query"),
+        queries=F.expr("count_if(_queries > 0)"),
     )
     known = points.filter(F.col("match").isNotNull()).select("point", "match")
     cells = queries.sparkSession.sparkContext.broadcast(vars(_cut_space(known, counts["targets"])))
@@ -118,7 +109,7 @@ def match_in_space(
     known = placed.filter(F.col("match").isNotNull()).select("cell", "point", "match")
     may_be_hot = counts["queries"] > QUERIES_PER_TASK
     oversized = hot_keys(known, "cell", TARGETS_PER_TASK) if counts["targets"] > TARGETS_PER_TASK else None
-    asked = placed.filter("is_query").select("cell", "point", F.lit(float(radius)).alias("distance"))
+    asked = placed.filter("_queries > 0").select("cell", "point", F.lit(float(radius)).alias("distance"))
     at_home = _search_cells(asked, known, may_be_hot, oversized)
     if oversized is not None:
         at_home = first_per_group(at_home, ["point"], ["distance", F.asc_nulls_last("match")])
@@ -126,8 +117,17 @@ def match_in_space(
     others = F.explode(F.array_remove(cells_in_reach("point", "distance"), F.col("cell")))
     abroad = _search_cells(at_home.select(others.alias("cell"), "point", "distance"), known, may_be_hot, oversized)
     coordinates = [F.col("point")[at].alias(name) for at, name in enumerate(columns)]
-    found = at_home.unionByName(abroad).filter(F.col("match").isNotNull()).select(*coordinates, "distance", "match")
-    return queries.join(materialize(first_per_group(found, columns, ["distance", "match"])), list(columns), "left")
+    found = at_home.unionByName(abroad).filter(F.col("match").isNotNull())
+    best = first_per_group(found, ["point"], ["distance", "match"]).join(points.drop("match"), "point")
+    lookup = Lookup(best.select(*coordinates, "distance", "match", "_queries"), columns, "_queries")
+    return lookup.join(queries, "left").drop("_queries")
+
+
+def _fold(queries: DataFrame, targets: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct points of both tables, each with its first ``match`` and its number of ``_queries``."""
+    asked = queries.select(*columns, F.lit(True).alias("_is_query"))
+    points = targets.select(*columns, "match").unionByName(asked, allowMissingColumns=True)
+    return points.groupBy(*columns).agg(_first_match(targets), F.count("_is_query").alias("_queries"))
 
 
 def _first_match(targets: DataFrame) -> Column:

@@ -55,7 +55,7 @@ ONLY_TOKEN_KEYS = """
     transform(prefix, first -> if(first.crowded, struct(xxhash64(first.hash) AS key, 1 AS reach), NULL))
 """
 # Each token flips one bit, so two sets differ in at least as many tokens as their bitmaps do in bits.
-BITMAP_WORD = f"bit_xor(if(pmod(hash >> 32, {BITMAP_WORDS}) = {{0}}, shiftleft(1L, int(hash >>> 58)), 0L)) AS bits_{{0}}"
+BITMAP_WORD = f"bit_xor(if(pmod(hash >> 32, {BITMAP_WORDS}) = {{0}}, shiftleft(1L, int(hash >>> 58)), 0L))"
 BITMAP = [f"bits_{word}" for word in range(BITMAP_WORDS)]
 
 
@@ -89,7 +89,7 @@ def join_keys(groups: DataFrame, vocabulary: DataFrame, threshold: float, exact:
         .groupBy("group", "side", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("crowded", "rank", "hash"))).alias("ordered"),
-            *[F.expr(BITMAP_WORD.format(word)) for word in range(BITMAP_WORDS)],
+            *[F.expr(BITMAP_WORD.format(at)).alias(word) for at, word in enumerate(BITMAP)],
         )
     )
     needed = f"int(ceil(size * {threshold}D - {SLACK}D))"
@@ -103,7 +103,9 @@ def join_keys(groups: DataFrame, vocabulary: DataFrame, threshold: float, exact:
     )
     if not exact:
         rarest = f"slice(prefix, 1, int(greatest(ceil(size(prefix) * {APPROXIMATE_SHARE}), {APPROXIMATE_TOKENS})))"
-        prefixed = prefixed.withColumn("prefix", F.expr(f"if(array_contains({rarest}.crowded, true), prefix, {rarest})"))
+        prefixed = prefixed.withColumn(
+            "prefix", F.expr(f"if(array_contains({rarest}.crowded, true), prefix, {rarest})")
+        )
     keys = f"{RARE_KEYS} || {PAIR_KEYS} || if(needed = 1, {ONLY_TOKEN_KEYS}, array())"
     return prefixed.selectExpr(f"inline({keys})", "group", "side", "size", "length", *BITMAP).filter("key IS NOT NULL")
 

@@ -36,12 +36,12 @@ class Lookup:
         most_used = self.table.filter(F.col(uses) > FEW_USES).orderBy(F.desc(uses)).limit(MOST_USED_KEYS)
         self.hot = F.broadcast(materialize(most_used)) if count > BROADCAST_ROWS else None
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """The inner join of the rows with the table."""
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner or left join of the rows with the table."""
         if self.hot is None:
-            return rows.join(F.broadcast(self.table), self.keys)
+            return rows.join(F.broadcast(self.table), self.keys, how)
         others = rows.join(self.hot.select(self.keys), self.keys, "left_anti")
-        return rows.join(self.hot, self.keys).unionByName(others.join(self.table, self.keys))
+        return rows.join(self.hot, self.keys).unionByName(others.join(self.table, self.keys, how))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:

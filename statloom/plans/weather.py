@@ -107,9 +107,8 @@ def train_model(split: DataFrame, model_path: str, boosting: Boosting = Boosting
     spark = split.sparkSession
     calendar = SQLTransformer(statement="SELECT *, dayofyear(obs_date) AS day_of_year FROM __THIS__")
     training = calendar.transform(split.filter("NOT is_validation"))
-    stages = fit_boosted_regressor(
-        training, INPUTS, "tmax", maxIter=boosting.trees, maxDepth=boosting.depth, stepSize=boosting.step_size, seed=SEED
-    )
+    sizes = {"maxIter": boosting.trees, "maxDepth": boosting.depth, "stepSize": boosting.step_size}
+    stages = fit_boosted_regressor(training, INPUTS, "tmax", seed=SEED, **sizes)
     publish_pipeline(spark, PipelineModel([calendar, *stages]), model_path)
     return load_pipeline(spark, model_path)
 
@@ -163,7 +162,9 @@ def load_readings(spark: SparkSession, readings_path: str, output: str, line_bre
         .otherwise("ok")
     )
     schema = f"{READING_SCHEMA}, unparsed string"
-    rows = read_delimited(spark, readings_path, schema, header=False, line_breaks=line_breaks, unparsed_column="unparsed")
+    rows = read_delimited(
+        spark, readings_path, schema, header=False, line_breaks=line_breaks, unparsed_column="unparsed"
+    )
     return publish_screened(rows.withColumn("status", status), output).drop("unparsed")
 
 

@@ -68,11 +68,7 @@ class ListingMatches(StreamJob):
         groups = self.tables["groups"].upsert(token_groups(members).withColumn("group", group), batch_id)
         with scratch_scope():
             self._index(groups, batch_id)
-            stored = self.tables["groups"].read()
-            links = verified_links(self.candidates(batch_id), stored, self.threshold)
-            large = stored.filter(F.col("copies") > ROWS_PER_KEY).select("group", F.ceil(F.col("copies") / ROWS_PER_KEY))
-            pairs = record_pairs(links, self.tables["members"].read().drop("tokens"), None if large.isEmpty() else large)
-            self.tables["matches"].upsert(pairs.selectExpr("first.id AS id1", "second.id AS id2", "jaccard"), batch_id)
+            self.tables["matches"].upsert(self._matches(self.candidates(batch_id)), batch_id)
 
     def candidates(self, batch_id: int) -> DataFrame:
         """The pairs of groups that could be similar and of which one came with the latest batch."""
@@ -86,6 +82,13 @@ class ListingMatches(StreamJob):
         )
         return new_and_smaller.union(new_and_larger)
 
+    def _matches(self, candidates: DataFrame) -> DataFrame:
+        groups, members = self.tables["groups"].read(), self.tables["members"].read().drop("tokens")
+        large = groups.filter(F.col("copies") > ROWS_PER_KEY).select("group", F.ceil(F.col("copies") / ROWS_PER_KEY))
+        links = verified_links(candidates, groups, self.threshold)
+        pairs = record_pairs(links, members, None if large.isEmpty() else large)
+        return pairs.selectExpr("first.id AS id1", "second.id AS id2", "jaccard")
+
     def _index(self, groups: DataFrame, batch_id: int) -> None:
         """Count the batch's tokens, and store keys for its groups and for those with a token that changed rank."""
         arrived = self.tables["vocabulary"].upsert(token_frequencies(groups), batch_id).toDF("token", "arrived")
@@ -93,7 +96,8 @@ class ListingMatches(StreamJob):
         before = F.col("frequency") - F.col("arrived")
         risen = vocabulary.join(arrived, "token").filter((before > 0) & (_rank(before) != F.col("rank")))
         stored = self.tables["groups"].read()
-        holders = stored.select("group", F.explode("tokens").alias("token")).join(materialize(risen), "token", "left_semi")
+        postings = stored.select("group", F.explode("tokens").alias("token"))
+        holders = postings.join(materialize(risen), "token", "left_semi")
         due = stored.join(holders.select("group").union(groups.select("group")), "group", "left_semi")
         keys = join_keys(due, vocabulary, self.threshold).withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.tables["keys"].upsert(keys, batch_id)

@@ -34,10 +34,16 @@ def test_logs_with_fourteen_numbers_load_train_and_score_as_a_stream(spark, fram
         return str(["web", "tcp", *[level] * count])
 
     texts = [literal(1), literal(2), literal(1), literal(90), literal(1, count=8)]
-    (tmp_path / "logs.csv").write_text("log_id,features\n" + "".join(f'{at},"{text}"\n' for at, text in enumerate(texts)))
-    logs, output, model, stored, inbox = (str(tmp_path / name) for name in ("logs.csv", "out", "model", "table", "inbox"))
+    (tmp_path / "logs.csv").write_text(
+        "log_id,features\n" + "".join(f'{at},"{text}"\n' for at, text in enumerate(texts))
+    )
+    logs, output, model, stored, inbox = (
+        str(tmp_path / name) for name in ("logs.csv", "out", "model", "table", "inbox")
+    )
     names = [f"measure_{at}" for at in range(14)]
-    connections.detect_anomalies(spark, logs, output, [11, 12, 13], k=2, numbers=names, model_path=model, table_path=stored)
+    connections.detect_anomalies(
+        spark, logs, output, [11, 12, 13], k=2, numbers=names, model_path=model, table_path=stored
+    )
     assert spark.read.parquet(f"{current(spark, stored)}/status=invalid").first()["raw_features"] == texts[-1]
 
     frame([(10, literal(2)), (11, literal(80)), (12, texts[-1])], connections.LOG_SCHEMA).write.parquet(inbox)

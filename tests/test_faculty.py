@@ -111,7 +111,8 @@ def test_rank_profile_and_shape_of_the_ages(spark, pages, tmp_path):
 
 def test_the_stored_pages_give_their_staff_and_their_years(spark, pages, tmp_path):
     pages.write.parquet(f"{tmp_path}/faculty_pages.parquet")
-    for query, operator in (faculty.faculty_table_extract, faculty.staff_entries), (faculty.faculty_grad_years, faculty.profiles):
+    operators = {faculty.faculty_table_extract: faculty.staff_entries, faculty.faculty_grad_years: faculty.profiles}
+    for query, operator in operators.items():
         found = query(spark, str(tmp_path))
         assert found.count() > 0
         assert_same_rows(found, operator(pages).select(found.columns).collect())

@@ -167,7 +167,9 @@ def test_sampled_betweenness_is_close_for_every_node_and_line(run, table):
 
 
 def test_distances_and_ranks_of_the_stored_friendships(spark, odd_dir):
-    friends = network(lambda name: pd.read_parquet(f"{odd_dir}/{name}.parquet", dtype_backend="numpy_nullable"), "friends")
+    friends = network(
+        lambda name: pd.read_parquet(f"{odd_dir}/{name}.parquet", dtype_backend="numpy_nullable"), "friends"
+    )
     lengths = lengths_of((one, other) for one in friends for other in friends[one])
     assert_same_rows(networks.friend_distance_histogram(spark, odd_dir), [(d, n // 2) for d, n in lengths.items()])
     assert networks.friend_diameter(spark, odd_dir).first() == (len(friends), lengths[1] // 2, max(lengths))

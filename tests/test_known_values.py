@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from statloom.operators.binning import hexbin
 from statloom.operators.metrics import detection_score
@@ -29,7 +28,8 @@ def test_property_summaries_match_pandas(run, table):
 
 
 def test_property_profile_and_top_values_match_pandas(run, table):
-    profile, tops = run(properties.property_column_profile).set_index("column_name"), run(properties.property_top_values)
+    profile = run(properties.property_column_profile).set_index("column_name")
+    tops = run(properties.property_top_values)
     for name, values in table("property_tax").convert_dtypes().items():
         leaders = sorted(Counter(values.dropna()).items(), key=lambda item: (-item[1], item[0]))[:10]
         own = tops[tops["column_name"] == name].sort_values("place")
@@ -60,7 +60,9 @@ def test_propensities_are_those_of_the_optimum(run, table):
     found = run(treatment.propensity_scores).set_index("unit_id").sort_index()
     covariates = units.loc[found.index, treatment.COVARIATES]
     optimum = brute_force.logistic_optimum(covariates, units.loc[found.index, "treat"])
-    assert np.allclose(found["propensity"], brute_force.sigmoid(brute_force.with_intercept(covariates) @ optimum), atol=1e-5)
+    assert np.allclose(
+        found["propensity"], brute_force.sigmoid(brute_force.with_intercept(covariates) @ optimum), atol=1e-5
+    )
 
 
 def test_match_errors_and_the_threshold_sweep(spark, frame, tmp_path):

@@ -64,12 +64,16 @@ def keys_and_candidates(records, exact=True):
     groups = materialize(similarity.token_groups(records))
     vocabulary = similarity.token_frequencies(groups).filter("frequency > 1").selectExpr("*", "frequency AS rank")
     keys = materialize(similarity.join_keys(groups, vocabulary, 0.5, exact))
-    return keys.count(), similarity.candidate_links(similarity.leading_keys(keys, 0.5), keys, 0.5, None).distinct().count()
+    return keys.count(), similarity.candidate_links(
+        similarity.leading_keys(keys, 0.5), keys, 0.5, None
+    ).distinct().count()
 
 
 def test_long_sets_of_common_words_have_few_candidates_and_linearly_many_keys(frame):
     rng, words = random.Random(0), [f"w{number}" for number in range(600)]
-    _, candidates = keys_and_candidates(frame([(at, BOTH, sorted(rng.sample(words, 40))) for at in range(2000)], SCHEMA))
+    _, candidates = keys_and_candidates(
+        frame([(at, BOTH, sorted(rng.sample(words, 40))) for at in range(2000)], SCHEMA)
+    )
     assert candidates < 2000
     keys, _ = keys_and_candidates(frame([(at, BOTH, sorted(rng.sample(words, 300))) for at in range(200)], SCHEMA))
     assert keys < 5 * 300 * 200
@@ -77,7 +81,9 @@ def test_long_sets_of_common_words_have_few_candidates_and_linearly_many_keys(fr
 
 def test_approximate_join_of_the_listings_is_cheaper_and_nearly_whole(spark, run, data_dir):
     records = listings.shop_records(read_table(spark, data_dir, "listings"))
-    (keys, candidates), (fewer_keys, fewer_candidates) = (keys_and_candidates(records, exact) for exact in (True, False))
+    (keys, candidates), (fewer_keys, fewer_candidates) = (
+        keys_and_candidates(records, exact) for exact in (True, False)
+    )
     assert fewer_keys < 0.8 * keys and fewer_candidates < candidates
     found, wanted = run(listings.listing_similarity_join_approx), run(listings.listing_similarity_join)
     assert len(found.merge(wanted)) == len(found) >= 0.9 * len(wanted)

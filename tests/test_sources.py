@@ -63,7 +63,9 @@ def test_a_large_file_is_split_and_a_stray_quote_costs_one_line(spark, tmp_path)
 @pytest.mark.parametrize("line_breaks", [False, True])
 def test_columns_are_found_by_name_or_refused(spark, tmp_path, line_breaks):
     def read(name):
-        return read_delimited(spark, str(tmp_path / name), "id int, early int, late int", line_breaks=line_breaks).collect()
+        return read_delimited(
+            spark, str(tmp_path / name), "id int, early int, late int", line_breaks=line_breaks
+        ).collect()
 
     files = {"a1": "LATE,note,id,early\n3,x,1,2\n", "a2": "early,note,id,late\n2,x,1,3\n", "b": ",late,early\n1,3,2\n"}
     for name, content in (files | {"c": "id,early\n1,2\n"}).items():
