@@ -14,6 +14,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# What makes a name such as "post-1234" differ from page to page.
+SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}")
 
 # Elements of HTML by how they are laid out.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -106,6 +108,7 @@ class _PageBuilder:
         self.open_by_tag: dict[str, list[Element]] = defaultdict(list)
         self.parts: list[str] = []
         self.linked = 0
+        self.line_start = 0
 
     def add_text(self, raw: str) -> None:
         element = self.current
@@ -117,7 +120,7 @@ class _PageBuilder:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
                 self.nodes.append(Block(self.current.block, text, max(len(text) - self.linked, 0)))
-            self.parts, self.linked = [], 0
+            self.parts, self.linked, self.line_start = [], 0, 0
 
     def open(self, tag: str, rest: str) -> None:
         if tag in BLOCKS:
@@ -125,7 +128,7 @@ class _PageBuilder:
             while (last := self.current.block.tag) == "p" or last in HEADINGS or last in ENDED_BY.get(tag, ()):
                 self._leave(self.current.block)
         if tag == "br":
-            self.parts.append(" ")
+            self._break_line()
         if tag in VOID or tag in ("html", "head", "body") or rest.endswith("/") and tag != "a":
             return
         parent = self.current
@@ -150,6 +153,14 @@ class _PageBuilder:
         if candidates and (tag in BLOCKS or candidates[-1].is_furniture or candidates[-1].block is self.current.block):
             self._leave(candidates[-1])
 
+    def _break_line(self) -> None:
+        """A line break is white space, but an empty line ends the block."""
+        if "".join(self.parts[self.line_start :]).strip():
+            self.parts.append(" ")
+            self.line_start = len(self.parts)
+        else:
+            self.end_block()
+
     def _leave(self, element: Element) -> None:
         while self.current is not element.parent:
             self.open_by_tag[self.current.tag].pop()
@@ -166,12 +177,12 @@ def decode_references(raw: str) -> str:
 def _classify(element: Element, given: dict[str, str]) -> None:
     tag, role = element.tag, given.get("role", "").lower()
     element.in_link |= tag == "a" and "href" in given
-    words = {tag} & {"header"}
-    for name in f"{given.get('class', '')} {given.get('id', '')}".split():
+    words, names = {tag} & {"header"}, f"{given.get('class', '')} {given.get('id', '')}".strip()
+    for name in names.split():
         parts = [part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
         if parts and parts[0] not in MODIFIERS:
             words.update(parts)
-    element.names = " ".join(sorted(words))
+    element.names = SERIAL_NUMBER.sub("", names)
     is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "").lower()
     element.is_furniture = element.parent.is_furniture or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_hidden
     is_site_header = "header" in words and not element.landmark and words.isdisjoint(ARTICLE_WORDS)

@@ -26,7 +26,9 @@ COHORT_BYTES = 8 << 20
 LEAST_PAGES = 3
 # A fixed paragraph among varying ones needs more evidence, since articles can share a line by chance.
 LEAST_PAGES_AMONG_PROSE = 6
-HEADLINE_BONUS = 16
+# A slot is a choice among fixed texts, as for rotating notices, if this share of its fillings recur.
+RECURRING_SHARE, LONGEST_NOTICE = 0.8, 300
+HEADLINE_BONUS, LANDMARK_BONUS, LABEL_PENALTY = 64, 16, 16
 
 Page = list[Element | Block]
 
@@ -76,12 +78,14 @@ def deduce_template(pages: list[Page]) -> Template:
     sequences = list(
         dict.fromkeys(tuple(node.token if isinstance(node, Block) else node.role for node in page) for page in pages)
     )
-    fixed = set()
+    in_articles = {node.role for page in pages for node in page if isinstance(node, Element) and node.landmark}
+    fixed = set(_rotating_texts(sequences))
     for tokens, support in valid_classes(sequences):
         roles = {token for token in tokens if isinstance(token, int)}
         # A class without an element is text that some articles share, and no part of the layout.
         if roles:
-            fixed.update(text for text in tokens - roles if text[0] in roles or support >= LEAST_PAGES_AMONG_PROSE)
+            apart = roles - in_articles
+            fixed.update(text for text in tokens - roles if text[0] in apart or support >= LEAST_PAGES_AMONG_PROSE)
     sizes = defaultdict(list)
     for page in pages:
         for slot, size in _slot_sizes([block for block in _blocks(page) if block.token not in fixed]).items():
@@ -116,6 +120,21 @@ def valid_classes(sequences: list[tuple[Hashable, ...]]) -> Iterator[tuple[set,
             yield set(tokens), len(vector)
 
 
+def _rotating_texts(sequences: list[tuple[Hashable, ...]]) -> Iterator[tuple[int, str]]:
+    """The texts of the slots that hold one short block, nearly always one that other pages have too."""
+    fillings, repeating = defaultdict(Counter), set()
+    for sequence in sequences:
+        texts = [token for token in sequence if isinstance(token, tuple)]
+        repeating.update(role for role, count in Counter(map(itemgetter(0), texts)).items() if count > 1)
+        for role, text in texts:
+            fillings[role][text] += 1
+    for role in fillings.keys() - repeating:
+        counts = fillings[role]
+        recurring = sum(count for text, count in counts.items() if count > 1 and len(text) <= LONGEST_NOTICE)
+        if recurring >= max(RECURRING_SHARE * counts.total(), LEAST_PAGES_AMONG_PROSE):
+            yield from ((role, text) for text in counts)
+
+
 def _nests(run: tuple[int, ...], extents: dict[int, tuple[int, int]]) -> bool:
     """Whether every accepted occurrence with a token inside this one lies wholly in one of its slots."""
     return all(
@@ -128,7 +147,8 @@ def _nests(run: tuple[int, ...], extents: dict[int, tuple[int, int]]) -> bool:
 
 def _article(blocks: list[Block], template: Template) -> list[Block]:
     own = [block for block in blocks if block.token not in template.fixed]
-    body = _body(own, template)
+    labelled = _labelled_slots(blocks, template)
+    body = _body(own, template, labelled)
     if body is None:
         return []
     beside = [block for block in blocks if block.token in template.fixed and _slot(block) is body]
@@ -140,22 +160,22 @@ def _article(blocks: list[Block], template: Template) -> list[Block]:
     ancestors = set(body.lineage())
     article = next((element for element in body.lineage() if element.tag == "article"), None)
     chosen = _inside(own, {article}) if article else _from_headline(own, body)
-    boxed = set(_inside(chosen, _boxes(blocks, template) - ancestors))
+    boxed = set(_inside(chosen, _boxes(own, labelled) - ancestors))
     is_text = (lambda block: True) if article else (lambda block: block.prose or block.element.tag in HEADINGS | {"p"})
     return [block for block in chosen if block not in boxed and is_text(block)]
 
 
-def _body(blocks: list[Block], template: Template) -> Element | None:
-    """The slot with most prose, on this page and on the site; marked regions and the headline's come first."""
-    sizes = _slot_sizes(blocks)
-    headline = next((place for place, block in enumerate(blocks) if block.element.tag == "h1"), None)
-    headed = set() if headline is None else {_slot(block) for block in blocks[headline : headline + 2]}
-    headed_regions = {slot.landmark for slot in headed}
+def _body(blocks: list[Block], template: Template, labelled: set[Element]) -> Element | None:
+    """The slot with most prose, on this page and on the site. An article that holds the headline comes first."""
+    sizes, tags = _slot_sizes(blocks), [block.element.tag for block in blocks]
+    headline = next((tags.index(tag) for tag in ("h1", "h2") if tag in tags), len(blocks))
+    headed = {_slot(block) for block in blocks[headline : headline + 2]}
+    region = blocks[headline].element.landmark if "h1" in tags else None
 
-    def merit(slot: Element) -> tuple[int, float]:
-        marked = 1 + (slot.landmark in headed_regions and slot.landmark.tag == "article") if slot.landmark else 0
-        usual = template.slot_sizes.get(slot.role, sizes[slot])
-        return marked, sizes[slot] * usual * (HEADLINE_BONUS if slot in headed else 1)
+    def merit(slot: Element) -> tuple[bool, float]:
+        bonus = HEADLINE_BONUS ** (slot in headed) * LANDMARK_BONUS ** bool(slot.landmark)
+        size = sizes[slot] * template.slot_sizes.get(slot.role, sizes[slot]) / LABEL_PENALTY ** (slot in labelled)
+        return region is not None and slot.landmark is region and region.tag == "article", size * bonus
 
     return max((slot for slot, size in sizes.items() if size), key=merit, default=None)
 
@@ -174,13 +194,17 @@ def _from_headline(blocks: list[Block], body: Element) -> list[Block]:
     return blocks[first : last + 1]
 
 
-def _boxes(blocks: list[Block], template: Template) -> set[Element]:
-    """Other articles, and sections that open with a label of the template and have no prose of their own."""
-    sizes, labelled = _slot_sizes([block for block in blocks if block.token not in template.fixed]), {}
-    for block in blocks:
-        labelled.setdefault(_slot(block), block.token in template.fixed)
-    articles = {slot.landmark for slot in labelled if slot.landmark and slot.landmark.tag == "article"}
-    return articles | {slot for slot, has_label in labelled.items() if has_label and not sizes[slot]}
+def _labelled_slots(blocks: list[Block], template: Template) -> set[Element]:
+    """The sections that open with a text of the template."""
+    firsts = {_slot(block): block for block in reversed(blocks)}
+    return {slot for slot, block in firsts.items() if block.token in template.fixed}
+
+
+def _boxes(blocks: list[Block], labelled: set[Element]) -> set[Element]:
+    """Articles, and labelled sections whose own content is only links or further sections."""
+    sizes = _slot_sizes(blocks)
+    articles = {slot.landmark for slot in sizes if slot.landmark and slot.landmark.tag == "article"}
+    return articles | {slot for slot in labelled if not sizes[slot]}
 
 
 def _inside(blocks: list[Block], regions: set[Element]) -> list[Block]:

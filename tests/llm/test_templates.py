@@ -22,6 +22,8 @@ LAYOUTS = {
         <ul>{links}</ul></div>
         <div><h1>{title}</h1>{body}<p>Tell your friends about us.</p></div>
         <div><h3>What readers say</h3><div><p>{reply}</p><p>Answer</p></div></div><div>All rights reserved.</div>""",
+    "numbered": """<div class=c1>{links}</div><div class=c2><h2>{title}</h2>{body}<div class=c5>{offer}</div></div>
+        <div class=c3><h3>Letters</h3><p>{reply}</p><p>{noise}</p></div><div class=c4><p>{noise}</p></div>""",
     "table": """<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<tr><td>Printed with pride</table>""",
 }
 
@@ -33,6 +35,7 @@ def page(layout, seed, paragraphs=None):
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
         links="".join(f'<li><a href="/{at}">{prose(seed + at, 2)}</a>' for at in range(3 + seed % 2)),
         noise=prose(f"noise {seed}", 12),
+        offer=prose(f"offer {seed % 5}", 9),
         reply=prose(f"reply {seed}", 90),
     )
     return html, "\n\n".join(blocks)
@@ -63,8 +66,8 @@ def test_copies_versions_and_shared_lines_are_not_template():
 
 def test_blocks_are_decoded_and_collapsed():
     html = """<article><h1> A&amp;B\n&#233; </h1><p><b>un<i>broken<br><p>one<br>two <!-- <p>no --> 1 < 2
-        <a title="a>b" href=x>link</a><span class=ad>buy</span></p>loose<ul><li>a<li>b</ul><p hidden>no</p>"""
-    assert site_texts([html]) == ["A&B é\n\nunbroken\n\none two 1 < 2 link\n\nloose\n\na\n\nb"]
+        <a title="a>b" href=x>link</a><span class=ad>buy</span></p>loose<br> <br>ends<ul><li>a<li>b</ul><p hidden>no</p>"""
+    assert site_texts([html]) == ["A&B é\n\nunbroken\n\none two 1 < 2 link\n\nloose\n\nends\n\na\n\nb"]
 
 
 def test_classes_must_be_ordered_and_nested():
