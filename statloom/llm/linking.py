@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.arrays import Ragged, from_binary, run_starts
-from statloom.llm.execution import identified_texts, shuffle_partitions, sorted_groups, store, unique_documents
+from statloom.llm.execution import (
+    identified_texts,
+    shuffle_partitions,
+    sorted_groups,
+    store,
+    unique_documents,
+)
 from statloom.llm.shingles import packed_sets, set_digests
 from statloom.operators.graph.components import component_labels, least_connected
 from statloom.operators.graph.edges import undirected_edges
@@ -43,7 +49,7 @@ def duplicate_groups(
     """``doc_id, n_shingles, component_id`` for documents linked by a signature and their Jaccard similarity.
 
     ``signatures`` gets the texts with distinct sets, their number and their total of shingles. It
-    returns the rows ``key, doc_id, sharers`` of :func:`with_sharers`.
+    returns the shared signatures as ``key, doc_id`` and the key's number of ``sharers``.
     """
     ratio, texts = exact_ratio(threshold), identified_texts(docs)
     digests = store(set_digests(texts, width))
@@ -76,20 +82,18 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
 
 
-def with_sharers(postings: DataFrame) -> DataFrame:
-    """Add ``sharers``, the number of postings of each one's ``key``."""
-    postings = store(postings)
-    return lookup_join(postings, postings.groupBy("key").agg(F.count("*").alias("sharers")), ["key"], "sharers")
-
-
 def _neighbourhoods(postings: DataFrame, sizes: DataFrame) -> DataFrame:
     """``centre, doc_id, load``, where a load of 1 fills a block. A centre is its own neighbour."""
     centrality = F.sum("sharers").over(Window.partitionBy("doc_id"))
-    postings = store(postings.select("key", "doc_id", centrality.alias("centrality")))
-    # One number orders by centrality and then by id, which keeps the election a hash aggregate.
-    standing = F.expr("CAST(centrality AS decimal(16, 0)) * 100000000000000000000BD - doc_id")
-    buckets = postings.groupBy("key").agg(F.max_by("doc_id", standing).alias("centre"), F.count("*").alias("sharers"))
-    members = lookup_join(postings, buckets.filter("sharers > 1"), ["key"], "sharers").select("centre", "doc_id")
+    postings = store(postings.select("key", "doc_id", "sharers", centrality.alias("centrality")))
+    in_order = Window.partitionBy("key").orderBy(F.desc("centrality"), "doc_id")
+    few = postings.filter(F.col("sharers") <= BLOCK_DOCUMENTS).withColumn("centre", F.first("doc_id").over(in_order))
+    many = postings.filter(F.col("sharers") > BLOCK_DOCUMENTS)
+    centres = many.groupBy("key").agg(
+        F.min(F.struct(-F.col("centrality"), "doc_id"))["doc_id"].alias("centre"), F.count("*").alias("uses")
+    )
+    voters = few.unionByName(lookup_join(many, centres, ["key"], "uses").drop("uses"))
+    members = voters.filter("doc_id != centre").select("centre", F.explode(F.array("doc_id", "centre")).alias("doc_id"))
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
     return store(members.distinct().join(sizes, "doc_id").select("centre", "doc_id", load.alias("load")))
 
@@ -138,8 +142,7 @@ def _link_blocks(placed: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFra
             yield pa.record_batch(list(np.hstack(links)), ["centre", "doc_id", "root"])
 
     return (
-        placed.select("centre", "block", "doc_id")
-        .join(sets, "doc_id")
+        sets.join(broadcast_if_small(placed.select("centre", "block", "doc_id")), "doc_id")
         .repartition(shuffle_partitions(sets.sparkSession), "centre", "block")
         .sortWithinPartitions("centre", "block", F.col("doc_id") != F.col("centre"), "doc_id")
         .mapInArrow(link, "centre long, doc_id long, root long")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.arrays import Ragged, scramble, text_slices
-from statloom.llm.linking import duplicate_groups, with_sharers
-from statloom.llm.postings import Postings, shared_postings
+from statloom.llm.linking import duplicate_groups
+from statloom.llm.postings import Postings, shared_postings, with_sharers
 from statloom.llm.shingles import document_sets, shingle_sets
 
 VALUE_BYTES = 4

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from statloom.functions.arrow import concatenated_ranges
 from statloom.llm.arrays import Ragged, running_sum, scramble
-from statloom.llm.linking import duplicate_groups, exact_ratio, with_sharers
-from statloom.llm.postings import Postings, shared_postings
+from statloom.llm.linking import duplicate_groups, exact_ratio
+from statloom.llm.postings import Postings, shared_postings, with_sharers
 from statloom.llm.shingles import document_sets
 
 PARTS, OMITTED = 3, 1

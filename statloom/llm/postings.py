@@ -1,22 +1,32 @@
 """Finding, among hundreds of keys per document, the few that another document has too.
 
 A posting is a 64-bit key, a document and a 32-bit note. As rows, postings would cost more to shuffle
-than the corpus. They travel as packed arrays instead, one row for each bucket and batch.
+than the corpus. They travel as packed arrays instead, one row for each bucket and batch. Where there
+are too many buckets for these rows to be full, postings reach theirs in several hops, as in a radix sort.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statloom.llm.arrays import Ragged, from_binary, run_starts, scramble
-from statloom.llm.execution import shuffle_partitions, sorted_groups
+from statloom.llm.execution import shuffle_partitions, sorted_groups, store
+from statloom.operators.skew import lookup_join
 
-POSTINGS_AT_ONCE = 1 << 20
-FIELDS = {"key": np.int64, "doc_id": np.int64, "note": np.int32, "is_shared": np.bool_}
+POSTINGS_AT_ONCE = 1 << 18
+FAN_OUT = 4096
+CROWD = 8
+FIELDS = {"key": np.int64, "doc_id": np.int64, "note": np.int32, "state": np.uint8}
+# Of the postings of a key that crowds their own batch, one is the witness and the others are settled.
+UNKNOWN, WITNESS, SETTLED = range(3)
+
+Columns = tuple[np.ndarray, ...]
 
 
 class Postings(NamedTuple):
@@ -30,63 +40,86 @@ class Postings(NamedTuple):
 def shared_postings(
     rows: DataFrame, post: Callable[[Iterator[pa.RecordBatch]], Iterator[Postings]], expected: float
 ) -> DataFrame:
-    """``key, doc_id, note`` of the postings that ``post`` makes whose key occurs in two or more documents.
+    """``key, doc_id, note, sharers`` of the postings that ``post`` makes whose key occurs in several documents.
 
-    ``expected`` is their rough number, which sizes the buckets. A key that repeats within a batch
-    sends only one witness to its bucket, so a key of a third of all documents crowds no task.
+    ``rows`` has one row per ``doc_id``, and ``expected`` is the rough number of postings. A key that
+    crowds a batch sends only one witness to its bucket, so a key of a third of all documents overloads
+    no task. ``sharers`` is the number of postings of the key, and null for such a crowded one.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     buckets = partitions * max(1, math.ceil(expected / POSTINGS_AT_ONCE / partitions))
+    spans = [FAN_OUT**hop for hop in reversed(range(max(1, math.ceil(math.log(buckets, FAN_OUT)))))]
+    schema = ", ".join(["bucket int", *(f"{name} binary" for name in FIELDS)])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for postings in post(batches):
-            held.append(postings)
-            count += len(postings.keys)
-            if count >= POSTINGS_AT_ONCE:
-                yield _pack(held, buckets)
-                held, count = [], 0
-        if count:
-            yield _pack(held, buckets)
+        for keys, doc_ids, notes in _pooled(post(batches)):
+            columns = keys.view(np.int64), doc_ids, notes.astype(np.int32), np.full(len(keys), UNKNOWN, np.uint8)
+            yield _pack(columns, buckets, spans[0])
+
+    def forward(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+        return (_pack(columns, buckets, span) for columns in _pooled(map(_unpack, batches)))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in sorted_groups(batches, "bucket"):
-            keys, doc_ids, notes, is_shared = (from_binary(bucket[name], kind).values for name, kind in FIELDS.items())
-            kept = is_shared | _find_shared(keys, doc_ids)[0]
-            yield pa.record_batch({"key": keys[kept], "doc_id": doc_ids[kept], "note": notes[kept]})
-
-    return (
-        rows.mapInArrow(scatter, ", ".join(["bucket int", *(f"{name} binary" for name in FIELDS)]))
-        .repartitionById(partitions, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(gather, "key long, doc_id long, note int")
-    )
-
-
-def _pack(held: list[Postings], buckets: int) -> pa.RecordBatch:
-    keys, doc_ids, notes = map(np.concatenate, zip(*held))
-    keys = keys.view(np.int64)
-    is_shared, witnesses = _find_shared(keys, doc_ids)
-    routes = keys.view(np.uint64).copy()
-    routes[is_shared] = scramble(doc_ids[is_shared])
-    routes[witnesses] = keys.view(np.uint64)[witnesses]
-    bucket = (routes % buckets).astype(np.min_scalar_type(buckets))
+        for keys, doc_ids, notes, states in map(_unpack, sorted_groups(batches, "bucket")):
+            kept, group = _shared_groups(keys, doc_ids, states != UNKNOWN)
+            sharers = pa.array(np.bincount(group)[group], mask=np.bincount(group, states[kept])[group] > 0)
+            yield pa.record_batch({"key": keys[kept], "doc_id": doc_ids[kept], "note": notes[kept], "sharers": sharers})
+
+    # Routes depend on which postings share a batch. The sorts make a task that is run again choose the same.
+    packed = rows.sortWithinPartitions("doc_id").mapInArrow(scatter, schema)
+    for span in spans[1:]:
+        packed = packed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *FIELDS)
+        packed = packed.mapInArrow(partial(forward, span=span), schema)
+    arrived = packed.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
+    return arrived.mapInArrow(gather, "key long, doc_id long, note int, sharers long")
+
+
+def with_sharers(postings: DataFrame) -> DataFrame:
+    """Shared postings with the ``sharers`` of crowded keys counted too."""
+    postings = store(postings)
+    crowded = postings.filter("sharers IS NULL").drop("sharers")
+    counted = lookup_join(crowded, crowded.groupBy("key").agg(F.count("*").alias("sharers")), ["key"], "sharers")
+    return postings.filter("sharers IS NOT NULL").unionByName(counted)
+
+
+def _pooled(parts: Iterator[Columns]) -> Iterator[Columns]:
+    held, count = [], 0
+    for columns in parts:
+        held.append(columns)
+        count += len(columns[0])
+        if count >= POSTINGS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _pack(columns: Columns, buckets: int, span: int) -> pa.RecordBatch:
+    """A row for each run of ``span`` buckets. Settled postings need meet no others, and go by their document."""
+    keys, doc_ids, _, states = columns
+    unsettled = np.flatnonzero(states != SETTLED)
+    shared, group = _shared_groups(keys[unsettled], doc_ids[unsettled], states[unsettled] == WITNESS)
+    in_crowd = np.bincount(group)[group] > CROWD
+    states[unsettled[shared[in_crowd]]] = np.where(run_starts(group[in_crowd]), WITNESS, SETTLED)
+    routes, settled = keys.view(np.uint64).copy(), np.flatnonzero(states == SETTLED)
+    routes[settled] = scramble(doc_ids[settled])
+    bucket = (routes % buckets // span).astype(np.min_scalar_type(buckets // span))
     order = np.argsort(bucket, kind="stable")
     firsts = np.flatnonzero(run_starts(bucket[order]))
-    offsets = np.append(firsts, len(order))
-    fields = (keys, doc_ids, notes.astype(np.int32), is_shared)
-    packed = [Ragged(field[order], offsets).to_binary() for field in fields]
+    packed = [Ragged(column[order], np.append(firsts, len(order))).to_binary() for column in columns]
     return pa.record_batch([pa.array(bucket[order[firsts]], pa.int32()), *packed], ["bucket", *FIELDS])
 
 
-def _find_shared(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which postings have a key of several documents, and the place of one posting of each such key."""
+def _unpack(rows: pa.RecordBatch | pa.Table) -> Columns:
+    return tuple(from_binary(rows[name], kind).values for name, kind in FIELDS.items())
+
+
+def _shared_groups(keys: np.ndarray, doc_ids: np.ndarray, is_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings whose key has several documents, or one known to be shared, by key; and a number for each key."""
     order = np.argsort(keys)
     is_first = run_starts(keys[order])
+    possible = np.flatnonzero(~(is_first & np.roll(is_first, -1)) | is_known[order])
+    order, is_first = order[possible], is_first[possible]
     group = np.cumsum(is_first)
-    group_is_shared = np.zeros(len(keys) + 1, bool)
-    group_is_shared[group[run_starts(doc_ids[order]) & ~is_first]] = True
-    in_order = group_is_shared[group]
-    is_shared = np.zeros(len(keys), bool)
-    is_shared[order[in_order]] = True
-    return is_shared, order[in_order & is_first]
+    is_shared = np.bincount(group, run_starts(doc_ids[order]) & ~is_first | is_known[order])[group] > 0
+    return order[is_shared], group[is_shared]

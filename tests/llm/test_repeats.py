@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm import repeats
+from statloom.llm import postings, repeats
 from statloom.llm.suffix_arrays import common_prefixes, suffix_array
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, copies_of_all_kinds, prose, with_clashing_columns
 
@@ -53,9 +53,13 @@ def test_exactly_the_bytes_of_earlier_windows_are_removed(frame):
 def test_windows_are_merged_across_tiny_shards(frame, monkeypatch, width, crowded):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 150)
     monkeypatch.setattr(repeats, "CROWDED_ANCHOR", crowded)
+    monkeypatch.setattr(postings, "POSTINGS_AT_ONCE", 40)
+    monkeypatch.setattr(postings, "FAN_OUT", 4)
     common = prose("common", 20)
     texts = [f"{prose(at % 9, 5)} {common[: 30 + at]} {prose(at % 7, 4)}" for at in range(70)]
-    texts += [common[:49], common[:25], common[25:50], "\0" * 60, "\0" * 55 + "é", "漢" * 30, "字" + "漢" * 17, *ODD_TEXTS * 2]
+    texts += [
+        common[:49], common[:25], common[25:50], "\0" * 60, "\0" * 55 + "é", "漢" * 30, "字" + "漢" * 17, *ODD_TEXTS * 2
+    ]
     rows = [(at * 37 % 101, text) for at, text in enumerate(texts)]
     assert found(frame(rows, DOCUMENTS), width) == by_dictionary(rows, width)
 
