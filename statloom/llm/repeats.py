@@ -4,7 +4,8 @@ A window is a string of ``width`` bytes. Its anchor is the least hash among its
 substrings, so equal windows have equal anchors and about ten windows in a row have the same one.
 
 1. Anchors select and place text, and decide nothing: a window whose anchor no other document has
-   cannot repeat and enters no shard, and documents with the same least anchor share a shard.
+   cannot repeat and enters no shard. The other text is cut at anchors into passages, and those with
+   the same least anchor, such as copies, share a shard.
 2. Each shard's suffix array and common prefixes show which windows repeat within the shard.
 3. What is left is dealt out by anchor into a second row of shards, which are indexed likewise. The
    windows of an anchor that runs on from one shard into the next are merged by binary search.
@@ -31,6 +32,7 @@ from statloom.llm.arrays import (
     run_starts,
     running_sum,
     scramble,
+    text_slices,
 )
 from statloom.llm.execution import identified_texts, shuffle_partitions, store
 from statloom.llm.postings import Postings, shared_postings
@@ -40,7 +42,8 @@ from statloom.scratch import discard
 
 SHARD_BYTES = 1 << 17
 ANCHOR_CHOICES = 19
-CROWDED_ANCHOR = 512
+ANCHORS_PER_PASSAGE = 32
+CROWDED_ANCHOR = 8192
 SPANS = "array<struct<start: long, stop: long>>"
 
 
@@ -162,7 +165,7 @@ def _shared_anchors(texts: DataFrame, width: int) -> DataFrame:
                 yield Postings(scramble(anchors[firsts[run]]), runs["doc_id"][run], starts)
 
     size = texts.agg(F.zeroifnull(F.sum(F.length("bytes")))).first()[0]
-    return shared_postings(texts, post, 2 * size / (min(ANCHOR_CHOICES, width) + 1))
+    return shared_postings(texts.withColumn("start", F.lit(0)), post, 2 * size / (min(ANCHOR_CHOICES, width) + 1))
 
 
 def _search_within_shards(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
@@ -170,31 +173,52 @@ def _search_within_shards(texts: DataFrame, anchors: DataFrame, width: int) -> D
 
     The key is the anchor. The windows of a crowded anchor are keyed one by one, which splits its group.
     """
-    uses = anchors.groupBy("key").count().filter(F.col("count") > CROWDED_ANCHOR)
+    suspects = anchors.filter(F.col("sharers").isNull() | (F.col("sharers") > CROWDED_ANCHOR))
+    uses = suspects.groupBy("key").count().filter(F.col("count") > CROWDED_ANCHOR)
     most_used = store(uses.orderBy(F.desc("count")).limit(MOST_USED_KEYS)).toArrow()["key"].to_numpy()
     crowded = texts.sparkSession.sparkContext.broadcast(np.sort(np.append(most_used, 0)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts = batch["marks"].value_parent_indices().to_numpy(), batch["marks"].flatten().to_numpy()
-            for shard in _shards(batch, width, merge_intervals(rows, starts, starts + ANCHOR_CHOICES)):
+            for shard in _shards(batch, width):
                 repeated = WindowIndex(shard).repeats()
                 firsts, spans = shard.runs(repeated)
                 nothing = {"key": pa.nulls(len(firsts), pa.int64()), "bytes": pa.nulls(len(firsts), pa.binary())}
                 yield pa.record_batch(spans | nothing)
                 yield _keyed_passages(shard, shard.has_window() & ~repeated, crowded.value)
 
-    marks = anchors.groupBy("doc_id").agg(F.collect_list("note").alias("marks"), F.min("key").alias("home"))
-    # Copies meet under their least anchor. The second key spreads the copies of a crowded one.
-    homes = F.broadcast(texts.sparkSession.createDataFrame(pa.table({"home": most_used})).selectExpr("*", "1 AS spread"))
-    placed = texts.join(marks.join(homes, "home", "left"), "doc_id").repartition(
-        shuffle_partitions(texts.sparkSession), "home", F.col("spread") * F.col("doc_id")
-    )
-    return placed.sortWithinPartitions("home", "doc_id").mapInArrow(
+    # Any shard will do for any passage, so the copies of a crowded one may be split over tasks.
+    placed = _shared_passages(texts, anchors, width).hint("rebalance", "home")
+    return placed.sortWithinPartitions("home", "doc_id", "start").mapInArrow(
         search, "doc_id long, start long, stop long, key long, bytes binary"
     )
 
 
+def _shared_passages(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
+    """``doc_id, start, home, bytes``: passages that hold all windows of shared anchors, ``home`` being their least."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data in text_slices(batch["bytes"]):
+                yield cut_slice(batch[rows], data)
+
+    def cut_slice(batch: pa.RecordBatch, data: Ragged) -> pa.RecordBatch:
+        rows, marks = batch["marks"].value_parent_indices().to_numpy(), batch["marks"].flatten().to_numpy()
+        places, keys = np.divmod(np.sort(marks + (data.offsets[rows] << 32)), 1 << 32)
+        after_gap = run_starts(rows) | (np.diff(places, prepend=0) > ANCHOR_CHOICES)
+        firsts = np.flatnonzero(after_gap | (keys % ANCHORS_PER_PASSAGE == 0) & run_starts(keys))
+        # A run of windows ends where the next begins, or else is taken to be as long as a run can be.
+        run_ends = np.where(np.roll(after_gap, -1), places + ANCHOR_CHOICES, np.roll(places, -1))
+        starts, rows = places[firsts], rows[firsts]
+        ends = np.minimum(np.maximum.reduceat(run_ends, firsts) + width - 1, data.offsets[rows + 1])
+        columns = {"doc_id": batch["doc_id"].take(rows), "start": starts - data.offsets[rows]}
+        passages = Ragged(data.values[concatenated_ranges(starts, ends)], running_sum(ends - starts))
+        return pa.record_batch(columns | {"home": np.minimum.reduceat(keys, firsts), "bytes": passages.to_binary()})
+
+    marks = anchors.groupBy("doc_id").agg(F.expr("collect_list(shiftleft(bigint(note), 32) | key >>> 44) AS marks"))
+    return texts.join(marks, "doc_id").mapInArrow(cut, "doc_id long, start long, home long, bytes binary")
+
+
 def _keyed_passages(shard: Shard, chosen: np.ndarray, crowded: np.ndarray) -> pa.RecordBatch:
     data = shard.passages.values
     keys = scramble(_anchors(shard)).view(np.int64)
@@ -214,7 +238,6 @@ def _search_across_shards(passages: DataFrame, width: int) -> DataFrame:
         open_key, carried = None, None
         for batch in batches:
             for shard in _shards(batch, width):
-                shard = shard._replace(starts=shard.starts + batch["start"].to_numpy()[shard.rows])
                 index, keys = WindowIndex(shard), batch["key"].to_numpy()[shard.rows]
                 if keys[0] == open_key:
                     carried = index.continue_from(carried, keys == open_key)
@@ -226,16 +249,14 @@ def _search_across_shards(passages: DataFrame, width: int) -> DataFrame:
     return dealt.sortWithinPartitions("key", "doc_id", "start").mapInArrow(search, "doc_id long, start long, stop long")
 
 
-def _shards(batch: pa.RecordBatch, width: int, windows: tuple[np.ndarray, ...] | None = None) -> Iterator[Shard]:
-    """Shards that hold the given ranges of window starts (rows, firsts, ends), or else all windows."""
-    texts, doc_ids = from_binary(batch["bytes"]), batch["doc_id"].to_numpy()
-    rows, firsts, ends = windows or (np.arange(len(batch)), np.zeros(len(batch), np.int64), texts.sizes)
-    interval, firsts, ends = cut_intervals(firsts, np.minimum(ends, texts.sizes[rows] - width + 1), SHARD_BYTES)
-    rows, sizes = rows[interval], ends - firsts + width - 1
+def _shards(batch: pa.RecordBatch, width: int) -> Iterator[Shard]:
+    """Shards that hold each window of a batch of ``doc_id, start, bytes`` once. Long passages are cut with overlap."""
+    texts, doc_ids, starts = from_binary(batch["bytes"]), batch["doc_id"].to_numpy(), batch["start"].to_numpy()
+    rows, firsts, ends = cut_intervals(np.zeros(len(batch), np.int64), texts.sizes - width + 1, SHARD_BYTES)
+    sizes, places, starts = ends - firsts + width - 1, texts.offsets[rows] + firsts, starts[rows] + firsts
     for run in bounded_runs(sizes, SHARD_BYTES):
-        places = texts.offsets[rows[run]] + firsts[run]
-        data = texts.values[concatenated_ranges(places, places + sizes[run])]
-        yield Shard(Ragged(data, running_sum(sizes[run])), rows[run], doc_ids[rows[run]], firsts[run], width)
+        data = texts.values[concatenated_ranges(places[run], places[run] + sizes[run])]
+        yield Shard(Ragged(data, running_sum(sizes[run])), rows[run], doc_ids[rows[run]], starts[run], width)
 
 
 def _anchors(shard: Shard) -> np.ndarray:
