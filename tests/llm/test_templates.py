@@ -66,7 +66,8 @@ def test_copies_versions_and_shared_lines_are_not_template():
 
 def test_blocks_are_decoded_and_collapsed():
     html = """<article><h1> A&amp;B\n&#233; </h1><p><b>un<i>broken<br><p>one<br>two <!-- <p>no --> 1 < 2
-        <a title="a>b" href=x>link</a><span class=ad>buy</span></p>loose<br> <br>ends<ul><li>a<li>b</ul><p hidden>no</p>"""
+        <a title="a>b" href=x>link</a><span class=ad>buy</span></p>loose<br> <br>ends
+        <ul><li>a<li>b</ul><p hidden>no</p>"""
     assert site_texts([html]) == ["A&B é\n\nunbroken\n\none two 1 < 2 link\n\nloose\n\nends\n\na\n\nb"]
 
 
