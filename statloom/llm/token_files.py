@@ -16,8 +16,7 @@ from statloom.llm.files import folder_uri, new_folder, opened, written
 from statloom.llm.planes import Layout, PlaneReader, write_planes
 from statloom.llm.tokenizing import TextEncoder, with_end_id
 
-ENCODED_BYTES = 4 << 20
-DECODED_IDS = 2 << 20
+DECODED_IDS = 1 << 19
 
 
 def write_token_files(
@@ -41,7 +40,7 @@ def write_token_files(
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         for batch in batches:
-            for rows, texts in text_slices(batch["text"], ENCODED_BYTES):
+            for rows, texts in text_slices(batch["text"]):
                 yield batch["doc_id"][rows], with_end_id(shared.value["encoder"].encode(texts), end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,6 +56,7 @@ def write_token_files(
     ordered = texts.repartitionByRange(shuffle_partitions(spark), by_id).sortWithinPartitions(by_id, "text")
     files = store(ordered.mapInArrow(write, "shard long, file string, n_documents long, n_tokens long"))
     shared.unpersist()
+    # One task sees the whole manifest, which has a row per file.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")

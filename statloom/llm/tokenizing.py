@@ -1,17 +1,24 @@
 """Encoding texts with the ``tokenizers`` library, which sees each distinct word only once."""
 
 import json
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from statloom.llm.arrays import Ragged, from_binary, is_space, running_sum
+from statloom.llm.piece_cache import PieceCache, piece_keys
 
-CACHED_PIECES = 1 << 20
-LONGEST_CACHED_PIECE = 48
-PIECES_PER_CALL = 256
+# Pieces that a byte-level tokenizer is sure not to split further: Latin or Cyrillic letters after at most a space.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# A byte that UTF-8 never uses, so that no token spans it.
+DIVIDER = 0xFF
+WORDS_PER_CALL = 32
+# The marks that lie between the space and the digits in ASCII.
+PUNCTUATION = "!\"#$%&'()*+,-./"
+ID_LISTS = pa.large_list(pa.uint32())
 
 
 class TextEncoder:
@@ -26,36 +33,46 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.can_cut = _ends_tokens_with_words(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
+        self.cache = PieceCache()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, as unsigned 32-bit numbers."""
         if not self.can_cut:
-            strings = [text.decode(errors="replace") for text in texts.to_binary().to_pylist()]
-            ids = [found.ids for found in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            return from_binary(pa.array([np.array(row, np.uint32).tobytes() for row in ids]), np.uint32)
+            return self._encode_texts(texts.to_binary())
         opens = np.append(_word_ends(texts.values), True)
         opens[texts.offsets] = True
         bounds = np.flatnonzero(opens)
-        pieces = Ragged(texts.values, bounds).to_binary().dictionary_encode()
-        encoded = self._lookup(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = from_binary(pa.array(encoded, pa.large_binary()).take(pieces.indices), np.uint32)
+        if self.cache.is_full():
+            self.cache = PieceCache()
+        keys = piece_keys(texts.values, bounds)
+        entries = self.cache.find(keys)
+        missed = np.flatnonzero(entries == 0)
+        unknown = Ragged(texts.values, bounds).to_binary().take(missed).dictionary_encode()
+        examples, numbers = np.empty(len(unknown.dictionary), np.int64), unknown.indices.to_numpy()
+        examples[numbers] = missed
+        is_plain = pc.match_substring_regex(unknown.dictionary.view(pa.string()), PLAIN_WORD)
+        is_plain, added = is_plain.to_numpy(zero_copy_only=False), np.empty_like(examples)
+        for chosen, encode in ((is_plain, self._encode_words), (~is_plain, self._encode_texts)):
+            first = self.cache.add(keys[:, examples[chosen]], encode(unknown.dictionary.filter(chosen)))
+            added[chosen] = np.arange(first, self.cache.count)
+        entries[missed] = added[numbers]
+        ids = self.cache.ids_of(entries)
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
-    def _lookup(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        encoded = list(map(self.known.get, pieces))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], PIECES_PER_CALL):
-            words = [pieces[place].decode(errors="replace") for place in places]
-            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, np.uint32)
-            packed, bounds = ids.tobytes(), np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * ids.itemsize
-            for place, (first, last) in zip(places, pairwise(bounds.tolist())):
-                encoded[place] = packed[first:last]
-                if len(pieces[place]) <= LONGEST_CACHED_PIECE:
-                    self.known[pieces[place]] = encoded[place]
-        return encoded
+    def _encode_texts(self, texts: pa.Array) -> Ragged:
+        strings = (text.decode(errors="replace") for text in texts.to_pylist())
+        ids = pa.array([self.tokenizer.encode(text, add_special_tokens=False).ids for text in strings], ID_LISTS)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Plain words go straight to the tokenizer's model, many at a call with dividers between them."""
+        divided = with_end_id(from_binary(words), DIVIDER)
+        spelled = _byte_characters()[divided.values].tobytes().decode("utf-16-le")
+        cuts = [*divided.offsets[:-1:WORDS_PER_CALL].tolist(), len(spelled)]
+        tokens = (self.tokenizer.model.tokenize(spelled[first:last]) for first, last in pairwise(cuts))
+        ids = np.array([token.id for found in tokens for token in found], np.uint32)
+        ends = np.flatnonzero(ids == self.tokenizer.token_to_id(chr(DIVIDER)))
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def with_end_id(ids: Ragged, end_id: int) -> Ragged:
@@ -63,27 +80,42 @@ def with_end_id(ids: Ragged, end_id: int) -> Ragged:
     return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), running_sum(ids.sizes + 1))
 
 
+def _byte_characters() -> np.ndarray:
+    """How byte-level vocabularies spell bytes: a visible one as itself, the others in order from U+0100."""
+    is_hidden = np.array([code == 0x20 or not chr(code).isprintable() for code in range(256)])
+    return np.where(is_hidden, 255 + np.cumsum(is_hidden), np.arange(256)).astype("<u2")
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Which bytes surely start a token: white space after a visible character, a stop or comma after a letter."""
+    """Which bytes surely start a token.
+
+    These are white space after a visible character, the letter after one such line feed, and
+    punctuation after a letter.
+    """
     spaces, ends = is_space(data), np.zeros(len(data), bool)
     is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-    is_stop = (data == ord(".")) | (data == ord(","))
+    is_stop = data - np.uint8(ord(PUNCTUATION[0])) < len(PUNCTUATION)
     # In UTF-8 all white space beyond ASCII starts with C2, for two bytes, or with E1 to E3, for three.
     is_visible = data > 0x20
     is_visible[1:] &= data[:-1] != 0xC2
     is_visible[2:] &= data[:-2] - np.uint8(0xE1) > 2
     ends[1:] = spaces[1:] & is_visible[:-1] | is_stop[1:] & is_letter[:-1]
+    ends[1:] |= is_letter[1:] & (data[:-1] == ord("\n")) & ends[:-1]
     return ends
 
 
 def _ends_tokens_with_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or definition["model"].get("dropout"))
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
-            for token in definition["added_tokens"]
-        )
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or any(map(model.get, options)))
+        and [token for token in model["vocab"] if chr(DIVIDER) in token] == [chr(DIVIDER)]
+        and all(map(_lies_within_a_piece, definition["added_tokens"]))
     )
+
+
+def _lies_within_a_piece(token: dict) -> bool:
+    content, reaches_out = token["content"], token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not (reaches_out or content.isalpha() or any(mark.isspace() or mark in PUNCTUATION for mark in content))
