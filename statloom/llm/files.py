@@ -1,6 +1,7 @@
 """Files in formats of their own, streamed by tasks to and from any store that PyArrow reaches."""
 
 import io
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -32,7 +33,7 @@ def folder_uri(spark: SparkSession, location: str) -> str:
 @contextmanager
 def written(uri: str) -> Iterator[BinaryIO]:
     """A file that gets its name only once it is whole, so a lost or repeated task never leaves half of it."""
-    filesystem, path = FileSystem.from_uri(uri)
+    filesystem, path = _resolve(uri)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid4().hex}"
     stream = filesystem.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
@@ -47,5 +48,10 @@ def written(uri: str) -> Iterator[BinaryIO]:
 
 def opened(uri: str) -> io.BufferedReader:
     """A file for reading and seeking."""
-    filesystem, path = FileSystem.from_uri(uri)
+    filesystem, path = _resolve(uri)
     return io.BufferedReader(filesystem.open_input_file(path), BUFFER_BYTES)
+
+
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop and PyArrow spell the scheme of S3 differently."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
