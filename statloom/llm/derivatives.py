@@ -51,7 +51,7 @@ def build_derivatives(spark: SparkSession, archives: str, folder: str) -> DataFr
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
     listing = spark.read.load(archives, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    paths = listing.select("path").repartition(shuffle_partitions(spark))
+    paths = listing.select("path").repartitionByRange(shuffle_partitions(spark), "path")
     paths.mapInArrow(derive, schema).write.parquet(f"{folder}/index", compression="zstd")
     return spark.read.schema(schema).parquet(f"{folder}/index")
 

@@ -1,17 +1,24 @@
 """What an archived HTTP response says: its headers, its plain text and its links."""
 
 import codecs
+import operator
 import re
 import zlib
+from itertools import repeat
 from typing import NamedTuple
 
-from statloom.llm.html_blocks import BLOCKS, MARKUP, attributes, decode_references
+from statloom.llm.html_blocks import BLOCKS, MARKUP, decode_references
 from statloom.llm.warc import Headers, by_name, parse_headers
 
 STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})")
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,12})(?:[ ;][^\n]*)?\r?\n")
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.-]+)""", re.IGNORECASE)
+TITLE = re.compile(r"<title(?:\s[^<>]*)?>([^<]*)", re.IGNORECASE)
+TARGET = re.compile(r"""\shref\s*=\s*(?:"([^"]+)"|'([^']+)'|([^\s"']+))""", re.IGNORECASE)
+# HTML has no use for the null character, so it can stand for the tags that end a line.
+BREAK = "\0"
+BREAKS = {spelling: BREAK for tag in BLOCKS | {"br"} for spelling in (tag, tag.upper(), tag.capitalize())}
 # How far into a page browsers look for its encoding.
 SNIFFED_BYTES = 1024
 LARGEST_INFLATED = 256 << 20
@@ -58,23 +65,14 @@ def read_content(response: Response) -> Content | None:
 
 
 def _html_content(html: str) -> Content:
-    blocks, parts, links, title, done = [], [], [], None, 0
-    for match in MARKUP.finditer(html):
-        start, end = match.span()
-        if start > done:
-            parts.append(decode_references(html[done:start]))
-        done = end
-        raw_tag, is_end, tag, rest = match.groups()
-        tag = (tag or raw_tag or "").lower()
-        if parts and (tag in BLOCKS or tag == "br"):
-            blocks.append(parts)
-            parts = []
-        elif tag == "a" and not is_end and (target := attributes(rest).get("href")):
-            links.append(decode_references(target))
-        elif tag == "title" and raw_tag and title is None:
-            title = _one_line(decode_references(re.sub(r"(?i)^[^>]*>|</title\s*>$", "", match[0])))
-    blocks.append([*parts, decode_references(html[done:])])
-    return Content("\n".join(filter(None, (_one_line("".join(parts)) for parts in blocks))), title, tuple(links))
+    parts = MARKUP.split(html.replace(BREAK, ""))
+    texts, tags, tag_attributes = (parts[first :: MARKUP.groups + 1] for first in (0, 3, 4))
+    visible = "".join(map(operator.add, texts, map(BREAKS.get, [*tags, None], repeat(""))))
+    lines = map(_one_line, filter(None, decode_references(visible).split(BREAK)))
+    targets = (TARGET.search(rest) for tag, rest in zip(tags, tag_attributes) if rest and tag in "aA")
+    links = tuple(decode_references(target[target.lastindex]) for target in targets if target)
+    title = TITLE.search(html)
+    return Content("\n".join(filter(None, lines)), title and _one_line(decode_references(title[1])), links)
 
 
 def _one_line(text: str) -> str:

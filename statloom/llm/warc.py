@@ -1,11 +1,9 @@
 """Records of the WARC format (ISO 28500), and archives of them written by Spark."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
-import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -21,6 +19,8 @@ from statloom.llm.files import new_folder, written
 VERSION = b"WARC/1.1"
 LONGEST_LINE = 1 << 20
 GZIP_LEVEL, GZIP_FORMAT = 1, 31
+READ_BYTES = 1 << 15
+FOLD = re.compile(r"\r?\n[ \t]+")
 
 Headers = list[tuple[str, str]]
 
@@ -40,8 +40,9 @@ def by_name(headers: Headers) -> dict[str, str]:
 
 def parse_headers(lines: bytes) -> Headers:
     """Lines of ``Name: value``. An indented line continues the one before, and others are ignored."""
-    unfolded = re.sub(r"\r?\n[ \t]+", " ", lines.decode(errors="replace"))
-    pairs = (line.partition(":") for line in unfolded.split("\n"))
+    text = lines.decode(errors="replace")
+    unfolded = FOLD.sub(" ", text) if "\n " in text or "\n\t" in text else text
+    pairs = [line.partition(":") for line in unfolded.split("\n")]
     return [(name.strip(), value.strip()) for name, colon, value in pairs if colon]
 
 
@@ -61,12 +62,13 @@ def digest_holds(labelled: str | None, data: bytes) -> bool | None:
 
 def record_id(*names: object) -> str:
     """An id that depends only on the names, so that a task which is run again writes the same records."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr(names))}>"
+    code = hashlib.sha1(repr(names).encode()).hexdigest()
+    return f"<urn:uuid:{code[:8]}-{code[8:12]}-5{code[13:16]}-8{code[17:20]}-{code[20:32]}>"
 
 
 def serialize(headers: list[tuple[str, str | None]], block: bytes) -> bytes:
     """A record as a gzip member of its own, which a reader can seek to. Headers without a value are left out."""
-    lines = [f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in headers if value is not None]
+    lines = [f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in headers if value]
     head = "\r\n".join(["", *lines, f"Content-Length: {len(block)}", "", ""]).encode()
     return zlib.compress(b"".join([VERSION, head, block, b"\r\n\r\n"]), GZIP_LEVEL, GZIP_FORMAT)
 
@@ -77,7 +79,7 @@ def read_records(source: io.BufferedReader) -> Iterator[Record]:
     Bytes between records are skipped. A record without a usable length is ``malformed``, and reading
     goes on with the next. A file that ends early or cannot be decompressed ends with a ``truncated`` one.
     """
-    stream = gzip.GzipFile(fileobj=source, mode="rb") if source.peek(2)[:2] == b"\x1f\x8b" else source
+    stream = io.BufferedReader(_Members(source), READ_BYTES) if source.peek(2)[:2] == b"\x1f\x8b" else source
     headers: Headers = []
     try:
         while line := stream.readline(LONGEST_LINE):
@@ -88,13 +90,13 @@ def read_records(source: io.BufferedReader) -> Iterator[Record]:
                 lines.append(line)
             headers = parse_headers(b"".join(lines))
             length = by_name(headers).get("content-length", "")
-            if re.fullmatch("[0-9]{1,18}", length):
+            if length.isdecimal() and len(length) < 19:
                 block = _read_up_to(stream, int(length))
                 yield Record(headers, block, None if len(block) == int(length) else "truncated")
             else:
                 yield Record(headers, b"", "malformed")
             headers = []
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield Record(headers, b"", "truncated")
 
 
@@ -120,6 +122,29 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     return store(whole.mapInArrow(write, "file string, n_records long"))
 
 
+class _Members(io.RawIOBase):
+    """Concatenated gzip members. No read goes past the end of one, so damage costs no record before it."""
+
+    def __init__(self, source: io.BufferedReader):
+        self.source, self.inflater, self.pending = source, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (packed := self.pending or self.source.read(READ_BYTES)) or self.inflater:
+            inflater = self.inflater or zlib.decompressobj(GZIP_FORMAT)
+            data = inflater.decompress(packed, len(buffer))
+            self.inflater = None if inflater.eof else inflater
+            self.pending = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+            if self.inflater and not packed:
+                raise EOFError
+        return 0
+
+
 def _read_up_to(stream: io.BufferedIOBase, length: int) -> bytes:
     """Read in steps, so that a damaged length allocates no more than the file holds."""
     parts = []
