@@ -8,7 +8,7 @@ repeated rows or an empty table.
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.llm.decontamination import drop_contaminated, find_contamination
-from statloom.llm.execution import store
+from statloom.llm.execution import in_small_batches, store
 from statloom.llm.linking import keep_one_per_group
 from statloom.llm.mixing import cycling_weights, mixed_documents, plan_mix, word_count
 from statloom.llm.partenum import jaccard_groups
@@ -19,7 +19,7 @@ from statloom.sources.tables import read_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier rejects. A null text is judged as an empty one."""
-    return quality_model(docs, sf_dir).keep_good(docs, GOOD_SCORE)
+    return in_small_batches(quality_model(docs, sf_dir).keep_good(docs, GOOD_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, so that sources weigh 1, 2 and 3 in turn. Rows without words go."""
-    return mixed_documents(plan_mix(docs, cycling_weights(docs), word_count("text")))
+    return in_small_batches(mixed_documents(plan_mix(docs, cycling_weights(docs), word_count("text"))))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:

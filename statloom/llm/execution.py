@@ -11,15 +11,25 @@ from pyspark.sql import functions as F
 from statloom.llm.arrays import run_starts
 from statloom.operators.skew import broadcast_if_small
 from statloom.scratch import materialize
+from statloom.session import in_session, side_session
 
-STEP_SETTINGS = {
+# Rows are whole texts, so batches of the usual length would take tens of megabytes each.
+BATCH_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+STEP_SETTINGS = BATCH_SETTINGS | {
     # Once a step's result is stored, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows in a copy of their session that hands texts to Python a few megabytes at a time."""
+    return in_session(rows, side_session(rows.sparkSession, BATCH_SETTINGS))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute a step into the shared folder, free its shuffle files and return a scan of its rows."""
     return materialize(rows, STEP_SETTINGS)
