@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from statloom.llm.arrays import Ragged, from_binary, run_starts, scramble
 from statloom.llm.execution import shuffle_partitions, sorted_groups, store
-from statloom.operators.skew import lookup_join
+from statloom.operators.skew import Lookup
 
 POSTINGS_AT_ONCE = 1 << 18
 FAN_OUT = 4096
@@ -77,9 +77,9 @@ def shared_postings(
 def with_sharers(postings: DataFrame) -> DataFrame:
     """Shared postings with the ``sharers`` of crowded keys counted too."""
     postings = store(postings)
-    crowded = postings.filter("sharers IS NULL").drop("sharers")
-    counted = lookup_join(crowded, crowded.groupBy("key").agg(F.count("*").alias("sharers")), ["key"], "sharers")
-    return postings.filter("sharers IS NOT NULL").unionByName(counted)
+    crowds = postings.filter("sharers IS NULL").groupBy("key").count()
+    counted = Lookup(crowds, ["key"], "count").join(postings, "left")
+    return counted.withColumn("sharers", F.coalesce("sharers", "count")).drop("count")
 
 
 def _pooled(parts: Iterator[Columns]) -> Iterator[Columns]:
