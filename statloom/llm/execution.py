@@ -1,6 +1,7 @@
 """What the corpus operators share: stored steps, document keys and groups that stream through a task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statloom.llm.arrays import run_starts
 from statloom.operators.skew import broadcast_if_small
-from statloom.scratch import materialize
+from statloom.scratch import materialize, scratch_scope
 from statloom.session import in_session, side_session
 
 # Rows are whole texts, so batches of the usual length would take tens of megabytes each.
@@ -35,6 +36,19 @@ def store(rows: DataFrame) -> DataFrame:
     return materialize(rows, STEP_SETTINGS)
 
 
+def keeping_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result and free the tables that it stored on the way."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with scratch_scope() as tables:
+            result = store(job(*arguments, **options))
+            tables.remove(result)
+        return result
+
+    return run
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

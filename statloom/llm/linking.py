@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from statloom.llm.arrays import Ragged, from_binary, run_starts
 from statloom.llm.execution import (
     identified_texts,
+    keeping_only_its_result,
     shuffle_partitions,
     sorted_groups,
     store,
@@ -43,6 +44,7 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
+@keeping_only_its_result
 def duplicate_groups(
     docs: DataFrame, width: int, threshold: float, signatures: Callable[[DataFrame, int, int], DataFrame]
 ) -> DataFrame:
