@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.arrow import concatenated_ranges
+from statloom.functions.arrow import concatenated_ranges, from_matrix
 from statloom.llm.arrays import (
     GOLDEN,
     LOW_BYTES,
@@ -44,9 +44,21 @@ SHARD_BYTES = 1 << 17
 ANCHOR_CHOICES = 19
 ANCHORS_PER_PASSAGE = 32
 CROWDED_ANCHOR = 8192
+# Spans of one size that begin at several places of a document.
+COPIES = "doc_id long, starts array<long>, size long"
 SPANS = "array<struct<start: long, stop: long>>"
 
 
+class Runs(NamedTuple):
+    """Consecutive windows: their position in the shard, their input row, and the bytes that they cover."""
+
+    positions: np.ndarray
+    rows: np.ndarray
+    doc_ids: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
 class Shard(NamedTuple):
     """Passages of documents side by side, with each one's input row, document and start in it."""
 
@@ -62,15 +74,15 @@ class Shard(NamedTuple):
         whole[concatenated_ranges(ends - self.width + 1, ends)] = False
         return whole
 
-    def runs(self, chosen: np.ndarray, labels: np.ndarray | None = None) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Runs of chosen windows with one label: their first positions, and their bytes in the documents."""
+    def runs(self, chosen: np.ndarray, labels: np.ndarray | None = None) -> Runs:
+        """The runs of chosen windows that have one label."""
         breaks = run_starts(chosen) if labels is None else run_starts(chosen) | run_starts(labels)
         breaks[self.passages.offsets[:-1]] = True
         bounds = np.append(np.flatnonzero(breaks), len(chosen))
         firsts, counts = bounds[:-1][chosen[bounds[:-1]]], np.diff(bounds)[chosen[bounds[:-1]]]
         passage = np.searchsorted(self.passages.offsets, firsts, "right") - 1
         starts = self.starts[passage] + firsts - self.passages.offsets[passage]
-        return firsts, {"doc_id": self.doc_ids[passage], "start": starts, "stop": starts + counts + self.width - 1}
+        return Runs(firsts, self.rows[passage], self.doc_ids[passage], starts, counts + self.width - 1)
 
 
 class SortedWindows(NamedTuple):
@@ -138,8 +150,8 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     sifted = store(_search_within_shards(texts, anchors, width))
     across = _search_across_shards(sifted.filter("bytes IS NOT NULL"), width)
     found = across.unionByName(sifted.filter("bytes IS NULL").select(across.columns))
-    listed = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    spans = store(listed.select("doc_id", _merged("starts", "stops").alias("spans")))
+    listed = found.groupBy("doc_id").agg(F.collect_list(F.struct("starts", "size")).alias("copies"))
+    spans = store(listed.select("doc_id", _merged("copies").alias("spans")))
     discard(anchors, sifted)
 
     gaps = """zip_with(array_prepend(spans.stop, 0L), array_append(spans.start, bigint(length(bytes))),
@@ -160,9 +172,9 @@ def _shared_anchors(texts: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for shard in _shards(batch, width):
                 anchors = _anchors(shard)
-                firsts, runs = shard.runs(shard.has_window(), anchors)
-                run, starts, _ = cut_intervals(runs["start"], runs["stop"] - width + 1, ANCHOR_CHOICES)
-                yield Postings(scramble(anchors[firsts[run]]), runs["doc_id"][run], starts)
+                runs = shard.runs(shard.has_window(), anchors)
+                run, starts, _ = cut_intervals(runs.starts, runs.starts + runs.sizes - width + 1, ANCHOR_CHOICES)
+                yield Postings(scramble(anchors[runs.positions[run]]), runs.doc_ids[run], starts)
 
     size = texts.agg(F.zeroifnull(F.sum(F.length("bytes")))).first()[0]
     return shared_postings(texts.withColumn("start", F.lit(0)), post, 2 * size / (min(ANCHOR_CHOICES, width) + 1))
@@ -182,15 +194,16 @@ def _search_within_shards(texts: DataFrame, anchors: DataFrame, width: int) -> D
         for batch in batches:
             for shard in _shards(batch, width):
                 repeated = WindowIndex(shard).repeats()
-                firsts, spans = shard.runs(repeated)
-                nothing = {"key": pa.nulls(len(firsts), pa.int64()), "bytes": pa.nulls(len(firsts), pa.binary())}
-                yield pa.record_batch(spans | nothing)
-                yield _keyed_passages(shard, shard.has_window() & ~repeated, crowded.value)
+                runs = shard.runs(repeated)
+                spans = {"doc_id": runs.doc_ids, "starts": from_matrix(runs.starts[:, None]), "size": runs.sizes}
+                nulls = pa.nulls(len(runs.sizes))
+                yield pa.record_batch(spans | {"key": nulls.cast(pa.int64()), "bytes": nulls.cast(pa.binary())})
+                yield from _keyed_passages(shard, shard.has_window() & ~repeated, crowded.value)
 
     # Any shard will do for any passage, so the copies of a crowded one may be split over tasks.
     placed = _shared_passages(texts, anchors, width).hint("rebalance", "home")
     return placed.sortWithinPartitions("home", "doc_id", "start").mapInArrow(
-        search, "doc_id long, start long, stop long, key long, bytes binary"
+        search, f"{COPIES}, key long, bytes binary"
     )
 
 
@@ -219,34 +232,53 @@ def _shared_passages(texts: DataFrame, anchors: DataFrame, width: int) -> DataFr
     return texts.join(marks, "doc_id").mapInArrow(cut, "doc_id long, start long, home long, bytes binary")
 
 
-def _keyed_passages(shard: Shard, chosen: np.ndarray, crowded: np.ndarray) -> pa.RecordBatch:
+def _keyed_passages(shard: Shard, chosen: np.ndarray, crowded: np.ndarray) -> list[pa.RecordBatch]:
+    """The chosen windows as passages with one key each. A passage that a document repeats is listed once."""
     data = shard.passages.values
     keys = scramble(_anchors(shard)).view(np.int64)
-    is_crowded = crowded.take(np.searchsorted(crowded, keys), mode="clip") == keys
+    changes = np.flatnonzero(run_starts(keys))
+    is_listed = crowded.take(np.searchsorted(crowded, keys[changes]), mode="clip") == keys[changes]
+    is_crowded = np.repeat(is_listed, np.diff(changes, append=len(keys)))
     if is_crowded.any():
         keys = np.where(is_crowded, _string_hashes(data, shard.width).view(np.int64), keys)
-    firsts, runs = shard.runs(chosen, keys)
-    sizes = runs["stop"] - runs["start"]
-    passages = Ragged(data[concatenated_ranges(firsts, firsts + sizes)], running_sum(sizes))
-    return pa.record_batch(runs | {"key": keys[firsts], "bytes": passages.to_binary()})
+    runs = shard.runs(chosen, keys)
+    passages = Ragged(data[concatenated_ranges(runs.positions, runs.positions + runs.sizes)], running_sum(runs.sizes))
+    identity = {"doc_id": runs.doc_ids, "size": runs.sizes, "key": keys[runs.positions], "bytes": passages.to_binary()}
+    copies = pa.table(identity | {"start": runs.starts}).group_by(list(identity), use_threads=False)
+    folded = copies.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
+    return folded.select(["doc_id", "starts", "size", "key", "bytes"]).to_batches()
 
 
 def _search_across_shards(passages: DataFrame, width: int) -> DataFrame:
-    """``doc_id, start, stop`` of the repeats among passages in which equal windows have equal keys."""
+    """The ``COPIES`` of the repeats among passages in which equal windows have equal keys."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key, carried = None, None
-        for batch in batches:
+        for batch in map(_contested, batches):
             for shard in _shards(batch, width):
                 index, keys = WindowIndex(shard), batch["key"].to_numpy()[shard.rows]
                 if keys[0] == open_key:
                     carried = index.continue_from(carried, keys == open_key)
                 if keys[-1] != open_key:
                     open_key, carried = keys[-1], index.windows(keys == keys[-1])[1]
-                yield pa.record_batch(shard.runs(index.repeats())[1])
+                runs = shard.runs(index.repeats())
+                places = batch["starts"].take(runs.rows)
+                shifted = places.flatten().to_numpy() + runs.starts[places.value_parent_indices().to_numpy()]
+                starts = pa.ListArray.from_arrays(places.offsets, shifted)
+                yield pa.record_batch({"doc_id": runs.doc_ids, "starts": starts, "size": runs.sizes})
+
+    dealt = passages.drop("size").repartition(shuffle_partitions(passages.sparkSession), "key")
+    ordered = dealt.sortWithinPartitions("key", "doc_id", "starts")
+    return ordered.withColumn("start", F.lit(0)).mapInArrow(search, COPIES)
+
 
-    dealt = passages.drop("stop").repartition(shuffle_partitions(passages.sparkSession), "key")
-    return dealt.sortWithinPartitions("key", "doc_id", "start").mapInArrow(search, "doc_id long, start long, stop long")
+def _contested(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Of passages sorted by key and document, those whose key has several documents or may go on beyond the batch."""
+    doc_ids, firsts = batch["doc_id"].to_numpy(), np.flatnonzero(run_starts(batch["key"].to_numpy()))
+    counts = np.diff(firsts, append=len(batch))
+    is_contested = doc_ids[firsts] != doc_ids[firsts + counts - 1]
+    is_contested[[0, -1]] = True
+    return batch.filter(np.repeat(is_contested, counts))
 
 
 def _shards(batch: pa.RecordBatch, width: int) -> Iterator[Shard]:
@@ -282,14 +314,16 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _merged(starts: str, stops: str) -> Column:
-    """The union of spans as maximal runs in order. The starts and the stops may each come in any order."""
+def _merged(copies: str) -> Column:
+    """The union of an array of ``starts, size`` as maximal runs in order."""
 
     @F.arrow_udf(SPANS)
-    def merge_spans(firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-        owners = firsts.value_parent_indices().to_numpy()
-        rows, *bounds = merge_intervals(owners, firsts.flatten().to_numpy(), lasts.flatten().to_numpy())
-        offsets = np.searchsorted(rows, np.arange(len(firsts) + 1)).astype(np.int32)
+    def merge_spans(lists: pa.Array) -> pa.Array:
+        places, sizes = lists.flatten().flatten()
+        span, starts = places.value_parent_indices().to_numpy(), places.flatten().to_numpy()
+        owners = lists.value_parent_indices().to_numpy()[span]
+        rows, *bounds = merge_intervals(owners, starts, starts + sizes.to_numpy()[span])
+        offsets = np.searchsorted(rows, np.arange(len(lists) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "stop"]))
 
-    return merge_spans(starts, stops)
+    return merge_spans(copies)
