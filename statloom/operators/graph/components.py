@@ -3,9 +3,11 @@
 At each level every task merges the vertices that its own edges connect, and names each piece after
 the vertex with the least random priority. Pieces that share a vertex become the edges of the next,
 much smaller level. A constant share of the vertices disappears each time whatever the shape of the
-graph (Bögeholz et al. 2020), so long chains take a logarithmic number of levels.
+graph (Bögeholz et al. 2020), so long chains take a logarithmic number of levels. The more arcs meet
+in a merge the more it settles, so a level gets no more tasks than its counted arcs can fill.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import count
 
@@ -27,14 +29,15 @@ def component_labels(edges: DataFrame, by: Sequence[str] = (), arcs_per_merge: i
 
     Each value of the ``by`` columns is a graph of its own. Vertex ids may be of any orderable type.
     """
-    by, levels = list(by), []
+    by, levels, tasks = list(by), [], None
     for number in count():
         level, measured = materialize_measured(
-            _contract(edges, by, number, arcs_per_merge), unsettled=F.count_if(F.size("pieces") > 1)
+            _contract(edges, by, number, arcs_per_merge, tasks), open_edges=F.sum(F.size("pieces") - 1)
         )
         levels.append(level)
-        if not measured["unsettled"]:
+        if not measured["open_edges"]:
             break
+        tasks = math.ceil(2 * measured["open_edges"] / arcs_per_merge)
         edges = undirected_edges(level.selectExpr(*by, "label AS src", "explode(pieces) AS dst"), by)
 
     labels = levels[-1].select(*by, "vertex", "label")
@@ -74,7 +77,7 @@ def _components(labels: DataFrame, by: list[str]) -> DataFrame:
     return labels.groupBy(*by, "label").agg(F.min("vertex").alias("component_id"), F.count("*").alias("component_size"))
 
 
-def _contract(edges: DataFrame, by: list[str], level: int, arcs_per_merge: int) -> DataFrame:
+def _contract(edges: DataFrame, by: list[str], level: int, arcs_per_merge: int, tasks: int | None) -> DataFrame:
     """For each vertex the ``pieces`` it ended up in, and as ``label`` one that holds its own arcs."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +93,8 @@ def _contract(edges: DataFrame, by: list[str], level: int, arcs_per_merge: int)
 
     # Rebalancing brings the arcs of a vertex together, but splits those of a hub over several tasks.
     # The full sort makes a task that is run again merge the same arcs, and name the same pieces.
-    placed = arcs(edges, by).hint("rebalance", *by, "vertex").sortWithinPartitions(*by, "vertex", "neighbour")
+    dealt = arcs(edges, by).hint("rebalance", *by, "vertex")
+    placed = (dealt.coalesce(tasks) if tasks else dealt).sortWithinPartitions(*by, "vertex", "neighbour")
     schema = placed.selectExpr(*by, "vertex", "vertex AS piece", "true AS is_home").schema
     return (
         placed.withColumns({f"{end}_priority": seeded_hash(level, end) for end in ("vertex", "neighbour")})
