@@ -14,6 +14,7 @@ from statloom.operators.graph.distances import LANES, diameter, distance_histogr
 from statloom.operators.graph.edges import links_from_adjacency, undirected_edges
 from statloom.operators.graph.pagerank import pagerank
 from statloom.plans import networks
+from statloom.scratch import scratch_scope
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -53,6 +54,13 @@ def test_components_of_a_long_chain_when_tasks_see_little(frame, many_tasks):
     assert sorted(map(sorted, found)) == sorted(map(sorted, brute_force.components(brute_force.neighbours_of(edges))))
 
 
+def test_open_edges_that_fit_one_merge_are_settled_in_one_level(frame, many_tasks):
+    with scratch_scope() as tables:
+        labels = component_labels(frame([(at, at + 1) for at in range(1500)], EDGES))
+        assert labels.selectExpr("count(*)", "count(DISTINCT label)").first() == (1501, 1)
+        assert len([level for level in tables if level is not labels]) == 2
+
+
 def test_each_graph_has_its_own_components_and_one_largest(frame):
     edges = frame([("x", 3, 4), ("x", 1, 9), ("y", 1, 3), ("y", 3, 4)], f"network string, {EDGES}")
     assert_same_rows(

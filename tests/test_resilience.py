@@ -9,19 +9,13 @@ from statloom.models.examples import Examples
 from statloom.models.trees import fit_boosted_classifier
 from statloom.operators import skew
 from statloom.operators.graph.adjacency import Adjacency
+from statloom.operators.graph.components import connected_components
 from statloom.operators.graph.pagerank import pagerank
 from statloom.operators.ranking import number_rows
 from statloom.operators.skew import hot_keys, lookup_join, salted_join
 from tests import brute_force
 from tests.comparing import assert_same_rows
-
-
-def lose_executors(spark):
-    """Forget every cached block and every shuffle output, as when all executors are replaced."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.losses import lose_executors, losses_in_every_step
 
 
 def test_a_graph_loop_survives_losses_between_its_steps(spark, frame):
@@ -38,6 +32,25 @@ def test_a_graph_loop_survives_losses_between_its_steps(spark, frame):
     assert dict(ranks.collect()) == pytest.approx(expected, rel=1e-3)
 
 
+def test_a_loss_inside_a_step_makes_its_shuffle_run_again(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        return batches
+
+    with losses_in_every_step():
+        stored = scratch.materialize(spark.range(0, 5, numPartitions=1).mapInArrow(counted, "id long").repartition(2))
+    assert (stored.count(), runs.value) == (5, 2)
+
+
+def test_components_survive_a_loss_in_every_level(spark, many_tasks):
+    chains = spark.range(600).filter("id % 200 < 199").selectExpr("id AS low_id", "id + 1 AS high_id")
+    with losses_in_every_step():
+        found = connected_components(chains).select("vertex", "component_id")
+    assert_same_rows(found, [(vertex, vertex // 200 * 200) for vertex in range(600)])
+
+
 def test_row_numbers_stay_fixed_after_a_loss(spark, many_tasks):
     numbered, _ = number_rows(spark.range(5000), [F.desc("id")], "place")
     lose_executors(spark)
