@@ -1,11 +1,14 @@
 """The corpus pipeline on documents that are made up for the test, each with a known fate."""
 
+from contextlib import nullcontext
+
 import pytest
 
 import corpus_pipeline
 from statloom.llm.token_files import read_token_files
 from statloom.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
+from tests.losses import losses_in_every_step
 
 SCHEMA = "doc_id long, text string, source string"
 CLEAN = [(at, prose(at, 60 + at), ("a", "b", None)[at % 3]) for at in range(90)]
@@ -26,12 +29,14 @@ def tables(frame, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_what_it_should_and_nothing_else(spark, frame, tables):
+@pytest.mark.parametrize("conditions", [nullcontext, losses_in_every_step])
+def test_each_stage_removes_what_it_should_and_nothing_else(spark, frame, tables, conditions):
     docs = with_clashing_columns(frame([*CLEAN, *JUNK, *COPIES, LEAK, *ODD], SCHEMA))
     columns, ids = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
-        docs = materialize(stage(spark, docs, tables))
+        with conditions():
+            docs = materialize(stage(spark, docs, tables))
         ids[name] = sorted(row.doc_id for row in docs.filter("doc_id < 400").select("doc_id").collect())
     clean = list(range(90))
     assert ids["quality"] == sorted([*clean, 5, 200, 201, 300])

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from statloom.llm import postings, repeats
 from statloom.llm.suffix_arrays import common_prefixes, suffix_array
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, copies_of_all_kinds, prose, with_clashing_columns
+from tests.losses import losses_in_every_step
 
 
 def by_dictionary(rows, width):
@@ -66,3 +67,9 @@ def test_windows_are_merged_across_tiny_shards(frame, monkeypatch, width, crowde
 
 def test_no_documents_give_no_rows(frame):
     assert found(frame([], DOCUMENTS), 50) == {}
+
+
+def test_the_same_bytes_go_when_executors_are_lost(frame, many_tasks):
+    rows = [(at, f"{prose(at, 30)} {prose(f'shared {at % 3}', 60)} {prose(-at, 5)}") for at in range(40)]
+    with losses_in_every_step():
+        assert found(frame(rows, DOCUMENTS), 50) == by_dictionary(rows, 50)
