@@ -4,6 +4,8 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 MARKUP = re.compile(
@@ -79,6 +81,12 @@ class Block:
         return self.element.role, self.text
 
 
+def stable_hash(*parts: int | str) -> int:
+    """A signed 64-bit hash that, unlike ``hash``, is the same in every process."""
+    joined = "\n".join(map(str, parts)).encode(errors="surrogatepass")
+    return int.from_bytes(blake2b(joined, digest_size=8).digest(), signed=True)
+
+
 def attributes(text: str) -> dict[str, str]:
     """The attributes of a tag by lower-case name."""
     return {name.lower(): double or single or bare for name, double, single, bare in ATTRIBUTE.findall(text)}
@@ -137,7 +145,7 @@ class _PageBuilder:
         if tag in BLOCKS:
             siblings, kind = parent.block.children, (tag, element.names)
             # Sections that look alike are told apart by their order; paragraphs share one role.
-            element.role = hash((parent.block.role, kind, siblings[kind] if tag in SECTIONS else 0))
+            element.role = _role(parent.block.role, *kind, siblings[kind] if tag in SECTIONS else 0)
             siblings[kind] += 1
             element.block = element
             self.nodes.append(element)
@@ -174,6 +182,11 @@ def decode_references(raw: str) -> str:
     return unescape(raw)
 
 
+@lru_cache(maxsize=4096)
+def _role(parent_role: int, tag: str, names: str, number: int) -> int:
+    return stable_hash(parent_role, tag, names, number)
+
+
 def _classify(element: Element, given: dict[str, str]) -> None:
     tag, role = element.tag, given.get("role", "").lower()
     element.in_link |= tag == "a" and "href" in given

@@ -8,26 +8,32 @@ is the slot that holds most of that prose, together with its headline.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator
-from itertools import batched, groupby
+from collections.abc import Callable, Hashable, Iterator
+from itertools import batched
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from statloom.llm.execution import shuffle_partitions
-from statloom.llm.html_blocks import HEADINGS, SECTIONS, Block, Element, parse_page
-from statloom.operators.skew import lookup_join
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from statloom.llm.execution import in_small_batches
+from statloom.llm.html_blocks import HEADINGS, SECTIONS, Block, Element, parse_page, stable_hash
+from statloom.llm.occurrences import (
+    LEAST_PAGES,
+    LEAST_PAGES_AMONG_PROSE,
+    LONGEST_NOTICE,
+    OUTLINE,
+    PAGE,
+    RECURRING_SHARE,
+    page_templates,
+    schema_with,
+)
+from statloom.session import spread
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-COHORT_BYTES = 8 << 20
-LEAST_PAGES = 3
-# A fixed paragraph among varying ones needs more evidence, since articles can share a line by chance.
-LEAST_PAGES_AMONG_PROSE = 6
-# A slot is a choice among fixed texts, as for rotating notices, if this share of its fillings recur.
-RECURRING_SHARE, LONGEST_NOTICE = 0.8, 300
 HEADLINE_BONUS, LANDMARK_BONUS, LABEL_PENALTY = 64, 16, 16
 
 Page = list[Element | Block]
@@ -43,34 +49,28 @@ class Template(NamedTuple):
 def extract_main_text(pages: DataFrame, cohort_pages: int = 128) -> DataFrame:
     """``page_id, url, text`` for every row: the blocks of the article in page order, two line feeds apart.
 
-    Character references are decoded and white space is collapsed. The pages of a host are dealt into
-    cohorts of about ``cohort_pages``, each of which deduces the template, so a huge host is split over
-    many tasks. Pages without a host, or of a host with too few pages, are judged by their markup
-    alone. Null or empty markup gives an empty text. Null ids and repeated rows are kept, and copies
-    of a page are no evidence of a template.
+    Character references are decoded and white space is collapsed. The template is deduced from all
+    pages of a host, so the texts are those of :func:`site_texts` on the whole host, but no task gathers
+    a host: pages are parsed in cohorts of at most ``cohort_pages``, which has no effect on the result.
+    Pages without a host, or of a host with too few pages, are judged by their markup alone. Null or
+    empty markup gives an empty text. Null ids and repeated rows are kept, and copies of a page are no
+    evidence of a template.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
-    rows = pages.select("page_id", "url", host.alias("host"), F.expr("binary(coalesce(html, '')) AS html"))
-    counted = lookup_join(rows, rows.groupBy("host").count(), ["host"], "count")
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.ceil(F.col("count") / cohort_pages))
-    schema = rows.select("page_id", "url", F.col("host").alias("text")).schema.toNullable()
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _cohorts(batches):
-            markup = [html.decode(errors="replace") for html in members["html"].to_pylist()]
-            sites = [markup] if members["host"][0].as_py() else [[html] for html in markup]
-            texts = pa.array([text for site in sites for text in site_texts(site)], pa.string())
-            yield members.select(["page_id", "url"]).append_column("text", texts)
-
-    dealt = counted.withColumn("cohort", cohort).repartition(shuffle_partitions(pages.sparkSession), "host", "cohort")
-    return dealt.sortWithinPartitions("host", "cohort", "page_id", "url", "html").mapInArrow(extract, schema)
+    rows = pages.select("page_id", "url", F.expr("binary(coalesce(html, '')) AS html"))
+    rows = rows.withColumns({"site": F.xxhash64(host), "page": F.xxhash64("page_id", "url", "html")})
+    hosted = spread(rows.filter(host != "").drop("url"))
+    templates = page_templates(_map_pages(hosted, [*PAGE, "page_id"], _outline, OUTLINE, cohort_pages))
+    # There is a template row for each page, and they take far more memory than their files suggest.
+    matched = in_small_batches(rows.join(templates.hint("merge"), PAGE, "left"))
+    return _map_pages(matched, ["page_id", "url"], _main_text, "text string", cohort_pages)
 
 
 def site_texts(markup: list[str]) -> list[str]:
     """The main text of each of one site's pages."""
     pages = [parse_page(html) for html in markup]
     template = deduce_template(pages)
-    return ["\n\n".join(block.text for block in _article(_blocks(page), template)) for page in pages]
+    return [_text(page, template) for page in pages]
 
 
 def deduce_template(pages: list[Page]) -> Template:
@@ -145,6 +145,10 @@ def _nests(run: tuple[int, ...], extents: dict[int, tuple[int, int]]) -> bool:
     )
 
 
+def _text(page: Page, template: Template) -> str:
+    return "\n\n".join(block.text for block in _article(_blocks(page), template))
+
+
 def _article(blocks: list[Block], template: Template) -> list[Block]:
     own = [block for block in blocks if block.token not in template.fixed]
     labelled = _labelled_slots(blocks, template)
@@ -237,19 +241,49 @@ def _blocks(page: Page) -> list[Block]:
     return [node for node in page if isinstance(node, Block)]
 
 
-def _cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pages of each cohort; one of more than ``COHORT_BYTES`` comes in several parts."""
-    pages = (
-        (key, batch.slice(place, 1))
-        for batch in batches
-        for place, key in enumerate(zip(batch["host"].to_pylist(), batch["cohort"].to_pylist()))
-    )
-    for _, members in groupby(pages, itemgetter(0)):
-        held, size = [], 0
-        for _, page in members:
-            if size >= COHORT_BYTES:
-                yield pa.concat_batches(held)
-                held, size = [], 0
-            held.append(page)
-            size += page["html"].nbytes
-        yield pa.concat_batches(held)
+def _outline(page: Page, _: dict) -> tuple:
+    """The page's ``OUTLINE``."""
+    blocks, places, firsts = _blocks(page), defaultdict(list), {}
+    hashes = {node: stable_hash(*node.token) if isinstance(node, Block) else node.role for node in page}
+    for place, token in enumerate(hashes.values()):
+        places[token].append(place)
+    fillings = Counter(block.element.role for block in blocks)
+    in_articles = {node.role for node in page if isinstance(node, Element) and node.landmark}
+
+    def traits(node: Element | Block) -> tuple:
+        if isinstance(node, Element):
+            return node.role, False, False, False, node.role in in_articles
+        return node.element.role, True, len(node.text) <= LONGEST_NOTICE, fillings[node.element.role] > 1, False
+
+    tokens = [(token, *traits(page[at[0]]), at) for token, at in places.items()]
+    slotted = [
+        (hashes[block], firsts.setdefault(slot, place), slot.role, block.prose)
+        for place, (block, slot) in enumerate(zip(blocks, map(_slot, blocks)))
+    ]
+    return stable_hash(*hashes.values()), tokens, slotted
+
+
+def _main_text(page: Page, row: dict) -> tuple[str]:
+    """The page's text under the part of the template that its row carries, or else by its markup alone."""
+    if row["fixed"] is None:
+        return (_text(page, deduce_template([page])),)
+    hashes = set(row["fixed"])
+    fixed = {block.token for block in _blocks(page) if hashes and stable_hash(*block.token) in hashes}
+    return (_text(page, Template(fixed, {slot["slot_role"]: slot["size"] for slot in row["slot_sizes"]})),)
+
+
+def _map_pages(
+    rows: DataFrame, kept: list[str], describe: Callable[[Page, dict], tuple], fields: str, cohort_pages: int
+) -> DataFrame:
+    """The ``kept`` columns, and the ``fields`` that ``describe`` makes of each parsed ``html`` and its row."""
+    described = pa.struct(to_arrow_schema(StructType.fromDDL(fields)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), cohort_pages):
+                cohort = batch.slice(start, cohort_pages)
+                found = [describe(parse_page(row["html"].decode(errors="replace")), row) for row in cohort.to_pylist()]
+                columns = [*cohort.select(kept).columns, *pa.array(found, described).flatten()]
+                yield pa.record_batch(columns, names=[*kept, *described.names])
+
+    return rows.mapInArrow(run, schema_with(rows.select(kept), fields))

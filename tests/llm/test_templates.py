@@ -1,5 +1,7 @@
 """Main text from sites that are made up for the test."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -94,5 +96,30 @@ def test_every_row_gets_its_text_also_on_a_split_host(frame):
     assert_same_rows(extract_main_text(pages, cohort_pages=40), [(*row[:2], row[3]) for row in rows])
 
 
+def test_rare_layouts_of_a_large_host_lose_their_notices(frame):
+    layouts = ["semantic"] * 1000 + ["nameless"] * 6 + ["numbered"] * 12
+    rows = [(seed, f"https://big.example/{seed}", *page(layout, seed)) for seed, layout in enumerate(layouts)]
+    found = extract_main_text(frame([row[:3] for row in rows], PAGES))
+    assert_same_rows(found, [(*row[:2], row[3]) for row in rows])
+
+
+def test_texts_are_those_of_the_whole_host_however_it_is_split(frame, many_tasks):
+    generator, rows = random.Random(0), []
+    for host in range(30):
+        # Pairs of boxes that come and go together, and often cross other pairs or swap places.
+        boxes, markup = generator.sample([(pair, end) for pair in range(6) for end in "ab"], 12), []
+        for seed in range(generator.randint(2, 24)):
+            shown = generator.sample(range(6), 3)
+            parts = [f"<div class=k{pair}{end}>Box {pair}{end}</div>" for pair, end in boxes if pair in shown]
+            parts.insert(generator.randrange(6), f"<p>{prose(f'{host} {seed}', generator.randint(1, 30))}</p>")
+            inner, role = "".join(parts[:: -1 if seed == 15 else 1]), "main" * (host % 5 == seed == 0)
+            other = f"<section><p>{prose(seed % (host + 1), generator.choice([9, 9, 9, 70]))}</p></section>"
+            markup += [f"<div role='{role}'>{inner}</div>{other}"] * generator.choice([1, 1, 3])
+        keys = [(markup.index(html), f"//h{host}.example") for html in markup]
+        rows += [(*key, html, text) for key, html, text in zip(keys, markup, site_texts(markup))]
+    found = extract_main_text(frame([row[:3] for row in rows], PAGES), cohort_pages=4)
+    assert_same_rows(found, [(*row[:2], row[3]) for row in rows])
+
+
 def test_no_pages_give_no_rows(frame):
     assert extract_main_text(frame([], PAGES)).collect() == []
