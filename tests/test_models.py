@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statloom.models import explain
 from statloom.models.examples import Examples, with_vectors
-from statloom.models.forests import ForestShape, fit_fold_forests, score_by_fold
+from statloom.models.forests import ForestShape, fit_fold_forests, fit_forest, score_by_fold
 from statloom.models.images import CHANNEL_DEVIATIONS, CHANNEL_MEANS, prepare_image
 from statloom.models.linear import fit_logistic
 from statloom.models.network import Network, fit_network
@@ -90,6 +90,21 @@ def test_heldout_predictions_cannot_recall_noise(frame):
     assert brute_force.r_squared(scored["label"], scored["heldout_prediction"]) < 0.02
 
 
+def test_a_rare_group_gets_a_leaf_of_its_own(frame):
+    rows = frame([(at, [float(at < 10)], 100.0 * (at < 10)) for at in range(8000)], SCHEMA)
+    scored = fit_forest(rows, [0], ForestShape(trees=3), seed=1).score(rows, "prediction").toPandas()
+    assert scored["prediction"].to_numpy() == pytest.approx(scored["label"].to_numpy())
+
+
+def test_a_forest_beyond_its_memory_keeps_every_tree_whole(frame):
+    rows = frame([(at, [0.0, float(at < 10)], 100.0 * (at < 10)) for at in range(8000)], SCHEMA)
+    forest = fit_forest(rows, [0, 1], ForestShape(trees=3, features_per_split="all", memory_mb=8), seed=1)
+    scored = forest.score(rows, "prediction").toPandas().sort_values("id")
+    assert [grove.trees for grove in forest.groves] == [2, 1]
+    assert list(scored["prediction"]) == pytest.approx([100] * 10 + [0] * 7990)
+    assert forest.importances() == pytest.approx([0, 1])
+
+
 def test_opened_network_predicts_as_spark_does(examples):
     model = MultilayerPerceptronClassifier(layers=[4, 5, 2], maxIter=3, seed=1).fit(with_vectors(examples.rows))
     scored = model.transform(with_vectors(examples.rows)).collect()
