@@ -1,8 +1,10 @@
 """Graph measures against breadth-first search from every vertex."""
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -39,6 +41,12 @@ def lengths_of(edges):
     return Counter(d for source in neighbours for d in brute_force.shortest_paths(neighbours, source)[0].values() if d)
 
 
+def shuffle_files(spark):
+    """The shuffle files that are on disk just now."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {path for folder in manager.localDirsString() for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def test_adjacency_lists_become_distinct_edges(frame):
     lists = frame(
         [("ann", ["bo", "bo", "ann", None]), ("bo", ["ann", "cy"]), ("cy", None)],
@@ -80,6 +88,17 @@ def test_pagerank_and_distances_with_split_hubs(frame):
     assert_same_rows(histogram, [(length, count // 2) for length, count in lengths_of(mixed_graph()).items()])
 
 
+def test_saved_steps_leave_no_shuffle_files(spark, frame):
+    with Adjacency(frame(mixed_graph(), EDGES)) as graph:
+        state, _ = graph.advance(graph.degrees, [["max(degree) AS degree"]])
+        before = shuffle_files(spark)
+        graph.advance(state, [["max(degree) AS degree"]] * 3)
+        deadline = time.monotonic() + 2
+        while shuffle_files(spark) - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files(spark) - before
+
+
 def test_diameter_is_exact_when_the_first_search_misses_it(frame):
     # Seen from the hub, the end of the longest tail is the most remote vertex, but not an end of the longest path.
     ring = [(at, (at + 1) % 8) for at in range(8)]
