@@ -2,11 +2,14 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.graph.adjacency import Adjacency
+from statloom.operators.graph.blocks import Update
 from statloom.scratch import discard
+from statloom.session import in_session
 
 DAMPING = 0.85
 STEPS_PER_SAVE = 8
@@ -30,36 +33,36 @@ def pagerank(
     if guess is not None:
         state = graph.degrees.join(guess.select("vertex", "pagerank"), "vertex")
         state = state.withColumn("score", F.col("pagerank") / state.agg(F.avg("pagerank")).first()[0])
-    state = state.selectExpr("vertex", "degree", "score", "score AS previous", "1D AS weight")
+    blocks, weight = graph.blocks(), 1.0
+    values = state.withColumnRenamed("score", "value")
+    state = blocks.start(values, lambda degree, _, score: (score / degree, [score, score], []))
 
     n_steps = STEPS_PER_SAVE if guess is None else 1
     shrinkage = (1 - math.sqrt(1 - damping**2)) / damping
     while True:
         before = state
-        state, measured = graph.advance(
-            before,
-            [_step(damping)] * n_steps,
-            change="max(abs(plain - previous) / degree)",
-            least="min(plain / degree)",
-        )
+        for remaining in reversed(range(n_steps)):
+            state = blocks.step(state, _step(damping, weight, keeps_plain=not remaining))
+            weight = 1 / (1 - damping**2 * (2 if weight == 1 else weight) / 4)
+        state, measured = graph.advance(state, change="max(figures[0])", least="min(figures[1])")
         discard(before)
         error, allowed = measured["change"] * damping / (1 - damping), tolerance * measured["least"]
         if error <= allowed:
-            return state.select("vertex", "degree", (F.col("plain") / graph.n_vertices).alias("pagerank"))
+            scores = in_session(blocks.finish(state), graph.spark)
+            discard(state)
+            return scores.select("vertex", "degree", (F.col("value") / graph.n_vertices).alias("pagerank"))
         steps_left = math.ceil(math.log(allowed / error, shrinkage)) if allowed > 0 else STEPS_PER_SAVE
         n_steps = min(steps_left, STEPS_PER_SAVE)
 
 
-def _step(damping: float) -> list[str]:
-    """``plain`` is one power step on scores of mean 1; ``score`` extrapolates it from two steps back.
+def _step(damping: float, weight: float, keeps_plain: bool) -> Update:
+    """``plain`` is one power step on scores of mean 1; the Chebyshev ``weight`` extrapolates it from two steps back."""
 
-    The Chebyshev ``weight`` of that extrapolation travels with the rows, so all steps are the same code.
-    """
-    plain = f"{1 - damping}D + {damping}D * sum(if(own, 0, score / degree))"
-    return [
-        "max(if(own, degree, NULL)) AS degree",
-        f"max(weight) * ({plain}) + (1 - max(weight)) * max(if(own, previous, NULL)) AS score",
-        "max(if(own, score, NULL)) AS previous",
-        f"1 / (1 - {damping**2}D * if(max(weight) = 1, 2, max(weight)) / 4) AS weight",
-        f"{plain} AS plain",
-    ]
+    def update(degree: np.ndarray, kept: list[np.ndarray], inflow: np.ndarray) -> tuple:
+        last, before_last = kept[:2]
+        plain = 1 - damping + damping * inflow
+        score = weight * plain + (1 - weight) * before_last
+        figures = [(abs(plain - last) / degree).max(), (plain / degree).min()]
+        return score / degree, [score, last, plain] if keeps_plain else [score, last], figures
+
+    return update

@@ -88,6 +88,25 @@ def test_pagerank_and_distances_with_split_hubs(frame):
     assert_same_rows(histogram, [(length, count // 2) for length, count in lengths_of(mixed_graph()).items()])
 
 
+def test_pagerank_of_named_vertices_with_a_hub_over_several_blocks(frame):
+    edges = [("hub", f"v{at}") for at in range(150)] + [(f"v{at}", f"é{at % 7}") for at in range(30)] + [("A", "z")]
+    with Adjacency(frame(edges, "low_id string, high_id string"), neighbours_per_list=1) as graph:
+        found = pagerank(graph)
+    found, neighbours = found.toPandas().set_index("vertex"), brute_force.neighbours_of(edges)
+    assert found.index.is_unique
+    assert found["degree"].to_dict() == {vertex: len(others) for vertex, others in neighbours.items()}
+    assert found["pagerank"].to_dict() == pytest.approx(brute_force.pagerank(neighbours).to_dict(), rel=1e-3)
+
+
+def test_blocks_exchange_less_than_one_number_per_arc(frame):
+    with Adjacency(frame(mixed_graph(), EDGES), neighbours_per_list=2) as graph:
+        blocks = graph.blocks()
+        state = blocks.start(graph.degrees.selectExpr("vertex", "1D AS value"), lambda _, kept, ones: (ones, kept, []))
+        assert state.selectExpr("sum(length(payload))").first()[0] < 8 * 2 * graph.n_edges
+        sums = blocks.finish(blocks.step(state, lambda degree, kept, inflow: (inflow, [inflow], [])))
+    assert_same_rows(sums.selectExpr("vertex", "bigint(value)"), graph.degrees.collect())
+
+
 def test_saved_steps_leave_no_shuffle_files(spark, frame):
     with Adjacency(frame(mixed_graph(), EDGES)) as graph:
         state, _ = graph.advance(graph.degrees, [["max(degree) AS degree"]])
