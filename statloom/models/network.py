@@ -1,19 +1,28 @@
-"""A classifier with one hidden layer: fitted by Spark ML, and laid open as arrays so that it can be explained."""
+"""A classifier with one hidden layer, as arrays so that it can be explained.
+
+The network, its first weights, its loss and its steps are those of Spark ML's multilayer perceptron.
+Each pass sums the gradient over packed blocks of rows, which takes a fraction of the time.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from statloom.functions.numeric import seeded_uniform
-from statloom.models.examples import Examples, with_vectors
-from statloom.operators.metrics import log_loss
+from statloom.models.descent import minimise
+from statloom.models.examples import Examples, block_total, packed_totals, with_vectors
+from statloom.models.explain import log_losses
 from statloom.reporting import report
+from statloom.sources.tables import small_table
 
 ITERATIONS_PER_CHECK = 25
 VALIDATION_SHARE = 0.1
+# The loss is the mean over stacks of rows of each stack's mean.
+STACK_ROWS = 128
+# The hidden layer of this many rows stays in the processor's cache.
+ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -25,36 +34,96 @@ class Network:
 
     @classmethod
     def from_spark(cls, model: MultilayerPerceptronClassificationModel) -> "Network":
-        inputs, units, classes = model.getLayers()
-        hidden, output = np.split(model.weights.toArray(), [(inputs + 1) * units])
-        return cls(hidden.reshape(-1, units), np.diff(output.reshape(-1, classes)).ravel())
+        return cls.from_weights(model.weights.toArray(), model.getLayers()[1])
+
+    @classmethod
+    def from_weights(cls, weights: np.ndarray, units: int) -> "Network":
+        """From Spark ML's layout: the hidden layer, then an output for each of the two classes."""
+        hidden, output = np.split(weights, [-2 * (units + 1)])
+        return cls(hidden.reshape(-1, units), np.diff(output.reshape(-1, 2)).ravel())
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The probability of class 1."""
-        return _sigmoid(_sigmoid(features @ self.hidden[:-1] + self.hidden[-1]) @ self.output[:-1] + self.output[-1])
+        runs = np.split(features, range(ROWS_AT_ONCE, len(features), ROWS_AT_ONCE))
+        weights, biases = -self.hidden[:-1], -self.hidden[-1]
+        sums = [_activate(run @ weights + biases) @ self.output[:-1] for run in runs]
+        return _sigmoid(np.concatenate(sums) + self.output[-1])
+
+    def loss_sums(
+        self, is_flag: np.ndarray, flags: np.ndarray, others: np.ndarray, labels: np.ndarray, shares: np.ndarray
+    ) -> np.ndarray:
+        """An arranged block's number of stacks, their summed loss, and its gradient in Spark ML's layout."""
+        hidden, output, log_odds = np.zeros(self.hidden.shape), np.zeros(self.output.shape), np.empty(len(labels))
+        flag_places, other_places = np.flatnonzero(is_flag), np.flatnonzero(~is_flag)
+        for first in range(0, len(labels), ROWS_AT_ONCE):
+            run = slice(first, first + ROWS_AT_ONCE)
+            is_set = flags[:, run].any(axis=1)
+            used = np.concatenate([other_places, flag_places[is_set]])
+            inputs = np.concatenate([others[:, run], flags[is_set, run]])
+            active = _activate(inputs.T @ -self.hidden[used])
+            log_odds[run] = active @ self.output[:-1] + self.output[-1]
+            errors = (_sigmoid(log_odds[run]) - labels[run]) * shares[run]
+            output[:-1] += errors @ active
+            output[-1] += errors.sum()
+            active -= active * active
+            hidden[used] += (inputs * errors) @ active
+        loss = shares @ (np.logaddexp(0, log_odds) - labels * log_odds)
+        return np.r_[shares.sum(), loss, (hidden * self.output[:-1]).ravel(), np.c_[-output, output].ravel()]
 
 
 def fit_network(examples: Examples, units: int, max_iterations: int, tolerance: float, seed: int) -> Network:
     """Train on 0/1 labels until the log loss of a tenth of the rows, set aside, gains less than ``tolerance``.
 
-    Spark ML does not penalise the weights, so the training loss alone would go on falling as the network overfits.
+    The weights are not penalised, so the training loss alone would go on falling as the network overfits.
     """
-    rows, is_aside = with_vectors(examples.rows), seeded_uniform(seed, examples.key) < VALIDATION_SHARE
+    rows, is_aside = examples.rows, seeded_uniform(seed, examples.key) < VALIDATION_SHARE
     training, validation = rows.filter(~is_aside), rows.filter(is_aside)
     if training.isEmpty() or validation.isEmpty():
         training = validation = rows
-    layers = [len(rows.first()["features"]), units, 2]
-    estimator = MultilayerPerceptronClassifier(layers=layers, seed=seed)
-    best, least_loss, gain, iterations = None, np.inf, np.inf, 0
-    while gain >= tolerance and iterations < max_iterations:
-        model = estimator.setMaxIter(min(ITERATIONS_PER_CHECK, max_iterations - iterations)).fit(training)
-        loss = model.transform(validation).agg(log_loss("label", vector_to_array(F.col("probability"))[1])).first()[0]
-        gain, iterations = least_loss - loss, iterations + estimator.getMaxIter()
-        if gain > 0:
-            best, least_loss = model, loss
-            estimator.setInitialWeights(model.weights)
+    first = rows.first()["features"]
+    one_row = with_vectors(small_table(rows.sparkSession, [(first, 0.0)], "features array<double>, label double"))
+    untrained = MultilayerPerceptronClassifier(layers=[len(first), units, 2], maxIter=0, seed=seed).fit(one_row)
+    best, least_loss, gain, iterations = untrained.weights.toArray(), np.inf, np.inf, 0
+    with packed_totals(training, examples.blocks, _arrange) as total:
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            sums = total(Network.from_weights(weights, units).loss_sums)
+            return sums[1] / sums[0], sums[2:] / sums[0]
+
+        while gain >= tolerance and iterations < max_iterations:
+            steps = min(ITERATIONS_PER_CHECK, max_iterations - iterations)
+            weights = minimise(objective, best, steps)
+            measure = partial(_summed_log_loss, Network.from_weights(weights, units))
+            loss = float(np.divide(*block_total(validation, measure, blocks=examples.blocks)))
+            gain, iterations = least_loss - loss, iterations + steps
+            if gain > 0:
+                best, least_loss = weights, loss
     report("network", iterations=iterations, converged=gain < tolerance, validation_loss=least_loss)
-    return Network.from_spark(best)
+    return Network.from_weights(best, units)
+
+
+def _arrange(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A block by columns, with the 0/1 flags apart; the bias is a last flag that is always set.
+
+    Rows are sorted by their flags, so that a run of rows sets few of them and the others can be skipped.
+    """
+    is_flag = np.append(((features == 0) | (features == 1)).all(axis=0), True)
+    flags = np.c_[features == 1, np.ones(len(labels), bool)][:, is_flag]
+    order = np.lexsort(np.packbits(flags, axis=1).T)
+    shares = 1 / np.minimum(len(labels) - order // STACK_ROWS * STACK_ROWS, STACK_ROWS)
+    return is_flag, flags[order].T.copy(), features[:, ~is_flag[:-1]][order].T.copy(), labels[order], shares
+
+
+def _activate(negated: np.ndarray) -> np.ndarray:
+    """The sigmoid of sums that are given negated, computed in place."""
+    with np.errstate(over="ignore"):
+        np.exp(negated, out=negated)
+    negated += 1
+    return np.divide(1, negated, out=negated)
+
+
+def _summed_log_loss(network: Network, features: np.ndarray, labels: np.ndarray, _: int) -> np.ndarray:
+    return np.array([log_losses(labels, network.predict(features)).sum(), len(labels)])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

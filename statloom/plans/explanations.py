@@ -172,7 +172,7 @@ def discretised_surrogate(models: CoverModels, cells: DataFrame) -> DataFrame:
 
     def explain_cells(rows: np.ndarray) -> np.ndarray:
         bins = binned(rows[:, :-1])
-        return np.c_[bins, list(map(surrogate.explain, bins, rows[:, -1]))]
+        return np.c_[bins, surrogate.explain_all(bins, rows[:, -1])]
 
     width = len(FEATURES)
     scored = spread(heldout_cells(cells)).withColumn("probability", predicted(network.predict, models.scaler.array()))
