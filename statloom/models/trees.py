@@ -20,6 +20,7 @@ from statloom.operators.scaling import as_array
 from statloom.scratch import materialize, scratch_path
 
 BINS = 32
+ROWS_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
@@ -35,12 +36,22 @@ class Trees:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The sum of the trees for each row."""
-        cells, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
-        total, children = np.zeros(len(features)), self.children.ravel()
-        for node in self.roots:
-            for _ in range(self.depth):
-                node = children[2 * node + (cells[row_starts + self.feature[node]] > self.threshold[node])]
-            total += self.value[node]
+        total, number = np.zeros(len(features)), np.min_scalar_type(len(self.value)).type
+        feature, threshold, children = self.feature.tolist(), self.threshold.tolist(), self.children.tolist()
+
+        def leaf(node: int, columns: dict[int, np.ndarray]) -> np.ndarray:
+            """Whole columns are compared at each node, which in shallow trees beats following every row."""
+            left, right = children[node]
+            if left == node:
+                return number(node)
+            low, high = leaf(left, columns), leaf(right, columns)
+            return low ^ (columns[feature[node]] > np.float64(threshold[node])) * (low ^ high)
+
+        for first in range(0, len(features), ROWS_AT_ONCE):
+            run = slice(first, first + ROWS_AT_ONCE)
+            columns = {at: features[run, at].copy() for at in set(feature)}
+            for root in self.roots:
+                total[run] += self.value.take(leaf(root, columns))
         return total
 
     def probability(self, features: np.ndarray) -> np.ndarray:
