@@ -19,6 +19,7 @@ from statloom.operators.scaling import as_array
 
 MAX_STEPS = 100
 LOCAL_STEPS = 12
+ROWS_AT_ONCE = 4096
 # The last step is taken once it promises to lower the summed loss by less than this.
 CONVERGED = 1e-5
 
@@ -119,6 +120,11 @@ def _newton(expand: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, ste
 
 def _expansion(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The summed log loss, its gradient and its Hessian at ``weights``, as one flat array."""
+    cuts = range(ROWS_AT_ONCE, len(labels), ROWS_AT_ONCE)
+    return sum(_expand_run(*run, weights) for run in zip(np.split(features, cuts), np.split(labels, cuts)))
+
+
+def _expand_run(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     design = np.c_[np.ones(len(features)), features]
     log_odds = design @ weights
     softplus = np.logaddexp(0, log_odds)
