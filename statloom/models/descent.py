@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-CORRECTIONS, TRIALS = 10, 20
+# A line search may take so many trials to overshoot, and as many again to narrow down.
+CORRECTIONS, TRIALS = 10, 10
 SUFFICIENT_FALL, SUFFICIENT_FLATNESS = 1e-4, 0.9
 TOLERANCE = 1e-6
 
@@ -22,14 +23,12 @@ class _Trial(NamedTuple):
 
 def minimise(objective: Objective, weights: np.ndarray, iterations: int) -> np.ndarray:
     """The weights after so many steps down the loss, or fewer if it has stopped falling."""
-    history = deque(maxlen=CORRECTIONS)
+    history, taken = deque(maxlen=CORRECTIONS), 0
     loss, gradient = objective(weights)
-    for _ in range(iterations):
-        if np.linalg.norm(gradient) <= max(TOLERANCE * abs(loss), 1e-8):
-            break
+    while taken < iterations and np.linalg.norm(gradient) > max(TOLERANCE * abs(loss), 1e-8):
         direction = _direction(gradient, history)
         here = _Trial(0.0, loss, gradient @ direction, gradient)
-        found = _search(objective, weights, direction, here, 1.0 if history else 1 / np.linalg.norm(direction))
+        found = _search(objective, weights, direction, here, 1.0 if taken else 1 / np.linalg.norm(direction))
         if found is None:
             if not history:
                 break
@@ -37,6 +36,7 @@ def minimise(objective: Objective, weights: np.ndarray, iterations: int) -> np.n
             continue
         history.append((found.length * direction, found.gradient - gradient))
         weights, loss, gradient = weights + found.length * direction, found.loss, found.gradient
+        taken += 1
     return weights
 
 
@@ -57,8 +57,9 @@ def _search(
     objective: Objective, weights: np.ndarray, direction: np.ndarray, here: _Trial, length: float
 ) -> _Trial | None:
     """A step that meets the strong Wolfe conditions: lengthened until it overshoots, then narrowed down."""
-    low, high = here, None
-    for _ in range(TRIALS):
+    low, high, lengthened, narrowed = here, None, 0, 0
+    while (narrowed if high else lengthened) < TRIALS:
+        lengthened, narrowed = (lengthened, narrowed + 1) if high else (lengthened + 1, 0)
         loss, gradient = objective(weights + length * direction)
         trial = _Trial(length, loss, gradient @ direction, gradient)
         if not loss <= here.loss + SUFFICIENT_FALL * length * here.slope or loss >= low.loss:

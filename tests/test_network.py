@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from statloom.functions.numeric import seeded_uniform
+from statloom.models.descent import TRIALS, minimise
 from statloom.models.examples import Examples, packed_totals, with_vectors
 from statloom.models.explain import BinnedSurrogate
 from statloom.models.network import VALIDATION_SHARE, Network, fit_network
@@ -29,6 +30,16 @@ def test_training_takes_the_steps_of_spark_ml(frame):
     assert found.predict(FEATURES) == pytest.approx(Network.from_spark(expected).predict(FEATURES), abs=1e-7)
 
 
+def test_a_line_search_gives_up_on_a_loss_that_never_flattens():
+    asked = []
+
+    def slope(weights):
+        asked.append(weights)
+        return -weights.sum(), -np.ones(1)
+
+    assert minimise(slope, np.zeros(1), 5) == 0 and len(asked) == 1 + TRIALS == 11
+
+
 def test_many_rows_get_their_own_ridge_fits_also_in_bins_that_no_sample_has():
     samples, rows = (np.c_[RNG.integers(0, top, (n, 3)), RNG.integers(0, top - 3, n)] for top, n in ((4, 300), (5, 70)))
     outputs, own = RNG.random(300), RNG.random(70)
