@@ -103,6 +103,8 @@ CHANGES = {
     "lineitem": [
         {}, {"l_orderkey": -99}, {"l_quantity": inf, "l_partkey": None}, {"l_partkey": -3, "l_linenumber": -1}
     ],
+    "documents": [{"text": text} for text in (None, *AWKWARD_TEXTS)] + [{}],
+    "benchmark": [],
     "part": [],
     "nation": [],
     "elevation_grid": [],

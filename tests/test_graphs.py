@@ -109,9 +109,9 @@ def test_blocks_exchange_less_than_one_number_per_arc(frame):
 
 def test_saved_steps_leave_no_shuffle_files(spark, frame):
     with Adjacency(frame(mixed_graph(), EDGES)) as graph:
-        state, _ = graph.advance(graph.degrees, [["max(degree) AS degree"]])
+        state, _ = graph.advance(graph.degrees, [["max(degree) AS degree"]], n="count(*)")
         before = shuffle_files(spark)
-        graph.advance(state, [["max(degree) AS degree"]] * 3)
+        graph.advance(state, [["max(degree) AS degree"]] * 3, n="count(*)")
         deadline = time.monotonic() + 2
         while shuffle_files(spark) - before and time.monotonic() < deadline:
             time.sleep(0.05)
