@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import quoted, sql_double
 from statloom.functions.numeric import sigmoid
-from statloom.models.examples import Examples, Predictor, with_vectors
+from statloom.models.examples import Examples, Predictor, packed_totals, with_vectors
 from statloom.operators.scaling import as_array
 
 MAX_STEPS = 100
@@ -66,25 +66,29 @@ def fit_logistic(examples: Examples, teacher: Predictor | None = None) -> Linear
     if not examples.n:
         return None
 
-    def labels_of(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return labels if teacher is None else (teacher(features) > 0.5).astype(float)
+    def arrange(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The teacher is asked once, and 0/1 columns are kept as bits."""
+        is_flag = ((features == 0) | (features == 1)).all(axis=0)
+        labels = labels if teacher is None else (teacher(features) > 0.5).astype(float)
+        return labels, is_flag, np.packbits(features == 1, axis=1), features[:, ~is_flag]
 
-    def own_optimum(features: np.ndarray, labels: np.ndarray, _: int) -> np.ndarray:
+    def own_optimum(labels: np.ndarray, *columns: np.ndarray) -> np.ndarray:
         """The block's loss as a quadratic around its own optimum, shifted to the origin."""
-        labels = labels_of(features, labels)
+        features = _restored(*columns)
         weights = _fit_matrix(features, labels, LOCAL_STEPS)
         _, gradient, hessian = _unpack(_expansion(features, labels, weights))
         return np.r_[labels.sum(), gradient - hessian @ weights, hessian.ravel()]
 
-    positives, gradient, hessian = _unpack(examples.total(own_optimum))
-    if positives in (0, examples.n):
-        return None
-    start = -np.linalg.solve(hessian + np.diag(_penalised(len(gradient))), gradient)
+    with packed_totals(examples.rows, examples.blocks, arrange) as total:
+        positives, gradient, hessian = _unpack(total(own_optimum))
+        if positives in (0, examples.n):
+            return None
+        start = -np.linalg.solve(hessian + np.diag(_penalised(len(gradient))), gradient)
 
-    def expand(weights: np.ndarray) -> np.ndarray:
-        return examples.total(lambda features, labels, _: _expansion(features, labels_of(features, labels), weights))
+        def expand(weights: np.ndarray) -> np.ndarray:
+            return total(lambda labels, *columns: _expansion(_restored(*columns), labels, weights))
 
-    weights = _newton(expand, start, MAX_STEPS, loss_at_origin=examples.n * np.log(2))
+        weights = _newton(expand, start, MAX_STEPS, loss_at_origin=examples.n * np.log(2))
     return LinearModel(float(weights[0]), weights[1:])
 
 
@@ -96,6 +100,13 @@ def fit_logistic_to_few(features: np.ndarray, labels: np.ndarray) -> LinearModel
     return LinearModel(float(weights[0]), weights[1:])
 
 
+def _restored(is_flag: np.ndarray, bits: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The features of a block, from the ``bits`` of its 0/1 columns and its ``others``."""
+    features = np.unpackbits(bits, axis=1, count=len(is_flag)).astype(float)
+    features[:, ~is_flag] = others
+    return features
+
+
 def _fit_matrix(features: np.ndarray, labels: np.ndarray, steps: int) -> np.ndarray:
     origin = np.zeros(features.shape[1] + 1)
     return _newton(lambda weights: _expansion(features, labels, weights), origin, steps, np.inf)
