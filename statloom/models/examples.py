@@ -18,9 +18,11 @@ MAX_BLOCK_ROWS = 250_000
 SUMS_PER_TASK = 128
 LAYOUT_SEED = 1009
 PARTIAL_SUMS = "number long, sums array<double>"
+PACKED_BLOCKS = "number long, block binary"
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 BlockMeasure = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+Arrangement = Callable[..., Iterable[np.ndarray]]
 
 
 class Examples:
@@ -75,31 +77,52 @@ def block_total(
     return _tree_sum(partials, blocks or rows.rdd.getNumPartitions(), sums_per_task)
 
 
-@contextmanager
-def packed_totals(
-    rows: DataFrame, blocks: int, arrange: Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
-) -> Iterator[Callable[..., np.ndarray]]:
-    """:func:`block_total` for hundreds of passes.
+class PackedBlocks:
+    """Blocks for hundreds of passes: the arrays of each are one cell, cached within a ``with`` block."""
 
-    The arrays ``arrange(features, labels)`` of each block are cached as one cell, and a measure is given those.
-    """
+    def __init__(self, cells: DataFrame, blocks: int) -> None:
+        self._cells, self._blocks = cells, blocks
+
+    @classmethod
+    def of(cls, rows: DataFrame, blocks: int, arrange: Arrangement) -> "PackedBlocks":
+        """The arrays ``arrange(features, labels)`` of each partition."""
+
+        def pack_block(features: np.ndarray, labels: np.ndarray, number: int) -> Iterator[pa.RecordBatch]:
+            yield _packed_block(number, arrange(features, labels))
+
+        return cls(map_blocks(rows, pack_block, PACKED_BLOCKS), blocks)
+
+    def __enter__(self) -> "PackedBlocks":
+        self._cells.persist()
+        return self
 
-    def pack_block(features: np.ndarray, labels: np.ndarray, number: int) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"number": [number], "block": [pack(*arrange(features, labels))]})
+    def __exit__(self, *_) -> None:
+        self._cells.unpersist()
+
+    def total(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
+        """:func:`block_total` of a measure that is given a block's arrays."""
+        partials = self._map(lambda number, arrays: _partial_sum(number, measure(*arrays)), PARTIAL_SUMS)
+        return _tree_sum(partials, self._blocks, SUMS_PER_TASK)
 
-    def total(measure: Callable[..., np.ndarray]) -> np.ndarray:
-        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rearranged(self, arrange: Arrangement) -> "PackedBlocks":
+        """The blocks with the arrays that ``arrange`` makes of the present ones."""
+        cells = self._map(lambda number, arrays: _packed_block(number, arrange(*arrays)), PACKED_BLOCKS)
+        return PackedBlocks(cells, self._blocks)
+
+    def _map(self, function: Callable[[int, list[np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
+        def on_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, cell in zip(batch["number"].to_pylist(), batch["block"]):
-                    yield _partial_sum(number, measure(*unpack(cell)))
+                    yield function(number, unpack(cell))
 
-        return _tree_sum(packed.mapInArrow(measure_blocks, PARTIAL_SUMS), blocks, SUMS_PER_TASK)
+        return self._cells.mapInArrow(on_blocks, schema)
 
-    packed = map_blocks(rows, pack_block, "number long, block binary").persist()
-    try:
-        yield total
-    finally:
-        packed.unpersist()
+
+@contextmanager
+def packed_totals(rows: DataFrame, blocks: int, arrange: Arrangement) -> Iterator[Callable[..., np.ndarray]]:
+    """:meth:`PackedBlocks.total` of blocks that stay as they were first arranged."""
+    with PackedBlocks.of(rows, blocks, arrange) as packed:
+        yield packed.total
 
 
 def scan_total(rows: DataFrame, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -138,6 +161,10 @@ def _tree_sum(partials: DataFrame, width: int, sums_per_task: int) -> np.ndarray
     return _add_up(partials.toArrow())
 
 
+def _packed_block(number: int, arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"number": [number], "block": [pack(*arrays)]})
+
+
 def _partial_sum(number: int, sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"number": [number], "sums": from_matrix(np.asarray(sums, float).reshape(1, -1))})
 

@@ -1,4 +1,4 @@
-"""Boosted trees: fitted by Spark ML, and laid open as arrays so that they can be explained."""
+"""Boosted trees, laid open as arrays so that they can be explained."""
 
 import sys
 from collections.abc import Iterator, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import quoted, sql_double
+from statloom.models.boosting import boost
 from statloom.models.examples import Examples, with_vectors
 from statloom.operators.quantiles import evenly_spaced_values
 from statloom.operators.ranking import value_positions
@@ -21,6 +22,8 @@ from statloom.scratch import materialize, scratch_path
 
 BINS = 32
 ROWS_AT_ONCE = 16_384
+# With fewer rows, starting Python tasks for every pass costs as much as bundles save.
+FEWEST_BUNDLED_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -89,9 +92,23 @@ def open_trees(spark: SparkSession, model: Model, scale: float) -> Trees:
 
 
 def fit_boosted_classifier(examples: Examples, trees: int, depth: int, step_size: float, seed: int) -> Trees:
-    """Gradient-boosted trees whose sum is the log-odds of label 1, which is twice Spark ML's margin."""
-    estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step_size, seed=seed)
-    return open_trees(examples.rows.sparkSession, estimator.fit(with_vectors(examples.rows)), scale=2.0)
+    """Gradient-boosted trees whose sum is the log-odds of label 1, which is twice Spark ML's margin.
+
+    Many rows are boosted in bundled blocks. Of equally good splits those take the first, where rounding decides
+    in Spark ML. Such ties arise in nodes of a few rows.
+    """
+    if examples.n < FEWEST_BUNDLED_ROWS:
+        estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step_size, seed=seed)
+        return open_trees(examples.rows.sparkSession, estimator.fit(with_vectors(examples.rows)), scale=2.0)
+    grown = boost(examples, trees, depth, step_size, seed)
+    roots = np.cumsum([0, *map(len, grown)])[:-1]
+    nodes = [
+        (node.feature, node.threshold, root + ([node.left, node.left + 1] if node.left else [at, at]), node.value)
+        for root, tree in zip(roots, grown)
+        for at, node in enumerate(tree)
+    ]
+    feature, threshold, children, value = map(np.array, zip(*nodes))
+    return Trees(roots, feature, threshold, children, 2 * value, depth)
 
 
 def fit_boosted_regressor(rows: DataFrame, columns: Sequence[str], label: str, **boosting) -> list[Transformer]:
