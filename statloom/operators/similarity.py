@@ -82,10 +82,21 @@ def join_keys(groups: DataFrame, vocabulary: DataFrame, threshold: float, exact:
     tokens that only one group has, and ``length`` counts the others. ``reach`` is the largest overlap two
     sets can have if the key stands for their first common tokens.
     """
+    return ranked_keys(group_tokens(groups).join(vocabulary, "token"), threshold, exact)
+
+
+def group_tokens(groups: DataFrame) -> DataFrame:
+    """A row for each token of each group: ``group, side, size, token``."""
+    return groups.select("group", "side", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+
+
+def ranked_keys(tokens: DataFrame, threshold: float, exact: bool = True) -> DataFrame:
+    """:func:`join_keys` from :func:`group_tokens` that have their ``rank`` and ``frequency`` already."""
+    # Bare tokens are narrower than the partial lists and bitmaps that would be shuffled in their place.
     ordered = (
-        groups.select("group", "side", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-        .join(vocabulary, "token")
-        .withColumns({"crowded": F.col("frequency") > CROWDED_TOKEN, "hash": F.xxhash64("token")})
+        tokens.withColumns({"crowded": F.col("frequency") > CROWDED_TOKEN, "hash": F.xxhash64("token")})
+        .select("group", "side", "size", "crowded", "rank", "hash")
+        .repartition("group")
         .groupBy("group", "side", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("crowded", "rank", "hash"))).alias("ordered"),

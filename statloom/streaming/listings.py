@@ -16,16 +16,17 @@ from statloom.operators.similarity import (
     ROWS_PER_KEY,
     candidate_links,
     group_id,
-    join_keys,
+    group_tokens,
     leading_keys,
+    ranked_keys,
     record_pairs,
     token_frequencies,
     token_groups,
     verified_links,
 )
-from statloom.operators.skew import hot_keys
+from statloom.operators.skew import Lookup, hot_keys
 from statloom.plans.listings import THRESHOLD, shop_records
-from statloom.scratch import materialize, scratch_scope
+from statloom.scratch import materialize, materialize_counted, scratch_scope
 from statloom.streaming.job import StreamJob
 from statloom.streaming.upsert import UpsertTable
 
@@ -73,14 +74,16 @@ class ListingMatches(StreamJob):
     def candidates(self, batch_id: int) -> DataFrame:
         """The pairs of groups that could be similar and of which one came with the latest batch."""
         stored = self.tables["keys"].read()
-        new = stored.filter((F.col("batch_id") == batch_id) & F.startswith("group", _group_prefix(batch_id)))
-        met = materialize(stored.join(new.select("key").distinct(), "key", "left_semi"))
+        is_new = (F.col("batch_id") == batch_id) & F.startswith("group", _group_prefix(batch_id))
+        new = stored.filter(is_new)
+        old, n_old = materialize_counted(stored.filter(~is_new).join(new.select("key").distinct(), "key", "left_semi"))
+        met = new.unionByName(old)
         hot = hot_keys(leading_keys(met, self.threshold), "key", ROWS_PER_KEY)
-        new_and_smaller, new_and_larger = (
+        new_and_smaller, old_and_smaller = (
             candidate_links(leading_keys(smaller, self.threshold), larger, self.threshold, hot)
-            for smaller, larger in ((new, met), (met, new))
+            for smaller, larger in ((new, met), (old, new))
         )
-        return new_and_smaller.union(new_and_larger)
+        return new_and_smaller.union(old_and_smaller) if n_old else new_and_smaller
 
     def _matches(self, candidates: DataFrame) -> DataFrame:
         groups, members = self.tables["groups"].read(), self.tables["members"].read().drop("tokens")
@@ -92,14 +95,17 @@ class ListingMatches(StreamJob):
     def _index(self, groups: DataFrame, batch_id: int) -> None:
         """Count the batch's tokens, and store keys for its groups and for those with a token that changed rank."""
         arrived = self.tables["vocabulary"].upsert(token_frequencies(groups), batch_id).toDF("token", "arrived")
-        vocabulary = self.tables["vocabulary"].read().withColumn("rank", _rank(F.col("frequency")))
+        # All other tokens have rank 0, so the tokens of a listing need not travel to the whole vocabulary.
+        counts = self.tables["vocabulary"].read().filter(F.col("frequency") > CROWDED_TOKEN)
+        crowded = Lookup(counts.withColumn("rank", _rank(F.col("frequency"))), ["token"], "frequency")
         before = F.col("frequency") - F.col("arrived")
-        risen = vocabulary.join(arrived, "token").filter((before > 0) & (_rank(before) != F.col("rank")))
+        risen = crowded.join(arrived).filter((before > 0) & (_rank(before) != F.col("rank")))
         stored = self.tables["groups"].read()
         postings = stored.select("group", F.explode("tokens").alias("token"))
         holders = postings.join(materialize(risen), "token", "left_semi")
         due = stored.join(holders.select("group").union(groups.select("group")), "group", "left_semi")
-        keys = join_keys(due, vocabulary, self.threshold).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        ranked = crowded.join(group_tokens(due), "left").fillna(0, ["frequency", "rank"])
+        keys = ranked_keys(ranked, self.threshold).withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.tables["keys"].upsert(keys, batch_id)
 
 
