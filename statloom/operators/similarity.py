@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.numeric import seeded_hash
 from statloom.functions.text import jaccard
-from statloom.operators.skew import hot_keys, salted_join
+from statloom.operators.skew import broadcast_if_small, hot_keys, salted_join
 from statloom.scratch import materialize, materialize_measured
 
 # The side of a record: LEFT pairs with RIGHT, and BOTH pairs with BOTH (a self-join).
@@ -151,12 +151,16 @@ def candidate_links(leading: DataFrame, keys: DataFrame, threshold: float, hot:
     )
 
 
-def verified_links(candidates: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that reach the threshold: ``group1, group2, jaccard, n_pairs``."""
+def verified_links(candidates: DataFrame, groups: DataFrame, threshold: float, named_by: str = "group") -> DataFrame:
+    """The candidates that reach the threshold: ``group1, group2, jaccard, n_pairs``.
+
+    The candidates name their groups by the column ``named_by``.
+    """
     links = candidates.distinct()
     for end in ("1", "2"):
-        own = groups.select("group", "tokens", "copies").toDF(f"group{end}", f"tokens{end}", f"copies{end}")
-        links = links.join(own, f"group{end}")
+        own = [F.col(name).alias(name + end) for name in ("group", "tokens", "copies")]
+        named = groups.select(F.col(named_by).alias("name"), *own)
+        links = links.withColumnRenamed(f"group{end}", "name").join(named, "name").drop("name")
     similarity = jaccard("tokens1", "tokens2").alias("jaccard")
     n_pairs = (F.col("copies1") * F.col("copies2")).alias("n_pairs")
     return links.select("group1", "group2", similarity, n_pairs).filter(F.col("jaccard") >= threshold)
@@ -214,9 +218,12 @@ def similarity_join(records: DataFrame, threshold: float, exact: bool = True) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
-    groups, found = materialize_measured(token_groups(records), most_copies=F.zeroifnull(F.max("copies")))
+    # Tokens, keys and candidates carry a group's number, which takes a fraction of the bytes of its digest.
+    numbered = token_groups(records).withColumn("number", F.monotonically_increasing_id())
+    groups, found = materialize_measured(numbered, most_copies=F.zeroifnull(F.max("copies")))
     vocabulary = materialize(token_frequencies(groups).filter(F.col("frequency") > 1))
-    keys = materialize(join_keys(groups, vocabulary.withColumn("rank", F.col("frequency")), threshold, exact))
+    by_number = groups.withColumn("group", F.col("number"))
+    keys = materialize(join_keys(by_number, vocabulary.withColumn("rank", F.col("frequency")), threshold, exact))
     leading = leading_keys(keys, threshold)
     candidates = candidate_links(leading, keys, threshold, hot_keys(leading, "key", ROWS_PER_KEY))
     among_copies = groups.filter((F.col("side") == BOTH) & (F.col("copies") > 1)).selectExpr(
@@ -225,7 +232,7 @@ def similarity_join(records: DataFrame, threshold: float, exact: bool = True) ->
     members = records.filter(F.size("tokens") > 0).withColumn("group", group_id())
     large_groups = hot_keys(members, "group", ROWS_PER_KEY) if found["most_copies"] > ROWS_PER_KEY else None
     return SimilarityJoin(
-        members, verified_links(candidates, groups, threshold).unionByName(among_copies), large_groups
+        members, verified_links(candidates, groups, threshold, "number").unionByName(among_copies), large_groups
     )
 
 
@@ -245,11 +252,17 @@ def estimate_overlapping_pairs(records: DataFrame, sample_size: int = SAMPLED_PA
     per_token = postings.groupBy("token").agg(_pairs_among_rows().alias("pairs"))
     buckets = int(per_token.agg(F.zeroifnull(F.sum("pairs"))).first()[0]) // sample_size + 1
     postings = postings.withColumn("bucket", F.pmod(seeded_hash(seed, "token", "side", "id"), F.lit(buckets)))
+    # Few buckets hold a pair. They are found by their hashes, and only their ids and tokens are shuffled.
+    postings = postings.withColumn("cell", F.xxhash64("token", "bucket"))
+    cells = postings.groupBy("cell").agg(_pairs_among_rows().alias("pairs")).filter("pairs > 0").select("cell")
+    postings = materialize(postings.join(broadcast_if_small(cells), "cell", "left_semi").drop("cell"))
     firsts = postings.filter(F.col("side") != RIGHT).toDF("id1", "side1", "token", "bucket")
     seconds = postings.filter(F.col("side") != LEFT).toDF("id2", "side2", "token", "bucket")
     meetings = firsts.join(seconds.hint("merge"), ["token", "bucket"]).filter(f"side1 = {LEFT} OR id1 < id2")
+    ids = broadcast_if_small(postings.select("id").distinct())
+    sampled = materialize(records.select("id", "side", "tokens").join(ids, "id", "left_semi"))
     for end in ("1", "2"):
-        own = records.select("id", "side", "tokens").toDF(f"id{end}", f"side{end}", f"tokens{end}")
+        own = sampled.toDF(f"id{end}", f"side{end}", f"tokens{end}")
         meetings = meetings.join(own, [f"id{end}", f"side{end}"])
     weight = meetings.agg(F.sum(1 / F.size(F.array_intersect("tokens1", "tokens2")))).first()[0]
     return round((weight or 0) * buckets)

@@ -8,7 +8,7 @@ import pytest
 from statloom.operators import similarity
 from statloom.operators.similarity import BOTH, LEFT, RIGHT, estimate_overlapping_pairs, similarity_join
 from statloom.plans import listings
-from statloom.scratch import materialize
+from statloom.scratch import materialize, scratch_scope
 from statloom.sources.tables import read_table
 from tests.brute_force import jaccard
 from tests.comparing import assert_same_rows
@@ -94,3 +94,19 @@ def test_pairs_that_share_a_token_are_counted_or_estimated(frame):
     expected = sum(pair[2] > 0 for pair in all_pairs(records))
     assert estimate_overlapping_pairs(frame(records, SCHEMA)) == expected
     assert estimate_overlapping_pairs(frame(records, SCHEMA), sample_size=5000) == pytest.approx(expected, rel=0.05)
+
+
+def test_keys_carry_numbers_and_links_the_digests_of_their_groups(frame):
+    with scratch_scope() as tables:
+        join = similarity_join(frame([(1, LEFT, ["a", "b"]), (2, RIGHT, ["a", "b", "c"])], SCHEMA), 0.5)
+        (keys,) = (table for table in tables if "reach" in table.columns)
+        assert dict(keys.dtypes)["group"] == "bigint"
+        digest = dict(join.members.select("id", "group").collect())
+        assert join.links.collect() == [(digest[1], digest[2], 2 / 3, 1)]
+
+
+def test_only_records_that_meet_another_are_joined_for_the_estimate(spark):
+    records = spark.range(2000).selectExpr("id", "0 AS side", "array(concat('item', greatest(id, 2))) AS tokens")
+    with scratch_scope() as tables:
+        assert estimate_overlapping_pairs(records) == 3
+        assert max(table.count() for table in tables) == 3
