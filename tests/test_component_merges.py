@@ -1,4 +1,6 @@
-"""The memory of a task that merges the arcs of made-up graphs."""
+"""The memory and the sorting of a task that merges the arcs of made-up graphs."""
+
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,3 +25,14 @@ def test_wide_ids_are_merged_before_they_outgrow_the_bound():
     pieces = next(components._merge([], components.ARCS_PER_MERGE, chain()))
     assert sum(sent[:-1]) < components.BYTES_PER_MERGE
     assert len(pieces) == 1000 * len(sent) + 1 and pieces["piece"].unique().to_pylist() == ["0" * 1000]
+
+
+def test_graphs_that_share_ids_are_sorted_by_vertex_and_stay_apart(frame, capsys):
+    sizes = {"a": 4, "b": 6}
+    chains = [(name, at, at + 1) for name, size in sizes.items() for at in range(24) if (at + 1) % size]
+    edges = frame(chains, "network string, low_id long, high_id long")
+    components._contract(edges, ["network"], 0, 20, None).explain()
+    assert set(re.findall(r"(?:Sort |keys=)\[(\w+)", capsys.readouterr().out)) == {"vertex"}
+    labels = components.component_labels(edges, ["network"], arcs_per_merge=20).toPandas()
+    found = sorted((name, sorted(own.vertex)) for (name, _), own in labels.groupby(["network", "label"]))
+    assert found == [(name, list(range(at, at + size))) for name, size in sizes.items() for at in range(0, 24, size)]
