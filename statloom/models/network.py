@@ -21,7 +21,7 @@ ITERATIONS_PER_CHECK = 25
 VALIDATION_SHARE = 0.1
 # The loss is the mean over stacks of rows of each stack's mean.
 STACK_ROWS = 128
-# The hidden layer of this many rows stays in the processor's cache.
+# The hidden layer of this many rows stays in the processor's cache, and their flags fill whole bytes.
 ROWS_AT_ONCE = 512
 
 
@@ -49,17 +49,17 @@ class Network:
         sums = [_activate(run @ weights + biases) @ self.output[:-1] for run in runs]
         return _sigmoid(np.concatenate(sums) + self.output[-1])
 
-    def loss_sums(
-        self, is_flag: np.ndarray, flags: np.ndarray, others: np.ndarray, labels: np.ndarray, shares: np.ndarray
-    ) -> np.ndarray:
+    def loss_sums(self, is_flag: np.ndarray, flags: np.ndarray, values: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """An arranged block's number of stacks, their summed loss, and its gradient in Spark ML's layout."""
+        labels, shares = _decoded(values, codes[-2:])
         hidden, output, log_odds = np.zeros(self.hidden.shape), np.zeros(self.output.shape), np.empty(len(labels))
         flag_places, other_places = np.flatnonzero(is_flag), np.flatnonzero(~is_flag)
         for first in range(0, len(labels), ROWS_AT_ONCE):
             run = slice(first, first + ROWS_AT_ONCE)
-            is_set = flags[:, run].any(axis=1)
+            others, bits = _decoded(values, codes[:-2, run]), flags[:, run.start // 8 : run.stop // 8]
+            is_set = bits.any(axis=1)
             used = np.concatenate([other_places, flag_places[is_set]])
-            inputs = np.concatenate([others[:, run], flags[is_set, run]])
+            inputs = np.concatenate([others, np.unpackbits(bits[is_set], axis=1, count=others.shape[1])])
             active = _activate(inputs.T @ -self.hidden[used])
             log_odds[run] = active @ self.output[:-1] + self.output[-1]
             errors = (_sigmoid(log_odds[run]) - labels[run]) * shares[run]
@@ -106,12 +106,27 @@ def _arrange(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]
     """A block by columns, with the 0/1 flags apart; the bias is a last flag that is always set.
 
     Rows are sorted by their flags, so that a run of rows sets few of them and the others can be skipped.
+    A block travels to Python in every pass, so flags are bits, and the other features, the labels and the
+    rows' shares in the loss are coded.
     """
     is_flag = np.append(((features == 0) | (features == 1)).all(axis=0), True)
     flags = np.c_[features == 1, np.ones(len(labels), bool)][:, is_flag]
     order = np.lexsort(np.packbits(flags, axis=1).T)
     shares = 1 / np.minimum(len(labels) - order // STACK_ROWS * STACK_ROWS, STACK_ROWS)
-    return is_flag, flags[order].T.copy(), features[:, ~is_flag[:-1]][order].T.copy(), labels[order], shares
+    numbers = np.c_[features[:, ~is_flag[:-1]][order], labels[order], shares]
+    return is_flag, np.packbits(flags[order].T.copy(), axis=1), *_coded(numbers.T.copy())
+
+
+def _coded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and each number's place among them; if they are too many, none and the numbers as given."""
+    values = np.unique(numbers)
+    if len(values) > np.iinfo(np.uint16).max:
+        return values[:0], numbers
+    return values, np.array([np.searchsorted(values, row).astype(np.uint16) for row in numbers])
+
+
+def _decoded(values: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return values.take(codes) if len(values) else codes
 
 
 def _activate(negated: np.ndarray) -> np.ndarray:
