@@ -16,6 +16,7 @@ from statloom.functions.numeric import seeded_hash
 
 MAX_BLOCK_ROWS = 250_000
 SUMS_PER_TASK = 128
+PACKED_BLOCKS_PER_TASK = 8
 LAYOUT_SEED = 1009
 PARTIAL_SUMS = "number long, sums array<double>"
 PACKED_BLOCKS = "number long, block binary"
@@ -78,10 +79,13 @@ def block_total(
 
 
 class PackedBlocks:
-    """Blocks for hundreds of passes: the arrays of each are one cell, cached within a ``with`` block."""
+    """Blocks for hundreds of passes: the arrays of each are one cell, cached within a ``with`` block.
+
+    Starting a task can cost more than measuring a block, so once the blocks are cached a task takes several.
+    """
 
     def __init__(self, cells: DataFrame, blocks: int) -> None:
-        self._cells, self._blocks = cells, blocks
+        self._cells, self._blocks, self._is_filled = cells, blocks, False
 
     @classmethod
     def of(cls, rows: DataFrame, blocks: int, arrange: Arrangement) -> "PackedBlocks":
@@ -90,7 +94,8 @@ class PackedBlocks:
         def pack_block(features: np.ndarray, labels: np.ndarray, number: int) -> Iterator[pa.RecordBatch]:
             yield _packed_block(number, arrange(features, labels))
 
-        return cls(map_blocks(rows, pack_block, PACKED_BLOCKS), blocks)
+        # A lost block may be rebuilt by a task that reads several, so its number is that of its own partition.
+        return cls(map_blocks(rows, pack_block, PACKED_BLOCKS).withColumn("number", F.spark_partition_id()), blocks)
 
     def __enter__(self) -> "PackedBlocks":
         self._cells.persist()
@@ -101,22 +106,18 @@ class PackedBlocks:
 
     def total(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
         """:func:`block_total` of a measure that is given a block's arrays."""
-        partials = self._map(lambda number, arrays: _partial_sum(number, measure(*arrays)), PARTIAL_SUMS)
+        cores = self._cells.sparkSession.sparkContext.defaultParallelism
+        tasks = cores * math.ceil(self._blocks / (cores * PACKED_BLOCKS_PER_TASK))
+        cells = self._cells.coalesce(tasks) if self._is_filled and tasks < self._blocks else self._cells
+        partials = _map_cells(cells, lambda number, arrays: _partial_sum(number, measure(*arrays)), PARTIAL_SUMS)
+        self._is_filled = self._cells.is_cached
         return _tree_sum(partials, self._blocks, SUMS_PER_TASK)
 
     def rearranged(self, arrange: Arrangement) -> "PackedBlocks":
         """The blocks with the arrays that ``arrange`` makes of the present ones."""
-        cells = self._map(lambda number, arrays: _packed_block(number, arrange(*arrays)), PACKED_BLOCKS)
+        cells = _map_cells(self._cells, lambda number, arrays: _packed_block(number, arrange(*arrays)), PACKED_BLOCKS)
         return PackedBlocks(cells, self._blocks)
 
-    def _map(self, function: Callable[[int, list[np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
-        def on_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number, cell in zip(batch["number"].to_pylist(), batch["block"]):
-                    yield function(number, unpack(cell))
-
-        return self._cells.mapInArrow(on_blocks, schema)
-
 
 @contextmanager
 def packed_totals(rows: DataFrame, blocks: int, arrange: Arrangement) -> Iterator[Callable[..., np.ndarray]]:
@@ -151,6 +152,15 @@ def with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
+def _map_cells(cells: DataFrame, function: Callable[[int, list[np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
+    def on_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, cell in zip(batch["number"].to_pylist(), batch["block"]):
+                yield function(number, unpack(cell))
+
+    return cells.mapInArrow(on_blocks, schema)
+
+
 def _tree_sum(partials: DataFrame, width: int, sums_per_task: int) -> np.ndarray:
     def merge(key: tuple, children: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_partial_sum(key[0].as_py(), _add_up(children))])
